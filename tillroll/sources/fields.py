@@ -1,0 +1,41 @@
+"""Finding and typing the fields of a record, the same way for CSV files and workbooks."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    FractionalType,
+    IntegralType,
+    StringType,
+)
+
+from tillroll.functions.dates import parse_iso_date
+from tillroll.functions.numbers import parse_number, parse_whole_number
+from tillroll.functions.text import snake_case
+
+
+def column_names(header: Column) -> Column:
+    """The column names for an array of header cells: 'Order ID' gives 'order_id'."""
+    return F.transform(header, lambda name: F.translate(F.lower(name), " ", "_"))
+
+
+def position_of(names: Column, column: str) -> Column:
+    """The place, from 0, of `column` in `names`; -1 if absent, for which F.get gives null."""
+    return F.array_position(names, snake_case(column)).cast("int") - 1
+
+
+def typed(text: Column, kind: DataType) -> Column:
+    """The value of type `kind` that a field spells; null if it spells none."""
+    if isinstance(kind, StringType):
+        return text
+    if isinstance(kind, IntegralType):
+        return parse_whole_number(text, kind.simpleString())
+    if isinstance(kind, DecimalType):
+        return F.when(parse_number(text).isNotNull(), text.try_cast(kind))
+    if isinstance(kind, FractionalType):
+        return parse_number(text).cast(kind)
+    if isinstance(kind, DateType):
+        return parse_iso_date(text)
+    return text.try_cast(kind)
