@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import require_not_null
+from tillroll.operators.partitioning import use_all_cores
 from tillroll.operators.skew import per_key
 from tillroll.sources.csv_files import header_cells, header_line, record_count
-from tillroll.sources.landing import use_all_cores
 from tillroll.sources.workbooks import unpack_sheets
 from tillroll.storage.workspace import materialize
 

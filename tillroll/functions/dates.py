@@ -50,3 +50,8 @@ def month_start(date: Column) -> Column:
 def month_number(date: Column) -> Column:
     """A running count of months, so that differences are whole calendar months."""
     return F.year(date) * 12 + F.month(date) - 1
+
+
+def epoch_micros(moment: Column) -> Column:
+    """Microseconds from 1970 to a timestamp without a zone, unaffected by the session's zone."""
+    return F.timestamp_diff("microsecond", F.lit("1970-01-01").cast("timestamp_ntz"), moment)

@@ -4,11 +4,15 @@ The notes are split at every ASCII hyphen, so a hyphenated word shifts the piece
 """
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tillroll.functions.text import split_field, trim_spaces
 
 NOTES_SEPARATOR = "-"
 
+_SIGNATURE = r"\s\p{Pd}\s[\p{L}\p{M}\s.'-]{0,60}\z"
+_CLAUSE = r"[\p{L}\p{M}]++(?:[ '-][\p{L}\p{M}]++)*+"
+
 
 def free_text(notes: Column) -> Column:
     """The first piece of the notes, untrimmed."""
@@ -18,3 +22,13 @@ def free_text(notes: Column) -> Column:
 def approver(notes: Column) -> Column:
     """The second piece of the notes without outer spaces; null if there is none."""
     return trim_spaces(split_field(notes, NOTES_SEPARATOR, 1))
+
+
+def clauses(notes: Column) -> Column:
+    """What the notes say, as an array of clauses in lower case with single spaces between words.
+
+    Punctuation and numbers end a clause. A closing signature is left out. Unlike free_text, this
+    keeps hyphenated words and all that follows them.
+    """
+    unsigned = F.lower(F.regexp_replace(notes, _SIGNATURE, ""))
+    return F.regexp_extract_all(F.regexp_replace(unsigned, "  +", " "), F.lit(_CLAUSE), 0)

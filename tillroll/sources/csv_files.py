@@ -16,9 +16,10 @@ from pyspark.sql.types import DataType, StructField, StructType
 from tillroll.functions.dates import parse_iso_date
 from tillroll.functions.numbers import parse_integer, parse_number
 from tillroll.functions.text import null_if_empty, quoted, trim_spaces
+from tillroll.operators.partitioning import use_all_cores
 from tillroll.operators.skew import per_key
 from tillroll.sources.fields import column_names, position_of, typed
-from tillroll.sources.landing import Landing, as_landing, use_all_cores
+from tillroll.sources.landing import Landing, as_landing
 
 # Plain files above this size are read in splits by many tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024

@@ -74,12 +74,3 @@ def as_glob(location: str) -> str:
     """A glob for exactly `location`. Streams accept a single file only in this form."""
     parent, slash, name = location.rstrip("/").rpartition("/")
     return f"{parent}{slash}{{{name}}}"
-
-
-def use_all_cores(frame: DataFrame, *by: Column | str) -> DataFrame:
-    """Spread a scan with fewer partitions than cores before costly decoding.
-
-    A large input already has enough partitions and is not shuffled.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores, *by)

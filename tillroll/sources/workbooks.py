@@ -16,10 +16,11 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tillroll.functions.dates import date_from_day_count
 from tillroll.functions.numbers import parse_number
+from tillroll.operators.partitioning import use_all_cores
 from tillroll.sources import xlsx
 from tillroll.sources.fields import column_names, position_of, typed
-from tillroll.sources.landing import Landing, as_landing, use_all_cores
-from tillroll.storage.workspace import materialize_counting
+from tillroll.sources.landing import Landing, as_landing
+from tillroll.storage.workspace import materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +49,7 @@ def load_sheets(spark: SparkSession, *landings: Landing) -> DataFrame:
     for landing in landings[1:]:
         files = files.union(landing.files(spark))
     files = use_all_cores(files.select("path", "feed", "content"), "path")
-    sheets, damaged = materialize_counting(unpack_sheets(files), F.count("problem"))
+    sheets, damaged = materialize_with(unpack_sheets(files), F.count("problem"))
     if damaged:
         examples = [row.path for row in unreadable_workbooks(sheets).take(_PATHS_IN_WARNING)]
         log.warning("Skipped %d unreadable workbook(s), such as: %s", damaged, ", ".join(examples))

@@ -56,7 +56,12 @@ def overwrite_partition(frame: DataFrame, name: str, column: str, value: int) ->
 
 
 def ensure_table(
-    spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    bucket_by: Sequence[str] = (),
+    buckets: int = 1,
 ) -> None:
     """Create a Parquet table unless it exists, keeping any rows that lie in its folder."""
     if spark.catalog.tableExists(name):
@@ -64,6 +69,8 @@ def ensure_table(
     clauses = [f"CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()}) USING parquet"]
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
+    if bucket_by:
+        clauses.append(f"CLUSTERED BY ({', '.join(map(quoted, bucket_by))}) INTO {buckets} BUCKETS")
     if folder := _unmanaged_folder(spark, name):
         clauses.append("LOCATION :folder")
     spark.sql(" ".join(clauses), args={"name": name, "folder": folder})

@@ -4,8 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillroll.storage.filesystem import SharedPath
 
@@ -50,11 +51,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(location)
 
 
-def materialize_counting(frame: DataFrame, count: Column) -> tuple[DataFrame, int]:
-    """Materialize `frame` and evaluate the aggregate `count` in the same pass."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, count.alias("count")))
-    return stored, observation.get["count"]
+def materialize_with(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Materialize `frame`, and also return the value of `aggregate` over the stored rows."""
+    stored = materialize(frame)
+    return stored, stored.agg(aggregate).first()[0]
 
 
 @contextmanager
