@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import require_not_null
-from tillroll.operators.partitioning import use_all_cores
+from tillroll.operators.partitioning import spread_evenly
 from tillroll.operators.skew import per_key
-from tillroll.sources.csv_files import header_cells, header_line, record_count
+from tillroll.sources.csv_files import header_line, record_lines, split_fields
 from tillroll.sources.workbooks import unpack_sheets
 from tillroll.storage.workspace import materialize
 
@@ -48,7 +47,7 @@ def csv_header_drift(csv_files: DataFrame) -> DataFrame:
     """
     headed = csv_files.withColumn("header", header_line(F.col("content")))
     layouts = (
-        require_not_null(headed, ["header"])
+        headed.where(F.col("header") != "")
         .groupBy("feed", "header")
         .agg(
             F.count("*").alias("files"),
@@ -57,8 +56,8 @@ def csv_header_drift(csv_files: DataFrame) -> DataFrame:
         )
     )
     baseline = F.min_by("header", "first").over(Window.partitionBy("feed"))
-    names = header_cells(F.col("header"))
-    unchanged = F.zip_with(names, header_cells(F.col("baseline")), lambda a, b: a.eqNullSafe(b))
+    names = split_fields(F.col("header"))
+    unchanged = F.zip_with(names, split_fields(F.col("baseline")), lambda a, b: a.eqNullSafe(b))
     return layouts.withColumn("baseline", baseline).select(
         "feed",
         "header",
@@ -75,7 +74,7 @@ def _first_arrival() -> Column:
 
 
 def _described(files: DataFrame, file_format: str) -> DataFrame:
-    return use_all_cores(files, "path").withColumns(
+    return files.withColumns(
         {
             "file_format": F.lit(file_format),
             "size_bytes": F.octet_length("content").cast("bigint"),
@@ -86,11 +85,11 @@ def _described(files: DataFrame, file_format: str) -> DataFrame:
 
 def _csv_facts(files: DataFrame) -> DataFrame:
     content = F.col("content")
-    records = F.when(header_line(content).isNotNull(), record_count(content))
+    records = F.when(header_line(content) != "", F.size(record_lines(content)).cast("bigint"))
     return _described(files, "csv").select(*_FILE_FACTS, records.alias("records"))
 
 
 def _workbook_facts(files: DataFrame) -> DataFrame:
-    records = F.when(F.count("problem") == 0, F.count("cells"))
-    rows = unpack_sheets(_described(files, "xlsx"))
+    records = F.when(F.count("problem") == 0, F.count("sheet_row"))
+    rows = unpack_sheets(_described(spread_evenly(files, "path"), "xlsx"), names=[])
     return rows.groupBy(*_FILE_FACTS).agg(records.alias("records"))

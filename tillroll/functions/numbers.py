@@ -32,8 +32,9 @@ def parse_integer(text: Column, kind: str = "int") -> Column:
 
 def parse_whole_number(text: Column, kind: str = "int") -> Column:
     """Like parse_integer, but also accepts whole values written as '3.0' or '1E2'."""
-    number = parse_number(text)
-    return F.coalesce(parse_integer(text, kind), F.when(number % 1 == 0, number.try_cast(kind)))
+    number = text.try_cast("double")
+    is_whole = text.rlike(_DECIMAL_NUMERAL) & (number % 1 == 0)
+    return parse_integer(text, kind).when(is_whole, number.try_cast(kind))
 
 
 def settled(total: Column) -> Column:

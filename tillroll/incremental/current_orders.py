@@ -29,7 +29,7 @@ def current_lines(ledger: Ledger) -> DataFrame:
 
 def _last_delivered(lines: DataFrame) -> DataFrame:
     last = per_key(lines, _KEY, F.max("loaded_at").alias("loaded_at"))
-    return lines.join(last, last.columns, "left_semi").select(lines.columns).distinct()
+    return lines.join(last, last.columns).select(lines.columns).distinct()
 
 
 ORDER_LINES = KeyedTable("order_lines", _KEY, _last_delivered)

@@ -12,6 +12,15 @@ def use_all_cores(frame: DataFrame, *by: Column | str) -> DataFrame:
     return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores, *by)
 
 
+def spread_evenly(frame: DataFrame, by: str) -> DataFrame:
+    """Shuffle a scan by a unique column into as many partitions as it has, at least one per core.
+
+    Worth it where the work on a row dwarfs moving it, since filters leave partitions uneven.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(cores, frame.rdd.getNumPartitions()), by)
+
+
 def lasting_partition_count(spark: SparkSession) -> int:
     """The number of partitions for state that is laid out once: table buckets and stream state.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators.cleaning import lead_with, presence_flag
+from tillroll.operators.cleaning import lead_with, presence_flag, set_constant
 from tillroll.operators.joins import returns_with_orders
 from tillroll.operators.reshape import union_by_name, union_by_position
 from tillroll.plans.central import clean_file_orders
@@ -20,10 +20,11 @@ from tillroll.plans.failures import logged_failure
 from tillroll.plans.lines import days_to_ship, with_known_discount, year_of_sale
 from tillroll.plans.totals import regional_totals
 from tillroll.rules import STATE_CODES
-from tillroll.sources.csv_files import scan_csv, unreadable_csv_files
+from tillroll.sources.csv_files import parse_csv_files
 from tillroll.sources.dataset import Feeds
+from tillroll.sources.fields import records_in, unreadable_in
 from tillroll.sources.landing import Landing
-from tillroll.sources.workbooks import load_sheets, sheet_records, unreadable_workbooks
+from tillroll.sources.workbooks import parse_workbooks, workbook_files
 from tillroll.storage.catalog import overwrite_table, scan_table
 from tillroll.storage.workspace import materialize
 
@@ -66,16 +67,16 @@ class LoadedFiles:
 
 
 def load_files(spark: SparkSession, sources: FileSources) -> LoadedFiles:
-    """Read all five feeds with their declared schemas."""
-    sheets = load_sheets(spark, *map(sources.landing, WORKBOOK_SCHEMAS))
-    records, unreadable = {}, [unreadable_workbooks(sheets)]
-    for feed, schema in CSV_SCHEMAS.items():
+    """Parse all five feeds with their declared schemas, once, and store the result."""
+    records, unreadable = {}, []
+    for feed, schema in (CSV_SCHEMAS | WORKBOOK_SCHEMAS).items():
         landing = sources.landing(feed)
-        records[feed] = scan_csv(spark, landing, schema).select(schema.names)
-        unreadable.append(unreadable_csv_files(landing.files(spark)))
-    for feed, schema in WORKBOOK_SCHEMAS.items():
-        feed_sheets = sheets.where(F.col("feed") == feed)
-        records[feed] = sheet_records(feed_sheets, schema).select(schema.names)
+        if feed in CSV_SCHEMAS:
+            parsed = materialize(parse_csv_files(spark, landing, schema))
+        else:
+            parsed = materialize(parse_workbooks(workbook_files(spark, landing), schema))
+        records[feed] = records_in(parsed).select(schema.names)
+        unreadable.append(set_constant(unreadable_in(parsed), "feed", feed))
     returns = records.pop("returns")
     return LoadedFiles(records, returns, union_by_name(unreadable))
 
@@ -115,8 +116,7 @@ def run_file_job(
 ) -> None:
     """Replace the returns detail, its totals (unless None) and the list of unreadable files."""
     loaded = load_files(spark, sources)
-    # The join reads the orders' keys ahead of their rows, and the files should be parsed once.
-    orders = materialize(combine_file_feeds(loaded.feeds, state_codes))
+    orders = combine_file_feeds(loaded.feeds, state_codes)
     overwrite_table(returns_detail(orders, loaded.returns), detail_table, table_format)
     if totals_table:
         totals = regional_totals(scan_table(spark, detail_table))

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 # Spark's defaults are sized for a cluster; these suit a single machine.
 _SINGLE_MACHINE_SETTINGS = {
     "spark.driver.memory": "8g",
+    # Recording the Python line of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

@@ -2,39 +2,46 @@
 
 Spark's CSV source applies one schema by position to all files, which silently swaps columns once
 a feed changes its layout, and it cannot read files packed in a table. So records are split here
-with built-in expressions, without Python and without a shuffle.
+with built-in expressions, inside the JVM.
 
 Files are UTF-8 with an optional byte order mark and hold one record per line, ending in LF or
 CRLF. Empty lines are no records. Empty fields and those that a short record lacks are null, and
 surplus fields are ignored. A file whose first line is empty has no header and gives no records.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tillroll.functions.dates import parse_iso_date
 from tillroll.functions.numbers import parse_integer, parse_number
-from tillroll.functions.text import null_if_empty, quoted, trim_spaces
+from tillroll.functions.text import null_if_empty, snake_case, trim_spaces
 from tillroll.operators.partitioning import use_all_cores
 from tillroll.operators.skew import per_key
-from tillroll.sources.fields import column_names, position_of, typed
+from tillroll.sources.fields import PROBLEM, records_in, typed
 from tillroll.sources.landing import Landing, as_landing
 
 # Plain files above this size are read in splits by many tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_FIRST_LINE = r"\A\x{FEFF}?+([^\n]*[^\r\n])"
+_LATER_LINE = r"\n([^\n]*[^\r\n])"
 _FIELD_THEN_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 # Types that inference tries, narrowest first, each with its reading of a field.
 _CANDIDATE_TYPES = {
-    "int": lambda text: parse_integer(text, "int"),
-    "bigint": lambda text: parse_integer(text, "bigint"),
+    "int": partial(parse_integer, kind="int"),
+    "bigint": partial(parse_integer, kind="bigint"),
     "double": parse_number,
     "date": lambda text: parse_iso_date(trim_spaces(text)),
 }
 
+# Turns a file's header cells into what each of its records needs to know about them.
+Layout = Callable[[Column], Column]
+
 
 def scan_csv(
     spark: SparkSession,
@@ -47,173 +54,155 @@ def scan_csv(
     A value that does not fit its type is null and its row stays. Without a schema, an extra pass
     over all records infers one.
     """
-    lines = csv_lines(spark, as_landing(source), whole_file_bytes)
-    schema = schema or _inferred_schema(lines)
-    fields = lines.where(F.col("line").isNotNull()).select(
-        "path", "names", split_fields(F.col("line")).alias("fields")
-    )
-    raw = fields.select(
-        "path",
-        *(F.get("fields", position_of(F.col("names"), name)).alias(name) for name in schema.names),
-    )
-    texts = raw.withColumns({name: _field_text(F.col(quoted(name))) for name in schema.names})
-    return texts.withColumns(
-        {field.name: typed(F.col(quoted(field.name)), field.dataType) for field in schema}
-    )
+    landing = as_landing(source)
+    schema = schema or _inferred_schema(_split_lines(spark, landing, _column_names, whole_file_bytes))
+    return records_in(parse_csv_files(spark, landing, schema, whole_file_bytes))
 
 
-def csv_lines(
-    spark: SparkSession, landing: Landing, whole_file_bytes: int = WHOLE_FILE_BYTES
+def parse_csv_files(
+    spark: SparkSession,
+    landing: Landing,
+    schema: StructType,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """One row per record: path, feed, its file's `header` cells and column `names`, and `line`.
+    """The parsed rows, as in tillroll.sources.fields, of the files in `landing`."""
+    lines = _split_lines(spark, landing, partial(_positions, schema), whole_file_bytes)
+    fields, positions = F.col("fields"), F.col("layout")
+    values = (
+        typed(F.get(fields, positions[index]), column.dataType).alias(column.name)
+        for index, column in enumerate(schema)
+    )
+    problem = F.when(positions.isNull(), "no header line").alias(PROBLEM)
+    return lines.where(fields.isNotNull() | positions.isNull()).select("path", *values, problem)
+
 
-    Every file with a header also gives a row with a null `line`, so that its columns are known
-    even if it holds no records.
+def infer_column_types(spark: SparkSession, source: Landing | str) -> DataFrame:
+    """For each feed and header name, the narrowest type that fits every value.
+
+    Returns feed, column_name, inferred_type, filled_values and null_values. One odd value
+    anywhere widens the type; a column without values is a string.
     """
-    files = landing.files(spark)
-    if landing.is_table:
-        return use_all_cores(_whole_file_lines(files), "path", "line")
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    large = spark.read.text(landing.location, lineSep="\n", recursiveFileLookup=True)
-    return _whole_file_lines(files.where(is_small)).unionByName(
-        _split_file_lines(large.where(~is_small), landing.feed_label)
+    cells = _cells(_split_lines(spark, as_landing(source), lambda header: header, WHOLE_FILE_BYTES))
+    return cells.groupBy("feed", "column_name").agg(
+        _narrowest_type(F.col("value")).alias("inferred_type"),
+        F.count("value").alias("filled_values"),
+        (F.count("fields") - F.count("value")).alias("null_values"),
     )
 
 
 def header_line(content: Column) -> Column:
-    """A file's first line without byte order mark and line end; null if it has none."""
-    first_line = F.substring_index(_file_text(content), "\n", 1)
-    return _line_text(F.regexp_replace(first_line, _BYTE_ORDER_MARK, ""))
+    """A file's first line without byte order mark and line end; empty if it has none."""
+    first_line = F.substring_index(content.cast("string"), "\n", 1)
+    return F.regexp_extract(first_line, _FIRST_LINE, 1)
 
 
-def record_count(content: Column) -> Column:
-    """The number of non-empty lines after a file's first."""
-    return F.regexp_count(_file_text(content), F.lit(r"\n(?!\r?(?:\n|\z))")).cast("bigint")
+def record_lines(content: Column) -> Column:
+    """A file's non-empty lines after the first, without their line ends."""
+    return F.regexp_extract_all(content.cast("string"), F.lit(_LATER_LINE))
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line as an array, each still in its quotes."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_THEN_COMMA))
+    """The fields of a line as an array. Quoted fields may hold commas and doubled quotes."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_THEN_COMMA))
+    quote_aware = F.transform(as_written, _unquoted)
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
 
-def header_cells(line: Column) -> Column:
-    """The names in a header line, as written."""
-    return F.transform(split_fields(line), _unquoted)
-
-
-def unreadable_csv_files(files: DataFrame) -> DataFrame:
-    """The landed files that have no header: path, feed, problem."""
-    headless = files.where(header_line(F.col("content")).isNull())
-    return headless.select("path", "feed", F.lit("no header line").alias("problem"))
+def _unquoted(field: Column) -> Column:
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(is_quoted, inner).otherwise(field)
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
-    """For each feed and header name in `lines`, the narrowest type that fits every value.
+def _split_lines(
+    spark: SparkSession, landing: Landing, layout: Layout, whole_file_bytes: int
+) -> DataFrame:
+    """One row per record: path, feed, its file's `layout`, and its `fields` as text.
 
-    Returns feed, column_name, inferred_type, filled_values and null_values. One odd value
-    anywhere widens the type; a column without values is a string.
+    Rows with null `fields` are no records; they make a header known even if nothing follows it.
+    A file without a header gives a single such row, with a null `layout`.
     """
-    values = _column_values(lines, "header")
-    return values.groupBy("feed", "column_name").agg(
-        _narrowest_type(F.col("value")).alias("inferred_type"),
-        F.count("value").alias("filled_values"),
-        F.count_if(F.col("is_record") & F.col("value").isNull()).alias("null_values"),
-    )
-
-
-def _inferred_schema(lines: DataFrame) -> StructType:
-    columns = (
-        _column_values(lines, "names")
-        .where(F.col("column_name") != "")
-        .groupBy("column_name")
-        .agg(_narrowest_type(F.col("value")).alias("kind"), F.min("position").alias("position"))
-        .orderBy("position", "column_name")
-    )
-    return StructType(
-        [StructField(row.column_name, DataType.fromDDL(row.kind)) for row in columns.collect()]
-    )
-
-
-def _column_values(lines: DataFrame, names: str) -> DataFrame:
-    fields = lines.select("feed", names, split_fields(F.col("line")).alias("fields"))
-    cells = fields.select("feed", "fields", F.posexplode(names).alias("position", "column_name"))
-    return cells.select(
-        "feed",
-        "column_name",
-        "position",
-        F.col("fields").isNotNull().alias("is_record"),
-        _field_text(F.get("fields", "position")).alias("value"),
-    )
-
-
-def _narrowest_type(value: Column) -> Column:
-    filled = F.count(value)
-    inferred = F.when(filled == 0, "string")
-    for name, read in _CANDIDATE_TYPES.items():
-        inferred = inferred.when(F.count(read(value)) == filled, name)
-    return inferred.otherwise("string")
+    files = landing.files(spark)
+    if landing.is_table:
+        lines = _whole_file_lines(files, layout)
+    else:
+        is_small = F.col("_metadata.file_size") <= whole_file_bytes
+        text = spark.read.text(landing.location, lineSep="\n", recursiveFileLookup=True)
+        lines = _whole_file_lines(files.where(is_small), layout).unionByName(
+            _split_file_lines(text.where(~is_small), landing.feed_label, layout)
+        )
+    return lines.withColumn("fields", _computed_once(split_fields(F.col("line")))).drop("line")
 
 
-def _whole_file_lines(files: DataFrame) -> DataFrame:
-    headed = _with_header(files, header_line(F.col("content")))
-    numbered = headed.select(
-        "path",
-        "feed",
-        "header",
-        "names",
-        F.posexplode(F.split(_file_text(F.col("content")), "\n")).alias("number", "text"),
-    )
-    return _record_lines(numbered, is_header=F.col("number") == 0)
+def _whole_file_lines(files: DataFrame, layout: Layout) -> DataFrame:
+    content = F.col("content")
+    headed = use_all_cores(files, "path").withColumn("layout", _layout_of(content, layout))
+    lines = F.when(F.col("layout").isNotNull(), record_lines(content))
+    return headed.select("path", "feed", "layout", F.explode_outer(lines).alias("line"))
 
 
-def _split_file_lines(text: DataFrame, feed: Column) -> DataFrame:
+def _split_file_lines(text: DataFrame, feed: Column, layout: Layout) -> DataFrame:
     """Lines of files that are read in splits, each joined with the first line of its file."""
+    in_first_split = F.col("_metadata.file_block_start") == 0
     numbered = text.select(
         F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
-        feed,
-        F.make_valid_utf8("value").alias("text"),
-        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias(
-            "number"
-        ),
+        F.when(in_first_split, F.monotonically_increasing_id()).alias("number"),
+        "value",
     )
     first_lines = per_key(
         numbered,
         ["path"],
         F.min("number").alias("first_number"),
-        F.min_by("text", "number").alias("first_text"),
-    )
-    headers = _with_header(first_lines, header_line(F.col("first_text")))
-    return _record_lines(
-        numbered.join(headers, "path"), is_header=F.col("number").eqNullSafe(F.col("first_number"))
+        F.min_by("value", "number").alias("first_value"),
     )
+    headers = first_lines.withColumn("layout", _layout_of(F.col("first_value"), layout))
+    is_header = F.col("number").eqNullSafe(F.col("first_number"))
+    lines = numbered.join(headers, "path").where(is_header | F.col("layout").isNotNull())
+    line = F.when(~is_header, null_if_empty(F.rtrim("value", F.lit("\r"))))
+    return lines.select("path", feed, "layout", F.make_valid_utf8(line).alias("line"))
 
 
-def _with_header(files: DataFrame, first_line: Column) -> DataFrame:
-    headed = files.withColumn("header", first_line).where(F.col("header").isNotNull())
-    headed = headed.withColumn("header", header_cells(F.col("header")))
-    return headed.withColumn("names", column_names(F.col("header")))
+def _layout_of(content: Column, layout: Layout) -> Column:
+    header = header_line(content)
+    return _computed_once(F.when(header != "", layout(split_fields(header))))
 
 
-def _record_lines(numbered: DataFrame, is_header: Column) -> DataFrame:
-    line = F.when(~is_header, _line_text(F.col("text")))
-    return numbered.select("path", "feed", "header", "names", line.alias("line"))
+def _computed_once(value: Column) -> Column:
+    """`value`, in a form that the optimizer does not copy into each later filter on it."""
+    return F.explode(F.array(value))
 
 
-def _file_text(content: Column) -> Column:
-    return F.make_valid_utf8(content.cast("string"))
+def _column_names(header: Column) -> Column:
+    return F.transform(header, lambda name: F.replace(F.lower(name), F.lit(" "), F.lit("_")))
 
 
-def _line_text(line: Column) -> Column:
-    without_return = F.left(line, F.length(line) - 1)
-    return null_if_empty(F.when(line.endswith("\r"), without_return).otherwise(line))
+def _positions(schema: StructType, header: Column) -> Column:
+    """Each column's place in `header`, from 0; -1 if it is absent, for which F.get gives null."""
+    wanted, names = F.lit(list(map(snake_case, schema.names))), _column_names(header)
+    return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
 
 
-def _unquoted(field: Column) -> Column:
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(is_quoted, inner).otherwise(field)
+def _inferred_schema(records: DataFrame) -> StructType:
+    columns = (
+        _cells(records)
+        .where(F.col("column_name") != "")
+        .groupBy("column_name")
+        .agg(_narrowest_type(F.col("value")).alias("kind"), F.min("position").alias("position"))
+        .select("position", "column_name", "kind")
+    )
+    return StructType(
+        [StructField(name, DataType.fromDDL(kind)) for _, name, kind in sorted(columns.collect())]
+    )
 
 
-def _field_text(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), _unquoted(field))
+def _cells(records: DataFrame) -> DataFrame:
+    cells = records.select("*", F.posexplode("layout").alias("position", "column_name"))
+    return cells.withColumn("value", null_if_empty(F.get("fields", "position")))
+
+
+def _narrowest_type(value: Column) -> Column:
+    filled = F.count(value)
+    inferred = F.when(filled == 0, "string")
+    for name, read in _CANDIDATE_TYPES.items():
+        inferred = inferred.when(F.count(read(value)) == filled, name)
+    return inferred.otherwise("string")

@@ -1,41 +1,41 @@
-"""Finding and typing the fields of a record, the same way for CSV files and workbooks."""
+"""What CSV files and workbooks share: the typing of fields, and the reporting of damage.
 
-from pyspark.sql import Column
+Both are first read to parsed rows. These are the records, which have a null PROBLEM, and one row
+for each unreadable file, which says what is wrong with it. One pass thus gives data and report.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    DecimalType,
-    FractionalType,
-    IntegralType,
-    StringType,
-)
+from pyspark.sql import types as T
 
 from tillroll.functions.dates import parse_iso_date
 from tillroll.functions.numbers import parse_number, parse_whole_number
-from tillroll.functions.text import snake_case
+from tillroll.functions.text import null_if_empty
+
+PROBLEM = "_problem"
 
 
-def column_names(header: Column) -> Column:
-    """The column names for an array of header cells: 'Order ID' gives 'order_id'."""
-    return F.transform(header, lambda name: F.translate(F.lower(name), " ", "_"))
+def records_in(parsed: DataFrame) -> DataFrame:
+    """The records among parsed rows."""
+    return parsed.where(F.col(PROBLEM).isNull()).drop(PROBLEM)
 
 
-def position_of(names: Column, column: str) -> Column:
-    """The place, from 0, of `column` in `names`; -1 if absent, for which F.get gives null."""
-    return F.array_position(names, snake_case(column)).cast("int") - 1
+def unreadable_in(parsed: DataFrame) -> DataFrame:
+    """The path and problem of each unreadable file among parsed rows."""
+    problem = F.col(PROBLEM)
+    return parsed.where(problem.isNotNull()).select("path", problem.alias("problem"))
 
 
-def typed(text: Column, kind: DataType) -> Column:
-    """The value of type `kind` that a field spells; null if it spells none."""
-    if isinstance(kind, StringType):
-        return text
-    if isinstance(kind, IntegralType):
+def typed(text: Column, kind: T.DataType) -> Column:
+    """The value of type `kind` that a field spells; null if it is empty or spells none."""
+    if isinstance(kind, T.StringType):
+        return null_if_empty(text)
+    if isinstance(kind, T.IntegralType):
         return parse_whole_number(text, kind.simpleString())
-    if isinstance(kind, DecimalType):
+    if isinstance(kind, T.DecimalType):
         return F.when(parse_number(text).isNotNull(), text.try_cast(kind))
-    if isinstance(kind, FractionalType):
-        return parse_number(text).cast(kind)
-    if isinstance(kind, DateType):
+    if isinstance(kind, T.FractionalType):
+        return parse_number(text).cast(kind.simpleString())
+    if isinstance(kind, T.DateType):
         return parse_iso_date(text)
     return text.try_cast(kind)

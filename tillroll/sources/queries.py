@@ -15,8 +15,7 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV feed's column types, inferred from all of its records."""
-    lines = csv_files.csv_lines(spark, Dataset(spark, data_dir).csv_landing())
-    return csv_files.infer_column_types(lines)
+    return csv_files.infer_column_types(spark, Dataset(spark, data_dir).csv_landing())
 
 
 def scan_excel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,20 +7,22 @@ parallelism comes from their number.
 """
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType
 
 from tillroll.functions.dates import date_from_day_count
-from tillroll.functions.numbers import parse_number
-from tillroll.operators.partitioning import use_all_cores
+from tillroll.functions.text import snake_case
+from tillroll.operators.partitioning import spread_evenly
 from tillroll.sources import xlsx
-from tillroll.sources.fields import column_names, position_of, typed
+from tillroll.sources.fields import PROBLEM, records_in, typed, unreadable_in
 from tillroll.sources.landing import Landing, as_landing
-from tillroll.storage.workspace import materialize_with
+from tillroll.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +30,6 @@ log = logging.getLogger(__name__)
 cloudpickle.register_pickle_by_value(xlsx)
 
 _DAYS_BETWEEN_DATE_SYSTEMS = 1462
-_PATHS_IN_WARNING = 10
 
 
 def scan_excel(
@@ -37,65 +38,55 @@ def scan_excel(
     """One row per record: `path`, `sheet_row`, then the columns of `schema`, by header name.
 
     A value that does not fit its type is null and its row stays. Without a schema, every header
-    name of any workbook gives a text column.
+    name of any workbook gives a text column. The workbooks are unpacked at once, and only once,
+    and a warning is logged if some are unreadable.
     """
-    sheets = load_sheets(spark, as_landing(source))
-    return sheet_records(sheets, schema or _text_schema(sheets))
+    files = workbook_files(spark, as_landing(source))
+    parsed = materialize(parse_workbooks(files, schema or _text_schema(files)))
+    skipped, example = unreadable_in(parsed).agg(F.count("*"), F.min("path")).first()
+    if skipped:
+        log.warning("Skipped %d unreadable workbook(s), such as %s", skipped, example)
+    return records_in(parsed)
 
 
-def load_sheets(spark: SparkSession, *landings: Landing) -> DataFrame:
-    """Unpack the workbooks of `landings` once, store their rows, and log the unreadable ones."""
-    files = landings[0].files(spark)
-    for landing in landings[1:]:
-        files = files.union(landing.files(spark))
-    files = use_all_cores(files.select("path", "feed", "content"), "path")
-    sheets, damaged = materialize_with(unpack_sheets(files), F.count("problem"))
-    if damaged:
-        examples = [row.path for row in unreadable_workbooks(sheets).take(_PATHS_IN_WARNING)]
-        log.warning("Skipped %d unreadable workbook(s), such as: %s", damaged, ", ".join(examples))
-    return sheets
+def workbook_files(spark: SparkSession, landing: Landing) -> DataFrame:
+    """The workbooks, spread over all cores. Moving one costs far less than unpacking it."""
+    return spread_evenly(landing.files(spark), "path")
 
 
-def unpack_sheets(files: DataFrame) -> DataFrame:
-    """Replace each file's `content` by the rows of its first sheet, as text.
-
-    Records have `cells`. Every file also gives exactly one row without, which holds its `header`
-    or, if it is unreadable, its `problem`.
-    """
-    schema = StructType([*files.drop("content").schema, *from_arrow_schema(xlsx.SHEET_ROW)])
-    return files.mapInArrow(xlsx.unpack_batches, schema)
+def parse_workbooks(files: DataFrame, schema: StructType) -> DataFrame:
+    """The parsed rows, as in tillroll.sources.fields, of a batch or a stream of workbooks."""
+    rows = unpack_sheets(files.select("path", "content"), list(map(snake_case, schema.names)))
+    values = (_value(index, field.dataType).alias(field.name) for index, field in enumerate(schema))
+    wanted = rows.where(F.col("sheet_row").isNotNull() | F.col("problem").isNotNull())
+    return wanted.select("path", "sheet_row", *values, F.col("problem").alias(PROBLEM))
 
 
-def sheet_records(sheets: DataFrame, schema: StructType) -> DataFrame:
-    """The records among unpacked rows: `path`, `sheet_row` and the columns of `schema`."""
-    named = sheets.where(F.col("cells").isNotNull())
-    named = named.withColumn("names", column_names(F.col("header")))
-    return named.select("path", "sheet_row", *(_value(field).alias(field.name) for field in schema))
+def unpack_sheets(files: DataFrame, names: Sequence[str] | None) -> DataFrame:
+    """Replace each file's `content` by the rows of its first sheet.
 
-
-def unreadable_workbooks(sheets: DataFrame) -> DataFrame:
-    """The damaged files among unpacked rows: path, feed, problem."""
-    return sheets.where(F.col("problem").isNotNull()).select("path", "feed", "problem")
+    Records have a `sheet_row`, and the text `cells` of the columns `names`; with None, there are no
+    records. Every file also gives one row with its `header` or, if unreadable, its `problem`.
+    """
+    schema = StructType([*files.drop("content").schema, *from_arrow_schema(xlsx.SHEET_ROW)])
+    return files.mapInArrow(partial(xlsx.unpack_batches, names), schema)
 
 
-def _value(field: StructField) -> Column:
-    position = position_of(F.col("names"), field.name)
-    text = F.get("cells", position)
-    value = typed(text, field.dataType)
-    if not isinstance(field.dataType, DateType):
-        return value
+def _value(index: int, kind: DataType) -> Column:
+    text = F.get("cells", index)
+    if not isinstance(kind, DateType):
+        return typed(text, kind)
     offset = F.when(F.col("counts_from_1904"), _DAYS_BETWEEN_DATE_SYSTEMS).otherwise(0)
-    counted = date_from_day_count(parse_number(text) + offset)
-    return F.when(F.get("is_number", position), counted).otherwise(value)
+    counted = date_from_day_count(text.try_cast("double") + offset)
+    return F.when(F.get("is_number", index), counted).otherwise(typed(text, kind))
 
 
-def _text_schema(sheets: DataFrame) -> StructType:
+def _text_schema(files: DataFrame) -> StructType:
     columns = (
-        sheets.where(F.col("cells").isNull())
-        .select(F.posexplode(column_names(F.col("header"))).alias("position", "name"))
-        .where(F.col("name").isNotNull())
+        unpack_sheets(files.select("path", "content"), names=None)
+        .select(F.posexplode("header").alias("position", "name"))
         .groupBy("name")
         .agg(F.min("position").alias("position"))
         .select("position", "name")
     )
-    return StructType([StructField(row.name, StringType()) for row in sorted(columns.collect())])
+    return StructType([StructField(name, StringType()) for _, name in sorted(columns.collect())])

@@ -1,8 +1,8 @@
 """Unpacking the first sheet of XLSX workbooks inside Spark tasks.
 
-This is the one step that Spark has no built-in for. It only lists the stored text of each cell;
-matching headers and typing values are Spark expressions in tillroll.sources.workbooks. The module
-imports nothing else from the package, so that it can be sent to executors with the task.
+This is the one step that Spark has no built-in for. It only lists the stored text of the wanted
+cells; typing them is left to Spark expressions in tillroll.sources.workbooks. The module imports
+nothing else from the package, so that it can be sent to executors with the task.
 """
 
 import io
@@ -10,8 +10,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -19,10 +18,10 @@ import pyarrow as pa
 SHEET_ROW = pa.schema(
     {
         "sheet_row": pa.int32(),
-        "header": pa.list_(pa.string()),
         "cells": pa.list_(pa.string()),
         "is_number": pa.list_(pa.bool_()),
         "counts_from_1904": pa.bool_(),
+        "header": pa.list_(pa.string()),
         "problem": pa.string(),
     }
 )
@@ -41,13 +40,15 @@ _DAMAGE = (
 )
 
 
-def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def unpack_batches(
+    names: Sequence[str] | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Replace each row's `content` by its SHEET_ROW rows, repeating the other columns."""
     for batch in batches:
         carried = batch.drop_columns(["content"])
         rows = []
         for index, content in enumerate(batch["content"]):
-            for row in _sheet_rows_or_problem(content.as_py()):
+            for row in _sheet_rows_or_problem(content.as_py(), names):
                 rows.append((index, *row))
                 if len(rows) == _ROWS_PER_BATCH:
                     yield _as_batch(carried, rows)
@@ -64,40 +65,44 @@ def _as_batch(carried: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
     return batch
 
 
-def _sheet_rows_or_problem(content: bytes) -> list[tuple]:
-    """All rows of the sheet, or none if it is damaged anywhere. Never an empty list."""
+def _sheet_rows_or_problem(content: bytes, names: Sequence[str] | None) -> list[tuple]:
+    """All rows of the sheet or, if it is damaged anywhere, only a row that says so."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return list(_sheet_rows(archive))
+            return list(_sheet_rows(archive, names))
     except _DAMAGE as error:
         return [(None, None, None, None, None, f"{type(error).__name__}: {error}")]
 
 
-def _sheet_rows(archive: zipfile.ZipFile) -> Iterator[tuple]:
+def _sheet_rows(archive: zipfile.ZipFile, names: Sequence[str] | None) -> Iterator[tuple]:
     workbook_part = _linked_parts(archive, "")["officeDocument"]
     workbook = ElementTree.fromstring(archive.read(workbook_part))
     parts = _linked_parts(archive, workbook_part)
     namespace = workbook.tag.removesuffix("workbook")
-    first_tab = workbook.findall("{*}sheets/{*}sheet")[0]
+    first_tab = list(workbook.iter(namespace + "sheet"))[0]
     [link] = (value for name, value in first_tab.items() if name.endswith("}id"))
-    from_1904 = any(
-        settings.get("date1904") in ("1", "true") for settings in workbook.findall("{*}workbookPr")
-    )
+    settings = workbook.findall(namespace + "workbookPr")
+    from_1904 = any(setting.get("date1904") in ("1", "true") for setting in settings)
 
     shared = []
     if "sharedStrings" in parts:
         items = _elements(archive, parts["sharedStrings"], namespace + "si")
         shared = [_joined_runs(item, namespace) for item in items]
 
-    header, number = None, 0
+    header, number = {}, 0
     for row in _elements(archive, parts[link], namespace + "row"):
         number = int(row.get("r", number + 1))
-        cells, is_number = _row_cells(row, shared, namespace)
-        if cells and header:
-            yield number, header, cells, is_number, from_1904, None
-        elif cells:
-            header = cells
-    yield None, header, None, None, from_1904, None
+        texts, numbers = _row_cells(row, shared, namespace)
+        if not header:
+            for column, text in texts.items():
+                header.setdefault(text.lower().replace(" ", "_"), column)
+        elif names is None:
+            break
+        elif texts:
+            columns = list(map(header.get, names))
+            is_number = [column in numbers for column in columns]
+            yield number, list(map(texts.get, columns)), is_number, from_1904, None, None
+    yield None, None, None, None, list(header), None
 
 
 def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -120,37 +125,40 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
 
 def _row_cells(
     row: ElementTree.Element, shared: list[str], namespace: str
-) -> tuple[list[str | None], list[bool]]:
-    """A row's texts by column, up to its last value, and which of them are number cells."""
-    texts, numbers, column = {}, set(), -1
-    for cell in row.findall(namespace + "c"):
-        column = _column_index(cell.get("r")) if "r" in cell.attrib else column + 1
-        kind, text = cell.get("t", "n"), cell.findtext(namespace + "v")
-        if kind == "inlineStr":
-            text = "".join(_joined_runs(item, namespace) for item in cell.findall(namespace + "is"))
+) -> tuple[dict[int, str], set[int]]:
+    """A row's non-empty texts by column number, and the columns whose cells are numbers."""
+    value_tag, inline_tag = namespace + "v", namespace + "is"
+    texts, numbers, column = {}, set(), 0
+    for cell in row:
+        address, kind, text = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
+        column = _column_number(address) if address else column + 1
+        if kind == "n":
+            numbers.add(column)
         elif kind == "s" and text:
             text = shared[int(text)]
+        elif kind == "inlineStr" and (item := cell.find(inline_tag)) is not None:
+            text = _joined_runs(item, namespace)
         elif kind == "b" and text:
             text = "TRUE" if text == "1" else "FALSE"
         elif kind == "d" and text:
             text = text.partition("T")[0]
-        elif kind == "n":
-            numbers.add(column)
         if text and kind != "e":
             texts[column] = text
-    columns = range(max(texts, default=-1) + 1)
-    return [texts.get(column) for column in columns], [column in numbers for column in columns]
+    return texts, numbers
 
 
-def _column_index(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    if len(letters) > 3:
-        raise ValueError(f"no such cell: {address}")
-    return reduce(lambda index, letter: index * 26 + int(letter, 36) - 9, letters, 0) - 1
+def _column_number(address: str) -> int:
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("@")
+    return number
 
 
 def _joined_runs(item: ElementTree.Element, namespace: str) -> str:
     """The text of a string item as a reader sees it, without its phonetic guides."""
-    runs = [item, *item.findall(namespace + "r")]
-    text = "".join(run.findtext(namespace + "t", "") for run in runs)
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+    text = item.findtext(namespace + "t", "")
+    for run in item.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
+    if "_x" in text:
+        return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+    return text

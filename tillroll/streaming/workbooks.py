@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillroll.sources.workbooks import sheet_records, unpack_sheets, unreadable_workbooks
+from tillroll.sources.fields import records_in, unreadable_in
+from tillroll.sources.workbooks import parse_workbooks
 from tillroll.storage.workspace import cache_shared
 from tillroll.streaming.sinks import StreamTarget, batch_appender
 
@@ -24,19 +25,19 @@ def start_workbook_load(
     Unreadable workbooks are appended to `unreadable_table` and do not stop the stream.
     """
     spark = files.sparkSession
-    sheets = unpack_sheets(first_uploads(files).select("path", "feed", "content"))
+    parsed = parse_workbooks(first_uploads(files), schema)
     append_records = batch_appender(spark, target.table, schema)
-    append_unreadable = batch_appender(spark, unreadable_table, unreadable_workbooks(sheets).schema)
+    append_unreadable = batch_appender(spark, unreadable_table, unreadable_in(parsed).schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cache_shared(batch):
-            append_records(sheet_records(batch, schema).select(schema.names), batch_id)
-            unreadable = unreadable_workbooks(batch)
+            append_records(records_in(batch).select(schema.names), batch_id)
+            unreadable = unreadable_in(batch)
             if skipped := unreadable.count():
                 append_unreadable(unreadable, batch_id)
                 log.warning("%d unreadable workbook(s) are listed in %s", skipped, unreadable_table)
 
-    return target.for_each_batch(sheets, "append", write)
+    return target.for_each_batch(parsed, "append", write)
 
 
 def first_uploads(files: DataFrame) -> DataFrame:
