@@ -54,4 +54,6 @@ def month_number(date: Column) -> Column:
 
 def epoch_micros(moment: Column) -> Column:
     """Microseconds from 1970 to a timestamp without a zone, unaffected by the session's zone."""
-    return F.timestamp_diff("microsecond", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+    # timestamp_diff would read both ends in the session's zone; a subtraction does not.
+    elapsed = moment - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (elapsed.cast("decimal(18, 6)") * 1_000_000).cast("bigint")

@@ -51,4 +51,4 @@ def _attach(kept: DataFrame, kept_label: str, other: DataFrame, other_label: str
     require_columns(kept, LINE_KEY, kept_label)
     require_columns(other, LINE_KEY, other_label)
     forbid_columns(kept, other.drop(*LINE_KEY).columns, kept_label)
-    return left_join(kept, require_not_null(other, LINE_KEY), LINE_KEY)
+    return left_join(kept, other, LINE_KEY)

@@ -41,50 +41,54 @@ def frequent_values(value: str, most: int, counters: int) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys, by hash, with too many rows for one task, and how many slices to cut them into.
+    """The keys with too many rows for one task, and how many slices to cut them into.
 
     Join `scatter` of the frame that has them with `replicate` of the other, on the keys and the
-    slice column. Every pair of rows then meets exactly once, whichever keys are listed, so an
-    estimate or a hash collision affects only the balance.
+    slice column. Every pair of rows then meets exactly once, whichever keys are listed.
+
+    Attributes:
+        keys: The key columns.
+        labels: The values of the hot keys, each written as one string.
     """
 
     keys: Sequence[str]
-    hashes: Sequence[int] = ()
+    labels: Sequence[str] = ()
     slices: int = 1
 
     @classmethod
     def measure(
         cls, frame: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
     ) -> "HotKeys":
-        """Find the hot keys of `frame` in one pass over its key columns."""
-        hashed = frame.select(F.xxhash64(*keys).alias("hash"))
-        frequent = hashed.agg(frequent_values("hash", _MOST_HOT_KEYS, _SKETCH_COUNTERS)).first()[0]
-        hot = {key_hash: rows for key_hash, rows in frequent if rows > rows_per_slice}
+        """Find the hot keys of `frame` in one pass over its key columns. Null keys are not hot."""
+        labels = frame.select(_label(keys).alias("label")).dropna()
+        frequent = labels.agg(frequent_values("label", _MOST_HOT_KEYS, _SKETCH_COUNTERS)).first()[0]
+        hot = {label: rows for label, rows in frequent if rows > rows_per_slice}
         slices = math.ceil(max(hot.values(), default=1) / rows_per_slice)
         return cls(list(keys), sorted(hot), min(slices, _MOST_SLICES))
 
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return F.coalesce(_label(self.keys).isin(list(self.labels)), F.lit(False))
+
     def scatter(self, frame: DataFrame, column: str) -> DataFrame:
         """Add `column`: one slice for each row of a hot key, and 0 for the other rows.
 
         The slice depends on the row and its input partition. So exact copies spread out too,
         and a retried task repeats its choices in whatever order it reads its rows.
         """
-        if not self.hashes:
+        if not self.labels:
             return frame.withColumn(column, F.lit(0))
         row_hash = F.xxhash64(F.struct("*").cast("string"), F.spark_partition_id())
         chosen = F.pmod(row_hash, F.lit(self.slices)).cast("int")
-        return frame.withColumn(column, F.when(self._is_hot(), chosen).otherwise(0))
+        return frame.withColumn(column, F.when(self.is_hot(), chosen).otherwise(0))
 
     def replicate(self, frame: DataFrame, column: str) -> DataFrame:
         """Add `column`: every slice for each row of a hot key, and 0 for the other rows."""
-        if not self.hashes:
+        if not self.labels:
             return frame.withColumn(column, F.lit(0))
-        last_slice = F.when(self._is_hot(), self.slices - 1).otherwise(0)
+        last_slice = F.when(self.is_hot(), self.slices - 1).otherwise(0)
         return frame.withColumn(column, F.explode(F.sequence(F.lit(0), last_slice)))
 
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(list(self.hashes))
-
 
 def left_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
@@ -95,11 +99,17 @@ def left_join(
     of a plain join.
     """
     hot = HotKeys.measure(right, keys, rows_per_slice)
-    if not hot.hashes:
+    if not hot.labels:
         return left.join(right, list(keys), "left")
-    slice_column = "_slice"
-    return (
-        hot.replicate(left, slice_column)
-        .join(hot.scatter(right, slice_column), [*keys, slice_column], "left")
-        .drop(slice_column)
+    scattered = hot.scatter(right.dropna(subset=list(keys)), "_slice")
+    joined = hot.replicate(left, "_slice").join(
+        scattered.withColumn("_matched", F.lit(True)), [*keys, "_slice"], "left"
     )
+    # A hot key has partners, so a replica that fell on an empty slice is not an unmatched row.
+    return joined.where(F.col("_matched") | ~hot.is_hot()).drop("_slice", "_matched")
+
+
+def _label(keys: Sequence[str]) -> Column:
+    """The key as one string that no other key shares; null if any part is null."""
+    texts = [F.col(key).cast("string") for key in keys]
+    return F.concat(*(F.concat(F.octet_length(text), F.lit(":"), text) for text in texts))

@@ -22,7 +22,7 @@ from tillroll.functions.text import null_if_empty, snake_case, trim_spaces
 from tillroll.operators.partitioning import use_all_cores
 from tillroll.operators.skew import per_key
 from tillroll.sources.fields import PROBLEM, records_in, typed
-from tillroll.sources.landing import Landing, as_landing
+from tillroll.sources.landing import Landing, as_landing, path_of
 
 # Plain files above this size are read in splits by many tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -122,15 +122,11 @@ def _split_lines(
     Rows with null `fields` are no records; they make a header known even if nothing follows it.
     A file without a header gives a single such row, with a null `layout`.
     """
-    files = landing.files(spark)
-    if landing.is_table:
-        lines = _whole_file_lines(files, layout)
-    else:
-        is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    lines = _whole_file_lines(landing.files(spark, whole_file_bytes), layout)
+    if not landing.is_table:
         text = spark.read.text(landing.location, lineSep="\n", recursiveFileLookup=True)
-        lines = _whole_file_lines(files.where(is_small), layout).unionByName(
-            _split_file_lines(text.where(~is_small), landing.feed_label, layout)
-        )
+        large = text.where(F.col("_metadata.file_size") > whole_file_bytes)
+        lines = lines.unionByName(_split_file_lines(large, landing.feed_label, layout))
     return lines.withColumn("fields", _computed_once(split_fields(F.col("line")))).drop("line")
 
 
@@ -145,7 +141,7 @@ def _split_file_lines(text: DataFrame, feed: Column, layout: Layout) -> DataFram
     """Lines of files that are read in splits, each joined with the first line of its file."""
     in_first_split = F.col("_metadata.file_block_start") == 0
     numbered = text.select(
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
+        path_of(F.col("_metadata.file_path")),
         F.when(in_first_split, F.monotonically_increasing_id()).alias("number"),
         "value",
     )

@@ -9,12 +9,15 @@ A landing location takes one of two forms:
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.schemas import LANDED_FILE
 
+Reader = DataFrameReader | DataStreamReader
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -43,26 +46,32 @@ class Landing:
         """The `feed` column of plain files."""
         return F.lit(self.feeds[0] if self.feeds else None).cast("string").alias("feed")
 
-    def files(self, spark: SparkSession) -> DataFrame:
-        """One row per file: path, feed, arrived_at, content."""
-        return self._load(spark.read, self.location)
+    def files(self, spark: SparkSession, max_bytes: int | None = None) -> DataFrame:
+        """One row per file: path, feed, arrived_at, content.
 
-    def file_stream(self, reader: DataStreamReader) -> DataFrame:
-        """The same rows as `files`, as a stream that follows new arrivals."""
-        return self._load(reader, as_glob(self.location))
+        Plain files larger than `max_bytes` are left out, and empty ones have no arrival time.
+        """
+        if self.is_table:
+            return self._packed_files(spark.read, self.location)
+        found = _binary_files(spark.read, self.location)
+        empty = _empty_files(found).select("path", self.feed_label, F.lit(b"").alias("content"))
+        if max_bytes is not None:
+            found = found.where(F.col("length") <= max_bytes)
+        return self._as_landed(found).unionByName(empty, allowMissingColumns=True)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    def file_stream(self, reader: DataStreamReader) -> DataFrame:
+        """The files as a stream that follows new arrivals. Empty plain files are passed over."""
         if self.is_table:
-            files = reader.schema(LANDED_FILE).parquet(location)
-            return files.where(F.col("feed").isin(*self.feeds)) if self.feeds else files
-        files = (
-            reader.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length long, content binary")
-            .option("recursiveFileLookup", True)
-            .load(location)
-        )
+            return self._packed_files(reader, as_glob(self.location))
+        return self._as_landed(_binary_files(reader, as_glob(self.location)))
+
+    def _packed_files(self, reader: Reader, location: str) -> DataFrame:
+        files = reader.schema(LANDED_FILE).parquet(location)
+        return files.where(F.col("feed").isin(*self.feeds)) if self.feeds else files
+
+    def _as_landed(self, found: DataFrame) -> DataFrame:
         arrived_at = F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at")
-        return files.select("path", self.feed_label, arrived_at, "content")
+        return found.select("path", self.feed_label, arrived_at, "content")
 
 
 def as_landing(source: Landing | str) -> Landing:
@@ -74,3 +83,25 @@ def as_glob(location: str) -> str:
     """A glob for exactly `location`. Streams accept a single file only in this form."""
     parent, slash, name = location.rstrip("/").rpartition("/")
     return f"{parent}{slash}{{{name}}}"
+
+
+def path_of(uri: Column) -> Column:
+    """The `path` column for a file that Spark names by its percent-encoded URI."""
+    without_empty_host = F.regexp_replace(uri, ":///", ":/")
+    return F.url_decode(F.replace(without_empty_host, F.lit("+"), F.lit("%2B"))).alias("path")
+
+
+def _binary_files(reader: Reader, location: str) -> DataFrame:
+    return (
+        reader.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("recursiveFileLookup", True)
+        .load(location)
+    )
+
+
+def _empty_files(found: DataFrame) -> DataFrame:
+    """The paths that Spark has listed for `found` but reads no row from."""
+    uris = pa.table({"uri": pa.array(found.inputFiles(), pa.string())})
+    listed = found.sparkSession.createDataFrame(uris).select(path_of(F.col("uri")))
+    return listed.join(found.select(path_of(F.col("_metadata.file_path"))), "path", "left_anti")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import epoch_micros
-from tillroll.operators.cleaning import require_not_null
 from tillroll.operators.skew import ROWS_PER_SLICE, HotKeys
 from tillroll.plans.lines import combine_feeds
 from tillroll.schemas import LINE_KEY
@@ -31,8 +30,7 @@ class MatchBalance:
         cls, lines: DataFrame, returns: DataFrame, rows_per_slice: int = ROWS_PER_SLICE
     ) -> "MatchBalance":
         """Find the hot keys among the lines and returns stored so far."""
-        sides = (require_not_null(side, LINE_KEY) for side in (lines, returns))
-        return cls(*(HotKeys.measure(side, LINE_KEY, rows_per_slice) for side in sides))
+        return cls(*(HotKeys.measure(side, LINE_KEY, rows_per_slice) for side in (lines, returns)))
 
     def as_first_used(self, checkpoint: SharedPath) -> "MatchBalance":
         """The balance that the state in `checkpoint` was laid out by; this one, if it is new."""
