@@ -43,7 +43,9 @@ def workbook_from_xml(rows: str, shared: str = "", settings: str = "") -> bytes:
     def sheet(content):
         return f'<worksheet xmlns="{_MAIN}"><sheetData>{content}</sheetData></worksheet>'
 
-    tabs = '<sheet name="Data" sheetId="2" r:id="data"/><sheet name="About" sheetId="1" r:id="about"/>'
+    tabs = (
+        '<sheet name="Data" sheetId="2" r:id="data"/><sheet name="About" sheetId="1" r:id="about"/>'
+    )
     parts = {
         "_rels/.rels": links(book=("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": (
@@ -116,7 +118,7 @@ def read_workbook(content: bytes) -> list[dict] | None:
     }
     header = rows.pop(1)
     return [
-        {"sheet_row": number, **{name: cells.get(column) or None for column, name in header.items()}}
+        {name: cells.get(column) or None for column, name in header.items()} | {"sheet_row": number}
         for number, cells in rows.items()
         if any(cells.values())
     ]

@@ -1,4 +1,5 @@
 from datetime import datetime
+from operator import itemgetter
 
 from tests.support.compare import assert_same_rows
 from tests.support.files import read_file, workbook
@@ -42,13 +43,14 @@ def test_copies_are_found_within_one_format_and_feed(spark, tmp_path):
         ("xlsx", "c", "no_records", 0, None),
         ("xlsx", "d", "unreadable", None, None),
     ]
-    assert_same_rows(queries.file_intake_audit(spark, data_dir).drop("feed", "size_bytes"), expected)
+    audit = queries.file_intake_audit(spark, data_dir)
+    assert_same_rows(audit.drop("feed", "size_bytes"), expected)
 
 
 def test_intake_of_the_sample_files(spark, sample_dir):
     expected, originals = [], {}
     for file_format, table in (("csv", "csv_files"), ("xlsx", "workbook_files")):
-        for file in sorted(read_rows(sample_dir, table), key=lambda f: (f["arrived_at"], f["path"])):
+        for file in sorted(read_rows(sample_dir, table), key=itemgetter("arrived_at", "path")):
             path, feed, _, content = file.values()
             records = read_file(file)
             if records is None:

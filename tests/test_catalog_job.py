@@ -36,7 +36,7 @@ def example_dir(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("example"),
         orders_central=[
-            central("C1", "P1", "California", (2015, 1, 5), (2015, 1, 8), "$1,200.50", 2, 100, None),
+            central("C1", "P1", "California", (2015, 1, 5), (2015, 1, 8), "$1,200.5", 2, 100, None),
             central("C2", "P2", "Texas", (2015, 12, 30), (2016, 1, 2), "USD 300", 1, -20, 10),
             central("C3", "P3", "New York", (2016, 2, 29), (2016, 3, 1), "50", 1, 5, 17),
             central("C4", "P4", "Oregon", (2017, 2, 30), (2017, 3, 2), "n/a", 4, 8, 5),
@@ -46,8 +46,12 @@ def example_dir(tmp_path_factory):
             typed("W1", "P1", "West", "California", (2016, 6, 1), (2016, 6, 1), 200, 2, 40, 18.5),
             typed("W2", "P2", "West", "Nevada", (2016, 7, 1), (2016, 7, 3), 80, 1, 10, 18),
         ],
-        orders_east=[typed("E1", "P1", "East", "Maine", (2019, 3, 10), (2019, 3, 8), 500, 5, 50, 0)],
-        orders_south=[typed("S1", "P5", "South", "Ohio", (2015, 9, 1), (2015, 9, 5), 100, 1, 30, 16.5)],
+        orders_east=[
+            typed("E1", "P1", "East", "Maine", (2019, 3, 10), (2019, 3, 8), 500, 5, 50, 0.25),
+        ],
+        orders_south=[
+            typed("S1", "P5", "South", "Ohio", (2015, 9, 1), (2015, 9, 5), 100, 1, 30, 16.5),
+        ],
         order_returns=[
             returned("C1", "P1", "Defective", "Cracked - Lee"),
             returned("W1", "P1", "Wrong item", "Re-boxed - Kim"),
@@ -148,7 +152,7 @@ def test_unfit_inputs_fail_before_any_write(spark, sources, targets, caplog, rol
     assert "The catalog job failed" in caplog.text
 
 
-def test_a_release_that_fails_after_its_detail_keeps_the_old_pair(spark, sources, database, targets):
+def test_a_release_that_fails_halfway_keeps_the_old_pair(spark, sources, database, targets):
     release_catalog_job(spark, sources, database)
     before = [rows_of(spark.table(name)) for name in targets]
 

@@ -114,8 +114,8 @@ def test_one_odd_value_widens_the_inferred_type(spark, tmp_path):
 
 def test_sample_files_read_as_the_standard_library_reads_them(spark, sample_dir):
     files = read_rows(sample_dir, "csv_files")
-    expected = [r.values() for feed in ("west", "south") for r in typed_records(files, feed, ORDER_LINE)]
-    assert_same_rows(queries.scan_csv(spark, sample_dir), expected)
+    expected = typed_records(files, "west", ORDER_LINE) + typed_records(files, "south", ORDER_LINE)
+    assert_same_rows(queries.scan_csv(spark, sample_dir), map(dict.values, expected))
 
 
 def test_types_inferred_from_the_sample_files(spark, sample_dir):

@@ -103,7 +103,8 @@ def test_stored_rows_are_read_without_a_shuffle(spark, database, tangled_dir, co
 
 def test_rebuilding_a_year_leaves_the_files_of_other_years(spark, database, tmp_path):
     def lines_of(order_id):
-        return [line(order_id, order_date=day) for day in (date(2016, 5, 1), date(2017, 5, 1), None)]
+        days = [date(2016, 5, 1), date(2017, 5, 1), None]
+        return [line(order_id, order_date=day) for day in days]
 
     def other_years_files():
         files = [Path(uri.removeprefix("file://")) for uri in spark.table(table).inputFiles()]

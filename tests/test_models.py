@@ -1,4 +1,4 @@
-"""The models are judged on a year that they have not seen, and must not learn from it."""
+"""The models are measured on a year that they have not seen, and must not learn from it."""
 
 from datetime import date, datetime
 
@@ -38,7 +38,8 @@ class TestReturnRisk:
 
     def test_a_purchase_is_dated_by_its_first_line_and_needs_no_history(self, spark, tmp_path):
         rows = [line(order, order_date=date(2018, 5, 1)) for order in ("new", "split", "", None)]
-        rows += [line("split", order_date=date(2017, 5, 1)), line("new", order_date=date(2019, 1, 1))]
+        rows.append(line("split", order_date=date(2017, 5, 1)))
+        rows.append(line("new", order_date=date(2019, 1, 1)))
         scored = queries.return_risk_model(spark, write_tables(tmp_path, orders_west=rows))
         assert_same_rows(scored, [("new", "P1", False, 0.0)])
 
@@ -63,7 +64,8 @@ class TestReturnReasons:
         columns = ["order_id", "stated_reason", "predicted_reason"]
 
         predicted = return_reasons.return_reason_model(data.returns(), 2018).select(columns)
-        assert_same_rows(predicted, [("no reason", None, "late"), ("new reason", "other", "defective")])
+        expected = [("no reason", None, "late"), ("new reason", "other", "defective")]
+        assert_same_rows(predicted, expected)
         untrained = return_reasons.return_reason_model(data.returns(), 2000)
         assert_same_rows(untrained.select("predicted_reason"), [(None,)] * 4)
 
@@ -71,7 +73,8 @@ class TestReturnReasons:
 class TestSalesForecast:
     def test_beats_repeating_the_previous_year(self, spark, data_root):
         months = queries.regional_sales_forecast(spark, str(data_root / "sf0.1")).toPandas()
-        errors = months[["forecast_sales", "prior_sales"]].sub(months.actual_sales, axis=0).abs().sum()
+        guesses = months[["forecast_sales", "prior_sales"]]
+        errors = guesses.sub(months.actual_sales, axis=0).abs().sum()
         assert len(months) == 48 and errors.forecast_sales < errors.prior_sales
 
     def test_continues_trend_and_season_whatever_the_year_itself_brings(self, spark, tmp_path):

@@ -82,7 +82,7 @@ def test_unpivoting_keeps_empty_cells(spark):
 
 
 def test_totals_skip_null_values_and_group_null_keys(spark):
-    frame = spark.createDataFrame([(None, 1), (None, 4), (None, None), ("a", None)], "k string, v int")
+    frame = spark.createDataFrame([(None, 1), (None, 4), (None, None), ("a", None)], ["k", "v"])
     assert_same_rows(aggregates.grouped_sum(frame, ["k"], {"v": "s"}), [(None, 5), ("a", None)])
     assert_same_rows(aggregates.grouped_avg(frame, ["k"], {"v": "m"}), [(None, 2.5), ("a", None)])
 
@@ -95,8 +95,9 @@ class TestMatchingReturns:
 
     @pytest.fixture
     def returns(self, spark):
-        rows = [("A", "1", "x"), ("A", "1", "y"), ("B", "1", None), ("C", "2", "z"), (None, "1", "w")]
-        return spark.createDataFrame(rows, "order_id string, product_id string, return_reason string")
+        rows = [("A", "1", "x"), ("A", "1", "y"), ("B", "1", None), ("C", "2", "z")]
+        rows.append((None, "1", "w"))
+        return spark.createDataFrame(rows, ["order_id", "product_id", "return_reason"])
 
     def test_every_line_stays_and_repeats_with_its_returns(self, orders, returns):
         joined = joins.orders_with_returns(orders, returns).select("sales", "return_reason")

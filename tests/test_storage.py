@@ -22,14 +22,16 @@ def test_overwriting_replaces_rows_and_columns(spark, database):
     name = f"spark_catalog.{database}.`result`"
     catalog.overwrite_table(spark.range(3), name)
     catalog.overwrite_table(spark.sql("SELECT 'Yes' AS `Returned?`"), name, table_format="orc")
-    assert [row.asDict() for row in catalog.scan_table(spark, name).collect()] == [{"Returned?": "Yes"}]
+    assert catalog.scan_table(spark, name).toArrow().to_pylist() == [{"Returned?": "Yes"}]
 
 
-def test_overwriting_recovers_from_the_folder_of_a_killed_run(spark, database, database_folder):
-    spark.range(9).write.parquet(str(database_folder / "result"))
+def test_overwriting_gets_past_a_killed_runs_folder_and_leaves_it(spark, database, database_folder):
+    leftover = str(database_folder / "result")
+    spark.range(9).write.parquet(leftover)
     for rows in (2, 1):
         catalog.overwrite_table(spark.range(rows), f"{database}.result")
         assert spark.table(f"{database}.result").count() == rows
+    assert spark.read.parquet(leftover).count() == 9
 
 
 def test_a_table_that_the_catalog_forgot_is_found_again(spark, database, database_folder):
@@ -81,7 +83,7 @@ def test_a_json_file_is_created_only_once(spark, tmp_path):
     assert record.read_json() == {"first": "é"}
 
 
-def test_tables_of_a_release_switch_together_and_can_switch_back(spark, database):
+def test_tables_of_a_release_switch_together(spark, database):
     releases = Releases(spark, database)
 
     def visible():
@@ -95,5 +97,3 @@ def test_tables_of_a_release_switch_together_and_can_switch_back(spark, database
         assert visible() == [rows] * 2
 
     assert (releases.current(), releases.read("a", 1).count()) == (2, 1)
-    releases.activate(1)
-    assert visible() == [1, 1]

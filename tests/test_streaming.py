@@ -53,7 +53,8 @@ def test_rows_arriving_over_time_with_a_crash_in_between(spark, tmp_path, target
     for start, end in zip(cuts, cuts[1:]):
         for table in DECLARED_SCHEMAS:
             arrival = DECLARED_SCHEMAS[table].names[-1]
-            add_rows(data.folder, **{table: [r for r in tables[table] if start <= r[arrival] < end]})
+            arriving = [row for row in tables[table] if start <= row[arrival] < end]
+            add_rows(data.folder, **{table: arriving})
         STARTERS[name](data, target).awaitTermination()
         if end == cuts[2]:
             stop_before_last_commit(target)
@@ -96,16 +97,17 @@ def test_the_match_window_ignores_clock_changes(spark, tmp_path, configure):
 
 def test_hot_keys_stay_spread_as_they_were_when_the_stream_began(spark, tmp_path, target):
     tables = tangled_rows()
-    later_returns = tables["order_returns"][::2]
-    data_dir = write_tables(tmp_path / "tables", **tables | {"order_returns": tables["order_returns"][1::2]})
+    returns = tables.pop("order_returns")
+    data_dir = write_tables(tmp_path / "tables", **tables, order_returns=returns[1::2])
     stored, data = SalesData(spark, data_dir), StreamingDataset(spark, data_dir)
     measured = MatchBalance.measure(stored.lines(), stored.returns(), rows_per_slice=1)
     assert measured.lines.slices > 1 and measured.returns.slices > 1
 
-    for balance, arriving in [(measured, []), (MatchBalance(), later_returns)]:
+    for balance, arriving in [(measured, []), (MatchBalance(), returns[::2])]:
         add_rows(data_dir, order_returns=arriving)
-        match = start_returns_match(data.feeds(), data.returns(), target, balance, disorder="9999 days")
-        match.awaitTermination()
+        start_returns_match(
+            data.feeds(), data.returns(), target, balance, disorder="9999 days"
+        ).awaitTermination()
     assert_matches_sql(target.read(spark), queries.stream_returns_match, data_dir)
 
 

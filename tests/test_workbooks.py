@@ -102,7 +102,7 @@ def test_the_quota_workbook_gives_four_rows_per_sheet_row(spark, tmp_path):
 
 def test_sample_order_workbooks(spark, sample_dir):
     expected = typed_records(read_rows(sample_dir, "workbook_files"), "east", ORDER_LINE)
-    assert_same_rows(queries.scan_excel(spark, sample_dir), [record.values() for record in expected])
+    assert_same_rows(queries.scan_excel(spark, sample_dir), map(dict.values, expected))
 
 
 def test_sample_returns_workbooks_as_text(spark, sample_dir):

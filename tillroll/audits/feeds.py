@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,9 +47,8 @@ def feed_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max(F.length(text)).alias("max_length"),
         )
     )
-    listed = profiles.sparkSession.createDataFrame(
-        columns, "column int, table_name string, column_name string, is_text boolean"
-    )
+    names = ["column", "table_name", "column_name", "is_text"]
+    listed = profiles.sparkSession.createDataFrame(pa.table(list(zip(*columns)), names))
     text_only = ("blank_values", "max_length")
     return (
         listed.join(profiles, "column", "left")

@@ -2,10 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tillroll.operators.partitioning import spread_evenly
+from tillroll.operators.reshape import unpivot_columns
 from tillroll.operators.skew import per_key
 from tillroll.sources.csv_files import header_line, record_lines, split_fields
+from tillroll.sources.fields import typed
 from tillroll.sources.workbooks import unpack_sheets
 from tillroll.storage.workspace import materialize
 
@@ -69,6 +72,32 @@ def csv_header_drift(csv_files: DataFrame) -> DataFrame:
     )
 
 
+def rejected_values(texts: DataFrame, schema: StructType) -> DataFrame:
+    """Per column: the values that do not fit its type and load as null, and where to see one.
+
+    Args:
+        texts: Records with their `path` and the columns of `schema`, read as text.
+    """
+    checked = [field for field in schema if not isinstance(field.dataType, StringType)]
+    cells = texts.withColumns(
+        {
+            field.name: F.when(typed(F.col(field.name), field.dataType).isNull(), F.col(field.name))
+            for field in checked
+        }
+    )
+    misfits = unpivot_columns(cells, ["path"], [f.name for f in checked], "column_name", "value")
+    example = F.min(F.struct("path", "value"))
+    return (
+        misfits.where(F.col("value").isNotNull())
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("rejected_values"),
+            example["path"].alias("example_path"),
+            example["value"].alias("example_value"),
+        )
+    )
+
+
 def _first_arrival() -> Column:
     return F.min(F.struct("arrived_at", "path"))
 

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.audits import central, feeds, files, returns, totals
 from tillroll.plans.sales_data import SalesData
-from tillroll.schemas import LINE_KEY
+from tillroll.schemas import LINE_KEY, ORDER_LINE
+from tillroll.sources.csv_files import scan_csv
 from tillroll.sources.dataset import ORDER_TABLES, RETURNS_TABLE
 from tillroll.storage.catalog import scan_table
 from tillroll.storage.workspace import new_database
@@ -24,6 +26,13 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.csv_header_drift(SalesData(spark, data_dir).csv_landing().files(spark))
 
 
+def csv_rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values in the West and South CSV files that load as null for not fitting their type."""
+    as_text = StructType([StructField(name, StringType()) for name in ORDER_LINE.names])
+    texts = scan_csv(spark, SalesData(spark, data_dir).csv_landing("west", "south"), as_text)
+    return files.rejected_values(texts, ORDER_LINE)
+
+
 def central_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the Central rows that cleaning would drop or blank, and list their problems."""
     table = f"{new_database(spark)}.{central.QUARANTINE_TABLE}"
@@ -74,3 +83,8 @@ def discount_band_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each region's yearly sales moved after the year was closed."""
     return totals.late_arrival_restatement(SalesData(spark, data_dir).lines())
+
+
+def superseded_lines_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each region's yearly sales later corrections and redeliveries have replaced."""
+    return totals.superseded_lines_impact(SalesData(spark, data_dir).lines())

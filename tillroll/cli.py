@@ -6,10 +6,9 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 
-from pyspark.sql import SparkSession
-
 from tillroll.plans import catalog_job, file_job
 from tillroll.registry import QUERIES
+from tillroll.session import job_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -37,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="write Parquet to this new folder instead of showing rows")
 
     catalog = command("catalog-job", _run_catalog_job)
-    catalog.add_argument("source_database", help="the database with the order, return and quota tables")
+    catalog.add_argument("source_database", help="the database that holds the input tables")
 
     files = command("file-job", _run_file_job)
     for feed in fields(file_job.FileSources):
@@ -59,7 +58,7 @@ def _list_queries(_: argparse.Namespace) -> None:
 
 def _run_query(options: argparse.Namespace) -> None:
     """Run one query over a folder of tables."""
-    result = QUERIES[options.name](_session(), options.data_dir)
+    result = QUERIES[options.name](job_session(), options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -69,7 +68,7 @@ def _run_query(options: argparse.Namespace) -> None:
 def _run_catalog_job(options: argparse.Namespace) -> None:
     """Publish the sales detail and the regional totals against quota."""
     catalog_job.run_catalog_job(
-        _session(),
+        job_session(),
         catalog_job.CatalogSources.in_database(options.source_database),
         options.detail_table,
         options.totals_table,
@@ -81,14 +80,10 @@ def _run_file_job(options: argparse.Namespace) -> None:
     """Publish the returns detail and its totals from CSV files and workbooks."""
     locations = (getattr(options, feed.name) for feed in fields(file_job.FileSources))
     file_job.run_file_job(
-        _session(),
+        job_session(),
         file_job.FileSources(*locations),
         options.detail_table,
         options.totals_table,
         options.unreadable_table,
         table_format=options.format,
     )
-
-
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("tillroll").getOrCreate()

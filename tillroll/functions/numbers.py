@@ -32,9 +32,9 @@ def parse_integer(text: Column, kind: str = "int") -> Column:
 
 def parse_whole_number(text: Column, kind: str = "int") -> Column:
     """Like parse_integer, but also accepts whole values written as '3.0' or '1E2'."""
-    number = text.try_cast("double")
-    is_whole = text.rlike(_DECIMAL_NUMERAL) & (number % 1 == 0)
-    return parse_integer(text, kind).when(is_whole, number.try_cast(kind))
+    # A double holds every int exactly, but not every bigint.
+    number = text.try_cast("decimal(38, 18)" if kind == "bigint" else "double")
+    return F.when(text.rlike(_DECIMAL_NUMERAL) & (F.floor(number) == number), number.try_cast(kind))
 
 
 def settled(total: Column) -> Column:

@@ -21,7 +21,7 @@ def catch_up(
     """Apply `change` to all rows that arrived after the last catch-up, oldest first.
 
     The time they span is cut into `increments` equal windows, so a stop loses the work of one at
-    most. Loaders must not add rows stamped earlier than rows that they have already delivered.
+    most. Loaders must stamp new rows later than all rows that they have already delivered.
 
     Args:
         inputs: The frames that `change` takes, in order, each under its arrival time's column name.
@@ -52,4 +52,5 @@ def timestamp(moment: datetime) -> Column:
 
 def _caught_up_until(ledger: Ledger) -> datetime:
     windows = [name for name in ledger.applied if name.startswith(_NAME_PREFIX)]
-    return datetime.fromisoformat(windows[-1].removeprefix(_NAME_PREFIX)) if windows else datetime.min
+    ends = (datetime.fromisoformat(name.removeprefix(_NAME_PREFIX)) for name in windows)
+    return max(ends, default=datetime.min)

@@ -1,11 +1,10 @@
 """The current order lines, in which corrections and redeliveries replace what came before."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.incremental.keyed_table import KeyedTable
 from tillroll.incremental.ledger import Increment, Ledger
-from tillroll.operators.skew import per_key
 from tillroll.schemas import LINE_KEY, LOADED_ORDER_LINE
 
 QUARANTINE_TABLE = "order_lines_quarantine"
@@ -28,8 +27,11 @@ def current_lines(ledger: Ledger) -> DataFrame:
 
 
 def _last_delivered(lines: DataFrame) -> DataFrame:
-    last = per_key(lines, _KEY, F.max("loaded_at").alias("loaded_at"))
-    return lines.join(last, last.columns).select(lines.columns).distinct()
+    # Copies merge before the first shuffle, and Spark drops each task's outdated lines before the
+    # second. So neither a flood of copies nor a key corrected endlessly piles up in one task.
+    newest_first = Window.partitionBy(*_KEY).orderBy(F.desc("loaded_at"))
+    ranked = lines.distinct().withColumn("rank", F.rank().over(newest_first))
+    return ranked.where(F.col("rank") == 1).drop("rank")
 
 
 ORDER_LINES = KeyedTable("order_lines", _KEY, _last_delivered)

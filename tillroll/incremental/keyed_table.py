@@ -32,20 +32,20 @@ class KeyedTable:
         """Combine `incoming`, whose keys must not be null, with the stored rows of its keys."""
         ledger = increment.ledger
         versioned = incoming.withColumn(_VERSION, F.lit(increment.number))
-        keys = incoming.select(self.key).distinct()
+        keys = ledger.lookup(incoming.select(self.key).distinct(), incoming.count())
         touched = ledger.read(self.name, like=versioned).join(keys, self.key, "left_semi")
-        touched = self._without(touched, ledger.read(self._replaced_name, like=versioned))
+        touched = self._not_replaced(touched, ledger)
         replaced = increment.append(self._replaced_name, touched, self.key)
         merged = self.combine(incoming.unionByName(replaced.drop(_VERSION)))
         increment.append(self.name, merged.withColumn(_VERSION, F.lit(increment.number)), self.key)
 
     def read(self, ledger: Ledger) -> DataFrame:
         """The table's current rows."""
-        return self._current(ledger).drop(_VERSION)
+        return self._not_replaced(ledger.read(self.name), ledger).drop(_VERSION)
 
     def compact(self, increment: Increment) -> None:
         """Rewrite the current rows in one piece, so that readers open fewer files."""
-        current = self._current(increment.ledger)
+        current = self._not_replaced(increment.ledger.read(self.name), increment.ledger)
         increment.replace(self.name, current, self.key)
         increment.replace(self._replaced_name, current.limit(0), self.key)
 
@@ -53,14 +53,9 @@ class KeyedTable:
     def _replaced_name(self) -> str:
         return f"{self.name}_replaced"
 
-    def _current(self, ledger: Ledger) -> DataFrame:
-        return self._without(ledger.read(self.name), ledger.read(self._replaced_name))
-
-    def _without(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
-        same_key = [F.col(f"rows.{name}") == F.col(f"replaced.{name}") for name in self.key]
-        # An equality here would become a join key, and the buckets would no longer fit the join.
-        not_newer = F.col(f"rows.{_VERSION}") <= F.col(f"replaced.{_VERSION}")
-        last_replaced = replaced.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
-        return rows.alias("rows").join(
-            last_replaced.alias("replaced"), [*same_key, not_newer], "left_anti"
-        )
+    def _not_replaced(self, rows: DataFrame, ledger: Ledger) -> DataFrame:
+        replaced = ledger.read(self._replaced_name, like=rows)
+        last = replaced.groupBy(*self.key).agg(F.max(_VERSION).alias("last_replaced"))
+        is_current = F.col(_VERSION) > F.coalesce("last_replaced", F.lit(0))
+        joined = rows.join(ledger.lookup(last, replaced.count()), self.key, "left")
+        return joined.where(is_current).select(rows.columns)

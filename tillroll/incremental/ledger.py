@@ -25,6 +25,8 @@ _LEDGER_COLUMNS = (
     "number int, name string, write_id string, buckets int, replaced_tables array<string>"
 )
 
+_LOOKUP_ROWS_PER_BUCKET = 1_000_000
+
 
 class Ledger:
     """The incrementally kept tables of one job. Give each job its own database, and one writer.
@@ -58,10 +60,7 @@ class Ledger:
             return
         increment = Increment(self, len(self._applied) + 1, name, f"w{uuid.uuid4().hex}")
         change(increment, *inputs)
-        entry = [increment.number, name, increment.write_id, self.buckets, increment.replaced_tables]
-        row = self.spark.range(1, numPartitions=1).select(*map(F.lit, entry))
-        row.write.insertInto(self._table)
-        self._applied.append(increment)
+        self._record(increment)
 
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """The applied rows of `table`. Before the first increment, an empty frame `like` it."""
@@ -76,11 +75,26 @@ class Ledger:
                 break
         return self.read_writes(table, write_ids)
 
+    def lookup(self, frame: DataFrame, most_rows: int) -> DataFrame:
+        """Prepare `frame` for a join with a keyed table.
+
+        If its part in each bucket fits in memory, the table streams past it without being sorted.
+        """
+        fits = most_rows <= _LOOKUP_ROWS_PER_BUCKET * self.buckets
+        return frame.hint("shuffle_hash") if fits else frame
+
     def read_writes(self, table: str, write_ids: Sequence[str]) -> DataFrame:
         """The rows that some increments wrote to `table`, applied or not."""
         stored = scan_table(self.spark, f"{self.database}.{table}")
         return stored.where(F.col("write_id").isin(*write_ids)).drop("write_id")
 
+    def _record(self, increment: "Increment") -> None:
+        """Add one file of one row to the ledger, which either appears or does not."""
+        values = [increment.number, increment.name, increment.write_id, self.buckets]
+        entry = map(F.lit, [*values, increment.replaced_tables])
+        self.spark.range(1, numPartitions=1).select(*entry).write.insertInto(self._table)
+        self._applied.append(increment)
+
 
 @dataclass
 class Increment:
@@ -98,8 +112,8 @@ class Increment:
         rows = frame.withColumn("write_id", F.lit(self.write_id))
         ensure_table(ledger.spark, name, rows.schema, ["write_id"], key, ledger.buckets)
         if key:
-            # One task per bucket keeps files few, and an oversized bucket is split among several.
-            rows = rows.hint("rebalance", ledger.buckets, *key)
+            # One file per bucket. Rows just reduced by this key are in place and do not move.
+            rows = rows.repartition(ledger.buckets, *key)
         columns = scan_table(ledger.spark, name).columns
         rows.select(*map(quoted, columns)).write.insertInto(name)
         return ledger.read_writes(table, [self.write_id])

@@ -1,4 +1,4 @@
-"""The incremental jobs over a folder of tables, each loading its whole history in a new database."""
+"""The incremental jobs over a folder of tables, each loading all history into a new database."""
 
 from datetime import datetime
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import epoch_micros
 from tillroll.incremental.keyed_table import KeyedTable
 from tillroll.incremental.ledger import Increment, Ledger
-from tillroll.operators.cleaning import presence_label, require_not_null
+from tillroll.operators.cleaning import cast_columns, presence_label, require_not_null
 from tillroll.schemas import LINE_KEY
 
 
@@ -25,7 +25,8 @@ def merge_arrivals(increment: Increment, lines: DataFrame, returns: DataFrame) -
         F.col("received_at").alias("last_received_at"),
     )
     events = ordered.unionByName(reported, allowMissingColumns=True)
-    RETURN_STATUS.merge(increment, _summarize(require_not_null(events, LINE_KEY)))
+    events = cast_columns(require_not_null(events, LINE_KEY), {"return_count": "bigint"})
+    RETURN_STATUS.merge(increment, events)
 
 
 def current_status(ledger: Ledger) -> DataFrame:

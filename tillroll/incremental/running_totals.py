@@ -16,6 +16,7 @@ from tillroll.plans.lines import publishable
 from tillroll.plans.totals import ADDITIVE_COLUMNS, additive_totals, finished_totals
 from tillroll.rules import DEFAULT_RULES, SalesRules
 from tillroll.schemas import LINE_KEY
+from tillroll.storage.workspace import materialize_with
 
 TOTALS_TABLE = "regional_totals"
 LINE_SUMS_TABLE = "line_sums"
@@ -29,7 +30,7 @@ def add_arrivals(
 ) -> None:
     """Add what new order lines and returns contribute to the stored totals."""
     ledger = increment.ledger
-    repeats = _repeated_returns(increment, returns)
+    repeats = ledger.lookup(*materialize_with(_repeated_returns(increment, returns), F.count("*")))
 
     single_lines = set_constant(publishable(lines, rules), "rows", 1)
     new_sums = grouped_sum(single_lines, [*LINE_KEY, *REGION_YEAR], _SUM_IN_PLACE)

@@ -106,8 +106,9 @@ def _stand_ins(large_members: DataFrame) -> DataFrame:
 
 def _proposed_pairs(proposers: DataFrame) -> DataFrame:
     """Pairs that may be linked, with how many shared baskets are `missing` after the small ones."""
-    firsts = proposers.withColumnRenamed("product", "a")
-    seconds = proposers.select("order_id", F.col("product").alias("b"))
+    # With the same columns on both sides of the join, the proposers are shuffled only once.
+    member = F.col("product").withField("counts", F.col("large_size").isNull())
+    firsts, seconds = (proposers.select("order_id", member.alias(side)) for side in ("a", "b"))
     needed = F.greatest("a.needed", "b.needed")
     could_link = (F.col("a") < F.col("b")) & (needed <= F.least("a.baskets", "b.baskets"))
     return (
@@ -115,7 +116,7 @@ def _proposed_pairs(proposers: DataFrame) -> DataFrame:
         .where(could_link)
         .groupBy(F.col("a.id").alias("first"), F.col("b.id").alias("second"))
         .agg(
-            (F.max(needed) - F.count_if(F.col("large_size").isNull())).alias("missing"),
+            (F.max(needed) - F.count_if("a.counts")).alias("missing"),
             F.max("a.large_baskets").alias("within_reach"),
         )
         .where(F.col("missing") <= F.col("within_reach"))
@@ -126,6 +127,7 @@ def _tipped_pairs(pairs: DataFrame, large_items: DataFrame) -> DataFrame:
     """The pairs that share as many large baskets as they were missing."""
     holds_first = large_items.select("order_id", F.col("product_id").alias("first"))
     holds_second = large_items.select("order_id", F.col("product_id").alias("second"))
-    shared = pairs.join(holds_first, "first").join(holds_second, ["order_id", "second"], "left_semi")
+    baskets_of_first = pairs.join(holds_first, "first")
+    shared = baskets_of_first.join(holds_second, ["order_id", "second"], "left_semi")
     counted = shared.groupBy("first", "second", "missing").count()
     return counted.where(F.col("count") >= F.col("missing")).select("first", "second")

@@ -19,7 +19,8 @@ def product_bundles(lines: DataFrame, min_baskets: int = 5, min_share: float = 0
     """
     items = basket_items(lines)
     all_baskets = F.count_distinct("order_id")
-    total, needed = items.agg(all_baskets, baskets_needed(all_baskets, min_baskets, min_share)).first()
+    threshold = baskets_needed(all_baskets, min_baskets, min_share)
+    total, needed = items.agg(all_baskets, threshold).first()
 
     # Only frequent products can be in a frequent set. There are at most 1 / min_share times the
     # mean basket size of them, which bounds the array that even the largest order becomes.

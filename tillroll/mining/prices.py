@@ -45,12 +45,12 @@ def unit_price_outliers(
     crowded = variety.where(F.col("count") > prices_per_task).select("product_id")
     crowded, any_crowded = materialize_with(crowded, F.count("*"))
 
-    judged = _settle_in_tasks(prices.join(crowded, "product_id", "left_anti"), rule)
+    ranged = _settle_in_tasks(prices.join(crowded, "product_id", "left_anti"), rule)
     if any_crowded:
-        judged = judged.unionByName(_settle_in_passes(prices.join(crowded, "product_id"), rule))
+        ranged = ranged.unionByName(_settle_in_passes(prices.join(crowded, "product_id"), rule))
 
     kept_lines = F.when(_is_kept(), F.col("lines"))
-    return judged.groupBy("product_id").agg(
+    return ranged.groupBy("product_id").agg(
         sum_or_zero(kept_lines).alias("kept_lines"),
         sum_or_zero(F.when(~_is_kept(), F.col("lines"))).alias("outlier_lines"),
         _weighted_mean(F.col("price"), kept_lines).alias("typical_price"),

@@ -1 +1 @@
-"""Fitted models. Those that predict learn only from the years before the one they are asked about."""
+"""Fitted models. Those that predict learn only from the years before the one in question."""

@@ -26,19 +26,12 @@ def regional_sales_forecast(
     recent = lines.where(
         F.col("region").isin(*regions) & sale_year.between(year - history_years, year)
     )
-    huge = F.percentile_approx(F.abs(sales), _HUGE_AMOUNT_QUANTILE)
-    ceiling = F.lit(recent.where(sale_year < year).agg(huge).first()[0])
-    steady_sales = F.signum(sales) * F.least(F.abs(sales), ceiling)
-    monthly = materialize(
-        recent.groupBy(*REGION_YEAR, F.month("order_date").alias("month")).agg(
-            F.sum(sales).alias("sales"), F.sum(steady_sales).alias("steady_sales")
-        )
-    )
+    monthly = materialize(_sales_by_magnitude(recent))
     outcomes = monthly.groupBy("region", "month").agg(
         F.sum(F.when(sale_year == year, sales)).alias("actual_sales"),
         F.sum(F.when(sale_year == year - 1, sales)).alias("prior_sales"),
     )
-    history = monthly.where((sale_year < year) & sales.isNotNull())
+    history = _with_steady_sales(monthly.where((sale_year < year) & sales.isNotNull()))
     season = _seasonal_index(history)
     uplift = history.agg(ratio_to_positive(F.sum(sales), F.sum("steady_sales"))).scalar()
     forecast = F.greatest(F.col("level") * F.col("index") * uplift, F.lit(0.0))
@@ -63,6 +56,28 @@ def regional_sales_forecast(
     )
 
 
+def _sales_by_magnitude(lines: DataFrame) -> DataFrame:
+    """Monthly sales, split by `ceiling`: the power of two that a line's amount reaches up to."""
+    sales = F.col("sales")
+    ceiling = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.abs(sales), F.lit(1))))).alias("ceiling")
+    return lines.groupBy(*REGION_YEAR, F.month("order_date").alias("month"), ceiling).agg(
+        F.sum(sales).alias("sales"),
+        F.count(sales).alias("lines"),
+        F.sum(F.signum(sales)).alias("signed_lines"),
+    )
+
+
+def _with_steady_sales(by_magnitude: DataFrame) -> DataFrame:
+    """Each month's `sales`, and `steady_sales` with the largest amounts cut to a common limit."""
+    ceiling = F.col("ceiling")
+    limit = F.percentile(ceiling, _HUGE_AMOUNT_QUANTILE, F.col("lines"))
+    limit = F.lit(by_magnitude.agg(limit).first()[0])
+    steady = F.when(ceiling > limit, F.col("signed_lines") * limit).otherwise(F.col("sales"))
+    return by_magnitude.groupBy(*REGION_YEAR, "month").agg(
+        F.sum("sales").alias("sales"), F.sum(steady).alias("steady_sales")
+    )
+
+
 def _seasonal_index(history: DataFrame) -> DataFrame:
     """Each calendar month's `index`: its sales relative to the mean month of the same years."""
     mean_month = F.avg("steady_sales").over(Window.partitionBy(*REGION_YEAR))

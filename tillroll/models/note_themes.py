@@ -2,15 +2,17 @@
 
 A theme is a phrase that recurs and says something about why goods came back. Office boilerplate
 recurs just as often, but is spread over the stated reasons like the notes as a whole. So phrases
-are judged by how far the reasons of their notes diverge from the overall mix. Each note, with or
+are scored by how far the reasons of their notes diverge from the overall mix. Each note, with or
 without a reason of its own, then takes the best of its phrases.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import settled, sum_or_zero
 from tillroll.functions.text import folded_label
 from tillroll.operators.cleaning import require_not_null
+from tillroll.operators.partitioning import use_all_cores
 from tillroll.operators.ranking import most_frequent
 from tillroll.operators.skew import per_key
 from tillroll.plans import notes
@@ -31,9 +33,10 @@ def return_note_themes(returns: DataFrame, min_share: float = 0.001) -> DataFram
     of their stated reasons, and when the first and the last was received. A phrase must occur in
     `min_share` of the notes to be a theme.
     """
-    wordings, all_notes = materialize_with(_wordings(returns), F.sum("notes"))
+    with_words = sum_or_zero(F.when(F.size("clauses") > 0, F.col("notes")))
+    wordings, all_notes = materialize_with(_wordings(returns), with_words)
     said = wordings.withColumn("clause", F.explode("clauses")).drop("clauses")
-    themes = _best_phrases(said, min_mentions=(all_notes or 0) * min_share)
+    themes = _best_phrases(said, min_mentions=all_notes * min_share)
     themed = (
         said.join(themes, "clause", "left")
         .groupBy(*said.drop("clause").columns)
@@ -53,14 +56,14 @@ def return_note_themes(returns: DataFrame, min_share: float = 0.001) -> DataFram
 
 def _wordings(returns: DataFrame) -> DataFrame:
     """The notes merged by what they say and their reason, with a short id for the `wording`."""
-    worded = require_not_null(returns, ["notes"]).select(
+    worded = use_all_cores(require_not_null(returns, ["notes"])).select(
         F.array_distinct(notes.clauses(F.col("notes"))).alias("clauses"),
         folded_label(F.col("return_reason")).alias("reason"),
         F.lit(1).alias("notes"),
         F.col("received_at").alias("first_received"),
         F.col("received_at").alias("last_received"),
     )
-    merged = worded.groupBy("clauses", "reason").agg(*_tally()).where(F.size("clauses") > 0)
+    merged = worded.groupBy("clauses", "reason").agg(*_tally())
     return merged.withColumn("wording", F.unhex(F.sha2(F.array_join("clauses", ","), 256)))
 
 
@@ -73,33 +76,48 @@ def _tally() -> list[Column]:
 
 
 def _best_phrases(said: DataFrame, min_mentions: float) -> DataFrame:
-    """For each clause that holds a theme, the `best` one as (score, phrase)."""
+    """For each clause that holds a theme, the `best` one, as a struct that sorts by score."""
     clauses = materialize(said.groupBy("clause", "reason").agg(F.sum("notes").alias("notes")))
     phrases = clauses.withColumn("phrase", F.explode(_phrases(F.col("clause"))))
+    telling = _telling_phrases(phrases, _reason_mix(clauses), min_mentions)
+    winners = materialize(
+        phrases.join(telling, "phrase")
+        .groupBy("clause")
+        .agg(F.max(F.struct("score", "phrase", "mentions")).alias("best"))
+    )
+    # A phrase that loses in most of its clauses is only a fragment of other themes.
+    wins = per_key(winners.join(clauses, "clause"), ["best"], F.sum("notes").alias("wins"))
+    return winners.join(wins.where(F.col("wins") * 2 > F.col("best.mentions")), "best", "left_semi")
+
+
+def _reason_mix(clauses: DataFrame) -> DataFrame:
+    """Each stated reason's `usual_share` of all that is said."""
     stated = require_not_null(clauses, ["reason"])
-    all_stated = stated.agg(F.sum("notes")).scalar()
-    mix = per_key(stated, ["reason"], F.sum("notes").alias("of_reason"))
-
-    count, mentions = F.col("notes"), F.sum("notes")
-    surprise = F.sum(count * F.log(count / F.col("usual_share")))
-    judged = (
-        phrases.groupBy("phrase", "reason")
-        .agg(F.sum("notes").alias("notes"))
-        .join(mix.withColumn("usual_share", F.col("of_reason") / all_stated), "reason")
-        .groupBy("phrase")
-        .agg(mentions.alias("mentions"), (surprise / mentions - F.log(mentions)).alias("divergence"))
+    counts = per_key(stated, ["reason"], F.sum("notes").alias("notes"))
+    usual_share = F.col("notes") / stated.agg(F.sum("notes")).scalar()
+    return counts.select("reason", usual_share.alias("usual_share"))
+
+
+def _telling_phrases(phrases: DataFrame, mix: DataFrame, min_mentions: float) -> DataFrame:
+    """The frequent phrases whose reasons diverge from the `mix`, with `mentions` and `score`."""
+    by_reason = phrases.groupBy("phrase", "reason").agg(F.sum("notes").alias("notes"))
+    count, total = F.col("notes"), F.sum("notes")
+    divergence = F.sum(count * F.log(count / F.col("usual_share"))) / total - F.log(total)
+    measured = per_key(
+        by_reason.join(mix, "reason"),
+        ["phrase"],
+        total.alias("mentions"),
+        divergence.alias("divergence"),
+        (2 * total * divergence).alias("evidence"),
     )
-    mentions, divergence = F.col("mentions"), F.col("divergence")
-    themes = judged.where(
-        (mentions >= min_mentions)
-        & (divergence >= _MIN_DIVERGENCE)
-        & (2 * mentions * divergence >= _MIN_EVIDENCE)
+    telling = measured.where(
+        (F.col("mentions") >= min_mentions)
+        & (F.col("divergence") >= _MIN_DIVERGENCE)
+        & (F.col("evidence") >= _MIN_EVIDENCE)
     )
-    # The words that a phrase accounts for peak at the whole of a recurring expression: a part of it
-    # is shorter, and an extension is rarer.
-    score = mentions * F.size(F.split("phrase", " ")) * divergence
-    best = F.max(F.struct(F.round(score, 6).alias("score"), "phrase")).alias("best")
-    return per_key(phrases.join(themes, "phrase"), ["clause"], best)
+    # Evidence times length peaks at the whole of a recurring expression: a part of it is shorter,
+    # and an extension is rarer.
+    return telling.withColumn("score", settled(F.col("evidence") * F.size(F.split("phrase", " "))))
 
 
 def _phrases(clause: Column) -> Column:

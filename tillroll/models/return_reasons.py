@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import folded_label, trim_spaces
+from tillroll.operators.partitioning import use_all_cores
 from tillroll.plans import notes
 from tillroll.schemas import LINE_KEY
 
@@ -32,21 +33,24 @@ class ReasonModel:
         reasons = [row.stated_reason for row in common]
         if not reasons:
             return cls(reasons, None)
+        # The classifier only adds up word counts. Counting first spares it a dense vector per task.
+        words = use_all_cores(training).select("stated_reason", F.explode(_words()).alias("word"))
         label = F.array_position(F.lit(reasons), F.col("stated_reason")) - 1
-        labelled = training.withColumn("label", label).where(F.col("label") >= 0)
-        return cls(reasons, NaiveBayes(smoothing=0.05).fit(_with_features(labelled)))
+        counted = words.groupBy("stated_reason", "word").count().where(label >= 0)
+        examples = _with_features(counted.withColumn("label", label), F.array("word"))
+        return cls(reasons, NaiveBayes(weightCol="count", smoothing=0.05).fit(examples))
 
     def predict(self, returns: DataFrame) -> DataFrame:
         """Add `predicted_reason`, which depends on the notes alone; null if nothing was learned."""
         if self.classifier is None:
             return returns.withColumn("predicted_reason", F.lit(None).cast("string"))
         reason = F.get(F.lit(list(self.reasons)), F.col("prediction").cast("int"))
-        predicted = self.classifier.transform(_with_features(returns))
+        predicted = self.classifier.transform(_with_features(use_all_cores(returns), _words()))
         return predicted.select(*returns.columns, reason.alias("predicted_reason"))
 
 
 def return_reason_model(returns: DataFrame, year: int) -> DataFrame:
-    """Learn from the reasons stated before `year`, and predict all other returns that have notes."""
+    """Learn from the reasons stated before `year`, and predict all other returns with notes."""
     noted = returns.where(trim_spaces(F.col("notes")) != "").withColumn(
         "stated_reason", folded_label(F.col("return_reason"))
     )
@@ -55,7 +59,10 @@ def return_reason_model(returns: DataFrame, year: int) -> DataFrame:
     return predicted.select(*LINE_KEY, "received_at", "stated_reason", "predicted_reason")
 
 
-def _with_features(returns: DataFrame) -> DataFrame:
-    words = F.split(F.concat_ws(" ", notes.clauses(F.col("notes"))), " ")
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
-    return hasher.transform(returns.withColumn("words", words))
+def _words() -> Column:
+    return F.array_distinct(F.split(F.concat_ws(" ", notes.clauses(F.col("notes"))), " "))
+
+
+def _with_features(frame: DataFrame, words: Column) -> DataFrame:
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS)
+    return hasher.transform(frame.withColumn("words", words))

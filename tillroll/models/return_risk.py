@@ -47,8 +47,8 @@ class RiskModel:
         family_factor = _shrunk_ratio(F.sum("observed"), F.sum("expected"), prior=F.lit(1.0))
         families = per_key(products, ["family"], family_factor.alias("family_factor"))
         product_factor = _shrunk_ratio(F.col("observed"), F.col("expected"), F.col("family_factor"))
-        factors = products.join(families, "family")
-        return cls(base_risk, families, factors.select("product_id", product_factor.alias("factor")))
+        factors = products.join(families, "family").withColumn("factor", product_factor)
+        return cls(base_risk, families, factors.select("product_id", "factor"))
 
     def score(self, described: DataFrame) -> DataFrame:
         """Add `risk`, from 0 to 1, to rows of described_purchases."""

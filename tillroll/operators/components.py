@@ -38,8 +38,8 @@ def _is_settled(stars: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node around it."""
-    lowest = per_key(edges, ["node"], F.min("root").alias("lowest")).withColumnRenamed("node", "root")
-    moved = edges.join(lowest, "root", "left")
+    lowest = per_key(edges, ["node"], F.min("root").alias("lowest"))
+    moved = edges.join(lowest.withColumnRenamed("node", "root"), "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 

@@ -32,7 +32,9 @@ def with_running_total(frame: DataFrame, order: Sequence[Column], value: str) ->
     by the ranges ahead of it, which are known from a summary with one row per partition.
     """
     # Range bounds come from a sample, so they are fixed by storing before they are used twice.
-    ranged = materialize(frame.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranged = materialize(
+        frame.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    )
     sizes = ranged.groupBy("range").agg(F.count("*").alias("rows"), F.sum(value).alias("subtotal"))
     earlier_ranges = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     all_ranges = earlier_ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

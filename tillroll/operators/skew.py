@@ -17,7 +17,10 @@ ROWS_PER_SLICE = 100_000
 # A key outside the most frequent thousand holds under 0.1% of the rows and joins the usual way.
 _MOST_HOT_KEYS = 1_000
 _MOST_SLICES = 4_096
-_SKETCH_COUNTERS = 4_000
+
+# A frequent-items sketch errs by less than this factor times its rows over its counters.
+_SKETCH_ERROR_FACTOR = 6
+_MERGERS = 512
 
 
 def per_key(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -31,12 +34,20 @@ def per_key(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataF
     return grouped.select("key.*", *grouped.columns[1:])
 
 
-def frequent_values(value: str, most: int, counters: int) -> Column:
-    """Aggregate: the `most` frequent values of column `value`, as an array of (item, count).
+def frequent_values(frame: DataFrame, value: Column, error: float) -> DataFrame:
+    """The frequent non-null values as `item`, with a `count` that is off by `error` of all at most.
 
-    A fixed-size sketch estimates the counts to within 3.5 / `counters` of the row count.
+    Values that are left out have a count within that error of zero. Fixed-size sketches are merged
+    by many tasks and then added up, so no task receives one from every partition of a huge input.
     """
-    return F.call_function("approx_top_k", F.col(value), F.lit(most), F.lit(counters))
+    counters = F.lit(math.ceil(_SKETCH_ERROR_FACTOR / error))
+    sketched = (
+        frame.select(value.alias("item"), (F.spark_partition_id() % _MERGERS).alias("merger"))
+        .where(F.col("item").isNotNull())
+        .groupBy("merger")
+        .agg(F.call_function("approx_top_k", F.col("item"), counters, counters).alias("items"))
+    )
+    return sketched.select(F.inline("items")).groupBy("item").agg(F.sum("count").alias("count"))
 
 
 @dataclass(frozen=True)
@@ -60,9 +71,9 @@ class HotKeys:
         cls, frame: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
     ) -> "HotKeys":
         """Find the hot keys of `frame` in one pass over its key columns. Null keys are not hot."""
-        labels = frame.select(_label(keys).alias("label")).dropna()
-        frequent = labels.agg(frequent_values("label", _MOST_HOT_KEYS, _SKETCH_COUNTERS)).first()[0]
-        hot = {label: rows for label, rows in frequent if rows > rows_per_slice}
+        frequent = frequent_values(frame, _label(keys), error=1 / _MOST_HOT_KEYS)
+        oversized = frequent.where(F.col("count") > rows_per_slice)
+        hot = dict(oversized.orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
         slices = math.ceil(max(hot.values(), default=1) / rows_per_slice)
         return cls(list(keys), sorted(hot), min(slices, _MOST_SLICES))
 

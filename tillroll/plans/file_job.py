@@ -7,9 +7,9 @@ returned lines only. Returns that match no line form a group with null region an
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.cleaning import lead_with, presence_flag, set_constant
@@ -26,7 +26,7 @@ from tillroll.sources.fields import records_in, unreadable_in
 from tillroll.sources.landing import Landing
 from tillroll.sources.workbooks import parse_workbooks, workbook_files
 from tillroll.storage.catalog import overwrite_table, scan_table
-from tillroll.storage.workspace import materialize
+from tillroll.storage.workspace import materialize_each
 
 log = logging.getLogger(__name__)
 
@@ -67,16 +67,11 @@ class LoadedFiles:
 
 
 def load_files(spark: SparkSession, sources: FileSources) -> LoadedFiles:
-    """Parse all five feeds with their declared schemas, once, and store the result."""
-    records, unreadable = {}, []
-    for feed, schema in (CSV_SCHEMAS | WORKBOOK_SCHEMAS).items():
-        landing = sources.landing(feed)
-        if feed in CSV_SCHEMAS:
-            parsed = materialize(parse_csv_files(spark, landing, schema))
-        else:
-            parsed = materialize(parse_workbooks(workbook_files(spark, landing), schema))
-        records[feed] = records_in(parsed).select(schema.names)
-        unreadable.append(set_constant(unreadable_in(parsed), "feed", feed))
+    """Parse the five feeds with their declared schemas, side by side, and store the result."""
+    feeds = [*CSV_SCHEMAS, *WORKBOOK_SCHEMAS]
+    stored = materialize_each(spark, partial(_parse_feed, spark, sources), feeds)
+    records = {feed: records_in(rows).drop("path", "sheet_row") for feed, rows in stored.items()}
+    unreadable = [set_constant(unreadable_in(rows), "feed", feed) for feed, rows in stored.items()]
     returns = records.pop("returns")
     return LoadedFiles(records, returns, union_by_name(unreadable))
 
@@ -124,3 +119,10 @@ def run_file_job(
     overwrite_table(loaded.unreadable, unreadable_table, table_format)
     if skipped := scan_table(spark, unreadable_table).count():
         log.warning("%d unreadable file(s) are listed in %s", skipped, unreadable_table)
+
+
+def _parse_feed(spark: SparkSession, sources: FileSources, feed: str) -> DataFrame:
+    landing = sources.landing(feed)
+    if feed in CSV_SCHEMAS:
+        return parse_csv_files(spark, landing, CSV_SCHEMAS[feed])
+    return parse_workbooks(workbook_files(spark, landing), WORKBOOK_SCHEMAS[feed])

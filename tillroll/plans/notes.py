@@ -10,7 +10,7 @@ from tillroll.functions.text import split_field, trim_spaces
 
 NOTES_SEPARATOR = "-"
 
-_SIGNATURE = r"\s\p{Pd}\s[\p{L}\p{M}\s.'-]{0,60}\z"
+_SIGNATURE = r"\p{Pd}\s*+(?:\p{Lu}[\p{L}\p{M}.'-]*+\s*+){1,4}\z"
 _CLAUSE = r"[\p{L}\p{M}]++(?:[ '-][\p{L}\p{M}]++)*+"
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import dates, numbers, text
-from tillroll.operators import aggregates, cleaning, joins
+from tillroll.operators import aggregates, cleaning, joins, reshape
 from tillroll.operators.joins import REGION_YEAR
 from tillroll.plans import central, notes
 from tillroll.plans.lines import combine_feeds, with_known_discount
@@ -152,13 +152,14 @@ def grouped_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpivot_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quota table as one row per region and year."""
-    return SalesData(spark, data_dir).quotas()
+    """The order lines with one row per amount, turned as the quota sheet's years are."""
+    amounts = ["sales", "profit", "discount"]
+    return reshape.unpivot_columns(_orders(spark, data_dir), LINE_KEY, amounts, "measure", "amount")
 
 
 def join_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of all order lines, for the regions and years that have a quota row."""
-    return joins.join_quota(grouped_sum(spark, data_dir), unpivot_columns(spark, data_dir))
+    return joins.join_quota(grouped_sum(spark, data_dir), SalesData(spark, data_dir).quotas())
 
 
 def _raw_central(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,8 @@
 """One-pass estimates from fixed-size sketches, where exact answers would shuffle every row."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import require_not_null
 from tillroll.operators.joins import REGION_YEAR
 from tillroll.operators.skew import frequent_values
 
@@ -13,7 +10,7 @@ from tillroll.operators.skew import frequent_values
 _LOG2_REGISTERS = 14
 
 # A quantile's rank is off by at most the group's size divided by this.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_500
 _SALES_QUANTILES = {"p50_sales": 0.5, "p90_sales": 0.9, "p99_sales": 0.99}
 
 
@@ -44,17 +41,13 @@ def approx_most_returned_products(
     None is missed, and none with less than `share` - `tolerance` appears: the sketch errs by under
     half the tolerance, and the cut is made midway.
     """
-    cut = share - tolerance / 2
-    frequent = frequent_values(
-        "product_id", most=math.ceil(1 / (share - tolerance)), counters=math.ceil(8 / tolerance)
-    )
-    summary = require_not_null(returns, ["product_id"]).agg(
-        frequent.alias("frequent"), F.count("*").alias("total_returns")
-    )
-    products = summary.select(
-        F.inline("frequent").alias("product_id", "approx_returns"), "total_returns"
+    products = frequent_values(returns, F.col("product_id"), error=tolerance / 2).select(
+        F.col("item").alias("product_id"),
+        F.col("count").alias("approx_returns"),
+        returns.agg(F.count("product_id")).scalar().alias("total_returns"),
     )
-    return products.where(F.col("approx_returns") >= F.col("total_returns") * cut)
+    cut = F.col("total_returns") * (share - tolerance / 2)
+    return products.where(F.col("approx_returns") >= cut)
 
 
 def _distinct_estimate(value: Column) -> Column:

@@ -61,9 +61,9 @@ def sales_crosstab(published: DataFrame, years: Sequence[int] = PLANNING_YEARS)
 def state_performance(lines: DataFrame, state_codes: Mapping[str, str] = STATE_CODES) -> DataFrame:
     """Totals per state and year, with case, outer spaces and postal codes harmonized."""
     keys = ["state", "year_of_sale"]
-    totals = {measure: SUMS[measure] for measure in ("sales", "profit", "quantity")}
+    totals = {"lines": "lines", **{name: SUMS[name] for name in ("sales", "profit", "quantity")}}
     # Summing first means that each spelling is harmonized once, not once per line.
-    as_spelled = grouped_sum(lines.withColumn("lines", F.lit(1)), keys, {"lines": "lines", **totals})
+    as_spelled = grouped_sum(lines.withColumn("lines", F.lit(1)), keys, totals)
     tidied = as_spelled.withColumn("state", null_if_empty(F.upper(trim_spaces(F.col("state")))))
     coded = map_values(tidied, "state", {name.upper(): code for name, code in state_codes.items()})
-    return grouped_sum(coded, keys, {name: name for name in ("lines", *totals.values())})
+    return grouped_sum(coded, keys, {name: name for name in totals.values()})

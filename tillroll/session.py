@@ -1,14 +1,20 @@
-"""A Spark session for callers that do not bring their own."""
+"""Spark sessions for callers that do not bring their own."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Spark's defaults are sized for a cluster; these suit a single machine.
-_SINGLE_MACHINE_SETTINGS = {
-    "spark.driver.memory": "8g",
+_JOB_SETTINGS = {
+    # Beyond 2,000 partitions Spark otherwise reports average block sizes, which hides a hot key
+    # from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python line of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -16,13 +22,15 @@ _SINGLE_MACHINE_SETTINGS = {
 }
 
 
+def job_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The session that spark-submit has configured, with the settings that suit these jobs."""
+    builder = SparkSession.builder.appName("tillroll")
+    return builder.config(map={**_JOB_SETTINGS, **(settings or {})}).getOrCreate()
+
+
 def local_session(
     cores: int | str = "*", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session on this machine. On a cluster, let spark-submit configure one instead."""
-    return (
-        SparkSession.builder.appName("tillroll")
-        .master(f"local[{cores}]")
-        .config(map={**_SINGLE_MACHINE_SETTINGS, **(settings or {})})
-        .getOrCreate()
-    )
+    """A session on this machine alone."""
+    master = {"spark.master": f"local[{cores}]"}
+    return job_session({**master, **_SINGLE_MACHINE_SETTINGS, **(settings or {})})

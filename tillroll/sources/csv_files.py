@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from tillroll.functions.dates import parse_iso_date
 from tillroll.functions.numbers import parse_integer, parse_number
-from tillroll.functions.text import null_if_empty, snake_case, trim_spaces
+from tillroll.functions.text import column_named, null_if_empty, snake_case, trim_spaces
 from tillroll.operators.partitioning import use_all_cores
 from tillroll.operators.skew import per_key
 from tillroll.sources.fields import PROBLEM, records_in, typed
@@ -55,7 +55,8 @@ def scan_csv(
     over all records infers one.
     """
     landing = as_landing(source)
-    schema = schema or _inferred_schema(_split_lines(spark, landing, _column_names, whole_file_bytes))
+    if schema is None:
+        schema = _inferred_schema(_split_lines(spark, landing, _column_names, whole_file_bytes))
     return records_in(parse_csv_files(spark, landing, schema, whole_file_bytes))
 
 
@@ -68,12 +69,12 @@ def parse_csv_files(
     """The parsed rows, as in tillroll.sources.fields, of the files in `landing`."""
     lines = _split_lines(spark, landing, partial(_positions, schema), whole_file_bytes)
     fields, positions = F.col("fields"), F.col("layout")
-    values = (
-        typed(F.get(fields, positions[index]), column.dataType).alias(column.name)
-        for index, column in enumerate(schema)
+    texts = lines.where(fields.isNotNull() | positions.isNull()).select(
+        "path",
+        *(F.get(fields, F.get(positions, i)).alias(name) for i, name in enumerate(schema.names)),
+        F.when(positions.isNull(), "no header line").alias(PROBLEM),
     )
-    problem = F.when(positions.isNull(), "no header line").alias(PROBLEM)
-    return lines.where(fields.isNotNull() | positions.isNull()).select("path", *values, problem)
+    return texts.withColumns({f.name: typed(column_named(f.name), f.dataType) for f in schema})
 
 
 def infer_column_types(spark: SparkSession, source: Landing | str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Reading, replacing and dropping catalog tables."""
 
+import logging
 import re
+import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -11,6 +13,8 @@ from tillroll.functions.text import quoted
 from tillroll.schemas import require_columns
 from tillroll.storage.filesystem import SharedPath
 
+log = logging.getLogger(__name__)
+
 _NAME_PART = re.compile(r"`(?:[^`]|``)*`|[^.]+")
 
 
@@ -33,8 +37,9 @@ def overwrite_table(
     tillroll.storage.releases where readers must never find the table missing.
     """
     writer = frame.write.format(table_format).mode("overwrite").option("overwriteSchema", True)
-    if folder := _unmanaged_folder(frame.sparkSession, name):
-        writer = writer.option("path", folder)
+    if occupied := _occupied_folder(frame.sparkSession, name):
+        log.warning("No managed table owns %s; %s is written beside it", occupied, name)
+        writer = writer.option("path", f"{occupied}-{uuid.uuid4().hex}")
     writer.saveAsTable(name, partitionBy=list(partition_by) or None)
 
 
@@ -71,18 +76,18 @@ def ensure_table(
         clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
     if bucket_by:
         clauses.append(f"CLUSTERED BY ({', '.join(map(quoted, bucket_by))}) INTO {buckets} BUCKETS")
-    if folder := _unmanaged_folder(spark, name):
+    if folder := _occupied_folder(spark, name):
         clauses.append("LOCATION :folder")
     spark.sql(" ".join(clauses), args={"name": name, "folder": folder})
     if folder and partition_by:
         spark.catalog.recoverPartitions(name)
 
 
-def _unmanaged_folder(spark: SparkSession, name: str) -> str | None:
-    """The table's default folder, if it exists without being that of a managed table.
+def _occupied_folder(spark: SparkSession, name: str) -> str | None:
+    """The table's default folder, if it holds files without being that of a managed table.
 
     A run killed while writing leaves such a folder, and so does a catalog that ends with its
-    session. Spark refuses to create a managed table there, so the folder must be named outright.
+    session. Spark refuses to create a managed table there.
     """
     catalog = spark.catalog
     if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
@@ -92,4 +97,4 @@ def _unmanaged_folder(spark: SparkSession, name: str) -> str | None:
     if not database.locationUri:
         return None
     folder = SharedPath(spark, unquote(database.locationUri)) / table.strip("`").lower()
-    return folder.location if folder.exists() else None
+    return folder.location if folder.has_entries() else None

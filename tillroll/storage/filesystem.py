@@ -23,6 +23,10 @@ class SharedPath:
         """Whether anything is stored here."""
         return self._files.exists(self._path)
 
+    def has_entries(self) -> bool:
+        """Whether this is a folder with something in it."""
+        return self.exists() and len(self._files.listStatus(self._path)) > 0
+
     def read_json(self) -> Any:
         """The value of this JSON file."""
         stream = self._files.open(self._path)

@@ -4,9 +4,9 @@ Each run writes its rows to a new partition of `<table>_releases`. Readers use t
 which shows the partition named by the one-row view `current_release`. Redefining that view is a
 single catalog update, and it switches all tables at once.
 
-Earlier releases stay for queries still reading them and for `activate`; drop their partitions
-when they are no longer wanted. One run at a time may publish to a database, and the columns of a
-table stay the same from release to release.
+Earlier releases stay for queries still reading them; drop their partitions when they are no longer
+wanted. One run at a time may publish to a database, and the columns of a table stay the same from
+release to release.
 """
 
 from collections.abc import Iterator
@@ -39,7 +39,7 @@ class Releases:
 
     @contextmanager
     def draft(self) -> Iterator["Draft"]:
-        """Collect the tables of a new release, and activate it if the block ends without error.
+        """Collect the tables of a new release, and publish it if the block ends without error.
 
         The number is used up first, so the remains of a failed run never join a later release.
         """
@@ -49,10 +49,6 @@ class Releases:
         yield draft
         self._point(draft.number, draft.number)
 
-    def activate(self, number: int) -> None:
-        """Show readers an earlier release again."""
-        self._point(number, self._numbers()[1])
-
     def history_name(self, table: str) -> str:
         """The name of the table that holds all releases of `table`."""
         return f"{self.database}.{table}_releases"

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillroll.storage.filesystem import SharedPath
@@ -57,6 +59,19 @@ def materialize_with(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, An
     return stored, stored.agg(aggregate).first()[0]
 
 
+def materialize_each(
+    spark: SparkSession, build: Callable[[str], DataFrame], names: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Materialize `build(name)` for all names at once, so that no job's tail idles the cluster."""
+
+    def store(name: str) -> DataFrame:
+        return materialize(build(name))
+
+    with ThreadPoolExecutor(len(names)) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(store), name) for name in names]
+    return {name: job.result() for name, job in zip(names, jobs)}
+
+
 @contextmanager
 def cache_shared(frame: DataFrame) -> Iterator[DataFrame]:
     """Let the actions inside the block share one computation of `frame`, then free the memory."""

@@ -1,6 +1,7 @@
 """The streams over a folder of tables: each works off all that has arrived into a new table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.sales_data import SalesData
 from tillroll.schemas import RETURN
@@ -13,32 +14,30 @@ from tillroll.streaming.sources import StreamingDataset
 def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Central's order lines, cleaned as they arrive."""
     central, target = StreamingDataset(spark, data_dir).feed("central"), _target(spark, "orders")
-    orders.start_clean_orders(central, target).awaitTermination()
-    return target.read(spark)
+    return _drain(spark, orders.start_clean_orders(central, target), target)
 
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines of all feeds without exact copies and redeliveries."""
     feeds, target = StreamingDataset(spark, data_dir).feeds(), _target(spark, "distinct_orders")
-    orders.start_dedup_orders(feeds, target).awaitTermination()
-    return target.read(spark)
+    return _drain(spark, orders.start_dedup_orders(feeds, target), target)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's daily sales, with late lines counted on their order date."""
     feeds, target = StreamingDataset(spark, data_dir).feeds(), _target(spark, "daily_sales")
-    orders.start_daily_sales(feeds, target).awaitTermination()
-    return target.read(spark)
+    return _drain(spark, orders.start_daily_sales(feeds, target), target)
 
 
 def stream_returns_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of an order line and a return of it that arrive within 90 days of each other."""
-    stored, streams = SalesData(spark, data_dir), StreamingDataset(spark, data_dir)
+    # Stored files need not be in order of arrival. Within one batch, no row can be too late.
+    streams = StreamingDataset(spark, data_dir, files_per_batch=None)
+    stored = SalesData(spark, data_dir)
     balance = returns.MatchBalance.measure(stored.lines(), stored.returns())
     target = _target(spark, "matched_returns")
     query = returns.start_returns_match(streams.feeds(), streams.returns(), target, balance)
-    query.awaitTermination()
-    return target.read(spark)
+    return _drain(spark, query, target)
 
 
 def stream_return_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +45,16 @@ def stream_return_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     streams, target = StreamingDataset(spark, data_dir), _target(spark, "returns")
     files = streams.workbook_landing("returns").file_stream(streams.reader())
     query = workbooks.start_workbook_load(files, RETURN, target, f"{target.table}_unreadable")
-    query.awaitTermination()
-    return target.read(spark)
+    return _drain(spark, query, target)
 
 
 def _target(spark: SparkSession, table: str) -> StreamTarget:
     return StreamTarget(f"{new_database(spark)}.{table}", new_folder(spark, "stream"))
+
+
+def _drain(spark: SparkSession, query: StreamingQuery, target: StreamTarget) -> DataFrame:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return target.read(spark)

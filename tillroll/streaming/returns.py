@@ -17,6 +17,8 @@ from tillroll.streaming.sinks import StreamTarget
 
 MATCH_WINDOW = timedelta(days=90)
 
+_MATCH_KEY = [*LINE_KEY, "line_slice", "return_slice"]
+
 
 @dataclass(frozen=True)
 class MatchBalance:
@@ -32,6 +34,15 @@ class MatchBalance:
         """Find the hot keys among the lines and returns stored so far."""
         return cls(*(HotKeys.measure(side, LINE_KEY, rows_per_slice) for side in (lines, returns)))
 
+    def spread(self, lines: DataFrame, returns: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Give both sides the slice columns on which each line and return meet exactly once."""
+        lines = self.lines.scatter(lines, "line_slice")
+        returns = self.returns.scatter(returns, "return_slice")
+        return (
+            self.returns.replicate(lines, "return_slice"),
+            self.lines.replicate(returns, "line_slice"),
+        )
+
     def as_first_used(self, checkpoint: SharedPath) -> "MatchBalance":
         """The balance that the state in `checkpoint` was laid out by; this one, if it is new."""
         record = checkpoint / "hot_keys.json"
@@ -62,17 +73,15 @@ def start_returns_match(
     # A watermark on the union would let the fastest feed declare the others late.
     timed = {name: _timed(feed, "loaded_at", disorder) for name, feed in feeds.items()}
     lines = combine_feeds(timed).select(*LINE_KEY, "region", "sales", "loaded_at", "instant")
-    lines = balance.returns.replicate(balance.lines.scatter(lines, "line_slice"), "return_slice")
-    returns = _timed(returns.select(*LINE_KEY, "return_reason", "received_at"), "received_at", disorder)
-    returns = balance.lines.replicate(balance.returns.scatter(returns, "return_slice"), "line_slice")
+    returns = returns.select(*LINE_KEY, "return_reason", "received_at")
+    lines, returns = balance.spread(lines, _timed(returns, "received_at", disorder))
 
-    keys = [*LINE_KEY, "line_slice", "return_slice"]
     loaded, received = F.col("line.instant"), F.col("return.instant")
     # Spark expires state by the first bound, whose days follow the session's clock changes; hence
     # its slack. The second bound is exact.
     reach = F.lit(window + timedelta(days=1))
     conditions = [
-        *(F.col(f"line.{key}") == F.col(f"return.{key}") for key in keys),
+        *(F.col(f"line.{key}") == F.col(f"return.{key}") for key in _MATCH_KEY),
         received.between(loaded - reach, loaded + reach),
         F.abs(F.col("received_at") - F.col("loaded_at")) <= F.lit(window),
     ]

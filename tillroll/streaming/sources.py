@@ -17,7 +17,7 @@ class StreamingDataset(Dataset):
         files_per_batch: The most files of one table in a batch, oldest first; None takes all new.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int | None = 10_000
 
     def declared(self, table: str) -> DataFrame:
         """`table` as a stream."""
