@@ -53,11 +53,15 @@ def plan_of(frame: DataFrame, executed: bool = False) -> str:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(place, round(v, 4)) for place, v in enumerate(row) if isinstance(v, float)]
+    exact = [repr(value) for value in row if not _is_finite_float(value)]
+    return exact, [(place, round(v, 4)) for place, v in enumerate(row) if _is_finite_float(v)]
 
 
 def _same(got, wanted) -> bool:
-    if isinstance(got, float) and isinstance(wanted, (int, float)):
+    if _is_finite_float(got) and isinstance(wanted, (int, float)):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return got == wanted
+    return got == wanted or repr(got) == repr(wanted) == "nan"
+
+
+def _is_finite_float(value) -> bool:
+    return isinstance(value, float) and math.isfinite(value)

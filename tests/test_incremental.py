@@ -47,7 +47,10 @@ def test_any_split_survives_stops_and_repeats(spark, database, tangled_dir, chan
     with pytest.raises(InterruptedError):
         Ledger(spark, database).apply("second", stops_after_writing, *part(1))
 
-    resumed = Ledger(spark, database)
+    # A new database over the same folder is what a new session with an in-memory catalog sees.
+    folder, database = spark.catalog.getDatabase(database).locationUri, f"{database}_reopened"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}'")
+    resumed = Ledger(spark, database, buckets=7)
     assert resumed.applied == ["first"]
     for name, number in [("third", 2), ("first", 0), ("second", 1), ("second", 1)]:
         resumed.apply(name, change, *part(number))

@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -60,6 +61,23 @@ def test_a_partition_is_replaced_by_name_and_can_be_emptied(spark, database):
     assert_same_rows(spark.table(name), [("new x", "new y", 1), ("a", "b", 3)])
 
 
+@pytest.mark.parametrize(
+    "write",
+    [catalog.append_rows, partial(catalog.overwrite_partition, column="part", value=1)],
+    ids=["append", "partition"],
+)
+def test_finished_tasks_of_a_killed_write_never_surface(spark, database, database_folder, write):
+    name, rows = f"{database}.result", spark.sql("SELECT 'once' AS note, 1 AS part")
+    catalog.ensure_table(spark, name, rows.schema, partition_by=["part"])
+    assert spark.table(name).isEmpty()
+    # This is where a task leaves its files for the end of its job to publish.
+    task_folder = database_folder / "result" / "_temporary" / "0" / "task_1_0001_m_000000"
+    rows.write.partitionBy("part").parquet(str(task_folder))
+
+    write(rows, name)
+    assert_same_rows(spark.table(name), rows)
+
+
 def test_a_shared_cache_is_read_from_memory_and_released_on_error(spark):
     frame = spark.range(17)
     with pytest.raises(KeyError), workspace.cache_shared(frame):

@@ -27,20 +27,15 @@ def catch_up(
         inputs: The frames that `change` takes, in order, each under its arrival time's column name.
     """
     after = _caught_up_until(ledger)
-    arrivals = [
-        frame.where(F.col(column) > timestamp(after)).select(F.col(column).alias("arrived"))
-        for column, frame in inputs.items()
-    ]
-    first, last = union_by_position(arrivals).agg(F.min("arrived"), F.max("arrived")).first()
+    new_arrivals = [_arrived(frame, name, after).select(name) for name, frame in inputs.items()]
+    moments = union_by_position(new_arrivals).toDF("moment")
+    first, last = moments.agg(F.min("moment"), F.max("moment")).first()
     if first is None:
         # Nothing is new. On the very first run, an empty increment still creates the tables.
-        first = last = after
+        first = last = after or datetime.min
     for step in range(1, increments + 1):
         until = first + (last - first) * step // increments
-        window = [
-            frame.where((F.col(column) > timestamp(after)) & (F.col(column) <= timestamp(until)))
-            for column, frame in inputs.items()
-        ]
+        window = [_arrived(frame, name, after, until) for name, frame in inputs.items()]
         ledger.apply(_NAME_PREFIX + until.isoformat(), change, *window)
         after = until
 
@@ -50,7 +45,15 @@ def timestamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def _caught_up_until(ledger: Ledger) -> datetime:
+def _caught_up_until(ledger: Ledger) -> datetime | None:
     windows = [name for name in ledger.applied if name.startswith(_NAME_PREFIX)]
     ends = (datetime.fromisoformat(name.removeprefix(_NAME_PREFIX)) for name in windows)
-    return max(ends, default=datetime.min)
+    return max(ends, default=None)
+
+
+def _arrived(
+    frame: DataFrame, column: str, after: datetime | None, until: datetime | None = None
+) -> DataFrame:
+    if after:
+        frame = frame.where(F.col(column) > timestamp(after))
+    return frame.where(F.col(column) <= timestamp(until)) if until else frame

@@ -5,29 +5,69 @@ to the table `applied_increments`, and readers see just the partitions listed th
 stops halfway has changed nothing, and an increment that is listed is never applied again.
 """
 
+import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.text import quoted
 from tillroll.operators.partitioning import lasting_partition_count
-from tillroll.storage.catalog import ensure_table, scan_table
+from tillroll.storage.catalog import append_rows, ensure_table, scan_table
 
 log = logging.getLogger(__name__)
 
 LEDGER_TABLE = "applied_increments"
-_LEDGER_COLUMNS = (
-    "number int, name string, write_id string, buckets int, replaced_tables array<string>"
-)
+_LEDGER_COLUMNS = """
+    number int, name string, write_id string, buckets int,
+    writes array<struct<table: string, columns: string, key: array<string>, replaces: boolean>>
+"""
 
 _LOOKUP_ROWS_PER_BUCKET = 1_000_000
 
 
+@dataclass(frozen=True)
+class TableWrite:
+    """What an increment did to one table, with enough detail to enter the table in a catalog."""
+
+    table: str
+    columns: str
+    key: Sequence[str]
+    replaces: bool
+
+
+@dataclass
+class Increment:
+    """One step in the life of a ledger's tables. Its writes show once it has been recorded."""
+
+    ledger: "Ledger"
+    number: int
+    name: str
+    write_id: str = field(default_factory=lambda: f"w{uuid.uuid4().hex}")
+    writes: list[TableWrite] = field(default_factory=list)
+
+    def append(self, table: str, frame: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Add the rows of `frame` to `table`, bucketed by `key` if given; return them as stored."""
+        return self._write(table, frame, key, replaces=False)
+
+    def replace(self, table: str, frame: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Like `append`, but the rows take the place of all earlier ones."""
+        return self._write(table, frame, key, replaces=True)
+
+    def _write(self, table: str, frame: DataFrame, key: Sequence[str], replaces: bool) -> DataFrame:
+        rows = frame.withColumn("write_id", F.lit(self.write_id))
+        write = TableWrite(table, rows.schema.toNullable().toDDL(), key, replaces)
+        if key:
+            # One file per bucket. Rows just reduced by this key are in place and do not move.
+            rows = rows.repartition(self.ledger.buckets, *key)
+        append_rows(rows, self.ledger.declare(write))
+        self.writes.append(write)
+        return self.ledger.read_writes(table, [self.write_id])
+
+
 class Ledger:
     """The incrementally kept tables of one job. Give each job its own database, and one writer.
 
@@ -42,11 +82,17 @@ class Ledger:
         self._table = f"{database}.{LEDGER_TABLE}"
         ensure_table(spark, self._table, StructType.fromDDL(_LEDGER_COLUMNS))
         entries = sorted(scan_table(spark, self._table).collect())
+        if entries and entries[-1].number != len(entries):
+            raise RuntimeError(f"{self._table} has had two writers at once, or has lost rows")
         self.buckets = entries[0].buckets if entries else buckets or lasting_partition_count(spark)
         self._applied = [
-            Increment(self, entry.number, entry.name, entry.write_id, entry.replaced_tables)
-            for entry in entries
+            Increment(self, number, name, write_id, [TableWrite(*write) for write in writes])
+            for number, name, write_id, _, writes in entries
         ]
+        # A catalog that ends with its session has forgotten the tables of earlier runs.
+        known = {write.table: write for increment in self._applied for write in increment.writes}
+        for write in known.values():
+            self.declare(write)
 
     @property
     def applied(self) -> list[str]:
@@ -58,22 +104,27 @@ class Ledger:
         if name in self.applied:
             log.info("Increment %r is already applied to %s", name, self.database)
             return
-        increment = Increment(self, len(self._applied) + 1, name, f"w{uuid.uuid4().hex}")
+        increment = Increment(self, len(self._applied) + 1, name)
         change(increment, *inputs)
         self._record(increment)
 
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
-        """The applied rows of `table`. Before the first increment, an empty frame `like` it."""
-        if not self._applied:
-            if like is None:
-                raise LookupError(f"no increment has been applied to {self.database}")
-            return like.limit(0)
+        """The applied rows of `table`. If no increment has written it, an empty frame `like` it."""
         write_ids = []
-        for increment in reversed(self._applied):
-            write_ids.append(increment.write_id)
-            if table in increment.replaced_tables:
-                break
-        return self.read_writes(table, write_ids)
+        for increment in self._applied:
+            for write in increment.writes:
+                if write.table == table:
+                    write_ids = ([] if write.replaces else write_ids) + [increment.write_id]
+        if write_ids:
+            return self.read_writes(table, write_ids)
+        if like is None:
+            raise LookupError(f"no increment has written {self.database}.{table}")
+        return like.limit(0)
+
+    def read_writes(self, table: str, write_ids: Sequence[str]) -> DataFrame:
+        """The rows that some increments wrote to `table`, applied or not."""
+        stored = scan_table(self.spark, f"{self.database}.{table}")
+        return stored.where(F.col("write_id").isin(*write_ids)).drop("write_id")
 
     def lookup(self, frame: DataFrame, most_rows: int) -> DataFrame:
         """Prepare `frame` for a join with a keyed table.
@@ -83,42 +134,22 @@ class Ledger:
         fits = most_rows <= _LOOKUP_ROWS_PER_BUCKET * self.buckets
         return frame.hint("shuffle_hash") if fits else frame
 
-    def read_writes(self, table: str, write_ids: Sequence[str]) -> DataFrame:
-        """The rows that some increments wrote to `table`, applied or not."""
-        stored = scan_table(self.spark, f"{self.database}.{table}")
-        return stored.where(F.col("write_id").isin(*write_ids)).drop("write_id")
+    def declare(self, write: TableWrite) -> str:
+        """Make sure that the catalog knows the table of `write`, and return its full name."""
+        name, schema = f"{self.database}.{write.table}", StructType.fromDDL(write.columns)
+        ensure_table(self.spark, name, schema, ["write_id"], write.key, self.buckets)
+        return name
 
-    def _record(self, increment: "Increment") -> None:
+    def _record(self, increment: Increment) -> None:
         """Add one file of one row to the ledger, which either appears or does not."""
-        values = [increment.number, increment.name, increment.write_id, self.buckets]
-        entry = map(F.lit, [*values, increment.replaced_tables])
-        self.spark.range(1, numPartitions=1).select(*entry).write.insertInto(self._table)
+        entry = {
+            "number": increment.number,
+            "name": increment.name,
+            "write_id": increment.write_id,
+            "buckets": self.buckets,
+            "writes": [asdict(write) for write in increment.writes],
+        }
+        row = F.from_json(F.lit(json.dumps(entry)), _LEDGER_COLUMNS).alias("entry")
+        rows = self.spark.range(1, numPartitions=1).select(row).select("entry.*")
+        append_rows(rows, self._table)
         self._applied.append(increment)
-
-
-@dataclass
-class Increment:
-    """One step in the life of a ledger's tables. Its writes show once it has been recorded."""
-
-    ledger: Ledger
-    number: int
-    name: str
-    write_id: str
-    replaced_tables: list[str] = field(default_factory=list)
-
-    def append(self, table: str, frame: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """Add the rows of `frame` to `table`, bucketed by `key` if given; return them as stored."""
-        ledger, name = self.ledger, f"{self.ledger.database}.{table}"
-        rows = frame.withColumn("write_id", F.lit(self.write_id))
-        ensure_table(ledger.spark, name, rows.schema, ["write_id"], key, ledger.buckets)
-        if key:
-            # One file per bucket. Rows just reduced by this key are in place and do not move.
-            rows = rows.repartition(ledger.buckets, *key)
-        columns = scan_table(ledger.spark, name).columns
-        rows.select(*map(quoted, columns)).write.insertInto(name)
-        return ledger.read_writes(table, [self.write_id])
-
-    def replace(self, table: str, frame: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """Like `append`, but the rows take the place of all earlier ones."""
-        self.replaced_tables.append(table)
-        return self.append(table, frame, key)

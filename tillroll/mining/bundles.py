@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from tillroll.mining.baskets import basket_items, baskets_needed
 from tillroll.operators.partitioning import use_all_cores
-from tillroll.operators.skew import per_key
-from tillroll.storage.workspace import materialize_with
+from tillroll.storage.workspace import materialize, materialize_with
 
 _ANY_SIZE = 2**31 - 1
 
@@ -24,9 +23,9 @@ def product_bundles(lines: DataFrame, min_baskets: int = 5, min_share: float = 0
 
     # Only frequent products can be in a frequent set. There are at most 1 / min_share times the
     # mean basket size of them, which bounds the array that even the largest order becomes.
-    counts = per_key(items, ["product_id"], F.count("*").alias("baskets"))
+    frequent = materialize(items.groupBy("product_id").count().where(F.col("count") >= needed))
     baskets = (
-        items.join(counts.where(F.col("baskets") >= needed), "product_id", "left_semi")
+        items.join(frequent, "product_id", "left_semi")
         .groupBy("order_id")
         .agg(F.collect_list("product_id").alias("products"))
         .where(F.size("products") > 1)

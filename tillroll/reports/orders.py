@@ -55,10 +55,10 @@ def net_sales_after_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
 
 def discount_profitability(lines: DataFrame, returns: DataFrame, step: int = 5) -> DataFrame:
     """Margin, loss-making lines and returns per region and discount band of `step` points."""
-    discount_from = (F.floor(F.col("discount") / step) * step).alias("discount_from")
+    discount_from = F.try_multiply(F.floor(F.col("discount") / step), F.lit(step))
     bands = (
         with_returned(with_known_discount(lines), returns)
-        .groupBy("region", discount_from)
+        .groupBy("region", discount_from.alias("discount_from"))
         .agg(
             F.count("*").alias("lines"),
             F.count_if(F.col("profit") < 0).alias("loss_lines"),

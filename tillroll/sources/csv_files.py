@@ -12,7 +12,7 @@ surplus fields are ignored. A file whose first line is empty has no header and g
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -140,21 +140,20 @@ def _whole_file_lines(files: DataFrame, layout: Layout) -> DataFrame:
 
 def _split_file_lines(text: DataFrame, feed: Column, layout: Layout) -> DataFrame:
     """Lines of files that are read in splits, each joined with the first line of its file."""
-    in_first_split = F.col("_metadata.file_block_start") == 0
     numbered = text.select(
         path_of(F.col("_metadata.file_path")),
-        F.when(in_first_split, F.monotonically_increasing_id()).alias("number"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("number"),
         "value",
     )
-    first_lines = per_key(
-        numbered,
-        ["path"],
-        F.min("number").alias("first_number"),
-        F.min_by("value", "number").alias("first_value"),
+    in_first_split, is_header = F.col("split") == 0, F.col("is_header")
+    first_line = F.min_by("value", "number").alias("first_line")
+    headers = per_key(numbered.where(in_first_split), ["path"], first_line).select(
+        "path", _layout_of(F.col("first_line"), layout).alias("layout")
     )
-    headers = first_lines.withColumn("layout", _layout_of(F.col("first_value"), layout))
-    is_header = F.col("number").eqNullSafe(F.col("first_number"))
-    lines = numbered.join(headers, "path").where(is_header | F.col("layout").isNotNull())
+    opens_split = F.row_number().over(Window.partitionBy("path", "split").orderBy("number")) == 1
+    marked = numbered.withColumn("is_header", in_first_split & opens_split)
+    lines = marked.join(headers, "path").where(is_header | F.col("layout").isNotNull())
     line = F.when(~is_header, null_if_empty(F.rtrim("value", F.lit("\r"))))
     return lines.select("path", feed, "layout", F.make_valid_utf8(line).alias("line"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
 from tillroll.sources.landing import Landing
+from tillroll.storage.filesystem import SharedPath
 
 RETURNS_TABLE = "order_returns"
 QUOTAS_TABLE = "region_quotas"
@@ -43,7 +44,7 @@ class Dataset:
         return self.spark.read.parquet(self.location(table))
 
     def declared(self, table: str) -> DataFrame:
-        """`table` with its declared columns, which spares the job that looks up the schema."""
+        """`table` with its declared columns, at no cost to open. Absent columns read as null."""
         return self.spark.read.schema(DECLARED_SCHEMAS[table]).parquet(self.location(table))
 
     def feed(self, name: str) -> DataFrame:
@@ -73,8 +74,10 @@ class Dataset:
     def register(self, table: str, database: str) -> str:
         """Enter `table` in `database` as an external table, copying nothing; return its name."""
         name = f"{database}.{table}"
+        # The catalog would take a relative location to lie below the database's folder.
+        location = SharedPath(self.spark, self.location(table)).location
         self.spark.sql(
             "CREATE TABLE IDENTIFIER(:name) USING parquet LOCATION :location",
-            args={"name": name, "location": self.location(table)},
+            args={"name": name, "location": location},
         )
         return name

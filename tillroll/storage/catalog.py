@@ -2,11 +2,13 @@
 
 import logging
 import re
+import secrets
 import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions.text import quoted
@@ -48,16 +50,13 @@ def overwrite_partition(frame: DataFrame, name: str, column: str, value: int) ->
 
     Columns are matched by name; `frame` need not hold the partition column.
     """
-    spark = frame.sparkSession
-    rows, stored = frame.drop(column), scan_table(spark, name).drop(column)
-    require_columns(rows, stored.columns, f"the new rows of {name}")
-    require_columns(stored, rows.columns, f"table {name}")
-    spark.sql(
-        f"INSERT OVERWRITE TABLE IDENTIFIER(:name) PARTITION ({quoted(column)} = {value:d}) "
-        "SELECT * FROM {rows}",
-        args={"name": name},
-        rows=rows.select(*map(quoted, stored.columns)),
-    )
+    rows = _in_table_order(frame.withColumn(column, F.lit(value)), name).drop(column)
+    _insert(rows, name, "OVERWRITE", f"PARTITION ({quoted(column)} = {value:d})")
+
+
+def append_rows(frame: DataFrame, name: str) -> None:
+    """Add the rows of `frame` to a table, matching columns by name."""
+    _insert(_in_table_order(frame, name), name, "INTO")
 
 
 def ensure_table(
@@ -83,6 +82,26 @@ def ensure_table(
         spark.catalog.recoverPartitions(name)
 
 
+def _in_table_order(frame: DataFrame, name: str) -> DataFrame:
+    stored = scan_table(frame.sparkSession, name)
+    require_columns(frame, stored.columns, f"the new rows of {name}")
+    require_columns(stored, frame.columns, f"table {name}")
+    return frame.select(*map(quoted, stored.columns))
+
+
+def _insert(rows: DataFrame, name: str, verb: str, partition: str = "") -> None:
+    # Writes to one table share a staging folder unless their attempt ids differ. This write would
+    # then also publish whatever the tasks of a killed one had finished.
+    attempt = secrets.randbelow(2**31)
+    rows.sparkSession.sql(
+        f"INSERT {verb} TABLE IDENTIFIER(:name) "
+        f"WITH ('mapreduce.job.application.attempt.id' = '{attempt}') {partition} "
+        "SELECT * FROM {rows}",
+        args={"name": name},
+        rows=rows,
+    )
+
+
 def _occupied_folder(spark: SparkSession, name: str) -> str | None:
     """The table's default folder, if it holds files without being that of a managed table.
 

@@ -8,13 +8,18 @@ from pyspark.sql import SparkSession
 
 
 class SharedPath:
-    """A file or folder addressed the way Spark's own readers and writers address it."""
+    """A file or folder addressed the way Spark's own readers and writers address it.
+
+    Attributes:
+        location: The absolute form of the path, with its scheme.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(path)
+        self.location = self._path.toString()
 
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self.location.rstrip('/')}/{name}")
