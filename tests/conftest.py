@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = local_session(settings=settings)
+    session = local_session(cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -3,6 +3,7 @@ from collections import defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support.compare import assert_same_rows
@@ -86,6 +87,16 @@ def test_a_long_quoted_field_is_kept_whole(spark, tmp_path, schema):
     assert scan_csv(spark, source, schema).first().order_id == 'x,"' * 50_000
 
 
+def test_one_long_packed_file_is_parsed_by_several_tasks(spark, tmp_path, schema):
+    ids = [f"\N{PACKAGE} {number:040}" for number in range(60_000)]
+    files = {"long.csv": "\r\n".join(["Order ID", *ids]), "headless.csv": "\n".join(["", *ids])}
+    parsed = parse_csv_files(spark, Landing(as_table(tmp_path, files)), schema)
+
+    records = records_in(parsed).select("order_id", F.spark_partition_id().alias("task")).toPandas()
+    assert sorted(records.order_id) == ids and records.task.nunique() > 1
+    assert_same_rows(unreadable_in(parsed), [("headless.csv", "no header line")])
+
+
 def test_without_a_schema_types_come_from_all_files(spark, tmp_path):
     files = {"a.csv": b"Order ID,Sales,Day\n7,1,2016-03-05\n", "b.csv": b"Order ID,Sales\n8,1.5\n"}
     records = scan_csv(spark, as_folder(tmp_path, files)).drop("path")

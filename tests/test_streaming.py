@@ -81,6 +81,20 @@ def test_a_lagging_feed_still_finds_its_returns(spark, tmp_path, target):
     assert_same_rows(target.read(spark).select("loaded_at", "received_at"), [(on(3), on(0))])
 
 
+def test_rows_leave_the_state_once_no_partner_can_come(spark, tmp_path, target):
+    folder = tmp_path / "tables"
+    for year in (2015, 2016, 2017):
+        now = datetime(year, 1, 1)
+        others = {f"orders_{feed}": [line(loaded_at=now)] for feed in ("west", "east", "south")}
+        central, returns = [central_line(loaded_at=now)], [returned(at=now)]
+        add_rows(folder, orders_central=central, order_returns=returns, **others)
+    data = StreamingDataset(spark, str(folder), files_per_batch=1)
+    query = start_returns_match(data.feeds(), data.returns(), target)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsRemoved == 5
+    assert target.read(spark).count() == 9
+
+
 def test_the_match_window_ignores_clock_changes(spark, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
     loaded, window, instant = datetime(2018, 1, 15), timedelta(90), timedelta(microseconds=1)

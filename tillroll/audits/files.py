@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillroll.operators.partitioning import spread_evenly
 from tillroll.operators.reshape import unpivot_columns
 from tillroll.operators.skew import per_key
 from tillroll.sources.csv_files import header_line, record_lines, split_fields
 from tillroll.sources.fields import typed
+from tillroll.sources.landing import spread_files
 from tillroll.sources.workbooks import unpack_sheets
 from tillroll.storage.workspace import materialize
 
@@ -22,8 +22,7 @@ def file_intake_audit(csv_files: DataFrame, workbooks: DataFrame) -> DataFrame:
     original. Bytes are compared by SHA-256 digest, so no content is shuffled for that.
     """
     files = materialize(_csv_facts(csv_files).unionByName(_workbook_facts(workbooks)))
-    upload = F.struct("file_format", "feed", "digest")
-    files = files.withColumn("upload", upload)
+    files = files.withColumn("upload", F.struct("file_format", "feed", "digest"))
     originals = per_key(
         files.where(F.col("records") > 0), ["upload"], _first_arrival()["path"].alias("original")
     )
@@ -78,14 +77,14 @@ def rejected_values(texts: DataFrame, schema: StructType) -> DataFrame:
     Args:
         texts: Records with their `path` and the columns of `schema`, read as text.
     """
-    checked = [field for field in schema if not isinstance(field.dataType, StringType)]
-    cells = texts.withColumns(
-        {
-            field.name: F.when(typed(F.col(field.name), field.dataType).isNull(), F.col(field.name))
-            for field in checked
-        }
+    if_rejected = {
+        field.name: F.when(typed(F.col(field.name), field.dataType).isNull(), F.col(field.name))
+        for field in schema
+        if not isinstance(field.dataType, StringType)
+    }
+    misfits = unpivot_columns(
+        texts.withColumns(if_rejected), ["path"], list(if_rejected), "column_name", "value"
     )
-    misfits = unpivot_columns(cells, ["path"], [f.name for f in checked], "column_name", "value")
     example = F.min(F.struct("path", "value"))
     return (
         misfits.where(F.col("value").isNotNull())
@@ -120,5 +119,5 @@ def _csv_facts(files: DataFrame) -> DataFrame:
 
 def _workbook_facts(files: DataFrame) -> DataFrame:
     records = F.when(F.count("problem") == 0, F.count("sheet_row"))
-    rows = unpack_sheets(_described(spread_evenly(files, "path"), "xlsx"), names=[])
+    rows = unpack_sheets(_described(spread_files(files), "xlsx"), names=[])
     return rows.groupBy(*_FILE_FACTS).agg(records.alias("records"))

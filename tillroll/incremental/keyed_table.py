@@ -30,14 +30,10 @@ class KeyedTable:
 
     def merge(self, increment: Increment, incoming: DataFrame) -> None:
         """Combine `incoming`, whose keys must not be null, with the stored rows of its keys."""
-        ledger = increment.ledger
-        versioned = incoming.withColumn(_VERSION, F.lit(increment.number))
-        keys = ledger.lookup(incoming.select(self.key).distinct(), incoming.count())
-        touched = ledger.read(self.name, like=versioned).join(keys, self.key, "left_semi")
-        touched = self._not_replaced(touched, ledger)
-        replaced = increment.append(self._replaced_name, touched, self.key)
-        merged = self.combine(incoming.unionByName(replaced.drop(_VERSION)))
-        increment.append(self.name, merged.withColumn(_VERSION, F.lit(increment.number)), self.key)
+        if increment.ledger.holds(self.name):
+            incoming = incoming.unionByName(self._retire(increment, incoming.select(self.key)))
+        merged = self.combine(incoming).withColumn(_VERSION, F.lit(increment.number))
+        increment.append(self.name, merged, self.key)
 
     def read(self, ledger: Ledger) -> DataFrame:
         """The table's current rows."""
@@ -53,6 +49,14 @@ class KeyedTable:
     def _replaced_name(self) -> str:
         return f"{self.name}_replaced"
 
+    def _retire(self, increment: Increment, keys: DataFrame) -> DataFrame:
+        """Mark the current rows of `keys` as replaced, and return them."""
+        ledger = increment.ledger
+        wanted = ledger.lookup(keys.distinct(), keys.count())
+        touched = ledger.read(self.name).join(wanted, self.key, "left_semi")
+        current = self._not_replaced(touched, ledger)
+        return increment.append(self._replaced_name, current, self.key).drop(_VERSION)
+
     def _not_replaced(self, rows: DataFrame, ledger: Ledger) -> DataFrame:
         replaced = ledger.read(self._replaced_name, like=rows)
         last = replaced.groupBy(*self.key).agg(F.max(_VERSION).alias("last_replaced"))

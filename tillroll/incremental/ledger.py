@@ -108,14 +108,13 @@ class Ledger:
         change(increment, *inputs)
         self._record(increment)
 
+    def holds(self, table: str) -> bool:
+        """Whether an applied increment has written `table`."""
+        return bool(self._live_write_ids(table))
+
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """The applied rows of `table`. If no increment has written it, an empty frame `like` it."""
-        write_ids = []
-        for increment in self._applied:
-            for write in increment.writes:
-                if write.table == table:
-                    write_ids = ([] if write.replaces else write_ids) + [increment.write_id]
-        if write_ids:
+        if write_ids := self._live_write_ids(table):
             return self.read_writes(table, write_ids)
         if like is None:
             raise LookupError(f"no increment has written {self.database}.{table}")
@@ -140,6 +139,14 @@ class Ledger:
         ensure_table(self.spark, name, schema, ["write_id"], write.key, self.buckets)
         return name
 
+    def _live_write_ids(self, table: str) -> list[str]:
+        live = []
+        for increment in self._applied:
+            for write in increment.writes:
+                if write.table == table:
+                    live = [increment.write_id] if write.replaces else [*live, increment.write_id]
+        return live
+
     def _record(self, increment: Increment) -> None:
         """Add one file of one row to the ledger, which either appears or does not."""
         entry = {

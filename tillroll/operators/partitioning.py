@@ -1,24 +1,18 @@
 """Choosing how many partitions to work with."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def use_all_cores(frame: DataFrame, *by: Column | str) -> DataFrame:
-    """Spread a scan with fewer partitions than cores ahead of costly work on each row.
+def use_all_cores(frame: DataFrame, *by: str, unless_per_core: int = 1) -> DataFrame:
+    """Spread a scan evenly over all cores, ahead of work that dwarfs the cost of moving it.
 
-    A large input already has enough partitions and is not shuffled.
+    A large input, with `unless_per_core` partitions for each core, is not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores, *by)
-
-
-def spread_evenly(frame: DataFrame, by: str) -> DataFrame:
-    """Shuffle a scan by a unique column into as many partitions as it has, at least one per core.
-
-    Worth it where the work on a row dwarfs moving it, since filters leave partitions uneven.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(max(cores, frame.rdd.getNumPartitions()), by)
+    partitions = frame.rdd.getNumPartitions()
+    if partitions >= cores * unless_per_core:
+        return frame
+    return frame.repartition(max(cores, partitions), *by)
 
 
 def lasting_partition_count(spark: SparkSession) -> int:

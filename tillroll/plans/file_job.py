@@ -23,8 +23,8 @@ from tillroll.rules import STATE_CODES
 from tillroll.sources.csv_files import parse_csv_files
 from tillroll.sources.dataset import Feeds
 from tillroll.sources.fields import records_in, unreadable_in
-from tillroll.sources.landing import Landing
-from tillroll.sources.workbooks import parse_workbooks, workbook_files
+from tillroll.sources.landing import Landing, spread_files
+from tillroll.sources.workbooks import parse_workbooks
 from tillroll.storage.catalog import overwrite_table, scan_table
 from tillroll.storage.workspace import materialize_each
 
@@ -125,4 +125,4 @@ def _parse_feed(spark: SparkSession, sources: FileSources, feed: str) -> DataFra
     landing = sources.landing(feed)
     if feed in CSV_SCHEMAS:
         return parse_csv_files(spark, landing, CSV_SCHEMAS[feed])
-    return parse_workbooks(workbook_files(spark, landing), WORKBOOK_SCHEMAS[feed])
+    return parse_workbooks(spread_files(landing.files(spark)), WORKBOOK_SCHEMAS[feed])

@@ -19,16 +19,20 @@ from pyspark.sql.types import DataType, StructField, StructType
 from tillroll.functions.dates import parse_iso_date
 from tillroll.functions.numbers import parse_integer, parse_number
 from tillroll.functions.text import column_named, null_if_empty, snake_case, trim_spaces
-from tillroll.operators.partitioning import use_all_cores
 from tillroll.operators.skew import per_key
 from tillroll.sources.fields import PROBLEM, records_in, typed
-from tillroll.sources.landing import Landing, as_landing, path_of
+from tillroll.sources.landing import Landing, as_landing, path_of, spread_files
 
 # Plain files above this size are read in splits by many tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 _FIRST_LINE = r"\A\x{FEFF}?+([^\n]*[^\r\n])"
 _LATER_LINE = r"\n([^\n]*[^\r\n])"
+
+# A piece ends before a line break, so every later piece begins with one.
+_PIECE_LENGTH = 256 * 1024
+_PIECE = rf"(?s)(.{{1,{_PIECE_LENGTH}}}+[^\n]*+)"
+
 _FIELD_THEN_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 # Types that inference tries, narrowest first, each with its reading of a field.
@@ -132,10 +136,17 @@ def _split_lines(
 
 
 def _whole_file_lines(files: DataFrame, layout: Layout) -> DataFrame:
-    content = F.col("content")
-    headed = use_all_cores(files, "path").withColumn("layout", _layout_of(content, layout))
-    lines = F.when(F.col("layout").isNotNull(), record_lines(content))
-    return headed.select("path", "feed", "layout", F.explode_outer(lines).alias("line"))
+    """Lines of files that are read whole. Long files are cut into pieces for several tasks."""
+    text = F.col("content").cast("string")
+    pieces = F.when(F.octet_length(text) <= _PIECE_LENGTH, F.array(text)).otherwise(
+        F.regexp_extract_all(text, F.lit(_PIECE))
+    )
+    cut = files.select("path", "feed", header_line(text).alias("header"), pieces.alias("pieces"))
+    cut = cut.select("path", "feed", "header", F.posexplode("pieces").alias("number", "piece"))
+    headed = spread_files(cut, "number").withColumn("layout", _layout_of(F.col("header"), layout))
+    has_header = F.col("layout").isNotNull()
+    line = F.explode_outer(F.when(has_header, record_lines(F.col("piece")))).alias("line")
+    return headed.where(has_header | (F.col("number") == 0)).select("path", "feed", "layout", line)
 
 
 def _split_file_lines(text: DataFrame, feed: Column, layout: Layout) -> DataFrame:
@@ -147,9 +158,9 @@ def _split_file_lines(text: DataFrame, feed: Column, layout: Layout) -> DataFram
         "value",
     )
     in_first_split, is_header = F.col("split") == 0, F.col("is_header")
-    first_line = F.min_by("value", "number").alias("first_line")
-    headers = per_key(numbered.where(in_first_split), ["path"], first_line).select(
-        "path", _layout_of(F.col("first_line"), layout).alias("layout")
+    header = header_line(F.min_by("value", "number")).alias("header")
+    headers = per_key(numbered.where(in_first_split), ["path"], header).select(
+        "path", _layout_of(F.col("header"), layout).alias("layout")
     )
     opens_split = F.row_number().over(Window.partitionBy("path", "split").orderBy("number")) == 1
     marked = numbered.withColumn("is_header", in_first_split & opens_split)
@@ -158,8 +169,7 @@ def _split_file_lines(text: DataFrame, feed: Column, layout: Layout) -> DataFram
     return lines.select("path", feed, "layout", F.make_valid_utf8(line).alias("line"))
 
 
-def _layout_of(content: Column, layout: Layout) -> Column:
-    header = header_line(content)
+def _layout_of(header: Column, layout: Layout) -> Column:
     return _computed_once(F.when(header != "", layout(split_fields(header))))
 
 

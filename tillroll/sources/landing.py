@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillroll.operators.partitioning import use_all_cores
 from tillroll.schemas import LANDED_FILE
 
 Reader = DataFrameReader | DataStreamReader
 
+# A file in one row has at most 2 GB. Once every core has that much work, none can hold up the rest.
+_SPLITS_IN_LARGEST_FILE = 16
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -79,6 +83,11 @@ def as_landing(source: Landing | str) -> Landing:
     return source if isinstance(source, Landing) else Landing(str(source))
 
 
+def spread_files(files: DataFrame, *by: str) -> DataFrame:
+    """Even out files, or pieces of them, before they are decoded."""
+    return use_all_cores(files, "path", *by, unless_per_core=_SPLITS_IN_LARGEST_FILE)
+
+
 def as_glob(location: str) -> str:
     """A glob for exactly `location`. Streams accept a single file only in this form."""
     parent, slash, name = location.rstrip("/").rpartition("/")

@@ -18,10 +18,9 @@ from pyspark.sql.types import DataType, DateType, StringType, StructField, Struc
 
 from tillroll.functions.dates import date_from_day_count
 from tillroll.functions.text import snake_case
-from tillroll.operators.partitioning import spread_evenly
 from tillroll.sources import xlsx
 from tillroll.sources.fields import PROBLEM, records_in, typed, unreadable_in
-from tillroll.sources.landing import Landing, as_landing
+from tillroll.sources.landing import Landing, as_landing, spread_files
 from tillroll.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -41,7 +40,7 @@ def scan_excel(
     name of any workbook gives a text column. The workbooks are unpacked at once, and only once,
     and a warning is logged if some are unreadable.
     """
-    files = workbook_files(spark, as_landing(source))
+    files = spread_files(as_landing(source).files(spark))
     parsed = materialize(parse_workbooks(files, schema or _text_schema(files)))
     skipped, example = unreadable_in(parsed).agg(F.count("*"), F.min("path")).first()
     if skipped:
@@ -49,11 +48,6 @@ def scan_excel(
     return records_in(parsed)
 
 
-def workbook_files(spark: SparkSession, landing: Landing) -> DataFrame:
-    """The workbooks, spread over all cores. Moving one costs far less than unpacking it."""
-    return spread_evenly(landing.files(spark), "path")
-
-
 def parse_workbooks(files: DataFrame, schema: StructType) -> DataFrame:
     """The parsed rows, as in tillroll.sources.fields, of a batch or a stream of workbooks."""
     rows = unpack_sheets(files.select("path", "content"), list(map(snake_case, schema.names)))
