@@ -1,3 +1,6 @@
+import csv
+import io
+import random
 import re
 from collections import defaultdict
 from datetime import date
@@ -9,7 +12,7 @@ from pyspark.sql.types import StructType
 from tests.support.compare import assert_same_rows
 from tests.support.files import read_csv, typed_records, typed_value
 from tests.support.tables import add_rows, landed, read_rows
-from tillroll.schemas import ORDER_LINE
+from tillroll.schemas import ORDER_LINE, SchemaError
 from tillroll.sources import queries
 from tillroll.sources.csv_files import infer_column_types, parse_csv_files, scan_csv
 from tillroll.sources.fields import records_in, unreadable_in
@@ -82,6 +85,25 @@ def test_awkward_files(spark, tmp_path, configure, schema, store, whole_file_byt
     assert_same_rows(by_file_name(unreadable_in(parsed)), unreadable)
 
 
+def test_whatever_a_csv_writer_writes_is_read_back(spark, tmp_path):
+    generator = random.Random(2)
+    alphabet = [*'",, \t\\#\'aé', "\N{PACKAGE}", "\N{LINE SEPARATOR}", "\N{NEXT LINE}", "\0"]
+    rows = [
+        ["".join(generator.choices(alphabet, k=generator.randrange(5))) or None for _ in "abc"]
+        for _ in range(5_000)
+    ]
+    written = io.StringIO()
+    csv.writer(written).writerows(["ABC", *rows])
+    source = as_table(tmp_path, {"random.csv": written.getvalue()})
+    schema = StructType.fromDDL("a string, b string, c string")
+    assert_same_rows(scan_csv(spark, source, schema), rows)
+
+
+def test_a_column_named_like_the_files_path_is_rejected(spark, tmp_path):
+    with pytest.raises(SchemaError, match="path"):
+        scan_csv(spark, as_table(tmp_path, {"a.csv": "Path\nx\n"}))
+
+
 def test_a_long_quoted_field_is_kept_whole(spark, tmp_path, schema):
     source = as_table(tmp_path, {"a.csv": b'Order ID\n"' + b'x,""' * 50_000 + b'"\n'})
     assert scan_csv(spark, source, schema).first().order_id == 'x,"' * 50_000

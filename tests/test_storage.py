@@ -1,5 +1,6 @@
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(file.startswith(shared.as_uri()) for file in stored.inputFiles())
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(cluster)
+
+
 def test_a_json_file_is_created_only_once(spark, tmp_path):
     record = SharedPath(spark, str(tmp_path)) / "record.json"
     record.create_json({"first": "é"})

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
+from tillroll.concurrency import side_by_side
 from tillroll.operators.cleaning import lead_with, presence_flag, set_constant
 from tillroll.operators.joins import returns_with_orders
 from tillroll.operators.reshape import union_by_name, union_by_position
@@ -26,7 +27,7 @@ from tillroll.sources.fields import records_in, unreadable_in
 from tillroll.sources.landing import Landing, spread_files
 from tillroll.sources.workbooks import parse_workbooks
 from tillroll.storage.catalog import overwrite_table, scan_table
-from tillroll.storage.workspace import materialize_each
+from tillroll.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +70,7 @@ class LoadedFiles:
 def load_files(spark: SparkSession, sources: FileSources) -> LoadedFiles:
     """Parse the five feeds with their declared schemas, side by side, and store the result."""
     feeds = [*CSV_SCHEMAS, *WORKBOOK_SCHEMAS]
-    stored = materialize_each(spark, partial(_parse_feed, spark, sources), feeds)
+    stored = side_by_side(spark, partial(_store_parsed, spark, sources), feeds)
     records = {feed: records_in(rows).drop("path", "sheet_row") for feed, rows in stored.items()}
     unreadable = [set_constant(unreadable_in(rows), "feed", feed) for feed, rows in stored.items()]
     returns = records.pop("returns")
@@ -121,8 +122,8 @@ def run_file_job(
         log.warning("%d unreadable file(s) are listed in %s", skipped, unreadable_table)
 
 
-def _parse_feed(spark: SparkSession, sources: FileSources, feed: str) -> DataFrame:
+def _store_parsed(spark: SparkSession, sources: FileSources, feed: str) -> DataFrame:
     landing = sources.landing(feed)
     if feed in CSV_SCHEMAS:
-        return parse_csv_files(spark, landing, CSV_SCHEMAS[feed])
-    return parse_workbooks(spread_files(landing.files(spark)), WORKBOOK_SCHEMAS[feed])
+        return materialize(parse_csv_files(spark, landing, CSV_SCHEMAS[feed]))
+    return materialize(parse_workbooks(spread_files(landing.files(spark)), WORKBOOK_SCHEMAS[feed]))

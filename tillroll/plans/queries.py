@@ -3,9 +3,12 @@
 A job that publishes gets a new database in the shared folder, and its table is returned.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
+from tillroll.concurrency import side_by_side
 from tillroll.operators import reshape
 from tillroll.plans import catalog_job, central, file_job
 from tillroll.plans.catalog_job import CatalogSources
@@ -90,8 +93,8 @@ def unpivot_quota_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
 def _catalog_of(data: Dataset, *more_tables: str) -> str:
     """A new database that lists the order feeds, the returns and `more_tables`."""
     database = new_database(data.spark)
-    for table in (*dataset.ORDER_TABLES.values(), dataset.RETURNS_TABLE, *more_tables):
-        data.register(table, database)
+    tables = [*dataset.ORDER_TABLES.values(), dataset.RETURNS_TABLE, *more_tables]
+    side_by_side(data.spark, partial(data.register, database=database), tables)
     return database
 
 

@@ -20,7 +20,7 @@ from tillroll.functions.dates import parse_iso_date
 from tillroll.functions.numbers import parse_integer, parse_number
 from tillroll.functions.text import column_named, null_if_empty, snake_case, trim_spaces
 from tillroll.operators.skew import per_key
-from tillroll.sources.fields import PROBLEM, records_in, typed
+from tillroll.sources.fields import PROBLEM, forbid_reserved, records_in, typed
 from tillroll.sources.landing import Landing, as_landing, path_of, spread_files
 
 # Plain files above this size are read in splits by many tasks.
@@ -40,7 +40,7 @@ _CANDIDATE_TYPES = {
     "int": partial(parse_integer, kind="int"),
     "bigint": partial(parse_integer, kind="bigint"),
     "double": parse_number,
-    "date": lambda text: parse_iso_date(trim_spaces(text)),
+    "date": parse_iso_date,
 }
 
 # Turns a file's header cells into what each of its records needs to know about them.
@@ -71,6 +71,7 @@ def parse_csv_files(
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The parsed rows, as in tillroll.sources.fields, of the files in `landing`."""
+    forbid_reserved(schema, "path")
     lines = _split_lines(spark, landing, partial(_positions, schema), whole_file_bytes)
     fields, positions = F.col("fields"), F.col("layout")
     texts = lines.where(fields.isNotNull() | positions.isNull()).select(
@@ -84,12 +85,12 @@ def parse_csv_files(
 def infer_column_types(spark: SparkSession, source: Landing | str) -> DataFrame:
     """For each feed and header name, the narrowest type that fits every value.
 
-    Returns feed, column_name, inferred_type, filled_values and null_values. One odd value
-    anywhere widens the type; a column without values is a string.
+    Returns feed, column_name, inferred_type, filled_values and null_values. Outer spaces are
+    ignored, one odd value anywhere widens the type, and a column without values is a string.
     """
     cells = _cells(_split_lines(spark, as_landing(source), lambda header: header, WHOLE_FILE_BYTES))
     return cells.groupBy("feed", "column_name").agg(
-        _narrowest_type(F.col("value")).alias("inferred_type"),
+        _narrowest_type(trim_spaces(F.col("value"))).alias("inferred_type"),
         F.count("value").alias("filled_values"),
         (F.count("fields") - F.count("value")).alias("null_values"),
     )

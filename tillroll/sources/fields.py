@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tillroll.functions.dates import parse_iso_date
 from tillroll.functions.numbers import parse_number, parse_whole_number
 from tillroll.functions.text import null_if_empty
+from tillroll.schemas import SchemaError
 
 PROBLEM = "_problem"
 
@@ -26,6 +27,12 @@ def unreadable_in(parsed: DataFrame) -> DataFrame:
     return parsed.where(problem.isNotNull()).select("path", problem.alias("problem"))
 
 
+def forbid_reserved(schema: T.StructType, *reserved: str) -> None:
+    """Raise SchemaError if a file's column has the name of one that the reader adds."""
+    if clashing := [name for name in schema.names if name.lower() in reserved]:
+        raise SchemaError(f"column names clash with those of the reader: {', '.join(clashing)}")
+
+
 def typed(text: Column, kind: T.DataType) -> Column:
     """The value of type `kind` that a field spells; null if it is empty or spells none."""
     if isinstance(kind, T.StringType):

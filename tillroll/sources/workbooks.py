@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, DateType, StringType, StructField, Struc
 from tillroll.functions.dates import date_from_day_count
 from tillroll.functions.text import snake_case
 from tillroll.sources import xlsx
-from tillroll.sources.fields import PROBLEM, records_in, typed, unreadable_in
+from tillroll.sources.fields import PROBLEM, forbid_reserved, records_in, typed, unreadable_in
 from tillroll.sources.landing import Landing, as_landing, spread_files
 from tillroll.storage.workspace import materialize
 
@@ -50,6 +50,7 @@ def scan_excel(
 
 def parse_workbooks(files: DataFrame, schema: StructType) -> DataFrame:
     """The parsed rows, as in tillroll.sources.fields, of a batch or a stream of workbooks."""
+    forbid_reserved(schema, "path", "sheet_row")
     rows = unpack_sheets(files.select("path", "content"), list(map(snake_case, schema.names)))
     values = (_value(index, field.dataType).alias(field.name) for index, field in enumerate(schema))
     wanted = rows.where(F.col("sheet_row").isNotNull() | F.col("problem").isNotNull())
