@@ -96,7 +96,7 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, tmp_path):
     csv.writer(written).writerows(["ABC", *rows])
     source = as_table(tmp_path, {"random.csv": written.getvalue()})
     schema = StructType.fromDDL("a string, b string, c string")
-    assert_same_rows(scan_csv(spark, source, schema), rows)
+    assert_same_rows(scan_csv(spark, source, schema).drop("path"), rows)
 
 
 def test_a_column_named_like_the_files_path_is_rejected(spark, tmp_path):

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, plan_of
 from tillroll.operators.joins import with_copies, with_returned
 from tillroll.operators.skew import HotKeys, left_join
+from tillroll.reports.returns import return_reason_breakdown
+from tillroll.schemas import LINE_KEY
 
 ROWS = 30_000
 
@@ -57,3 +59,10 @@ def test_lookups_of_returns_leave_hot_lines_splittable(skewed, attach):
     lines = skewed.select(F.col("key").alias("order_id"), F.col("key").alias("product_id"), "v")
     returns = lines.withColumnRenamed("v", "return_reason")
     assert "skew=true" in plan_of(attach(lines, returns), executed=True)
+
+
+def test_a_key_that_is_hot_on_both_sides_is_counted_without_forming_its_pairs(spark):
+    million = spark.range(1_000_000).withColumns(dict.fromkeys(LINE_KEY, F.lit("hot")))
+    lines = million.withColumns(dict.fromkeys(["region", "year_of_sale", "sales"], F.lit(1)))
+    returns = million.withColumn("return_reason", F.lit("Late"))
+    assert return_reason_breakdown(lines, returns).first().return_count == 10**12

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.functions.text import trim_spaces
+from tillroll.operators.cleaning import require_not_null, set_constant
 from tillroll.operators.joins import REGION_YEAR
+from tillroll.operators.reshape import union_by_name
 from tillroll.operators.skew import per_key
 from tillroll.schemas import LINE_KEY
+from tillroll.storage.workspace import materialize
 
 
 def orphan_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
@@ -17,16 +20,20 @@ def orphan_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
     'product_not_in_order': the order exists without that product. Else 'unknown_order'.
     """
     order_id, product_id = map(F.col, LINE_KEY)
-    orphans = returns.join(per_key(lines, LINE_KEY), LINE_KEY, "left_anti")
-    orphans = _flag_match(orphans, lines, "is_misspelled", _tidy(order_id), _tidy(product_id))
-    orphans = _flag_match(orphans, lines, "has_order", order_id)
-    cause = (
-        F.when(order_id.isNull() | product_id.isNull(), "null_key")
-        .when(F.col("is_misspelled"), "id_spelling")
-        .when(F.col("has_order"), "product_not_in_order")
-        .otherwise("unknown_order")
-    )
-    return orphans.select(*LINE_KEY, "return_reason", "received_at", cause.alias("cause"))
+    reported = require_not_null(returns, LINE_KEY).select(LINE_KEY).distinct()
+    unmatched = materialize(reported.join(lines.select(LINE_KEY).distinct(), LINE_KEY, "left_anti"))
+    findings = {
+        "id_spelling": _agreeing(unmatched, lines, _tidy(order_id), _tidy(product_id)),
+        "product_not_in_order": _agreeing(unmatched, lines, order_id),
+        "unknown_order": unmatched,
+    }
+    causes = union_by_name([set_constant(keys, "cause", name) for name, keys in findings.items()])
+    # The causes sort by name in their order of precedence.
+    first_causes = per_key(causes, LINE_KEY, F.min("cause").alias("cause"))
+    cause = F.when(order_id.isNull() | product_id.isNull(), "null_key").otherwise(F.col("cause"))
+    explained = returns.join(first_causes, LINE_KEY, "left").withColumn("cause", cause)
+    orphans = require_not_null(explained, ["cause"])
+    return orphans.select(*LINE_KEY, "return_reason", "received_at", "cause")
 
 
 def repeated_returns_inflation(published: DataFrame) -> DataFrame:
@@ -45,8 +52,10 @@ def _tidy(identifier: Column) -> Column:
     return F.upper(trim_spaces(identifier))
 
 
-def _flag_match(orphans: DataFrame, lines: DataFrame, flag: str, *values: Column) -> DataFrame:
-    """Add `flag`: true where some line has the same `values`, else null."""
+def _agreeing(keys: DataFrame, lines: DataFrame, *values: Column) -> DataFrame:
+    """The `keys` for which some line has the same `values`."""
     probes = {f"probe_{number}": value for number, value in enumerate(values)}
-    known = per_key(lines.withColumns(probes), list(probes)).withColumn(flag, F.lit(True))
-    return orphans.withColumns(probes).join(known, list(probes), "left").drop(*probes)
+    names, wanted = list(probes), keys.withColumns(probes)
+    # The keys are few, so the lines are matched against them and not the other way around.
+    found = per_key(lines.withColumns(probes).join(wanted, names, "left_semi"), names)
+    return wanted.join(found, names, "left_semi").select(LINE_KEY)

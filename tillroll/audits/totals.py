@@ -7,10 +7,9 @@ from tillroll.functions.dates import year_of
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators.joins import REGION_YEAR, with_copies
 from tillroll.operators.reshape import union_by_position
-from tillroll.operators.skew import per_key
+from tillroll.plans.deliveries import with_superseded
 from tillroll.plans.lines import order_lines, with_known_discount
 from tillroll.rules import DEFAULT_RULES, SalesRules
-from tillroll.schemas import LINE_KEY
 from tillroll.sources.dataset import Feeds
 
 
@@ -89,12 +88,9 @@ def superseded_lines_impact(lines: DataFrame) -> DataFrame:
     The batch jobs count a line and its correction or redelivery both; the merged table of current
     orders does not. Lines with a null or empty id are never replaced.
     """
-    key = ["feed", *LINE_KEY]
-    keyed = lines.where((F.col("order_id") != "") & (F.col("product_id") != ""))
-    spans = per_key(keyed, key, F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
-    superseded = F.col("loaded_at") < F.col("last")
+    superseded = F.col("superseded")
     return (
-        lines.join(spans.where(F.col("first") < F.col("last")), key, "left")
+        with_superseded(lines)
         .groupBy(*REGION_YEAR)
         .agg(
             F.count("*").alias("lines"),

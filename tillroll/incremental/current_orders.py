@@ -1,24 +1,21 @@
 """The current order lines, in which corrections and redeliveries replace what came before."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.incremental.keyed_table import KeyedTable
 from tillroll.incremental.ledger import Increment, Ledger
-from tillroll.schemas import LINE_KEY, LOADED_ORDER_LINE
+from tillroll.plans.deliveries import DELIVERY_KEY, has_both_ids, with_superseded
+from tillroll.schemas import LOADED_ORDER_LINE
 
 QUARANTINE_TABLE = "order_lines_quarantine"
 
-_KEY = ["feed", *LINE_KEY]
-
 
 def merge_delivery(increment: Increment, lines: DataFrame) -> None:
     """Merge delivered order lines. Those with a null or empty id go to the quarantine table."""
     lines = lines.select("feed", *LOADED_ORDER_LINE.names)
-    order_id, product_id = (F.col(name).isNull() | (F.col(name) == "") for name in LINE_KEY)
-    lacks_key = order_id | product_id
-    increment.append(QUARANTINE_TABLE, lines.where(lacks_key))
-    ORDER_LINES.merge(increment, lines.where(~lacks_key))
+    increment.append(QUARANTINE_TABLE, lines.where(~has_both_ids()))
+    ORDER_LINES.merge(increment, lines.where(has_both_ids()))
 
 
 def current_lines(ledger: Ledger) -> DataFrame:
@@ -27,11 +24,7 @@ def current_lines(ledger: Ledger) -> DataFrame:
 
 
 def _last_delivered(lines: DataFrame) -> DataFrame:
-    # Copies merge before the first shuffle, and Spark drops each task's outdated lines before the
-    # second. So neither a flood of copies nor a key corrected endlessly piles up in one task.
-    newest_first = Window.partitionBy(*_KEY).orderBy(F.desc("loaded_at"))
-    ranked = lines.distinct().withColumn("rank", F.rank().over(newest_first))
-    return ranked.where(F.col("rank") == 1).drop("rank")
+    return with_superseded(lines).where(~F.col("superseded")).drop("superseded").distinct()
 
 
-ORDER_LINES = KeyedTable("order_lines", _KEY, _last_delivered)
+ORDER_LINES = KeyedTable("order_lines", DELIVERY_KEY, _last_delivered)

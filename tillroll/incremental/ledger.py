@@ -61,8 +61,8 @@ class Increment:
         rows = frame.withColumn("write_id", F.lit(self.write_id))
         write = TableWrite(table, rows.schema.toNullable().toDDL(), key, replaces)
         if key:
-            # One file per bucket. Rows just reduced by this key are in place and do not move.
-            rows = rows.repartition(self.ledger.buckets, *key)
+            # One task per bucket keeps files few, and an oversized bucket is split among several.
+            rows = rows.hint("rebalance", self.ledger.buckets, *key)
         append_rows(rows, self.ledger.declare(write))
         self.writes.append(write)
         return self.ledger.read_writes(table, [self.write_id])

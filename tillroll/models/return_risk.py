@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import split_field
 from tillroll.operators.skew import per_key
+from tillroll.plans.deliveries import has_both_ids
 from tillroll.plans.lines import days_to_ship, with_known_discount
 from tillroll.plans.purchases import purchases
 from tillroll.schemas import LINE_KEY
@@ -69,11 +70,10 @@ def return_risk_model(lines: DataFrame, returns: DataFrame, year: int) -> DataFr
 
 def described_purchases(lines: DataFrame, returns: DataFrame) -> DataFrame:
     """One row per purchase: its ids, first `year`, product `family`, features and `returned`."""
-    identified = lines.where((F.col("order_id") != "") & (F.col("product_id") != ""))
     slowest = F.max(F.when(days_to_ship() >= 0, days_to_ship()))
     features = {"discount": F.avg("discount"), "days_to_ship": slowest, "untimed": slowest.isNull()}
     bought = purchases(
-        with_known_discount(identified),
+        with_known_discount(lines.where(has_both_ids())),
         returns,
         F.min("year_of_sale").alias("year"),
         *(_within(value, *_FEATURE_RANGES[name]).alias(name) for name, value in features.items()),

@@ -1 +1 @@
-"""The two batch jobs: catalog tables to sales against quota, and files to returned sales."""
+"""The two batch jobs, and the business definitions that they share with everything else."""

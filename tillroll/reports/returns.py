@@ -9,6 +9,7 @@ from tillroll.functions.text import folded_label
 from tillroll.operators.cleaning import require_not_null
 from tillroll.operators.joins import REGION_YEAR
 from tillroll.operators.ranking import most_frequent
+from tillroll.operators.skew import per_key
 from tillroll.plans import notes
 from tillroll.plans.purchases import purchases
 from tillroll.schemas import LINE_KEY
@@ -17,7 +18,7 @@ from tillroll.schemas import LINE_KEY
 def product_return_rates(lines: DataFrame, returns: DataFrame) -> DataFrame:
     """Each product's share of returned lines, and the commonest reason of its matched returns."""
     lines = require_not_null(lines, ["product_id"])
-    ordered = require_not_null(lines, ["order_id"]).groupBy(*LINE_KEY).agg(F.count("*").alias("n"))
+    ordered = lines.groupBy(*LINE_KEY).agg(F.count("*").alias("key_lines"))
     # One row per returned key and reason, plus one per key that stands for its lines. That way a
     # single join with the lines serves both counts.
     reported = (
@@ -31,7 +32,7 @@ def product_return_rates(lines: DataFrame, returns: DataFrame) -> DataFrame:
         .groupBy("product_id", "reason")
         .agg(
             F.sum("mentions").alias("mentions"),
-            F.sum(F.when(F.col("is_key"), F.col("n"))).alias("returned_lines"),
+            F.sum(F.when(F.col("is_key"), F.col("key_lines"))).alias("returned_lines"),
         )
     )
     sold = lines.groupBy("product_id").agg(F.count("*").alias("lines"))
@@ -50,10 +51,15 @@ def product_return_rates(lines: DataFrame, returns: DataFrame) -> DataFrame:
 def return_reason_breakdown(lines: DataFrame, returns: DataFrame) -> DataFrame:
     """Returns and their sales per region, year and reason, pairing each line with each return."""
     reasons = returns.select(*LINE_KEY, folded_label(F.col("return_reason")).alias("reason"))
+    # Counting the returns first gives the totals over all pairs without producing the pairs.
+    mentions = per_key(reasons, reasons.columns, F.count("*").alias("mentions"))
     counts = (
-        lines.join(reasons, LINE_KEY)
+        lines.join(mentions, LINE_KEY)
         .groupBy(*REGION_YEAR, "reason")
-        .agg(F.count("*").alias("return_count"), F.sum("sales").alias("returned_sales"))
+        .agg(
+            F.sum("mentions").alias("return_count"),
+            F.sum(F.col("sales") * F.col("mentions")).alias("returned_sales"),
+        )
     )
     all_reasons = F.sum("return_count").over(Window.partitionBy(*REGION_YEAR))
     return counts.withColumn("share", F.col("return_count") / all_reasons)
