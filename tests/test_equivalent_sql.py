@@ -1,4 +1,9 @@
-"""Every query whose result SQL can state returns exactly what that SQL returns."""
+"""Every query whose result SQL can state returns exactly what that SQL returns.
+
+Each is compared on the sample tables and on tangled ones, full of nulls, ties and repeats.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,15 +11,22 @@ from tests.support.compare import assert_matches_sql
 from tillroll.equivalent_sql import equivalent_sql
 from tillroll.registry import QUERIES
 
-STATED_IN_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, tangled_dir):
+    """The selected tests' comparisons, started ahead of them: one small query leaves cores idle."""
+    folders = {"sample": str(data_root / "sf0.001"), "tangled": tangled_dir}
+
+    def compare(name, tables):
+        assert_matches_sql(QUERIES[name](spark, folders[tables]), QUERIES[name], folders[tables])
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_nulls_ties_and_repeats(spark, tangled_dir, name):
-    assert_matches_sql(QUERIES[name](spark, tangled_dir), QUERIES[name], tangled_dir)
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if equivalent_sql(query)])
+@pytest.mark.parametrize("tables", ["sample", "tangled"])
+def test_query_returns_what_its_sql_returns(comparisons, name, tables):
+    comparisons[name, tables].result()

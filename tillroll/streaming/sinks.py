@@ -1,5 +1,6 @@
 """Writing streams to tables so that a batch replayed after a stop counts once."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +25,9 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Streams start one at a time, so that none withdraws the defaults that another is copying.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -43,14 +47,14 @@ class StreamTarget:
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Start appending `rows` through Spark's file sink, which logs the batches it has taken."""
         ensure_table(rows.sparkSession, self.table, rows.schema)
-        with _stream_defaults(rows.sparkSession):
+        with _STARTING, _stream_defaults(rows.sparkSession):
             return self._writer(rows).format("parquet").toTable(self.table)
 
     def for_each_batch(
         self, rows: DataFrame, mode: str, write: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Start passing each batch and its id to `write`, which must be safe to repeat."""
-        with _stream_defaults(rows.sparkSession):
+        with _STARTING, _stream_defaults(rows.sparkSession):
             return self._writer(rows).outputMode(mode).foreachBatch(write).start()
 
     def read(self, spark: SparkSession) -> DataFrame:
