@@ -57,6 +57,10 @@ class Increment:
         """Like `append`, but the rows take the place of all earlier ones."""
         return self._write(table, frame, key, replaces=True)
 
+    def read(self, table: str) -> DataFrame:
+        """The rows that `table` will have if this increment is recorded now."""
+        return self.ledger.read_writes(table, _live_write_ids([*self.ledger.history, self], table))
+
     def _write(self, table: str, frame: DataFrame, key: Sequence[str], replaces: bool) -> DataFrame:
         rows = frame.withColumn("write_id", F.lit(self.write_id))
         write = TableWrite(table, rows.schema.toNullable().toDDL(), key, replaces)
@@ -74,6 +78,9 @@ class Ledger:
     Args:
         buckets: Buckets of the keyed tables, fixed by the first increment. Joins on the key then
             shuffle only the increment, never the stored rows.
+
+    Attributes:
+        history: The applied increments, oldest first.
     """
 
     def __init__(self, spark: SparkSession, database: str, buckets: int | None = None):
@@ -85,36 +92,36 @@ class Ledger:
         if entries and entries[-1].number != len(entries):
             raise RuntimeError(f"{self._table} has had two writers at once, or has lost rows")
         self.buckets = entries[0].buckets if entries else buckets or lasting_partition_count(spark)
-        self._applied = [
+        self.history = [
             Increment(self, number, name, write_id, [TableWrite(*write) for write in writes])
             for number, name, write_id, _, writes in entries
         ]
         # A catalog that ends with its session has forgotten the tables of earlier runs.
-        known = {write.table: write for increment in self._applied for write in increment.writes}
+        known = {write.table: write for increment in self.history for write in increment.writes}
         for write in known.values():
             self.declare(write)
 
     @property
     def applied(self) -> list[str]:
         """The names of the applied increments, oldest first."""
-        return [increment.name for increment in self._applied]
+        return [increment.name for increment in self.history]
 
     def apply(self, name: str, change: Callable[..., None], *inputs: DataFrame) -> None:
         """Run `change(increment, *inputs)` and record it as `name`, unless that is applied."""
         if name in self.applied:
             log.info("Increment %r is already applied to %s", name, self.database)
             return
-        increment = Increment(self, len(self._applied) + 1, name)
+        increment = Increment(self, len(self.history) + 1, name)
         change(increment, *inputs)
         self._record(increment)
 
     def holds(self, table: str) -> bool:
         """Whether an applied increment has written `table`."""
-        return bool(self._live_write_ids(table))
+        return bool(_live_write_ids(self.history, table))
 
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """The applied rows of `table`. If no increment has written it, an empty frame `like` it."""
-        if write_ids := self._live_write_ids(table):
+        if write_ids := _live_write_ids(self.history, table):
             return self.read_writes(table, write_ids)
         if like is None:
             raise LookupError(f"no increment has written {self.database}.{table}")
@@ -139,14 +146,6 @@ class Ledger:
         ensure_table(self.spark, name, schema, ["write_id"], write.key, self.buckets)
         return name
 
-    def _live_write_ids(self, table: str) -> list[str]:
-        live = []
-        for increment in self._applied:
-            for write in increment.writes:
-                if write.table == table:
-                    live = [increment.write_id] if write.replaces else [*live, increment.write_id]
-        return live
-
     def _record(self, increment: Increment) -> None:
         """Add one file of one row to the ledger, which either appears or does not."""
         entry = {
@@ -159,4 +158,14 @@ class Ledger:
         row = F.from_json(F.lit(json.dumps(entry)), _LEDGER_COLUMNS).alias("entry")
         rows = self.spark.range(1, numPartitions=1).select(row).select("entry.*")
         append_rows(rows, self._table)
-        self._applied.append(increment)
+        self.history.append(increment)
+
+
+def _live_write_ids(increments: Sequence[Increment], table: str) -> list[str]:
+    """The writes to `table` that no later one has replaced."""
+    live = []
+    for increment in increments:
+        for write in increment.writes:
+            if write.table == table:
+                live = [increment.write_id] if write.replaces else [*live, increment.write_id]
+    return live

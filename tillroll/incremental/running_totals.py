@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.incremental.ledger import Increment, Ledger
 from tillroll.operators.aggregates import grouped_sum
-from tillroll.operators.cleaning import fill_missing, require_not_null, set_constant
+from tillroll.operators.cleaning import require_not_null, set_constant
 from tillroll.operators.joins import REGION_YEAR
 from tillroll.plans.lines import publishable
 from tillroll.plans.totals import ADDITIVE_COLUMNS, additive_totals, finished_totals
@@ -29,20 +29,24 @@ def add_arrivals(
     increment: Increment, lines: DataFrame, returns: DataFrame, rules: SalesRules = DEFAULT_RULES
 ) -> None:
     """Add what new order lines and returns contribute to the stored totals."""
-    ledger = increment.ledger
-    repeats = ledger.lookup(*materialize_with(_repeated_returns(increment, returns), F.count("*")))
-
+    ledger, is_new = increment.ledger, F.col("added_in") == increment.number
     single_lines = set_constant(publishable(lines, rules), "rows", 1)
     new_sums = grouped_sum(single_lines, [*LINE_KEY, *REGION_YEAR], _SUM_IN_PLACE)
-    new_sums = increment.append(LINE_SUMS_TABLE, new_sums, LINE_KEY)
-    weights = repeats.select(*LINE_KEY, F.col("now").alias("copies"))
-    new_terms = fill_missing(new_sums.join(weights, LINE_KEY, "left"), "copies", 1)
-
-    rise = F.col("now") - F.greatest("before", F.lit(1))
-    rises = repeats.where(rise > 0).select(*LINE_KEY, rise.alias("copies"))
-    repeated_terms = ledger.read(LINE_SUMS_TABLE, like=new_sums).join(rises, LINE_KEY)
-
-    added = additive_totals(new_terms.unionByName(repeated_terms), rows=F.col("rows"))
+    new_counts = require_not_null(returns, LINE_KEY).groupBy(*LINE_KEY).count()
+    sums = _extended(increment, LINE_SUMS_TABLE, new_sums)
+    counts = _extended(increment, RETURN_COUNTS_TABLE, new_counts)
+
+    returned = counts.groupBy(*LINE_KEY).agg(
+        F.sum("count").alias("now"), F.sum(F.when(~is_new, F.col("count"))).alias("before")
+    )
+    repeats, repeated_keys = materialize_with(returned.where(F.col("now") > 1), F.count("*"))
+    weight_before = F.when(is_new, 0).otherwise(F.greatest("before", F.lit(1)))
+    terms = (
+        sums.join(ledger.lookup(repeats, repeated_keys), LINE_KEY, "left")
+        .withColumn("copies", F.greatest("now", F.lit(1)) - weight_before)
+        .where(F.col("copies") > 0)
+    )
+    added = additive_totals(terms, rows=F.col("rows"))
     totals = ledger.read(TOTALS_TABLE, like=added).unionByName(added)
     increment.replace(TOTALS_TABLE, grouped_sum(totals, REGION_YEAR, _SUM_IN_PLACE))
 
@@ -52,11 +56,7 @@ def current_totals(ledger: Ledger) -> DataFrame:
     return ledger.read(TOTALS_TABLE).groupBy(*REGION_YEAR).agg(*finished_totals())
 
 
-def _repeated_returns(increment: Increment, returns: DataFrame) -> DataFrame:
-    """Store the new returns' counts; give the keys with several, counted `before` and `now`."""
-    new = require_not_null(returns, LINE_KEY).groupBy(*LINE_KEY).count()
-    new = increment.append(RETURN_COUNTS_TABLE, new, LINE_KEY)
-    earlier = increment.ledger.read(RETURN_COUNTS_TABLE, like=new)
-    both = new.unionByName(earlier.withColumn("before", F.col("count")), allowMissingColumns=True)
-    counts = grouped_sum(both, LINE_KEY, {"before": "before", "count": "now"})
-    return counts.where(F.col("now") > 1)
+def _extended(increment: Increment, table: str, new_rows: DataFrame) -> DataFrame:
+    """All of `table` once `new_rows` are added, each row with the increment it was `added_in`."""
+    increment.append(table, set_constant(new_rows, "added_in", increment.number), LINE_KEY)
+    return increment.read(table)

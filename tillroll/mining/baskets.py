@@ -17,6 +17,6 @@ def basket_items(lines: DataFrame) -> DataFrame:
 
 def baskets_needed(baskets: Column, min_baskets: int, min_share: float) -> Column:
     """The least whole number that is at least `min_baskets` and `min_share` of `baskets`."""
-    # In floating point 0.05 * 60 exceeds 3, so the share is applied as a fraction.
+    # In floating point 0.07 * 100 exceeds 7, so the share is applied as a fraction.
     share = Fraction(str(min_share))
     return F.greatest(F.ceil(baskets * share.numerator / share.denominator), F.lit(min_baskets))
