@@ -15,8 +15,8 @@ from tests.support.tables import add_rows, landed, read_rows
 from tillroll.schemas import ORDER_LINE, SchemaError
 from tillroll.sources import queries
 from tillroll.sources.csv_files import infer_column_types, parse_csv_files, scan_csv
-from tillroll.sources.fields import records_in, unreadable_in
 from tillroll.sources.landing import Landing
+from tillroll.sources.parsed import records_in, unreadable_in
 
 # Made-up files, damaged on purpose.
 AWKWARD_FILES = {

@@ -13,11 +13,12 @@ from tillroll.sources.workbooks import scan_excel
 
 
 @pytest.fixture
-def scan(spark, tmp_path):
+def scan(spark, tmp_path, database):
     def scan_contents(*contents: bytes, schema: str | None = None):
         for number, content in enumerate(contents):
             (tmp_path / f"returned goods {number}.xlsx").write_bytes(content)
-        return scan_excel(spark, str(tmp_path), schema and StructType.fromDDL(schema)).drop("path")
+        declared = schema and StructType.fromDDL(schema)
+        return scan_excel(spark, str(tmp_path), declared, f"{database}.unreadable").drop("path")
 
     return scan_contents
 
@@ -75,13 +76,15 @@ def test_columns_come_from_the_headers_of_all_workbooks(scan):
     assert_same_rows(records, [(2, "a", "b", None), (2, "a", "b", "c")])
 
 
-def test_damaged_workbooks_give_no_records_and_are_reported(scan, caplog):
+def test_damaged_workbooks_give_no_records_and_are_reported(spark, scan, database, caplog):
     sound = workbook(["A"], ["kept"])
     # Damaged on purpose: cut off, no archive at all, and broken after its first record.
     broken_midway = workbook_from_xml("<row><c><v>1</v></c></row>" * 2 + "<row>")
     records = scan(sound, sound[:-30], b"plain text", broken_midway, workbook(), schema="a string")
     assert_same_rows(records, [(2, "kept")])
-    assert "Skipped 3 unreadable workbook(s)" in caplog.text
+    assert "Skipped 3 unreadable file(s)" in caplog.text
+    listed = sorted(row.path.split()[-1] for row in spark.table(f"{database}.unreadable").collect())
+    assert listed == ["1.xlsx", "2.xlsx", "3.xlsx"]
 
 
 def test_a_sheet_longer_than_one_batch_is_read_whole(scan):

@@ -7,8 +7,8 @@ from pyspark.sql.types import StringType, StructType
 from tillroll.operators.reshape import unpivot_columns
 from tillroll.operators.skew import per_key
 from tillroll.sources.csv_files import header_line, record_lines, split_fields
-from tillroll.sources.fields import typed
 from tillroll.sources.landing import spread_files
+from tillroll.sources.parsed import typed
 from tillroll.sources.workbooks import unpack_sheets
 from tillroll.storage.workspace import materialize
 

@@ -9,6 +9,7 @@ from dataclasses import fields
 from tillroll.plans import catalog_job, file_job
 from tillroll.registry import QUERIES
 from tillroll.session import job_session
+from tillroll.sources.parsed import UNREADABLE_TABLE
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -41,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     files = command("file-job", _run_file_job)
     for feed in fields(file_job.FileSources):
         files.add_argument(f"--{feed.name}", required=True, metavar="LOCATION")
-    files.add_argument("--unreadable-table", default=file_job.UNREADABLE_TABLE)
+    files.add_argument("--unreadable-table", default=UNREADABLE_TABLE)
 
     for subparser, job in ((catalog, catalog_job), (files, file_job)):
         subparser.add_argument("--detail-table", default=job.DETAIL_TABLE)

@@ -4,7 +4,6 @@ Unlike the catalog job it keeps every return rather than every order line, so it
 returned lines only. Returns that match no line form a group with null region and year.
 """
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -23,17 +22,14 @@ from tillroll.plans.totals import regional_totals
 from tillroll.rules import STATE_CODES
 from tillroll.sources.csv_files import parse_csv_files
 from tillroll.sources.dataset import Feeds
-from tillroll.sources.fields import records_in, unreadable_in
 from tillroll.sources.landing import Landing, spread_files
+from tillroll.sources.parsed import UNREADABLE_TABLE, records_in, report_unreadable, unreadable_in
 from tillroll.sources.workbooks import parse_workbooks
 from tillroll.storage.catalog import overwrite_table, scan_table
 from tillroll.storage.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 DETAIL_TABLE = "returns_detail"
 TOTALS_TABLE = "returns_performance"
-UNREADABLE_TABLE = "unreadable_files"
 
 CSV_SCHEMAS = {
     "central": schemas.RAW_CENTRAL_LINE,
@@ -117,9 +113,7 @@ def run_file_job(
     if totals_table:
         totals = regional_totals(scan_table(spark, detail_table))
         overwrite_table(totals, totals_table, table_format)
-    overwrite_table(loaded.unreadable, unreadable_table, table_format)
-    if skipped := scan_table(spark, unreadable_table).count():
-        log.warning("%d unreadable file(s) are listed in %s", skipped, unreadable_table)
+    report_unreadable(loaded.unreadable, unreadable_table, table_format)
 
 
 def _store_parsed(spark: SparkSession, sources: FileSources, feed: str) -> DataFrame:

@@ -20,8 +20,8 @@ from tillroll.functions.dates import parse_iso_date
 from tillroll.functions.numbers import parse_integer, parse_number
 from tillroll.functions.text import column_named, null_if_empty, snake_case, trim_spaces
 from tillroll.operators.skew import per_key
-from tillroll.sources.fields import PROBLEM, forbid_reserved, records_in, typed
 from tillroll.sources.landing import Landing, as_landing, path_of, spread_files
+from tillroll.sources.parsed import PROBLEM, forbid_reserved, records_in, typed
 
 # Plain files above this size are read in splits by many tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -70,7 +70,7 @@ def parse_csv_files(
     schema: StructType,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The parsed rows, as in tillroll.sources.fields, of the files in `landing`."""
+    """The parsed rows, as in tillroll.sources.parsed, of the files in `landing`."""
     forbid_reserved(schema, "path")
     lines = _split_lines(spark, landing, partial(_positions, schema), whole_file_bytes)
     fields, positions = F.col("fields"), F.col("layout")

@@ -4,6 +4,8 @@ Both are first read to parsed rows. These are the records, which have a null PRO
 for each unreadable file, which says what is wrong with it. One pass thus gives data and report.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,8 +14,12 @@ from tillroll.functions.dates import parse_iso_date
 from tillroll.functions.numbers import parse_number, parse_whole_number
 from tillroll.functions.text import null_if_empty
 from tillroll.schemas import SchemaError
+from tillroll.storage.catalog import overwrite_table, scan_table
+
+log = logging.getLogger(__name__)
 
 PROBLEM = "_problem"
+UNREADABLE_TABLE = "unreadable_files"
 
 
 def records_in(parsed: DataFrame) -> DataFrame:
@@ -27,6 +33,19 @@ def unreadable_in(parsed: DataFrame) -> DataFrame:
     return parsed.where(problem.isNotNull()).select("path", problem.alias("problem"))
 
 
+def report_unreadable(
+    unreadable: DataFrame, table: str | None = None, table_format: str = "parquet"
+) -> None:
+    """Log a warning if there are `unreadable` files, and replace `table` with the full list."""
+    if table:
+        overwrite_table(unreadable, table, table_format)
+        unreadable = scan_table(unreadable.sparkSession, table)
+    skipped, example = unreadable.agg(F.count("*"), F.min("path")).first()
+    if skipped:
+        listed = f"; all are listed in {table}" if table else ""
+        log.warning("Skipped %d unreadable file(s), such as %s%s", skipped, example, listed)
+
+
 def forbid_reserved(schema: T.StructType, *reserved: str) -> None:
     """Raise SchemaError if a file's column has the name of one that the reader adds."""
     if clashing := [name for name in schema.names if name.lower() in reserved]:

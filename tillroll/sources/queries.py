@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.schemas import ORDER_LINE
 from tillroll.sources import csv_files, workbooks
 from tillroll.sources.dataset import Dataset
+from tillroll.sources.parsed import UNREADABLE_TABLE
+from tillroll.storage.workspace import new_database
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +23,15 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_excel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The East workbooks as typed order lines, each with its file's path."""
     landing = Dataset(spark, data_dir).workbook_landing("east")
-    return workbooks.scan_excel(spark, landing, ORDER_LINE).drop("sheet_row")
+    lines = workbooks.scan_excel(spark, landing, ORDER_LINE, _unreadable_table(spark))
+    return lines.drop("sheet_row")
 
 
 def scan_excel_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns workbooks as text columns named by their headers, traceable to file and row."""
-    return workbooks.scan_excel(spark, Dataset(spark, data_dir).workbook_landing("returns"))
+    landing = Dataset(spark, data_dir).workbook_landing("returns")
+    return workbooks.scan_excel(spark, landing, unreadable_table=_unreadable_table(spark))
+
+
+def _unreadable_table(spark: SparkSession) -> str:
+    return f"{new_database(spark)}.{UNREADABLE_TABLE}"

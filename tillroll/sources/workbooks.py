@@ -6,7 +6,6 @@ no record. A damaged workbook gives no records and is reported. A workbook canno
 parallelism comes from their number.
 """
 
-import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -19,12 +18,17 @@ from pyspark.sql.types import DataType, DateType, StringType, StructField, Struc
 from tillroll.functions.dates import date_from_day_count
 from tillroll.functions.text import snake_case
 from tillroll.sources import xlsx
-from tillroll.sources.fields import PROBLEM, forbid_reserved, records_in, typed, unreadable_in
 from tillroll.sources.landing import Landing, as_landing, spread_files
+from tillroll.sources.parsed import (
+    PROBLEM,
+    forbid_reserved,
+    records_in,
+    report_unreadable,
+    typed,
+    unreadable_in,
+)
 from tillroll.storage.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
@@ -32,24 +36,25 @@ _DAYS_BETWEEN_DATE_SYSTEMS = 1462
 
 
 def scan_excel(
-    spark: SparkSession, source: Landing | str, schema: StructType | None = None
+    spark: SparkSession,
+    source: Landing | str,
+    schema: StructType | None = None,
+    unreadable_table: str | None = None,
 ) -> DataFrame:
     """One row per record: `path`, `sheet_row`, then the columns of `schema`, by header name.
 
     A value that does not fit its type is null and its row stays. Without a schema, every header
-    name of any workbook gives a text column. The workbooks are unpacked at once, and only once,
-    and a warning is logged if some are unreadable.
+    name of any workbook gives a text column. The workbooks are unpacked at once, and only once.
+    Unreadable ones are logged and, if `unreadable_table` is given, listed there.
     """
     files = spread_files(as_landing(source).files(spark))
     parsed = materialize(parse_workbooks(files, schema or _text_schema(files)))
-    skipped, example = unreadable_in(parsed).agg(F.count("*"), F.min("path")).first()
-    if skipped:
-        log.warning("Skipped %d unreadable workbook(s), such as %s", skipped, example)
+    report_unreadable(unreadable_in(parsed), unreadable_table)
     return records_in(parsed)
 
 
 def parse_workbooks(files: DataFrame, schema: StructType) -> DataFrame:
-    """The parsed rows, as in tillroll.sources.fields, of a batch or a stream of workbooks."""
+    """The parsed rows, as in tillroll.sources.parsed, of a batch or a stream of workbooks."""
     forbid_reserved(schema, "path", "sheet_row")
     rows = unpack_sheets(files.select("path", "content"), list(map(snake_case, schema.names)))
     values = (_value(index, field.dataType).alias(field.name) for index, field in enumerate(schema))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillroll.sources.fields import records_in, unreadable_in
+from tillroll.sources.parsed import records_in, unreadable_in
 from tillroll.sources.workbooks import parse_workbooks
 from tillroll.storage.workspace import cache_shared
 from tillroll.streaming.sinks import StreamTarget, batch_appender
