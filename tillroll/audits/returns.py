@@ -56,6 +56,7 @@ def _agreeing(keys: DataFrame, lines: DataFrame, *values: Column) -> DataFrame:
     """The `keys` for which some line has the same `values`."""
     probes = {f"probe_{number}": value for number, value in enumerate(values)}
     names, wanted = list(probes), keys.withColumns(probes)
-    # The keys are few, so the lines are matched against them and not the other way around.
-    found = per_key(lines.withColumns(probes).join(wanted, names, "left_semi"), names)
+    known = lines.withColumns(probes).select(names).distinct()
+    # If the keys are few enough to broadcast, Spark moves this join ahead of the lines' shuffle.
+    found = per_key(known.join(wanted.select(names).distinct(), names, "left_semi"), names)
     return wanted.join(found, names, "left_semi").select(LINE_KEY)
