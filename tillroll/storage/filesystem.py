@@ -41,11 +41,15 @@ class SharedPath:
             stream.close()
 
     def create_json(self, value: Any) -> None:
+        """Create this file with `value` as JSON."""
+        self.create(json.dumps(value).encode())
+
+    def create(self, content: bytes) -> None:
         """Make this file appear whole or not at all. Raises FileExistsError if it is there."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
