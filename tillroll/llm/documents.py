@@ -1,18 +1,20 @@
 """Table-level steps that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import column_named
 from tillroll.operators.ranking import top_per_group
-from tillroll.storage.workspace import materialize
+from tillroll.storage.workspace import materialize, new_database, shared_folder
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MOST_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -40,26 +42,23 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def store(frame: DataFrame) -> DataFrame:
     """Materialize `frame`, and free the disk that its shuffles took as soon as it is written."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffle_files(frame.sparkSession):
         return materialize(frame)
-    finally:
-        if before != "true":
-            settings.set(_FREE_SHUFFLE_FILES, before)
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """Store each different `text` once.
+    """Store each different `text` once, bucketed so that joins on its `digest` never shuffle it.
 
-    It comes with its `digest`, its number of `copies`, the smallest of their ids as `first_id`,
-    and a short number `node` that no other text has.
+    It also has its number of `copies`, the smallest of their ids as `first_id`, and a short number
+    `node` that no other text has.
     """
-    texts = docs.select("doc_id", whole_text().alias("text")).groupBy("text")
-    counted = texts.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
-    names = {"node": F.monotonically_increasing_id(), "digest": digest(F.col("text"))}
-    return store(counted.withColumns(names))
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    counted = texts.groupBy(digest(F.col("text")).alias("digest")).agg(
+        F.first("text").alias("text"),
+        F.count("*").alias("copies"),
+        F.min("doc_id").alias("first_id"),
+    )
+    return _store_bucketed(counted.withColumn("node", F.monotonically_increasing_id()), "digest")
 
 
 def keep_rows(docs: DataFrame, keepers: DataFrame) -> DataFrame:
@@ -76,3 +75,29 @@ def keep_rows(docs: DataFrame, keepers: DataFrame) -> DataFrame:
     wanted = keepers.select(F.struct("doc_id", "digest").alias("key"))
     single = top_per_group(keyed, ["key"], [F.col("others")], 1, "rank")
     return single.join(wanted, "key", "left_semi").select("row.*")
+
+
+def _store_bucketed(frame: DataFrame, key: str) -> DataFrame:
+    """Only a catalog table can have buckets, so one is entered just long enough to open it."""
+    spark = frame.sparkSession
+    limits = map(spark.conf.get, ("spark.sql.shuffle.partitions", _MOST_BUCKETS))
+    writer = frame.write.bucketBy(min(map(int, limits)), key)
+    location = (shared_folder(spark).new_temporary_child("work") / "rows").location
+    database = new_database(spark)
+    try:
+        with _freeing_shuffle_files(spark):
+            writer.saveAsTable(f"{database}.rows", "parquet", path=location)
+        return spark.table(f"{database}.rows")
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLE_FILES, before)

@@ -175,8 +175,9 @@ class _Join:
         return self._verify(seats, tile, every)
 
     def _verify(self, seats: DataFrame, tile: list[str], every: bool) -> DataFrame:
-        tiles = store(seats.select(F.xxhash64(*tile).alias("tile"), "node").distinct())
-        seated = tiles.join(self.texts.select("node", "text"), "node")
+        tiles = seats.select(F.xxhash64(*tile).alias("tile"), "node").distinct()
+        wanted = store(tiles.join(self.texts.select("node", "digest"), "node"))
+        seated = wanted.join(self.texts.select("digest", "text"), "digest").drop("digest")
         kernel = partial(_tile_links, width=self.width, percent=self.percent, every=every)
         return map_groups(seated, "tile", kernel, _LINKS)
 
