@@ -164,11 +164,17 @@ class _Join:
         return self._verify(self.residents.select(*_CELL, "node").union(firsts), _CELL, every)
 
     def visit_links(self, visitors: DataFrame, members: DataFrame, every: bool = False) -> DataFrame:
-        """The links between `visitors` and the `members` of their signatures in other cells."""
-        callers = visitors.select("key", "node", "weight", F.struct(*_CELL).alias("home"))
-        calls = callers.join(members.select("key", *_CELL).distinct(), "key")
-        away = calls.where(F.col("home") != F.struct(*_CELL)).select(*_CELL, "node", "weight")
-        guests = store(_cut(away.distinct(), _CELL, "sitting", self.tile_shingles))
+        """The links between `visitors` and the `members` of their signatures in other cells.
+
+        Routes are found from cell to cell, since the texts of a cell share most of their many
+        signatures. All visitors of a cell then take all of its routes.
+        """
+        cell = F.struct(*_CELL)
+        homes = visitors.select("key", cell.alias("home")).distinct()
+        calls = homes.join(members.select("key", *_CELL).distinct(), "key")
+        routes = calls.where(F.col("home") != cell).drop("key").distinct()
+        away = visitors.select(cell.alias("home"), "node", "weight").distinct().join(routes, "home")
+        guests = store(_cut(store(away.drop("home")), _CELL, "sitting", self.tile_shingles))
         tile = [*_CELL, "sitting"]
         hosts = members.select(*_CELL, "node").distinct().join(guests.select(tile).distinct(), _CELL)
         seats = guests.select(*tile, "node").union(hosts.select(*tile, "node"))
