@@ -22,7 +22,6 @@ from tillroll.llm.documents import digest, distinct_texts, once, store, whole_te
 from tillroll.llm.shared_keys import Entries, with_shared_key
 from tillroll.llm.suffix_buckets import repeated_ranges, segments_of
 from tillroll.llm.workers import map_groups, map_partitions, map_slices
-from tillroll.operators.skew import per_key
 
 # Sorting takes about a hundred bytes of memory for each byte of text.
 BUCKET_BYTES = 1 << 19
@@ -51,16 +50,31 @@ def remove_repeats(
     texts = distinct_texts(docs)
     first_gram, *longer_grams = sorted({max(1, 2 * length // 5), length - length // 16, length})
     segments = store(_segments_in_shared_buckets(texts, length, first_gram))
-    size = F.octet_length("text")
-    copied = texts.where((F.col("copies") > 1) & (size >= length)).select("digest", F.lit(0), size)
-    ranges = _repeats_in(segments, length, longer_grams, bucket_bytes).union(copied)
+    ranges = _repeats_in(segments, length, longer_grams, bucket_bytes)
     ordered = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")
-    cuts = store(per_key(ranges, ["owner"], ordered))
+    cuts = ranges.groupBy(F.col("owner").alias("digest")).agg(ordered)
 
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("bytes"))
-    marked = rows.join(cuts, digest(F.col("bytes")) == F.col("owner"), "left").drop("owner")
+    content = F.col("text").cast("binary")
+    marked = texts.where("copies = 1").join(cuts, "digest", "left")
+    singles = marked.select(F.col("first_id").cast("long"), content.alias("bytes"), "ranges")
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return map_slices(marked, _cut_out, schema)
+    return map_slices(singles, _cut_out, schema).union(_copied_rows(docs, texts, length))
+
+
+def _copied_rows(docs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """The results for rows whose text has a copy: it goes whole, unless it is too short."""
+    size = F.octet_length("text")
+    whole = F.array(F.struct(F.lit(0).alias("start"), size.alias("end")))
+    results = texts.where("copies > 1").select(
+        "digest",
+        size,
+        F.when(size >= length, whole).otherwise(F.array()),
+        F.when(size >= length, "").otherwise(F.col("text")).cast("binary"),
+    )
+    rows = docs.select("doc_id", digest(whole_text()).alias("digest"))
+    # Stored without buckets, so that adaptive execution can split the rows of a hot text.
+    stored = store(results.toDF("digest", "n_bytes", "spans", "kept"))
+    return rows.join(stored, "digest").drop("digest")
 
 
 def _segments_in_shared_buckets(texts: DataFrame, length: int, gram: int) -> DataFrame:
@@ -79,9 +93,10 @@ def _segments_in_shared_buckets(texts: DataFrame, length: int, gram: int) -> Dat
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     columns = {"node": "long", "start": "int", "size": "int"}
     expected = 2 * total_bytes // (length - gram + 2)
-    shared = store(with_shared_key(texts.select("node", "text"), entries, columns, expected))
+    shared = with_shared_key(texts.select("node", "text"), entries, columns, expected)
     places = F.collect_list(F.struct("key", "start", "size")).alias("places")
-    placed = texts.join(per_key(shared, ["node"], places), "node")
+    wanted = shared.groupBy("node").agg(places).join(texts.select("node", "digest"), "node")
+    placed = store(wanted.drop("node")).join(texts, "digest")
     segments = F.inline(once(F.col("text").cast("binary"), cut))
     return placed.select(F.col("digest").alias("owner"), segments).drop("size")
 
@@ -143,7 +158,7 @@ def _cut_out(batch: pa.RecordBatch) -> pa.RecordBatch:
     spans = [_merged(ranges.values) if ranges.is_valid else [] for ranges in batch["ranges"]]
     return pa.record_batch(
         {
-            "doc_id": batch["doc_id"],
+            "doc_id": batch["first_id"],
             "n_bytes": pa.array(map(len, texts), pa.int64()),
             "spans": pa.array(spans, pa.list_(_SPAN)),
             "kept": pa.array(map(_without, texts, spans), pa.binary()),
