@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import digest, distinct_texts, once, store, whole_text
@@ -30,7 +30,6 @@ BUCKET_BYTES = 1 << 19
 _REDEALT_BYTES = 1 << 16
 
 _RANGES = "owner binary, start long, end long"
-_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 
 
 def remove_repeats(
@@ -50,13 +49,13 @@ def remove_repeats(
     texts = distinct_texts(docs)
     first_gram, *longer_grams = sorted({max(1, 2 * length // 5), length - length // 16, length})
     segments = store(_segments_in_shared_buckets(texts, length, first_gram))
-    ranges = _repeats_in(segments, length, longer_grams, bucket_bytes)
-    ordered = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")
-    cuts = ranges.groupBy(F.col("owner").alias("digest")).agg(ordered)
+    ranges = _merged(_repeats_in(segments, length, longer_grams, bucket_bytes))
+    ordered = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    cuts = ranges.groupBy("owner").agg(ordered).withColumnRenamed("owner", "digest")
 
     content = F.col("text").cast("binary")
     marked = texts.where("copies = 1").join(cuts, "digest", "left")
-    singles = marked.select(F.col("first_id").cast("long"), content.alias("bytes"), "ranges")
+    singles = marked.select(F.col("first_id").cast("long"), content.alias("bytes"), "spans")
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return map_slices(singles, _cut_out, schema).union(_copied_rows(docs, texts, length))
 
@@ -130,7 +129,7 @@ def _repeats_in(
     ranges = map_groups(sortable, "key", sort, _RANGES, BUCKET_BYTES).union(ranges)
 
     places = segments.select("owner", F.col("start").alias("at"), digest(F.col("bytes")).alias("id"))
-    found = places.join(store(ranges).withColumnRenamed("owner", "id"), "id")
+    found = places.join(store(_merged(ranges)).withColumnRenamed("owner", "id"), "id")
     return found.select("owner", *((F.col("at") + F.col(c)).alias(c) for c in ("start", "end")))
 
 
@@ -153,26 +152,27 @@ def _sort_buckets(buckets: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return pa.record_batch({"owner": buckets["owner"].take(rows), "start": starts, "end": ends})
 
 
+def _merged(ranges: DataFrame) -> DataFrame:
+    """Join each owner's ranges where they overlap or touch."""
+    in_order = Window.partitionBy("owner").orderBy("start")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(reach.isNull() | (F.col("start") > reach), F.col("start"))
+    runs = ranges.withColumn("opening", opening).withColumn("start", F.max("opening").over(in_order))
+    return runs.groupBy("owner", "start").agg(F.max("end").alias("end"))
+
+
 def _cut_out(batch: pa.RecordBatch) -> pa.RecordBatch:
-    texts = batch["bytes"].to_pylist()
-    spans = [_merged(ranges.values) if ranges.is_valid else [] for ranges in batch["ranges"]]
+    texts, spans = batch["bytes"].to_pylist(), batch["spans"].fill_null([])
     return pa.record_batch(
         {
             "doc_id": batch["first_id"],
             "n_bytes": pa.array(map(len, texts), pa.int64()),
-            "spans": pa.array(spans, pa.list_(_SPAN)),
-            "kept": pa.array(map(_without, texts, spans), pa.binary()),
+            "spans": spans,
+            "kept": pa.array(map(_without, texts, spans.to_pylist()), pa.binary()),
         }
     )
 
 
-def _merged(ranges: pa.StructArray) -> list[tuple[int, int]]:
-    starts, ends = (field.to_numpy() for field in ranges.flatten())
-    reach = np.maximum.accumulate(ends)
-    gaps = np.flatnonzero(starts[1:] > reach[:-1])
-    return list(zip(starts[np.append(0, gaps + 1)].tolist(), reach[np.append(gaps, -1)].tolist()))
-
-
-def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    bounds = [0, *(bound for span in spans for bound in span), len(text)]
-    return b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
+def _without(text: bytes, spans: list[dict[str, int]]) -> bytes:
+    starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), None]
+    return b"".join(text[start:end] for start, end in zip(starts, ends))
