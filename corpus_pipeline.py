@@ -30,7 +30,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of its five-word shingles, and blank rows."""
+    """Keep blank rows, and the first of each group that links by 80% of five-word shingles."""
     return drop_near_copies(docs, shingle_words=5, percent=80)
 
 

@@ -35,7 +35,7 @@ def test_any_ids_decode_as_in_the_library(spark, library):
     lists = [chance.choices([*range(300), 50_256, 99_999], k=12) for _ in range(200)]
     rows = [*enumerate(lists), (None, None), (-1, [None, -5, 64])]
     decoded = decode_documents(spark.createDataFrame(rows, "doc_id long, ids array<int>"))
-    expected = [(at, library.decode(ids, skip_special_tokens=False)) for at, ids in enumerate(lists)]
+    expected = enumerate(library.decode_batch(lists, skip_special_tokens=False))
     assert_same_rows(decoded, [*expected, (None, ""), (-1, "a")])
 
 

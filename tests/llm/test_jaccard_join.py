@@ -63,7 +63,8 @@ def test_sets_at_the_threshold_share_a_signature(percent):
 def test_a_common_passage_gives_no_shared_signature():
     chance = np.random.default_rng(0)
     passage = chance.integers(2**64, size=60, dtype=np.uint64)
-    sets = (np.append(passage, chance.integers(2**64, size=90, dtype=np.uint64)) for _ in range(500))
+    rests = chance.integers(2**64, size=(500, 90), dtype=np.uint64)
+    sets = (np.append(passage, rest) for rest in rests)
     keys = np.concatenate([signatures(own, np.arange(150) >= 60, 85) for own in sets])
     assert len(np.unique(keys)) == len(keys)
 

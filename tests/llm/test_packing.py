@@ -25,7 +25,9 @@ def by_brute_force(rows, max_length=2048, name="word_bpe_49k.json"):
             start += length
 
 
-@pytest.mark.parametrize("name, max_length", [("word_bpe_49k.json", 2048), ("byte_bpe_50k.json", 16)])
+@pytest.mark.parametrize(
+    "name, max_length", [("word_bpe_49k.json", 2048), ("byte_bpe_50k.json", 16)]
+)
 def test_pieces_tile_each_document_and_have_a_sequence_each(spark, name, max_length):
     chance = random.Random(0)
     atoms = [*" \n\t\x0b\x1c\x85\xa0eÉΣİ́漢😀'1.", "'s", "The", "<|endoftext|>"]

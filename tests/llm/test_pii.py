@@ -29,7 +29,7 @@ def fixed_forms(text):
     forms = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
     }
     return [
@@ -47,7 +47,7 @@ def test_fixed_forms(spark):
     rows.append((9, "4111-1111 1111-1111, 1.2.3.4.5.6.7.8, a@b.c_d@e.f, +49 (30) 1234-5678."))
     found = find_personal_data(cluttered(table(spark, rows))).collect()
     assert_same_rows(
-        [(at, [tuple(span) for span in spans if span.kind in PATTERN_KINDS]) for at, spans in found],
+        [(at, [tuple(span) for span in own if span.kind in PATTERN_KINDS]) for at, own in found],
         [(doc_id, fixed_forms(text or "")) for doc_id, text in rows],
     )
 
@@ -84,7 +84,8 @@ def test_viterbi_finds_the_best_of_all_paths():
     attributes = {"edge": 0, "p": 1, "q": 2}
     field = Crf(attributes, chance.normal(size=(5, 3, 3)), 3 * chance.normal(size=(3, 3)))
     offsets = np.cumsum([0, *chance.integers(0, 7, 40)])
-    batch = Sequences([["p"], ["q"], ["p", "q"], ["new"]], chance.integers(0, 4, offsets[-1]), offsets)
+    tokens = chance.integers(0, 4, offsets[-1])
+    batch = Sequences([["p"], ["q"], ["p", "q"], ["new"]], tokens, offsets)
     emissions, labels = field.emissions(batch), field.decode(batch)
     for start, end in pairwise(offsets):
         scores = {

@@ -28,12 +28,13 @@ def corpus_dir(spark, tmp_path_factory):
     docs = table(spark, [*CLEAN, *JUNK, *PLANTED]).withColumn("n_chars", F.length("text"))
     docs.write.parquet(str(folder / "documents.parquet"))
     labels = [(at, int(at < 200)) for at, _ in [*CLEAN[10:], *JUNK[10:]]]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, quality int")
+    labelled.write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
 
 def test_the_decisions_of_every_stage_reach_the_sequences(spark, corpus_dir):
-    sequences = run(spark, corpus_dir).select("doc_id", "start", "length", "doc_tokens", "bucket", "ids")
+    sequences = run(spark, corpus_dir).drop("ids_crc32", "sequence_id", "offset")
     assert_same_rows(sequences, pieces_of([*CLEAN, (302, f"{prose(302, 120)} [EMAIL]")]))
 
 
@@ -53,6 +54,8 @@ def test_stages_take_an_empty_table(spark, corpus_dir, name):
     assert dict(STAGES)[name](spark, table(spark, []), corpus_dir).collect() == []
 
 
-@pytest.mark.parametrize("operator", [find_secrets, remove_repeats, encode_documents, assess_quality])
+@pytest.mark.parametrize(
+    "operator", [find_secrets, remove_repeats, encode_documents, assess_quality]
+)
 def test_the_other_operators_take_an_empty_table(spark, operator):
     assert operator(table(spark, [])).collect() == []

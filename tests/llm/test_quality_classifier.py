@@ -22,7 +22,8 @@ def labels_of(spark, rows):
 
 
 TRAINING = [(at, text_of(at)) for at in range(100, 300)]
-LABELS = [*((at, 1 - at % 2) for at, _ in TRAINING), (100, 1), (102, None), (None, 0), (5, 0), (5, 1)]
+LABELS = [(at, 1 - at % 2) for at, _ in TRAINING]
+LABELS += [(100, 1), (102, None), (None, 0), (5, 0), (5, 1)]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,7 @@ def test_unseen_texts_are_told_apart(spark, model):
 
 def test_a_score_depends_on_the_whole_text_alone(spark, model):
     rows = [*ODD_ROWS, (20, prose(0, 5_000)), (21, prose(0, 5_000) + f" {text_of(1)}" * 5_000)]
-    together, apart = (score_quality(table(spark, rows, parts), model).collect() for parts in (1, 4))
+    together, apart = (score_quality(table(spark, rows, n), model).collect() for n in (1, 4))
     assert_same_rows(together, apart)
     scores = dict(together)
     assert len(together) == len(rows) and all(0 <= score <= 1 for _, score in together)
@@ -58,7 +59,8 @@ def test_the_sample_is_bounded_and_ignores_row_order(spark):
 
 def test_without_labels_every_text_passes(spark):
     docs = table(spark, ODD_ROWS)
-    assert_same_rows(drop_low_quality(docs, train_quality_model(docs, labels_of(spark, []))), ODD_ROWS)
+    untrained = train_quality_model(docs, labels_of(spark, []))
+    assert_same_rows(drop_low_quality(docs, untrained), ODD_ROWS)
 
 
 def test_query_is_accurate_on_labels_that_it_never_reads(spark, sample_dir, tmp_path):

@@ -66,5 +66,5 @@ def test_query_on_the_sample_agrees_with_the_labels(spark, sample_dir):
         own = measures(text)
         assert found[doc_id][1:7] == (*own, own[0] < 50 or 100 * own[4] > 50 * own[0])
     labels = stored_rows(sample_dir, "labels", ("doc_id", "quality"))
-    agreed = [found[at].kept == bool(quality) for at, quality in labels if not found[at].base_failed]
+    agreed = [found[at].kept == quality for at, quality in labels if not found[at].base_failed]
     assert sum(agreed) >= 0.99 * len(agreed)

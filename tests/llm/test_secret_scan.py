@@ -33,7 +33,7 @@ def test_known_forms(spark):
     chance = random.Random(0)
     atoms = [*"=:\"' é😀\n", "token", "ſecret", "API_Key", "secret", "AKIA", "ABCD1234", "0123abcd"]
     texts = ["".join(chance.choices(atoms, k=30)) for _ in range(2_000)]
-    texts += ["token=secret = AAAAAAAAAAAAAAAA", "g" * 1_000_000, "aB" * 200_000, "token" + " " * 99_999]
+    texts += ["token=secret = " + "A" * 16, "g" * 1_000_000, "aB" * 200_000, "token" + " " * 99_999]
     rows = [*ODD_ROWS, *enumerate(texts, start=100)]
     found = find_secrets(cluttered(table(spark, rows))).collect()
     assert_same_rows(

@@ -13,7 +13,8 @@ from tillroll.llm.substring_dedup import remove_repeats
 
 def by_brute_force(rows, length):
     texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    windows = (text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    counts = Counter(windows)
     for (doc_id, _), text in zip(rows, texts):
         gone = bytearray(len(text))
         for at in range(len(text) - length + 1):
@@ -28,7 +29,7 @@ def test_passages_of_every_kind(spark, bucket_bytes):
     passage, exact = prose(0, 70), "".join(random.Random(1).choices("abcdef", k=399))
     rows = [
         *ODD_ROWS,
-        *((100 + at, f"{prose(at, at % 40)} {passage} {prose(-at - 999, 30)}") for at in range(1, 60)),
+        *((at, f"{prose(at, at % 40)} {passage} {prose(at + 999, 30)}") for at in range(101, 160)),
         *((20 + at, f"{at}{exact[:200]}{at}") for at in range(2)),
         *((22 + at, f"{at}{exact[200:]}{at}") for at in range(2)),
         (30, "z" * 200),

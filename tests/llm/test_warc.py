@@ -51,7 +51,8 @@ def archive(spark, tmp_path_factory):
 
 
 def test_every_page_comes_back(spark, archive):
-    assert_same_rows(read_archive(spark, str(archive), pages_of(spark, PAGES)), by_brute_force(PAGES))
+    records = read_archive(spark, str(archive), pages_of(spark, PAGES))
+    assert_same_rows(records, by_brute_force(PAGES))
 
 
 def test_a_hot_key_across_shards_and_small_payloads_in_full(spark, configure, tmp_path):

@@ -106,7 +106,7 @@ class PrefixEncoder:
         return ids[::-1]
 
     def _compatible(self, left: int, right: int) -> bool:
-        """Undo the merges at the seam, latest first, and look for one across it that came sooner."""
+        """Undo the merges at the seam, latest first, and look for an earlier one across it."""
         deadline = math.inf
         while self._merge_rank.get((left, right), math.inf) >= deadline:
             if self._birth[left] > self._birth[right]:

@@ -60,7 +60,7 @@ def target_uri(url: str | None) -> str:
 
 
 def url_key(url: str | None) -> str:
-    """The sort key of a URL: `http://www.Example.com/a?y=1&x=2#top` has `com,example)/a?x=2&y=1`."""
+    """A URL's sort key: `http://www.Example.com/a?y=1&x=2#top` has `com,example)/a?x=2&y=1`."""
     authority, path, query = _URL.match(target_uri(url).lower()).groups("")
     host, port = _HOST.fullmatch(authority).groups("")
     arguments = "?" + "&".join(sorted(query.split("&"))) if query else ""
@@ -95,7 +95,8 @@ def find_captures(spark: SparkSession, folder: str, urls: DataFrame) -> DataFram
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = (url_key(url) for (url,) in rows_of(batches))
-        return batches_of(((at, key) for key in keys for at in _holding(shards.value, key)), _REQUEST)
+        requests = ((at, key) for key in keys for at in _holding(shards.value, key))
+        return batches_of(requests, _REQUEST)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, requests in groupby(rows_of(batches), itemgetter(0)):
@@ -104,7 +105,8 @@ def find_captures(spark: SparkSession, folder: str, urls: DataFrame) -> DataFram
 
     requests = map_partitions(urls.select("url"), route, from_arrow_schema(_REQUEST)).distinct()
     by_shard = requests.repartitionById(max(len(listed), 1), "shard")
-    return map_partitions(by_shard.sortWithinPartitions("url_key"), search, from_arrow_schema(CAPTURE))
+    ordered = by_shard.sortWithinPartitions("url_key")
+    return map_partitions(ordered, search, from_arrow_schema(CAPTURE))
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

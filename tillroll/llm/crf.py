@@ -103,7 +103,8 @@ class Crf:
         """Two rows: forms, and attributes of them that the model knows."""
         forms = enumerate([*sequences.forms, [_EDGE]])
         known = self.attributes
-        return np.array([(at, known[name]) for at, form in forms for name in form if name in known]).T
+        pairs = [(at, known[name]) for at, form in forms for name in form if name in known]
+        return np.array(pairs).T
 
     def _gradients(self, sequences: Sequences, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Expected less observed counts, from the scaled forward-backward recursion."""
@@ -128,7 +129,8 @@ class Crf:
         by_token = forward * backward
         by_token[np.arange(len(labels)), labels] -= 1
         forms, attributes = self._attributes_of(sequences)
-        by_form = (_sums(near, by_token, len(sequences.forms) + 1) for near in sequences.neighbours())
+        form_count = len(sequences.forms) + 1
+        by_form = (_sums(near, by_token, form_count) for near in sequences.neighbours())
         by_attribute = [_sums(attributes, sums[forms], len(self.attributes)) for sums in by_form]
         return np.stack(by_attribute), by_move
 

@@ -39,7 +39,7 @@ def exact_copies(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     Of rows that still tie, exactly one is kept. Null, empty and blank texts form one group.
 
     Returns:
-        `doc_id`, `keep_id`, `group_size`, `kept`, and `text_sha256` of the text without white space.
+        `doc_id`, `keep_id`, `group_size`, `kept`, and the `text_sha256` without white space.
     """
     return _verdicts(docs, fingerprint_bits).drop("digest")
 

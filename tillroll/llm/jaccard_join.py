@@ -163,7 +163,9 @@ class _Join:
         firsts = self.residents.select(*_CELL, F.col("block").alias("node"))
         return self._verify(self.residents.select(*_CELL, "node").union(firsts), _CELL, every)
 
-    def visit_links(self, visitors: DataFrame, members: DataFrame, every: bool = False) -> DataFrame:
+    def visit_links(
+        self, visitors: DataFrame, members: DataFrame, every: bool = False
+    ) -> DataFrame:
         """The links between `visitors` and the `members` of their signatures in other cells.
 
         Routes are found from cell to cell, since the texts of a cell share most of their many
@@ -176,7 +178,8 @@ class _Join:
         away = visitors.select(cell.alias("home"), "node", "weight").distinct().join(routes, "home")
         guests = store(_cut(store(away.drop("home")), _CELL, "sitting", self.tile_shingles))
         tile = [*_CELL, "sitting"]
-        hosts = members.select(*_CELL, "node").distinct().join(guests.select(tile).distinct(), _CELL)
+        sittings = guests.select(tile).distinct()
+        hosts = members.select(*_CELL, "node").distinct().join(sittings, _CELL)
         seats = guests.select(*tile, "node").union(hosts.select(*tile, "node"))
         return self._verify(seats, tile, every)
 
@@ -194,7 +197,7 @@ def _with_group(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _cut(nodes: DataFrame, keys: list[str], column: str, limit: int) -> DataFrame:
-    """Add `column`, which cuts the nodes of each key into shares that weigh about `limit` or less."""
+    """Add `column`, which cuts each key's nodes into shares that weigh about `limit` or less."""
     shares = per_key(nodes, keys, F.ceil(F.sum("weight") / limit).alias("shares"))
     share = F.pmod(F.xxhash64("node", *keys), "shares")
     return nodes.join(shares, keys).withColumn(column, share).drop("shares")

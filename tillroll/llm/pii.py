@@ -40,7 +40,10 @@ _PATTERNS = {
     ),
     "ip": (regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_address),
     "card": (regex.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
-    "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda text: 9 <= len(_digits(text)) <= 15),
+    "phone": (
+        regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
+        lambda text: 9 <= len(_digits(text)) <= 15,
+    ),
 }
 PATTERN_KINDS = tuple(_PATTERNS)
 

@@ -30,7 +30,9 @@ _CUES = {
     "name": "name",
     "street": "street road avenue lane boulevard",
     "birth": "born birth birthday dob",
-    "month": "january february march april may june july august september october november december",
+    "month": (
+        "january february march april may june july august september october november december"
+    ),
     "phone": "phone tel telephone mobile fax call",
     "bank": "iban account card",
     "identity": "ssn passport",
@@ -44,13 +46,15 @@ _WORD = re.compile(WORD)
 
 @dataclass(frozen=True)
 class PiiTagger:
-    """Label 0 is plain text. For kind `k`, label `2k + 1` starts a span and `2k + 2` continues it."""
+    """Label 0 is plain text. Label `2k + 1` starts a span of kind `k`, and `2k + 2` extends it."""
 
     kinds: Sequence[str]
     field: Crf
 
     @classmethod
-    def fit(cls, examples: Sequence[tuple[str, Iterable[Span]]], kinds: Sequence[str]) -> "PiiTagger":
+    def fit(
+        cls, examples: Sequence[tuple[str, Iterable[Span]]], kinds: Sequence[str]
+    ) -> "PiiTagger":
         """Learn from texts and their spans. A word that a span touches belongs to it."""
         labels = []
         for text, spans in examples:
@@ -108,7 +112,7 @@ def train_tagger(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PiiT
     if len(rows) > max_rows:
         raise ValueError(f"the labelled table has over {max_rows} rows")
     examples = [
-        (text, [Span(span.kind, span.start, span.end) for span in spans if span and None not in span])
+        (text, [Span(one.kind, one.start, one.end) for one in spans if one and None not in one])
         for text, spans in ((text, spans or []) for text, spans in rows)
     ]
     return PiiTagger.fit(examples, sorted({span.kind for _, spans in examples for span in spans}))

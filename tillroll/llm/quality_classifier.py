@@ -49,7 +49,8 @@ class QualityModel:
         # The output layer is linear, so it can be applied to the table ahead of the average.
         margins = spark.sparkContext.broadcast(self.embeddings @ (self.output[1] - self.output[0]))
         bias = float(self.bias[1] - self.bias[0])
-        return text_function(spark, lambda texts: _scores(texts, margins.value, bias), "double")(text)
+        score = text_function(spark, lambda texts: _scores(texts, margins.value, bias), "double")
+        return score(text)
 
 
 def train_quality_model(
@@ -72,7 +73,7 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """For each row, `doc_id` and a `score` from 0 to 1. A text without words gets the bias alone."""
+    """For each row, `doc_id` and a `score` from 0 to 1. Without words, the bias alone decides."""
     return docs.select("doc_id", model.score(docs.sparkSession, whole_text()).alias("score"))
 
 

@@ -36,7 +36,7 @@ def not_covered(candidates: list[Span], spans: list[Span]) -> list[Span]:
 
 
 def masked(text: str, spans: list[Span]) -> str:
-    """`text` with `[KIND]` in place of each span. Overlapping spans go under the first one's kind."""
+    """`text` with `[KIND]` in place of each span. Of overlapping spans, the first names all."""
     parts, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):
         if start >= done:

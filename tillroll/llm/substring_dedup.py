@@ -128,7 +128,7 @@ def _repeats_in(
     sortable = distinct.join(small, "key", "left_semi")
     ranges = map_groups(sortable, "key", sort, _RANGES, BUCKET_BYTES).union(ranges)
 
-    places = segments.select("owner", F.col("start").alias("at"), digest(F.col("bytes")).alias("id"))
+    places = segments.select("owner", "start", digest(F.col("bytes"))).toDF("owner", "at", "id")
     found = places.join(store(_merged(ranges)).withColumnRenamed("owner", "id"), "id")
     return found.select("owner", *((F.col("at") + F.col(c)).alias(c) for c in ("start", "end")))
 
@@ -157,7 +157,8 @@ def _merged(ranges: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("owner").orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reach.isNull() | (F.col("start") > reach), F.col("start"))
-    runs = ranges.withColumn("opening", opening).withColumn("start", F.max("opening").over(in_order))
+    marked = ranges.withColumn("opening", opening)
+    runs = marked.withColumn("start", F.max("opening").over(in_order))
     return runs.groupBy("owner", "start").agg(F.max("end").alias("end"))
 
 

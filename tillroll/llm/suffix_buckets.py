@@ -15,7 +15,7 @@ _WINDOWS_PER_STEP = 1 << 15
 
 _WORD_BYTES = 8
 
-_SEGMENT_FIELDS = {"row": int, "start": np.int32, "size": np.int32, "key": np.uint64, "shared": bool}
+_SEGMENT_FIELDS = {"row": int, "start": "int32", "size": "int32", "key": "uint64", "shared": bool}
 
 
 def segments_of(strings: pa.Array, length: int, gram: int) -> dict[str, np.ndarray]:
