@@ -19,6 +19,11 @@ log = logging.getLogger(__name__)
 
 _NAME_PART = re.compile(r"`(?:[^`]|``)*`|[^.]+")
 
+# Formats whose tables are bare files. Others replace a table in a transaction of their own.
+_FILE_FORMATS = {"parquet", "orc", "avro", "json", "csv", "xml", "text"}
+
+_MOVES = "_moved_to"
+
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table or view by its one-, two- or three-part name."""
@@ -35,23 +40,62 @@ def overwrite_table(
 ) -> None:
     """Make `frame` the whole content of a table, whatever columns it had and if it is absent.
 
-    The replacement is atomic only in formats with transactions. With Parquet, use
-    tillroll.storage.releases where readers must never find the table missing.
+    The new rows are written in full before the old table is touched, so a failed write leaves it
+    as it was. The switch takes a few catalog calls; use tillroll.storage.releases where readers
+    must never find the table missing.
     """
+    spark = frame.sparkSession
     writer = frame.write.format(table_format).mode("overwrite").option("overwriteSchema", True)
-    if occupied := _occupied_folder(frame.sparkSession, name):
-        log.warning("No managed table owns %s; %s is written beside it", occupied, name)
-        writer = writer.option("path", f"{occupied}-{uuid.uuid4().hex}")
-    writer.saveAsTable(name, partitionBy=list(partition_by) or None)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    folder = _default_folder(spark, name) if table_format.lower() in _FILE_FORMATS else None
+    if not folder or not (spark.catalog.tableExists(name) or folder.has_entries()):
+        writer.saveAsTable(name)
+        return
+
+    *namespace, table = _NAME_PART.findall(name)
+    draft = ".".join([*namespace, f"draft_{uuid.uuid4().hex}"])
+    if _occupied_folder(spark, name):
+        beside = f"{folder.location}-{uuid.uuid4().hex}"
+        log.warning("No managed table owns %s; %s is written to %s", folder.location, name, beside)
+        writer.saveAsTable(draft, path=beside)
+        (folder / _MOVES / f"{_last_move(folder) + 1}.json").create_json(beside)
+    else:
+        writer.saveAsTable(draft)
+    drop_table(spark, name)
+    renaming = {"draft": draft, "table": table}
+    spark.sql("ALTER TABLE IDENTIFIER(:draft) RENAME TO IDENTIFIER(:table)", args=renaming)
+    if partition_by:
+        # Not every catalog lets the partitions follow a renamed table to its new folder.
+        spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
+
+
+def current_location(spark: SparkSession, name: str) -> str:
+    """Where the rows last given to `overwrite_table` lie, even if the catalog has forgotten them.
+
+    That is the table's own folder, unless the highest number in its `_moved_to` names another.
+    """
+    folder = _default_folder(spark, name)
+    last = _last_move(folder)
+    return (folder / _MOVES / f"{last}.json").read_json() if last else folder.location
 
 
 def overwrite_partition(frame: DataFrame, name: str, column: str, value: int) -> None:
     """Make `frame` the content of the partition `column` = `value`, touching no other.
 
-    Columns are matched by name; `frame` need not hold the partition column.
+    Columns are matched by name; `frame` need not hold the partition column. The rows are staged
+    and then moved into place, so a failed write leaves the partition as it was.
     """
-    rows = _in_table_order(frame.withColumn(column, F.lit(value)), name).drop(column)
-    _insert(rows, name, "OVERWRITE", f"PARTITION ({quoted(column)} = {value:d})")
+
+    def files() -> set[str]:
+        return set(scan_table(frame.sparkSession, name).where(F.col(column) == value).inputFiles())
+
+    rows, before = _in_table_order(frame.withColumn(column, F.lit(value)), name), files()
+    _insert(rows, name, "OVERWRITE", mode="dynamic")
+    if before and before == files():
+        # Nothing was staged, so the partition is to be empty.
+        partition = f"PARTITION ({quoted(column)} = {value:d})"
+        _insert(rows.drop(column).limit(0), name, "OVERWRITE", partition)
 
 
 def append_rows(frame: DataFrame, name: str) -> None:
@@ -89,13 +133,16 @@ def _in_table_order(frame: DataFrame, name: str) -> DataFrame:
     return frame.select(*map(quoted, stored.columns))
 
 
-def _insert(rows: DataFrame, name: str, verb: str, partition: str = "") -> None:
+def _insert(
+    rows: DataFrame, name: str, verb: str, partition: str = "", mode: str = "static"
+) -> None:
     # Writes to one table share a staging folder unless their attempt ids differ. This write would
     # then also publish whatever the tasks of a killed one had finished.
     attempt = secrets.randbelow(2**31)
     rows.sparkSession.sql(
         f"INSERT {verb} TABLE IDENTIFIER(:name) "
-        f"WITH ('mapreduce.job.application.attempt.id' = '{attempt}') {partition} "
+        f"WITH ('mapreduce.job.application.attempt.id' = '{attempt}', "
+        f"'partitionOverwriteMode' = '{mode}') {partition} "
         "SELECT * FROM {rows}",
         args={"name": name},
         rows=rows,
@@ -111,9 +158,18 @@ def _occupied_folder(spark: SparkSession, name: str) -> str | None:
     catalog = spark.catalog
     if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
         return None
+    folder = _default_folder(spark, name)
+    return folder.location if folder and folder.has_entries() else None
+
+
+def _default_folder(spark: SparkSession, name: str) -> SharedPath | None:
     *namespace, table = _NAME_PART.findall(name)
-    database = catalog.getDatabase(".".join(namespace) or catalog.currentDatabase())
+    database = spark.catalog.getDatabase(".".join(namespace) or spark.catalog.currentDatabase())
     if not database.locationUri:
         return None
-    folder = SharedPath(spark, unquote(database.locationUri)) / table.strip("`").lower()
-    return folder.location if folder.has_entries() else None
+    return SharedPath(spark, unquote(database.locationUri)) / table.strip("`").lower()
+
+
+def _last_move(folder: SharedPath) -> int:
+    numbers = (name.removesuffix(".json") for name in (folder / _MOVES).entry_names())
+    return max((int(number) for number in numbers if number.isdigit()), default=0)

@@ -32,6 +32,11 @@ class SharedPath:
         """Whether this is a folder with something in it."""
         return self.exists() and len(self._files.listStatus(self._path)) > 0
 
+    def entry_names(self) -> list[str]:
+        """The names in this folder; none if it is absent."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
+
     def read_json(self) -> Any:
         """The value of this JSON file."""
         stream = self._files.open(self._path)

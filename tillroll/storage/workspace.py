@@ -39,13 +39,16 @@ def new_database(spark: SparkSession) -> str:
     return name
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `frame` once into the shared folder and return the stored rows.
 
     Unlike a cache, this cuts the lineage, outlives any executor and tells the planner the true
     size. The files last until the application ends.
+
+    Args:
+        spark: The session to read the rows in, if not their own, as for a stream's batch.
     """
-    spark = frame.sparkSession
+    spark = spark or frame.sparkSession
     location = (shared_folder(spark).new_temporary_child("work") / "rows").location
     frame.write.parquet(location)
     return spark.read.schema(frame.schema).parquet(location)
