@@ -1,6 +1,7 @@
 """The models are measured on a year that they have not seen, and must not learn from it."""
 
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,16 @@ class TestReturnReasons:
         untrained = return_reasons.return_reason_model(data.returns(), 2000)
         assert_same_rows(untrained.select("predicted_reason"), [(None,)] * 4)
 
+    def test_every_one_of_many_reasons_can_be_predicted(self, spark, tmp_path):
+        words = list(map("".join, product("abcdef", repeat=3)))[:150]
+        rows = [
+            returned(reason=word, notes=f"it is {word}", at=datetime(year, 1, 1))
+            for word in words
+            for year in [2017] * 20 + [2018]
+        ]
+        predicted = queries.return_reason_model(spark, write_tables(tmp_path, order_returns=rows))
+        assert_same_rows(predicted.select("stated_reason", "predicted_reason"), zip(words, words))
+
 
 class TestSalesForecast:
     def test_beats_repeating_the_previous_year(self, spark, data_root):
@@ -91,6 +102,12 @@ class TestSalesForecast:
         ]
         assert_same_rows(forecast.regional_sales_forecast(lines, 2018, ["West"]), expected)
 
+    def test_learns_from_years_long_past(self, spark, tmp_path):
+        rows = [line(order_date=date(year, 5, 9), sales=40) for year in range(2010, 2014)]
+        lines = SalesData(spark, write_tables(tmp_path, orders_west=rows)).lines()
+        months = forecast.regional_sales_forecast(lines, 2018, ["West"]).where("forecast_sales > 0")
+        assert_same_rows(months, [("West", date(2018, 5, 1), 0.0, 0.0, 40.0)])
+
     def test_is_never_null_or_negative(self, spark, tangled_dir, empty_dir):
         for data_dir in (tangled_dir, empty_dir):
             months = queries.regional_sales_forecast(spark, data_dir)
@@ -123,3 +140,13 @@ def test_themes_are_the_telling_phrases_and_not_the_boilerplate(spark, tmp_path)
     found = themes.select("theme", "notes", "main_reason", "main_reason_share")
     assert_same_rows(found, [*expected, (None, 20, "defective", 0.4)])
     assert themes.agg(F.sum("share")).first()[0] == pytest.approx(1)
+
+
+@pytest.mark.parametrize("with_reasons", [True, False])
+def test_themes_of_a_dominant_reason_and_of_notes_without_reasons(spark, tmp_path, with_reasons):
+    counts = {("loose hinge", "defective"): 350, ("cracked screen", "defective"): 350}
+    counts["stuck at the depot", "late"] = 300
+    expected = [(text, n, reason if with_reasons else None) for (text, reason), n in counts.items()]
+    rows = [returned(reason=reason, notes=text) for text, n, reason in expected for _ in range(n)]
+    themes = queries.return_note_themes(spark, write_tables(tmp_path, order_returns=rows))
+    assert_same_rows(themes.select("theme", "notes", "main_reason"), expected)

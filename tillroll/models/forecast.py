@@ -1,13 +1,14 @@
 """Each region's monthly sales a year ahead, as a basis for quotas.
 
 The forecast is a region's level, extended along its straight-line trend, times a seasonal index
-that all regions share. Both are fitted to sales with the rare huge amounts cut down, because one
-lost decimal point can outweigh a month's trade. What was cut is added back as an even uplift.
+that all regions share. Both are fitted to all earlier years, with the rare huge amounts cut down,
+because one lost decimal point can outweigh a month's trade. What was cut is added back as an even
+uplift.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import ratio_to_positive
@@ -17,16 +18,20 @@ from tillroll.storage.workspace import materialize
 
 _HUGE_AMOUNT_QUANTILE = 0.999
 
+# In the trend, a year weighs as much as its lines, times this factor for each year of its age.
+_YEARLY_FADE = 0.8
+
+# Nearly the variance of two equal years. Below it, stray lines would set the slope, so it shrinks.
+_LEAST_YEAR_VARIANCE = 0.2
+
 
 def regional_sales_forecast(
-    lines: DataFrame, year: int, regions: Sequence[str] = SALES_REGIONS, history_years: int = 4
+    lines: DataFrame, year: int, regions: Sequence[str] = SALES_REGIONS
 ) -> DataFrame:
     """For each of `regions` and month of `year`: actual_sales, prior_sales and forecast_sales."""
     sale_year, sales = F.col("year_of_sale"), F.col("sales")
-    recent = lines.where(
-        F.col("region").isin(*regions) & sale_year.between(year - history_years, year)
-    )
-    monthly = materialize(_sales_by_magnitude(recent))
+    until_then = lines.where(F.col("region").isin(*regions) & (sale_year <= year))
+    monthly = materialize(_sales_by_magnitude(until_then))
     outcomes = monthly.groupBy("region", "month").agg(
         F.sum(F.when(sale_year == year, sales)).alias("actual_sales"),
         F.sum(F.when(sale_year == year - 1, sales)).alias("prior_sales"),
@@ -74,7 +79,9 @@ def _with_steady_sales(by_magnitude: DataFrame) -> DataFrame:
     limit = F.lit(by_magnitude.agg(limit).first()[0])
     steady = F.when(ceiling > limit, F.col("signed_lines") * limit).otherwise(F.col("sales"))
     return by_magnitude.groupBy(*REGION_YEAR, "month").agg(
-        F.sum("sales").alias("sales"), F.sum(steady).alias("steady_sales")
+        F.sum("sales").alias("sales"),
+        F.sum(steady).alias("steady_sales"),
+        F.sum("lines").alias("lines"),
     )
 
 
@@ -90,10 +97,15 @@ def _seasonal_index(history: DataFrame) -> DataFrame:
 
 def _level_in(year: int, history: DataFrame, season: DataFrame) -> DataFrame:
     """Each region's mean month in `year`. With one year of history, the level stays flat."""
-    levels = (
-        history.join(season, "month")
-        .groupBy(*REGION_YEAR)
-        .agg(ratio_to_positive(F.sum("steady_sales"), F.sum("index")).alias("level"))
-    )
-    on_trend = F.regr_intercept("level", F.col("year_of_sale") - year)
-    return levels.groupBy("region").agg(F.coalesce(on_trend, F.avg("level")).alias("level"))
+    level = ratio_to_positive(F.sum("steady_sales"), F.sum("index")).alias("level")
+    by_year = history.join(season, "month").groupBy(*REGION_YEAR)
+    levels = by_year.agg(level, F.sum("lines").alias("lines")).where(F.col("level").isNotNull())
+    level, age = F.col("level"), (year - F.col("year_of_sale")).cast("double")
+    weight = F.col("lines") * F.pow(_YEARLY_FADE, age)
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+    variance = F.greatest(mean(age * age) - mean(age) ** 2, F.lit(_LEAST_YEAR_VARIANCE))
+    slope = (mean(age * level) - mean(age) * mean(level)) / variance
+    return levels.groupBy("region").agg((mean(level) - slope * mean(age)).alias("level"))

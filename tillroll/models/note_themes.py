@@ -1,9 +1,8 @@
 """Recurring themes in the return notes, such as 'loose hinge' within the reason 'defective'.
 
-A theme is a phrase that recurs and says something about why goods came back. Office boilerplate
-recurs just as often, but is spread over the stated reasons like the notes as a whole. So phrases
-are scored by how far the reasons of their notes diverge from the overall mix. Each note, with or
-without a reason of its own, then takes the best of its phrases.
+A theme is a phrase that recurs, and each note takes the best of its phrases. Office boilerplate
+recurs just as often, but is spread over the stated reasons like the notes as a whole. So reasons,
+where there are any, serve to demote such phrases and to label the themes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,25 +17,25 @@ from tillroll.operators.skew import per_key
 from tillroll.plans import notes
 from tillroll.storage.workspace import materialize, materialize_with
 
-_LONGEST_PHRASE = 8
+# Below this specificity a phrase is boilerplate. It is 1 for a phrase that comes with one reason,
+# however common that reason is, and 0 for one whose reasons are those of all notes.
+_MIN_SPECIFICITY = 0.25
 
-# A phrase's reasons must diverge this much from the overall mix (Kullback-Leibler, in nats), and
-# beyond chance: the second figure is the least G statistic.
-_MIN_DIVERGENCE = 0.5
-_MIN_EVIDENCE = 20.0
 
-
-def return_note_themes(returns: DataFrame, min_share: float = 0.001) -> DataFrame:
+def return_note_themes(
+    returns: DataFrame, min_share: float = 0.001, min_notes: int = 10, longest_phrase: int = 8
+) -> DataFrame:
     """One row per theme, and one with a null theme for the notes that have none.
 
     Gives its `notes`, their `share` of all notes with any words, their `main_reason` with its share
     of their stated reasons, and when the first and the last was received. A phrase must occur in
-    `min_share` of the notes to be a theme.
+    `min_notes` notes and in `min_share` of all to be a theme. A recurring expression of more than
+    `longest_phrase` words is named by a part of that length.
     """
     with_words = sum_or_zero(F.when(F.size("clauses") > 0, F.col("notes")))
     wordings, all_notes = materialize_with(_wordings(returns), with_words)
     said = wordings.withColumn("clause", F.explode("clauses")).drop("clauses")
-    themes = _best_phrases(said, min_mentions=all_notes * min_share)
+    themes = _best_phrases(said, max(min_notes, all_notes * min_share), longest_phrase)
     themed = (
         said.join(themes, "clause", "left")
         .groupBy(*said.drop("clause").columns)
@@ -75,10 +74,10 @@ def _tally() -> list[Column]:
     ]
 
 
-def _best_phrases(said: DataFrame, min_mentions: float) -> DataFrame:
+def _best_phrases(said: DataFrame, min_mentions: float, longest_phrase: int) -> DataFrame:
     """For each clause that holds a theme, the `best` one, as a struct that sorts by score."""
     clauses = materialize(said.groupBy("clause", "reason").agg(F.sum("notes").alias("notes")))
-    phrases = clauses.withColumn("phrase", F.explode(_phrases(F.col("clause"))))
+    phrases = clauses.withColumn("phrase", F.explode(_phrases(F.col("clause"), longest_phrase)))
     telling = _telling_phrases(phrases, _reason_mix(clauses), min_mentions)
     winners = materialize(
         phrases.join(telling, "phrase")
@@ -99,31 +98,33 @@ def _reason_mix(clauses: DataFrame) -> DataFrame:
 
 
 def _telling_phrases(phrases: DataFrame, mix: DataFrame, min_mentions: float) -> DataFrame:
-    """The frequent phrases whose reasons diverge from the `mix`, with `mentions` and `score`."""
+    """The frequent phrases that are no boilerplate, with their `mentions` and `score`."""
     by_reason = phrases.groupBy("phrase", "reason").agg(F.sum("notes").alias("notes"))
-    count, total = F.col("notes"), F.sum("notes")
-    divergence = F.sum(count * F.log(count / F.col("usual_share"))) / total - F.log(total)
+    count = F.when(F.col("reason").isNotNull(), F.col("notes"))
+    stated = F.sum(count)
+    # The last term is what a small sample's entropy falls short by (Miller and Madow).
+    entropy = F.log(stated) - (F.sum(count * F.log(count)) - (F.count(count) - 1) / 2) / stated
+    cross_entropy = -F.sum(count * F.log("usual_share")) / stated
+    specificity = 1 - F.coalesce(F.try_divide(entropy, cross_entropy), F.lit(0))
     measured = per_key(
-        by_reason.join(mix, "reason"),
+        by_reason.join(mix, "reason", "left"),
         ["phrase"],
-        total.alias("mentions"),
-        divergence.alias("divergence"),
-        (2 * total * divergence).alias("evidence"),
+        F.sum("notes").alias("mentions"),
+        specificity.alias("specificity"),
     )
     telling = measured.where(
-        (F.col("mentions") >= min_mentions)
-        & (F.col("divergence") >= _MIN_DIVERGENCE)
-        & (F.col("evidence") >= _MIN_EVIDENCE)
+        (F.col("mentions") >= min_mentions) & (F.col("specificity") >= _MIN_SPECIFICITY)
     )
-    # Evidence times length peaks at the whole of a recurring expression: a part of it is shorter,
+    # Mentions times length peak at the whole of a recurring expression: a part of it is shorter,
     # and an extension is rarer.
-    return telling.withColumn("score", settled(F.col("evidence") * F.size(F.split("phrase", " "))))
+    words = F.col("mentions") * F.size(F.split("phrase", " "))
+    return telling.withColumn("score", settled(words * F.col("specificity")))
 
 
-def _phrases(clause: Column) -> Column:
-    """Every different run of up to _LONGEST_PHRASE words in a clause."""
+def _phrases(clause: Column, longest: int) -> Column:
+    """Every different run of up to `longest` words in a clause."""
     runs = [
         F.regexp_extract_all(clause, F.lit(rf"(?<![^ ])(?=([^ ]++(?: [^ ]++){{{more}}}))"))
-        for more in range(_LONGEST_PHRASE)
+        for more in range(longest)
     ]
     return F.array_distinct(F.concat(*runs))

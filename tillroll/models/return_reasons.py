@@ -1,52 +1,72 @@
 """Predicting a return's reason from its notes, to fill in the reasons that are missing."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import settled
 from tillroll.functions.text import folded_label, trim_spaces
 from tillroll.operators.partitioning import use_all_cores
+from tillroll.operators.ranking import most_frequent
+from tillroll.operators.skew import per_key
 from tillroll.plans import notes
 from tillroll.schemas import LINE_KEY
+from tillroll.storage.workspace import materialize, materialize_with
 
-# These two fix the model's size, whatever the number of returns and whatever staff type.
-_MOST_REASONS = 100
-_WORD_SLOTS = 2**16
+# What a word counts as under a reason that it never came with.
+_SMOOTHING = 0.05
 
 
 @dataclass(frozen=True)
 class ReasonModel:
-    """Naive Bayes over the words of the notes, choosing among the most frequent reasons."""
+    """Naive Bayes over the words of the notes, kept as a table, for any number of reasons.
 
-    reasons: Sequence[str]
-    classifier: NaiveBayesModel | None
+    Attributes:
+        weights: For each `word` and `reason` seen together, the word's `gain` in log likelihood
+            over an `unseen` one, and the reason's log `prior`.
+        usual_reason: The answer for notes without a known word; None if nothing was learned.
+    """
+
+    weights: DataFrame
+    usual_reason: str | None
 
     @classmethod
     def fit(cls, training: DataFrame) -> "ReasonModel":
         """Learn from rows with `notes` and a `stated_reason`."""
-        counts = training.groupBy("stated_reason").count()
-        common = counts.orderBy(F.desc("count"), "stated_reason").take(_MOST_REASONS)
-        reasons = [row.stated_reason for row in common]
-        if not reasons:
-            return cls(reasons, None)
-        # The classifier only adds up word counts. Counting first spares it a dense vector per task.
-        words = use_all_cores(training).select("stated_reason", F.explode(_words()).alias("word"))
-        label = F.array_position(F.lit(reasons), F.col("stated_reason")) - 1
-        counted = words.groupBy("stated_reason", "word").count().where(label >= 0)
-        examples = _with_features(counted.withColumn("label", label), F.array("word"))
-        return cls(reasons, NaiveBayes(weightCol="count", smoothing=0.05).fit(examples))
+        training = use_all_cores(training).withColumnRenamed("stated_reason", "reason")
+        uses = training.select("reason", F.explode(_words()).alias("word"))
+        counts, words = materialize_with(
+            uses.groupBy("reason", "word").count(), F.count_distinct("word")
+        )
+        reasons, usual_reason = materialize_with(
+            training.groupBy("reason").count(), most_frequent("reason", "count")
+        )
+        unseen = F.log(_SMOOTHING / (F.sum("count") + _SMOOTHING * words)).alias("unseen")
+        weights = (
+            counts.select("word", "reason", F.log1p(F.col("count") / _SMOOTHING).alias("gain"))
+            .join(per_key(counts, ["reason"], unseen), "reason")
+            .join(reasons.select("reason", F.log("count").alias("prior")), "reason")
+        )
+        return cls(materialize(weights), usual_reason)
 
     def predict(self, returns: DataFrame) -> DataFrame:
-        """Add `predicted_reason`, which depends on the notes alone; null if nothing was learned."""
-        if self.classifier is None:
-            return returns.withColumn("predicted_reason", F.lit(None).cast("string"))
-        reason = F.get(F.lit(list(self.reasons)), F.col("prediction").cast("int"))
-        predicted = self.classifier.transform(_with_features(use_all_cores(returns), _words()))
-        return predicted.select(*returns.columns, reason.alias("predicted_reason"))
+        """Add `predicted_reason`: the likeliest of those that share a word with the notes.
+
+        Each different set of words is scored once.
+        """
+        wording = F.unhex(F.sha2(F.array_join("words", " "), 256))
+        worded = use_all_cores(returns).withColumn("words", _words()).withColumn("wording", wording)
+        worded = materialize(worded)
+        said = worded.select("wording", "words").distinct().withColumn("word", F.explode("words"))
+        known = said.drop("words").join(per_key(self.weights, ["word"]), "word", "left_semi")
+        sized = known.join(per_key(known, ["wording"], F.count("*").alias("known")), "wording")
+        score = F.first(F.col("prior") + F.col("known") * F.col("unseen")) + F.sum("gain")
+        scores = sized.join(self.weights, "word").groupBy("wording", "reason")
+        likeliest = most_frequent("reason", "score").alias("likeliest")
+        best = per_key(scores.agg(settled(score).alias("score")), ["wording"], likeliest)
+        predicted = F.coalesce("likeliest", F.lit(self.usual_reason)).alias("predicted_reason")
+        return worded.join(best, "wording", "left").select(*returns.columns, predicted)
 
 
 def return_reason_model(returns: DataFrame, year: int) -> DataFrame:
@@ -60,9 +80,5 @@ def return_reason_model(returns: DataFrame, year: int) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.array_distinct(F.split(F.concat_ws(" ", notes.clauses(F.col("notes"))), " "))
-
-
-def _with_features(frame: DataFrame, words: Column) -> DataFrame:
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS)
-    return hasher.transform(frame.withColumn("words", words))
+    words = F.split(F.concat_ws(" ", notes.clauses(F.col("notes"))), " ")
+    return F.sort_array(F.array_distinct(words))

@@ -21,8 +21,10 @@ from tillroll.plans.purchases import purchases
 from tillroll.schemas import LINE_KEY
 from tillroll.storage.workspace import materialize, materialize_with
 
-# Whole-number features and their ranges. Purchases alike in them are fitted as one weighted row.
-_FEATURE_RANGES = {"discount": (0, 100), "days_to_ship": (0, 30), "untimed": (0, 1)}
+SLOWEST_SHIPPING_DAYS = 30
+
+# Whole numbers. Purchases alike in them are fitted as one weighted row.
+_FEATURES = ("discount", "days_to_ship", "untimed")
 
 # A product's own record weighs as much as its family's once this many returns were expected of it.
 _PRIOR_RETURNS = 8.0
@@ -61,36 +63,47 @@ class RiskModel:
         )
 
 
-def return_risk_model(lines: DataFrame, returns: DataFrame, year: int) -> DataFrame:
-    """Learn from the purchases before `year`; give each of that year's its outcome and `risk`."""
-    described = materialize(described_purchases(lines, returns).where(F.col("year") <= year))
+def return_risk_model(
+    lines: DataFrame, returns: DataFrame, year: int, slowest_days: int = SLOWEST_SHIPPING_DAYS
+) -> DataFrame:
+    """Learn from the purchases before `year`; give each of that year's its outcome and `risk`.
+
+    Args:
+        slowest_days: Risk rises with shipping time up to here and then stays level, so that a
+            mistyped date cannot flatten the slope.
+    """
+    described = described_purchases(lines, returns, slowest_days)
+    described = materialize(described.where(F.col("year") <= year))
     model = RiskModel.fit(described.where(F.col("year") < year))
     return model.score(described.where(F.col("year") == year)).select(*LINE_KEY, "returned", "risk")
 
 
-def described_purchases(lines: DataFrame, returns: DataFrame) -> DataFrame:
+def described_purchases(
+    lines: DataFrame, returns: DataFrame, slowest_days: int = SLOWEST_SHIPPING_DAYS
+) -> DataFrame:
     """One row per purchase: its ids, first `year`, product `family`, features and `returned`."""
     slowest = F.max(F.when(days_to_ship() >= 0, days_to_ship()))
-    features = {"discount": F.avg("discount"), "days_to_ship": slowest, "untimed": slowest.isNull()}
     bought = purchases(
         with_known_discount(lines.where(has_both_ids())),
         returns,
         F.min("year_of_sale").alias("year"),
-        *(_within(value, *_FEATURE_RANGES[name]).alias(name) for name, value in features.items()),
+        _within(F.avg("discount"), 0, 100).alias("discount"),
+        _within(slowest, 0, slowest_days).alias("days_to_ship"),
+        slowest.isNull().cast("int").alias("untimed"),
     )
     # Product ids begin with their family, as in 'PAP-1000003'.
     return bought.drop("returned_at").withColumn("family", split_field(F.col("product_id"), "-", 0))
 
 
 def _fit_base_risk(training: DataFrame) -> Column:
-    cells = training.groupBy(*_FEATURE_RANGES, F.col("returned").cast("int").alias("label")).count()
+    cells = training.groupBy(*_FEATURES, F.col("returned").cast("int").alias("label")).count()
     cells, labels = materialize_with(cells, F.collect_set("label"))
     if len(labels) < 2:
         return F.lit(float(max(labels, default=0)))
-    features = array_to_vector(F.array(*_FEATURE_RANGES)).alias("features")
+    features = array_to_vector(F.array(*_FEATURES)).alias("features")
     regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5)
     model = regression.fit(cells.select(features, "label", "count"))
-    terms = (F.col(name) * float(slope) for name, slope in zip(_FEATURE_RANGES, model.coefficients))
+    terms = (F.col(name) * float(slope) for name, slope in zip(_FEATURES, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
