@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.tables import line, write_tables
-from tillroll.mining import queries
+from tillroll.mining import affinity, queries
 from tillroll.mining.affinity import product_affinity_groups
 from tillroll.mining.bundles import product_bundles
 from tillroll.mining.prices import unit_price_outliers
@@ -80,8 +80,30 @@ def test_giant_baskets_are_grouped_without_pairing_their_products(spark):
     assert_same_rows(sizes, [(1, products // 2), (products // 2, products // 2)])
 
 
-@pytest.mark.parametrize("prices_per_task", [1000, 30], ids=["in tasks", "in passes"])
-def test_outliers_are_peeled_off_until_none_is_left(spark, prices_per_task):
+def test_large_baskets_that_overlap_at_random_propose_few_pairs(spark, monkeypatch):
+    """Pairing the members of these thirty baskets would make 240 million rows."""
+    proposed, pair_counts = affinity._proposed, []
+
+    def counting(pairs, **options):
+        pair_counts.append(pairs.count())
+        return proposed(pairs, **options)
+
+    monkeypatch.setattr(affinity, "_proposed", counting)
+    product = F.format_string("P%04d", F.col("id") % 8_000).alias("product_id")
+    order = F.hex(F.floor(F.col("id") / 8_000)).alias("order_id")
+    halves = spark.range(30 * 8_000).where(F.xxhash64("id") % 2 == 0)
+    groups = product_affinity_groups(halves.select(product, order))
+    assert_same_rows(groups.groupBy("group_id", "group_size").count(), [("P0000", 8_000, 8_000)])
+    assert sum(pair_counts) < 2 * 120_000
+
+
+def test_a_product_with_an_infinite_price_keeps_its_lines(spark):
+    rows = [("P", price, 1) for price in (1.0, 2.0, 3.0, 4.0, float("inf"))]
+    lines = spark.createDataFrame(rows, "product_id string, sales double, quantity int")
+    assert unit_price_outliers(lines).first()[1:3] == (5, 0)
+
+
+def test_outliers_are_peeled_off_until_none_is_left(spark):
     generator = random.Random(11)
     prices = {
         "layered": [generator.gauss(50, 1) for _ in range(200)] + [0.5, 60, 500, 5e4, 5e9],
@@ -102,4 +124,4 @@ def test_outliers_are_peeled_off_until_none_is_left(spark, prices_per_task):
     rows = [(product, 2.0 * price, 2) for product, every in prices.items() for price in every]
     rows += [("alone", -5.0, 1), ("alone", 5.0, 0), ("alone", None, 1), (None, 5.0, 1)]
     lines = spark.createDataFrame(rows, "product_id string, sales double, quantity int")
-    assert_same_rows(unit_price_outliers(lines, prices_per_task=prices_per_task), expected)
+    assert_same_rows(unit_price_outliers(lines), expected)

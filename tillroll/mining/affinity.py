@@ -6,8 +6,10 @@ set-similarity join:
 
 * Small baskets propose and count the pairs whose popularity is close enough for a link. That is a
   bounded number of pairs per line.
-* Large baskets propose pairs only among the few products that could be linked through large
-  baskets alone. For all others they are just looked up, where they could tip a proposed pair.
+* Large baskets are looked up where they could tip a proposed pair. They propose pairs only among
+  the few products that could be linked through large baskets alone. Those are first tested against
+  one pivot per basket. Only products that are then still outside the basket's largest group are
+  paired with its other members, in blocks over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,11 +17,15 @@ from pyspark.sql import functions as F
 
 from tillroll.mining.baskets import basket_items, baskets_needed
 from tillroll.operators.components import component_roots
+from tillroll.operators.partitioning import lasting_partition_count
+from tillroll.operators.ranking import most_frequent
 from tillroll.operators.skew import per_key
 from tillroll.storage.workspace import materialize
 
 LARGE_BASKET = 32
 
+_BLOCK_MEMBERS = 256
+
 
 def product_affinity_groups(
     lines: DataFrame,
@@ -40,7 +46,7 @@ def product_affinity_groups(
             baskets_needed(F.count("*"), min_baskets, min_share).alias("needed"),
         )
     )
-    roots = component_roots(_spanning_links(items, products))
+    roots = _group_roots(items, products)
     sizes = per_key(roots, ["root"], (F.count("*") + 1).alias("size"))
     grouped = products.join(roots.withColumnRenamed("node", "product_id"), "product_id", "left")
     grouped = grouped.select("product_id", F.coalesce("root", "product_id").alias("root"))
@@ -56,8 +62,8 @@ def _with_basket_size(items: DataFrame, large_basket: int) -> DataFrame:
     return items.join(large, "order_id", "left")
 
 
-def _spanning_links(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Enough of the links, as pairs of ids, to connect exactly what all links connect."""
+def _group_roots(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The smallest product of its group, as `root`, for each other linked product as `node`."""
     # Products sort by their large baskets, so the first of a pair is the cheaper to look up.
     product = F.struct("large_baskets", F.col("product_id").alias("id"), "baskets", "needed")
     members = items.join(products.where(F.col("baskets") >= F.col("needed")), "product_id").select(
@@ -66,17 +72,18 @@ def _spanning_links(items: DataFrame, products: DataFrame) -> DataFrame:
     is_small = F.col("large_size").isNull()
     stand_ins = materialize(_stand_ins(members.where(~is_small)))
     stands_for_itself = F.col("product.id") == F.col("stand_in")
+    proposers, large_items = stand_ins.where(stands_for_itself), items.where(~is_small)
 
-    proposers = members.where(is_small).unionByName(
-        stand_ins.where(stands_for_itself).drop("stand_in")
-    )
-    pairs = materialize(_proposed_pairs(proposers))
-    return (
+    small_pairs = _pairs_in_small_baskets(members.where(is_small))
+    pairs = materialize(small_pairs.unionByName(_pairs_with_pivots(proposers)))
+    roots = component_roots(
         pairs.where(F.col("missing") <= 0)
         .select("first", "second")
-        .union(_tipped_pairs(pairs.where(F.col("missing") > 0), items.where(~is_small)))
+        .union(_tipped_pairs(pairs.where(F.col("missing") > 0), large_items))
         .union(stand_ins.where(~stands_for_itself).select("product.id", "stand_in"))
     )
+    links = materialize(_tipped_pairs(_pairs_across_groups(proposers, roots), large_items))
+    return roots if links.isEmpty() else component_roots(roots.union(links))
 
 
 def _stand_ins(large_members: DataFrame) -> DataFrame:
@@ -88,38 +95,77 @@ def _stand_ins(large_members: DataFrame) -> DataFrame:
     demanding of them has every such link that the others have, so it stands in for them.
     """
     needed = F.col("product.needed")
-    larger = Window.partitionBy("product.id").orderBy(F.desc("large_size"), "order_id")
-
-    def fingerprint(seed: int) -> Column:
-        return F.bit_xor(F.xxhash64(F.lit(seed), "order_id")).over(larger)
-
-    baskets = F.struct(F.count("*").over(larger).alias("count"), fingerprint(0), fingerprint(1))
-    proposers = (
-        large_members.where(F.col("product.large_baskets") >= needed)
-        .withColumn("larger_baskets", baskets)
-        .where(F.col("larger_baskets.count") >= needed)
+    eligible = large_members.where(F.col("product.large_baskets") >= needed)
+    hashes = {name: F.bit_xor(F.xxhash64(F.lit(name), "order_id")) for name in ("one", "two")}
+    # The window sorts a product's few different basket sizes, never its baskets.
+    by_size = eligible.groupBy("product", "large_size").agg(
+        F.count("*").alias("count"), *(value.alias(name) for name, value in hashes.items())
     )
+    larger = Window.partitionBy("product").orderBy(F.desc("large_size"))
+    count = F.sum("count").over(larger).alias("count")
+    baskets = F.struct(count, *(F.bit_xor(name).over(larger) for name in hashes))
+    sizes = by_size.select("product", "large_size", baskets.alias("larger_baskets"))
+    enough = sizes.where(F.col("larger_baskets.count") >= needed)
+    proposers = eligible.join(enough, ["product", "large_size"])
     alike = ["order_id", "larger_baskets"]
     least_demanding = F.min(F.struct(needed, "product.id"))["id"].alias("stand_in")
     return proposers.join(per_key(proposers, alike, least_demanding), alike).drop("larger_baskets")
 
 
-def _proposed_pairs(proposers: DataFrame) -> DataFrame:
+def _pairs_in_small_baskets(members: DataFrame) -> DataFrame:
     """Pairs that may be linked, with how many shared baskets are `missing` after the small ones."""
-    # With the same columns on both sides of the join, the proposers are shuffled only once.
-    member = F.col("product").withField("counts", F.col("large_size").isNull())
-    firsts, seconds = (proposers.select("order_id", member.alias(side)) for side in ("a", "b"))
+    # With the same columns on both sides of the join, the members are shuffled only once.
+    firsts, seconds = (members.select("order_id", F.col("product").alias(side)) for side in "ab")
+    pairs = firsts.join(seconds, "order_id").where(F.col("a") < F.col("b"))
+    return _proposed(pairs, counted=F.count("*"))
+
+
+def _pairs_with_pivots(proposers: DataFrame) -> DataFrame:
+    """Each proposer with that member of its basket which is the easiest to link."""
+    ease = F.struct(F.col("product.large_baskets") / F.col("product.needed"), "product")
+    pivots = per_key(proposers, ["order_id"], F.max(ease)["product"].alias("b"))
+    return _proposed(proposers.withColumnRenamed("product", "a").join(pivots, "order_id"))
+
+
+def _pairs_across_groups(proposers: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs of a basket's proposers that `roots` does not have in one group."""
+    grouped = proposers.join(roots, F.col("product.id") == F.col("node"), "left").select(
+        "order_id", "product", F.coalesce("root", "product.id").alias("group")
+    )
+    baskets = per_key(
+        grouped.groupBy("order_id", "group").count(),
+        ["order_id"],
+        most_frequent("group", "count").alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / _BLOCK_MEMBERS).alias("a_blocks"),
+        F.ceil(F.sum("count") / _BLOCK_MEMBERS).alias("b_blocks"),
+    )
+    mixed = materialize(grouped.join(baskets.where("a_blocks > 0"), "order_id"))
+    tile, tasks = ["order_id", "a_block", "b_block"], lasting_partition_count(roots.sparkSession)
+
+    def side(members: DataFrame, own: str, other: str) -> DataFrame:
+        # A fixed number of tasks, since adaptive execution sees the small input and not the pairs.
+        return members.select(
+            "order_id",
+            F.col("product").alias(own),
+            F.col("group").alias(f"{own}_group"),
+            F.pmod(F.xxhash64("product.id"), f"{own}_blocks").alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
+        ).repartition(tasks, *tile)
+
+    strays = side(mixed.where(F.col("group") != F.col("largest")), "a", "b")
+    return _proposed(strays.join(side(mixed, "b", "a"), tile).where("a_group != b_group"))
+
+
+def _proposed(pairs: DataFrame, counted: Column | int = 0) -> DataFrame:
+    """Once each, the pairs of `a` and `b` that large baskets could give what they are `missing`."""
     needed = F.greatest("a.needed", "b.needed")
-    could_link = (F.col("a") < F.col("b")) & (needed <= F.least("a.baskets", "b.baskets"))
+    first, second = F.least("a", "b"), F.greatest("a", "b")
     return (
-        firsts.join(seconds, "order_id")
-        .where(could_link)
-        .groupBy(F.col("a.id").alias("first"), F.col("b.id").alias("second"))
-        .agg(
-            (F.max(needed) - F.count_if("a.counts")).alias("missing"),
-            F.max("a.large_baskets").alias("within_reach"),
-        )
-        .where(F.col("missing") <= F.col("within_reach"))
+        pairs.where((F.col("a") != F.col("b")) & (needed <= F.least("a.baskets", "b.baskets")))
+        .groupBy(first["id"].alias("first"), second["id"].alias("second"))
+        .agg((F.max(needed) - counted).alias("missing"), F.max(first.large_baskets).alias("reach"))
+        .where(F.col("missing") <= F.col("reach"))
+        .drop("reach")
     )
 
 

@@ -7,17 +7,14 @@ the `low` and `high` end of the range on which the passes stop.
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import sum_or_zero
+from tillroll.operators.reshape import union_by_name
 from tillroll.operators.skew import per_key
 from tillroll.storage.workspace import materialize, materialize_with
 
-PRICES_PER_TASK = 100_000
-
 
 @dataclass(frozen=True)
 class OutlierRule:
@@ -27,13 +24,11 @@ class OutlierRule:
     margin: float = 0.01
 
 
-def unit_price_outliers(
-    lines: DataFrame, rule: OutlierRule = OutlierRule(), prices_per_task: int = PRICES_PER_TASK
-) -> DataFrame:
+def unit_price_outliers(lines: DataFrame, rule: OutlierRule = OutlierRule()) -> DataFrame:
     """Per product: kept_lines, outlier_lines, typical_price and outlier_sales.
 
-    Uses the lines with positive sales and quantity. Products with up to `prices_per_task` different
-    prices are settled inside a task; the others by passes over the cluster, with the same result.
+    Uses the lines with positive sales and quantity. A product drops out of the passes as soon as
+    one removes nothing from it. With an infinite price it has no deviation, and keeps all lines.
     """
     usable = F.col("product_id").isNotNull() & (F.col("sales") > 0) & (F.col("quantity") > 0)
     prices = materialize(
@@ -41,88 +36,41 @@ def unit_price_outliers(
         .groupBy("product_id", (F.col("sales") / F.col("quantity")).alias("price"))
         .agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"))
     )
-    variety = prices.groupBy("product_id").count()
-    crowded = variety.where(F.col("count") > prices_per_task).select("product_id")
-    crowded, any_crowded = materialize_with(crowded, F.count("*"))
-
-    ranged = _settle_in_tasks(prices.join(crowded, "product_id", "left_anti"), rule)
-    if any_crowded:
-        ranged = ranged.unionByName(_settle_in_passes(prices.join(crowded, "product_id"), rule))
-
-    kept_lines = F.when(_is_kept(), F.col("lines"))
-    return ranged.groupBy("product_id").agg(
-        sum_or_zero(kept_lines).alias("kept_lines"),
-        sum_or_zero(F.when(~_is_kept(), F.col("lines"))).alias("outlier_lines"),
-        _weighted_mean(F.col("price"), kept_lines).alias("typical_price"),
-        sum_or_zero(F.when(~_is_kept(), F.col("sales"))).alias("outlier_sales"),
-    )
-
-
-def _settle_in_tasks(prices: DataFrame, rule: OutlierRule) -> DataFrame:
-    """Add `low` and `high`, running the passes for a whole Arrow batch of products at a time."""
-    deviations, margin = rule.deviations, rule.margin
-
-    @F.arrow_udf("struct<low: double, high: double>")
-    def kept_range(price_lists: pa.Array, line_lists: pa.Array) -> pa.Array:
-        products = len(price_lists)
-        owner = price_lists.value_parent_indices().to_numpy()
-        price, weight = price_lists.flatten().to_numpy(), line_lists.flatten().to_numpy()
-        while True:
-            lines = np.bincount(owner, weight)[owner]
-            distance = np.abs(price - np.bincount(owner, weight * price)[owner] / lines)
-            deviation = np.sqrt(np.bincount(owner, weight * distance**2)[owner] / lines)
-            stays = ~(distance > deviations * deviation + margin)
-            if stays.all():
-                break
-            owner, price, weight = owner[stays], price[stays], weight[stays]
-        low, high = np.full(products, np.inf), np.full(products, -np.inf)
-        np.minimum.at(low, owner, price)
-        np.maximum.at(high, owner, price)
-        return pa.StructArray.from_arrays([low, high], ["low", "high"])
-
-    listed = prices.groupBy("product_id").agg(
-        F.collect_list(F.struct("price", "lines", "sales")).alias("prices")
-    )
-    ranged = listed.withColumn("kept", kept_range("prices.price", "prices.lines"))
-    return ranged.select("product_id", F.inline("prices"), "kept.low", "kept.high")
-
-
-def _settle_in_passes(prices: DataFrame, rule: OutlierRule) -> DataFrame:
-    """Add `low` and `high`. Each pass is one aggregation that leaves a single row per product."""
-    prices = materialize(prices)
-    price, weight = F.col("price"), F.col("lines")
     ranges = per_key(
         prices,
         ["product_id"],
-        F.min(price).alias("low"),
-        F.max(price).alias("high"),
-        _weighted_mean(price, weight).alias("mean"),
+        F.min("price").alias("low"),
+        F.max("price").alias("high"),
+        _weighted_mean(F.col("price"), F.col("lines")).alias("typical_price"),
     )
-    # Moments are taken about the last mean, which keeps the variance free of cancellation.
-    offset, kept_weight = price - F.col("mean"), F.when(_is_kept(), weight)
-    shift = _weighted_mean(offset, kept_weight)
-    variance = F.greatest(_weighted_mean(offset * offset, kept_weight) - shift * shift, F.lit(0.0))
-    mean, reach = F.first("mean") + shift, F.sqrt(variance) * rule.deviations + rule.margin
-    lowest, highest = F.min(F.when(_is_kept(), price)), F.max(F.when(_is_kept(), price))
-
-    unsettled = True
+    settled, unsettled = [], True
     while unsettled:
-        narrowed = (
-            prices.join(ranges, "product_id")
-            .groupBy("product_id")
-            .agg(
-                F.greatest(F.first("low"), mean - reach).alias("low"),
-                F.least(F.first("high"), mean + reach).alias("high"),
-                mean.alias("mean"),
-                ((lowest < mean - reach) | (highest > mean + reach)).alias("narrowed"),
-            )
-        )
-        ranges, unsettled = materialize_with(narrowed, F.count_if("narrowed"))
-    return prices.join(ranges.select("product_id", "low", "high"), "product_id")
+        passed = _one_pass(prices.join(ranges, "product_id"), rule)
+        passed, unsettled = materialize_with(passed, F.count_if("narrowed"))
+        settled.append(passed.where(~F.col("narrowed")))
+        ranges = passed.where("narrowed")
+    return union_by_name(settled).drop("low", "high", "narrowed")
 
 
-def _is_kept() -> Column:
-    return F.col("price").between(F.col("low"), F.col("high"))
+def _one_pass(ranged: DataFrame, rule: OutlierRule) -> DataFrame:
+    """Each product's figures within its range, the next range, and whether that has `narrowed`."""
+    price, is_kept = F.col("price"), F.col("price").between(F.col("low"), F.col("high"))
+    weight = F.when(is_kept, F.col("lines"))
+    # Moments are taken about the last mean, which keeps the variance free of cancellation.
+    offset = price - F.col("typical_price")
+    variance = _weighted_mean(offset * offset, weight) - _weighted_mean(offset, weight) ** 2
+    reach = F.sqrt(F.greatest(variance, F.lit(0.0))) * rule.deviations + rule.margin
+    mean, kept_price = _weighted_mean(price, weight), F.when(is_kept, price)
+    sticks_out = (F.min(kept_price) < mean - reach) | (F.max(kept_price) > mean + reach)
+    return ranged.groupBy("product_id").agg(
+        sum_or_zero(weight).alias("kept_lines"),
+        sum_or_zero(F.when(~is_kept, F.col("lines"))).alias("outlier_lines"),
+        mean.alias("typical_price"),
+        sum_or_zero(F.when(~is_kept, F.col("sales"))).alias("outlier_sales"),
+        F.greatest(F.first("low"), mean - reach).alias("low"),
+        F.least(F.first("high"), mean + reach).alias("high"),
+        (sticks_out & ~F.isnan(reach)).eqNullSafe(True).alias("narrowed"),
+    )
 
 
 def _weighted_mean(value: Column, weight: Column) -> Column:
