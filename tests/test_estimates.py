@@ -32,6 +32,13 @@ def test_distinct_counts_are_within_five_percent_or_two(spark, data_dir):
         assert estimated[group][1:] == pytest.approx(counts, rel=0.05, abs=2)
 
 
+def test_a_repeated_file_changes_no_distinct_count(spark, data_root):
+    lines = SalesData(spark, str(data_root / "sf0.1")).lines()
+    inputs = lines, lines.union(lines.where("feed = 'west'"))
+    once, twice = (estimates.approx_distinct_orders(rows).drop("lines") for rows in inputs)
+    assert by_group(once) == by_group(twice)
+
+
 def test_an_empty_id_is_a_value_and_null_is_not(spark):
     lines = spark.sql("SELECT 1 region, 1 year_of_sale, '' order_id, string(NULL) product_id")
     assert estimates.approx_distinct_orders(lines).first()[2:] == (1, 1, 0)

@@ -1,13 +1,14 @@
 """One-pass estimates from fixed-size sketches, where exact answers would shuffle every row."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import REGION_YEAR
 from tillroll.operators.skew import frequent_values
 
-# 2^14 HyperLogLog registers give a standard error of 0.8%.
-_LOG2_REGISTERS = 14
+# The standard error of a distinct count. Unlike hll_sketch_agg, approx_count_distinct depends on
+# the set of values alone, not on how they were split among tasks.
+_DISTINCT_ERROR = 0.0125
 
 # A quantile's rank is off by at most the group's size divided by this.
 _QUANTILE_ACCURACY = 2_500
@@ -18,8 +19,8 @@ def approx_distinct_orders(lines: DataFrame) -> DataFrame:
     """Per region and year: the lines, and about how many different orders and products."""
     return lines.groupBy(*REGION_YEAR).agg(
         F.count("*").alias("lines"),
-        _distinct_estimate(F.col("order_id")).alias("approx_orders"),
-        _distinct_estimate(F.col("product_id")).alias("approx_products"),
+        F.approx_count_distinct("order_id", _DISTINCT_ERROR).alias("approx_orders"),
+        F.approx_count_distinct("product_id", _DISTINCT_ERROR).alias("approx_products"),
     )
 
 
@@ -48,9 +49,3 @@ def approx_most_returned_products(
     )
     cut = F.col("total_returns") * (share - tolerance / 2)
     return products.where(F.col("approx_returns") >= cut)
-
-
-def _distinct_estimate(value: Column) -> Column:
-    # The sketch would skip empty text, which is a value here, so it is fed hashes.
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _LOG2_REGISTERS))
