@@ -1,4 +1,5 @@
 import csv
+import gzip
 import io
 import random
 import re
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 from tests.support.files import read_csv, typed_records, typed_value
 from tests.support.tables import add_rows, landed, read_rows
 from tillroll.schemas import ORDER_LINE, SchemaError
@@ -70,21 +71,27 @@ def by_file_name(frame):
 
 
 @pytest.mark.parametrize(
-    ("store", "whole_file_bytes"),
-    [(as_table, 1000), (as_folder, 1000), (as_folder, 0)],
+    ("store", "split_bytes"),
+    [(as_table, "1m"), (as_folder, "1m"), (as_folder, "20")],
     ids=["landing table", "whole files", "files in splits"],
 )
-def test_awkward_files(spark, tmp_path, configure, schema, store, whole_file_bytes):
-    if not whole_file_bytes:
-        configure({"spark.sql.files.maxPartitionBytes": "20"})
+def test_awkward_files(spark, tmp_path, configure, schema, store, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     landing = Landing(store(tmp_path, AWKWARD_FILES | {"empty.csv": b""}))
-    parsed = parse_csv_files(spark, landing, schema, whole_file_bytes)
+    parsed = parse_csv_files(spark, landing, schema)
 
     assert_same_rows(by_file_name(records_in(parsed)), AWKWARD_RECORDS)
     unreadable = [("empty.csv", "no header line"), ("headless.csv", "no header line")]
     assert_same_rows(by_file_name(unreadable_in(parsed)), unreadable)
 
 
+def test_a_compressed_file_reads_like_a_plain_one_without_a_window(spark, tmp_path, schema):
+    content = AWKWARD_FILES["plain + simple.csv"]
+    records = scan_csv(spark, as_folder(tmp_path, {"a.csv.gz": gzip.compress(content)}), schema)
+    assert_same_rows(records.drop("path"), [record[1:] for record in AWKWARD_RECORDS[:6]])
+    assert "Window" not in plan_of(records)
+
+
 def test_whatever_a_csv_writer_writes_is_read_back(spark, tmp_path):
     generator = random.Random(2)
     alphabet = [*'",, \t\\#\'aé', "\N{PACKAGE}", "\N{LINE SEPARATOR}", "\N{NEXT LINE}", "\0"]

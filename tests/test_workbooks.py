@@ -7,7 +7,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.files import read_workbook, typed_records, workbook, workbook_from_xml
 from tests.support.tables import add_rows, landed, read_rows
 from tillroll.plans.queries import unpivot_quota_workbook
-from tillroll.schemas import ORDER_LINE
+from tillroll.schemas import ORDER_LINE, RETURN
 from tillroll.sources import queries
 from tillroll.sources.workbooks import scan_excel
 
@@ -87,6 +87,19 @@ def test_damaged_workbooks_give_no_records_and_are_reported(spark, scan, databas
     assert listed == ["1.xlsx", "2.xlsx", "3.xlsx"]
 
 
+def test_a_blank_first_row_does_not_make_a_record_the_header(spark, tmp_path):
+    content = workbook([None], ["Order ID"], ["A"])
+    data_dir = add_rows(tmp_path, workbook_files=[landed("a.xlsx", "returns", content)])
+    rows = queries.scan_excel_as_text(spark, data_dir).select("sheet_row", "order_id")
+    assert_same_rows(rows, [(2, None), (3, None)])
+
+
+def test_the_returns_columns_are_there_when_nothing_is_readable(spark, tmp_path):
+    data_dir = add_rows(tmp_path, workbook_files=[landed("a.xlsx", "returns", b"")])
+    rows = queries.scan_excel_as_text(spark, data_dir)
+    assert rows.isEmpty() and rows.dtypes[2:] == [(name, "string") for name in RETURN.names]
+
+
 def test_a_sheet_longer_than_one_batch_is_read_whole(scan):
     records = scan(workbook(["N"], *([number] for number in range(25_000))), schema="n int")
     assert_same_rows(records, [(number + 2, number) for number in range(25_000)])

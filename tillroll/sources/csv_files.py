@@ -7,12 +7,13 @@ with built-in expressions, inside the JVM.
 Files are UTF-8 with an optional byte order mark and hold one record per line, ending in LF or
 CRLF. Empty lines are no records. Empty fields and those that a short record lacks are null, and
 surplus fields are ignored. A file whose first line is empty has no header and gives no records.
+Plain files of every size go through Spark's text source, which splits and decompresses them.
 """
 
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -20,11 +21,9 @@ from tillroll.functions.dates import parse_iso_date
 from tillroll.functions.numbers import parse_integer, parse_number
 from tillroll.functions.text import column_named, null_if_empty, snake_case, trim_spaces
 from tillroll.operators.skew import per_key
-from tillroll.sources.landing import Landing, as_landing, path_of, spread_files
+from tillroll.sources.landing import Landing, as_landing, files_without_rows, path_of, spread_files
 from tillroll.sources.parsed import PROBLEM, forbid_reserved, records_in, typed
-
-# Plain files above this size are read in splits by many tasks.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+from tillroll.storage.workspace import materialize
 
 _FIRST_LINE = r"\A\x{FEFF}?+([^\n]*[^\r\n])"
 _LATER_LINE = r"\n([^\n]*[^\r\n])"
@@ -48,10 +47,7 @@ Layout = Callable[[Column], Column]
 
 
 def scan_csv(
-    spark: SparkSession,
-    source: Landing | str,
-    schema: StructType | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, source: Landing | str, schema: StructType | None = None
 ) -> DataFrame:
     """One row per record: the file's `path`, then the columns of `schema`, found by header name.
 
@@ -60,19 +56,14 @@ def scan_csv(
     """
     landing = as_landing(source)
     if schema is None:
-        schema = _inferred_schema(_split_lines(spark, landing, _column_names, whole_file_bytes))
-    return records_in(parse_csv_files(spark, landing, schema, whole_file_bytes))
+        schema = _inferred_schema(_split_lines(spark, landing, _column_names))
+    return records_in(parse_csv_files(spark, landing, schema))
 
 
-def parse_csv_files(
-    spark: SparkSession,
-    landing: Landing,
-    schema: StructType,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
+def parse_csv_files(spark: SparkSession, landing: Landing, schema: StructType) -> DataFrame:
     """The parsed rows, as in tillroll.sources.parsed, of the files in `landing`."""
     forbid_reserved(schema, "path")
-    lines = _split_lines(spark, landing, partial(_positions, schema), whole_file_bytes)
+    lines = _split_lines(spark, landing, partial(_positions, schema))
     fields, positions = F.col("fields"), F.col("layout")
     texts = lines.where(fields.isNotNull() | positions.isNull()).select(
         "path",
@@ -88,7 +79,7 @@ def infer_column_types(spark: SparkSession, source: Landing | str) -> DataFrame:
     Returns feed, column_name, inferred_type, filled_values and null_values. Outer spaces are
     ignored, one odd value anywhere widens the type, and a column without values is a string.
     """
-    cells = _cells(_split_lines(spark, as_landing(source), lambda header: header, WHOLE_FILE_BYTES))
+    cells = _cells(_split_lines(spark, as_landing(source), lambda header: header))
     return cells.groupBy("feed", "column_name").agg(
         _narrowest_type(trim_spaces(F.col("value"))).alias("inferred_type"),
         F.count("value").alias("filled_values"),
@@ -120,24 +111,22 @@ def _unquoted(field: Column) -> Column:
     return F.when(is_quoted, inner).otherwise(field)
 
 
-def _split_lines(
-    spark: SparkSession, landing: Landing, layout: Layout, whole_file_bytes: int
-) -> DataFrame:
+def _split_lines(spark: SparkSession, landing: Landing, layout: Layout) -> DataFrame:
     """One row per record: path, feed, its file's `layout`, and its `fields` as text.
 
     Rows with null `fields` are no records; they make a header known even if nothing follows it.
     A file without a header gives a single such row, with a null `layout`.
     """
-    lines = _whole_file_lines(landing.files(spark, whole_file_bytes), layout)
-    if not landing.is_table:
+    if landing.is_table:
+        lines = _packed_file_lines(landing.files(spark), layout)
+    else:
         text = spark.read.text(landing.location, lineSep="\n", recursiveFileLookup=True)
-        large = text.where(F.col("_metadata.file_size") > whole_file_bytes)
-        lines = lines.unionByName(_split_file_lines(large, landing.feed_label, layout))
+        lines = _plain_file_lines(text, landing.feed_label, layout)
     return lines.withColumn("fields", _computed_once(split_fields(F.col("line")))).drop("line")
 
 
-def _whole_file_lines(files: DataFrame, layout: Layout) -> DataFrame:
-    """Lines of files that are read whole. Long files are cut into pieces for several tasks."""
+def _packed_file_lines(files: DataFrame, layout: Layout) -> DataFrame:
+    """Lines of the files in a landing table. Long files are cut into pieces for several tasks."""
     text = F.col("content").cast("string")
     pieces = F.when(F.octet_length(text) <= _PIECE_LENGTH, F.array(text)).otherwise(
         F.regexp_extract_all(text, F.lit(_PIECE))
@@ -150,24 +139,29 @@ def _whole_file_lines(files: DataFrame, layout: Layout) -> DataFrame:
     return headed.where(has_header | (F.col("number") == 0)).select("path", "feed", "layout", line)
 
 
-def _split_file_lines(text: DataFrame, feed: Column, layout: Layout) -> DataFrame:
-    """Lines of files that are read in splits, each joined with the first line of its file."""
-    numbered = text.select(
-        path_of(F.col("_metadata.file_path")),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("number"),
-        "value",
-    )
-    in_first_split, is_header = F.col("split") == 0, F.col("is_header")
-    header = header_line(F.min_by("value", "number")).alias("header")
-    headers = per_key(numbered.where(in_first_split), ["path"], header).select(
-        "path", _layout_of(F.col("header"), layout).alias("layout")
-    )
-    opens_split = F.row_number().over(Window.partitionBy("path", "split").orderBy("number")) == 1
-    marked = numbered.withColumn("is_header", in_first_split & opens_split)
-    lines = marked.join(headers, "path").where(is_header | F.col("layout").isNotNull())
-    line = F.when(~is_header, null_if_empty(F.rtrim("value", F.lit("\r"))))
-    return lines.select("path", feed, "layout", F.make_valid_utf8(line).alias("line"))
+def _plain_file_lines(text: DataFrame, feed: Column, layout: Layout) -> DataFrame:
+    """Lines of plain files, each joined with the first line of its file.
+
+    Lines have no number that holds from one scan to the next. So those that equal the first are
+    counted, and all but one of them are records.
+    """
+    path, split = path_of(F.col("_metadata.file_path")), F.col("_metadata.file_block_start")
+    lines = text.select(path, (split == 0).alias("opens_file"), "value")
+    numbered = lines.where("opens_file").withColumn("number", F.monotonically_increasing_id())
+    firsts = materialize(per_key(numbered, ["path"], F.min_by("value", "number").alias("first")))
+    headers = firsts.withColumn("layout", _layout_of(header_line(F.col("first")), layout))
+
+    headed = lines.join(headers.where(F.col("layout").isNotNull()), "path")
+    like_header = F.col("opens_file") & (F.col("value") == F.col("first"))
+    repeats = headed.where(like_header).groupBy("path", "layout", "value").count()
+    repeats = repeats.where("count > 1").select("*", F.explode(F.sequence(F.lit(2), "count")))
+    line = F.make_valid_utf8(null_if_empty(F.rtrim("value", F.lit("\r")))).alias("line")
+    others = headed.where(~like_header)
+    records, more = (rows.select("path", "layout", line) for rows in (others, repeats))
+
+    files = headers.unionByName(files_without_rows(text, firsts), allowMissingColumns=True)
+    everything = records.union(more).unionByName(files, allowMissingColumns=True)
+    return everything.select("path", feed, "layout", "line")
 
 
 def _layout_of(header: Column, layout: Layout) -> Column:

@@ -3,7 +3,9 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillroll import schemas
 from tillroll.sources.landing import Landing
@@ -44,8 +46,17 @@ class Dataset:
         return self.spark.read.parquet(self.location(table))
 
     def declared(self, table: str) -> DataFrame:
-        """`table` with its declared columns, at no cost to open. Absent columns read as null."""
-        return self.spark.read.schema(DECLARED_SCHEMAS[table]).parquet(self.location(table))
+        """`table` with its declared columns. Raises SchemaError if it lacks one."""
+        return self.spark.read.schema(self.checked_schema(table)).parquet(self.location(table))
+
+    def checked_schema(self, table: str) -> StructType:
+        """The declared schema of `table`, whose columns it must have unless it has no file yet."""
+        try:
+            schemas.require_columns(self.stored(table), DECLARED_SCHEMAS[table].names, table)
+        except AnalysisException as error:
+            if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+                raise
+        return DECLARED_SCHEMAS[table]
 
     def feed(self, name: str) -> DataFrame:
         """One order feed."""

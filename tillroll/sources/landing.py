@@ -9,7 +9,6 @@ A landing location takes one of two forms:
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -50,17 +49,16 @@ class Landing:
         """The `feed` column of plain files."""
         return F.lit(self.feeds[0] if self.feeds else None).cast("string").alias("feed")
 
-    def files(self, spark: SparkSession, max_bytes: int | None = None) -> DataFrame:
+    def files(self, spark: SparkSession) -> DataFrame:
         """One row per file: path, feed, arrived_at, content.
 
-        Plain files larger than `max_bytes` are left out, and empty ones have no arrival time.
+        Empty plain files have no arrival time.
         """
         if self.is_table:
             return self._packed_files(spark.read, self.location)
         found = _binary_files(spark.read, self.location)
-        empty = _empty_files(found).select("path", self.feed_label, F.lit(b"").alias("content"))
-        if max_bytes is not None:
-            found = found.where(F.col("length") <= max_bytes)
+        empty = files_without_rows(found, found.select(path_of(F.col("_metadata.file_path"))))
+        empty = empty.select("path", self.feed_label, F.lit(b"").alias("content"))
         return self._as_landed(found).unionByName(empty, allowMissingColumns=True)
 
     def file_stream(self, reader: DataStreamReader) -> DataFrame:
@@ -100,6 +98,19 @@ def path_of(uri: Column) -> Column:
     return F.url_decode(F.replace(without_empty_host, F.lit("+"), F.lit("%2B"))).alias("path")
 
 
+def files_without_rows(scan: DataFrame, with_rows: DataFrame) -> DataFrame:
+    """The `path` of each file of `scan` that `with_rows` lacks.
+
+    No task opens an empty file, so only the listing that Spark has made for the scan knows of it.
+    That listing becomes a table without leaving the JVM.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(uris.toDF(), spark).select(path_of(F.col("value")))
+    return listed.join(with_rows, "path", "left_anti")
+
+
 def _binary_files(reader: Reader, location: str) -> DataFrame:
     return (
         reader.format("binaryFile")
@@ -107,10 +118,3 @@ def _binary_files(reader: Reader, location: str) -> DataFrame:
         .option("recursiveFileLookup", True)
         .load(location)
     )
-
-
-def _empty_files(found: DataFrame) -> DataFrame:
-    """The paths that Spark has listed for `found` but reads no row from."""
-    uris = pa.table({"uri": pa.array(found.inputFiles(), pa.string())})
-    listed = found.sparkSession.createDataFrame(uris).select(path_of(F.col("uri")))
-    return listed.join(found.select(path_of(F.col("_metadata.file_path"))), "path", "left_anti")

@@ -1,8 +1,10 @@
 """The file readers over a folder of landing tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.schemas import ORDER_LINE
+from tillroll.operators.cleaning import lead_with
+from tillroll.schemas import ORDER_LINE, RETURN
 from tillroll.sources import csv_files, workbooks
 from tillroll.sources.dataset import Dataset
 from tillroll.sources.parsed import UNREADABLE_TABLE
@@ -30,7 +32,9 @@ def scan_excel(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_excel_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns workbooks as text columns named by their headers, traceable to file and row."""
     landing = Dataset(spark, data_dir).workbook_landing("returns")
-    return workbooks.scan_excel(spark, landing, unreadable_table=_unreadable_table(spark))
+    rows = workbooks.scan_excel(spark, landing, unreadable_table=_unreadable_table(spark))
+    absent = {name: F.lit(None).cast("string") for name in RETURN.names if name not in rows.columns}
+    return lead_with(rows.withColumns(absent), ["path", "sheet_row", *RETURN.names])
 
 
 def _unreadable_table(spark: SparkSession) -> str:

@@ -1,6 +1,6 @@
 """Loading XLSX workbooks, many at a time.
 
-The data is on each workbook's first sheet in tab order, under a header row. Absent cells, empty
+The data is on each workbook's first sheet in tab order, with row 1 as header. Absent cells, empty
 text and error cells are null, a formula gives its stored result, and a row without any value is
 no record. A damaged workbook gives no records and is reported. A workbook cannot be split, so
 parallelism comes from their number.

@@ -93,7 +93,7 @@ def _sheet_rows(archive: zipfile.ZipFile, names: Sequence[str] | None) -> Iterat
     for row in _elements(archive, parts[link], namespace + "row"):
         number = int(row.get("r", number + 1))
         texts, numbers = _row_cells(row, shared, namespace)
-        if not header:
+        if number == 1:
             for column, text in texts.items():
                 header.setdefault(text.lower().replace(" ", "_"), column)
         elif names is None:
