@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, plan_of
 from tillroll.schemas import SchemaError
+from tillroll.sources.dataset import Dataset
 from tillroll.storage import catalog, workspace
 from tillroll.storage.filesystem import SharedPath
 from tillroll.storage.releases import Releases
+from tillroll.streaming.sources import StreamingDataset
 
 
 @pytest.fixture
@@ -36,6 +38,33 @@ def test_overwriting_gets_past_a_killed_runs_folder_and_leaves_it(spark, databas
     assert spark.read.parquet(leftover).count() == 9
 
 
+def test_a_new_session_can_tell_which_copy_is_current(spark, database, database_folder):
+    for rows in (1, 2, 3):
+        # A new database over the same folder is what a session with a new catalog sees.
+        spark.sql(f"CREATE DATABASE {database}_{rows} LOCATION '{database_folder}'")
+        catalog.overwrite_table(spark.range(rows), f"{database}_{rows}.result")
+        current = catalog.current_location(spark, f"{database}.result")
+        assert spark.read.parquet(current).count() == rows
+
+
+@pytest.mark.parametrize(
+    "write",
+    [
+        partial(catalog.overwrite_table, partition_by=["part"]),
+        partial(catalog.overwrite_partition, column="part", value=1),
+    ],
+    ids=["table", "partition"],
+)
+def test_a_failed_write_leaves_the_earlier_rows(spark, database, write):
+    name, rows = f"{database}.result", spark.range(3).withColumn("part", F.lit(1))
+    catalog.overwrite_table(rows, name, partition_by=["part"])
+    with pytest.raises(Exception, match="broken"):
+        write(rows.where(F.assert_true(F.col("id") < 2, "broken").isNull()), name)
+    assert_same_rows(spark.table(name), rows)
+    write(rows.limit(1), name)
+    assert spark.table(name).count() == 1 and len(spark.catalog.listTables(database, "draft*")) == 0
+
+
 def test_a_table_that_the_catalog_forgot_is_found_again(spark, database, database_folder):
     rows = spark.sql("SELECT 'kept' AS note, 7 AS part")
     rows.write.partitionBy("part").parquet(str(database_folder / "history"))
@@ -101,6 +130,14 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(cluster)
 
 
+@pytest.mark.parametrize("kind", [Dataset, StreamingDataset])
+def test_a_stored_table_must_have_its_declared_columns(spark, tangled_dir, tmp_path, kind):
+    west = Dataset(spark, tangled_dir).feed("west")
+    west.drop("sales").write.parquet(str(tmp_path / "orders_west.parquet"))
+    with pytest.raises(SchemaError, match="orders_west: sales"):
+        kind(spark, str(tmp_path)).feed("west")
+
+
 def test_a_json_file_is_created_only_once(spark, tmp_path):
     record = SharedPath(spark, str(tmp_path)) / "record.json"
     record.create_json({"first": "é"})

@@ -2,8 +2,9 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.support.files import typed_records, workbook
 from tests.support.tables import (
     add_rows,
@@ -14,12 +15,11 @@ from tests.support.tables import (
     tangled_rows,
     write_tables,
 )
-from tillroll.plans.sales_data import SalesData
 from tillroll.schemas import RETURN
 from tillroll.sources.dataset import DECLARED_SCHEMAS
 from tillroll.sources.landing import Landing
 from tillroll.streaming import orders, queries
-from tillroll.streaming.returns import MatchBalance, start_returns_match
+from tillroll.streaming.returns import new_matches, start_returns_match
 from tillroll.streaming.sinks import StreamTarget
 from tillroll.streaming.sources import StreamingDataset
 from tillroll.streaming.workbooks import start_workbook_load
@@ -81,18 +81,27 @@ def test_a_lagging_feed_still_finds_its_returns(spark, tmp_path, target):
     assert_same_rows(target.read(spark).select("loaded_at", "received_at"), [(on(3), on(0))])
 
 
-def test_rows_leave_the_state_once_no_partner_can_come(spark, tmp_path, target):
+def test_a_batch_meets_only_the_stored_rows_near_it_in_time(spark, tmp_path, target):
     folder = tmp_path / "tables"
-    for year in (2015, 2016, 2017):
-        now = datetime(year, 1, 1)
+    for now in (datetime(2015, 1, 1), datetime(2017, 1, 1), datetime(2015, 2, 1)):
         others = {f"orders_{feed}": [line(loaded_at=now)] for feed in ("west", "east", "south")}
         central, returns = [central_line(loaded_at=now)], [returned(at=now)]
         add_rows(folder, orders_central=central, order_returns=returns, **others)
     data = StreamingDataset(spark, str(folder), files_per_batch=1)
     query = start_returns_match(data.feeds(), data.returns(), target)
     query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsRemoved == 5
-    assert target.read(spark).count() == 9
+    assert not query.lastProgress.stateOperators and target.read(spark).count() == 15
+    files = new_matches(spark.table(f"{target.table}_arrivals"), 2).inputFiles()
+    assert {Path(file).parents[2].name for file in files} == {"batch_id=0", "batch_id=2"}
+
+
+def test_a_backlog_of_unordered_files_is_matched_in_several_batches(spark, tmp_path):
+    tables = tangled_rows()
+    for part in range(6):
+        add_rows(tmp_path, **{table: tables[table][part::6] for table in DECLARED_SCHEMAS})
+    matched = queries.stream_returns_match(spark, str(tmp_path))
+    assert len({Path(file).parent for (file,) in matched.select(F.input_file_name()).collect()}) > 1
+    assert_matches_sql(matched, queries.stream_returns_match, str(tmp_path))
 
 
 def test_the_match_window_ignores_clock_changes(spark, tmp_path, configure):
@@ -109,20 +118,19 @@ def test_the_match_window_ignores_clock_changes(spark, tmp_path, configure):
     assert_same_rows(matched, [(moment,) for moment in inside])
 
 
-def test_hot_keys_stay_spread_as_they_were_when_the_stream_began(spark, tmp_path, target):
-    tables = tangled_rows()
-    returns = tables.pop("order_returns")
-    data_dir = write_tables(tmp_path / "tables", **tables, order_returns=returns[1::2])
-    stored, data = SalesData(spark, data_dir), StreamingDataset(spark, data_dir)
-    measured = MatchBalance.measure(stored.lines(), stored.returns(), rows_per_slice=1)
-    assert measured.lines.slices > 1 and measured.returns.slices > 1
-
-    for balance, arriving in [(measured, []), (MatchBalance(), returns[::2])]:
-        add_rows(data_dir, order_returns=arriving)
-        start_returns_match(
-            data.feeds(), data.returns(), target, balance, disorder="9999 days"
-        ).awaitTermination()
-    assert_matches_sql(target.read(spark), queries.stream_returns_match, data_dir)
+def test_a_key_that_turns_hot_later_is_split(spark, tmp_path, target, configure):
+    data = StreamingDataset(spark, write_tables(tmp_path / "tables", order_returns=[returned()]))
+    start_returns_match(data.feeds(), data.returns(), target).awaitTermination()
+    for feed in ("west", "east", "south"):
+        add_rows(data.folder, **{f"orders_{feed}": [line(sales=amount) for amount in range(3_000)]})
+    start_returns_match(data.feeds(), data.returns(), target).awaitTermination()
+    assert target.read(spark).count() == 9_000
+
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    configure({f"spark.sql.adaptive.{size}": "4k" for size in sizes})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pairs = new_matches(spark.table(f"{target.table}_arrivals"), 1)
+    assert "skew=true" in plan_of(pairs, executed=True)
 
 
 def test_workbooks_landing_in_a_folder_are_loaded_once(spark, tmp_path, target, database):

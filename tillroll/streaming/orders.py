@@ -9,7 +9,6 @@ from tillroll.plans.central import clean_catalog_orders
 from tillroll.plans.lines import combine_feeds, order_lines
 from tillroll.schemas import ORDER_LINE
 from tillroll.sources.dataset import Feeds
-from tillroll.storage.catalog import ensure_table
 from tillroll.streaming.sinks import StreamTarget, batch_appender
 
 LATE_AFTER_DAYS = 30
@@ -54,10 +53,8 @@ def start_daily_sales(feeds: Feeds, target: StreamTarget) -> StreamingQuery:
     """Keep a table of daily_sales current, letting late lines correct past days.
 
     The table has one row per region and day however many lines there are, so each batch rewrites
-    it from the stream's state.
+    it from the stream's state. It has a single partition, which a failed batch leaves as it was.
     """
     totals = daily_sales(combine_feeds(feeds))
-    ensure_table(totals.sparkSession, target.table, totals.schema)
-    return target.for_each_batch(
-        totals, "complete", lambda batch, _: batch.write.insertInto(target.table, overwrite=True)
-    )
+    write_partition = batch_appender(totals.sparkSession, target.table, totals.schema)
+    return target.for_each_batch(totals, "complete", lambda batch, _: write_partition(batch, 0))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.plans.sales_data import SalesData
 from tillroll.schemas import RETURN
 from tillroll.storage.workspace import new_database, new_folder
 from tillroll.streaming import orders, returns, workbooks
@@ -31,12 +30,10 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_returns_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of an order line and a return of it that arrive within 90 days of each other."""
-    # Stored files need not be in order of arrival. Within one batch, no row can be too late.
-    streams = StreamingDataset(spark, data_dir, files_per_batch=None)
-    stored = SalesData(spark, data_dir)
-    balance = returns.MatchBalance.measure(stored.lines(), stored.returns())
+    cores = spark.sparkContext.defaultParallelism
+    streams = StreamingDataset(spark, data_dir, files_per_batch=cores)
     target = _target(spark, "matched_returns")
-    query = returns.start_returns_match(streams.feeds(), streams.returns(), target, balance)
+    query = returns.start_returns_match(streams.feeds(), streams.returns(), target)
     return _drain(spark, query, target)
 
 

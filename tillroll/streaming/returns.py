@@ -1,6 +1,10 @@
-"""Matching the stream of returns with the streams of order lines, whichever arrives first."""
+"""Matching the stream of returns with the streams of order lines, whichever arrives first.
+
+The stream keeps no state and has no watermark. Each batch is stored by period of arrival, and then
+joined with the stored rows of the periods around it. So files may come in any order, and adaptive
+execution splits a hot key whenever it turns up.
+"""
 
-from dataclasses import asdict, dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,91 +12,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import epoch_micros
-from tillroll.operators.skew import ROWS_PER_SLICE, HotKeys
+from tillroll.operators.cleaning import require_not_null, set_constant
 from tillroll.plans.lines import combine_feeds
 from tillroll.schemas import LINE_KEY
 from tillroll.sources.dataset import Feeds
-from tillroll.storage.filesystem import SharedPath
-from tillroll.streaming.sinks import StreamTarget
+from tillroll.storage.catalog import scan_table
+from tillroll.streaming.sinks import BATCH_COLUMN, StreamTarget, batch_appender
 
 MATCH_WINDOW = timedelta(days=90)
 
-_MATCH_KEY = [*LINE_KEY, "line_slice", "return_slice"]
-
+_SIDES = {"line": ["region", "sales", "loaded_at"], "return": ["return_reason", "received_at"]}
 
-@dataclass(frozen=True)
-class MatchBalance:
-    """The hot keys of both sides of the match, whose state is spread over many partitions."""
 
-    lines: HotKeys = HotKeys(tuple(LINE_KEY))
-    returns: HotKeys = HotKeys(tuple(LINE_KEY))
+def start_returns_match(
+    feeds: Feeds, returns: DataFrame, target: StreamTarget, window: timedelta = MATCH_WINDOW
+) -> StreamingQuery:
+    """Append each pair of an order line and a return of it that arrive within `window`.
 
-    @classmethod
-    def measure(
-        cls, lines: DataFrame, returns: DataFrame, rows_per_slice: int = ROWS_PER_SLICE
-    ) -> "MatchBalance":
-        """Find the hot keys among the lines and returns stored so far."""
-        return cls(*(HotKeys.measure(side, LINE_KEY, rows_per_slice) for side in (lines, returns)))
+    The rows seen so far lie in `<table>_arrivals`, in periods as long as `window`. Drop a period's
+    partitions once no file can bring rows of it or of its neighbours.
+    """
+    spark, arrivals_table = returns.sparkSession, f"{target.table}_arrivals"
+    lines, returns = (
+        set_constant(rows.select(*LINE_KEY, *columns), "side", side)
+        for rows, (side, columns) in zip((combine_feeds(feeds), returns), _SIDES.items())
+    )
+    events = require_not_null(lines.unionByName(returns, allowMissingColumns=True), LINE_KEY)
+    append_matches = batch_appender(spark, target.table, events.drop("side").schema)
 
-    def spread(self, lines: DataFrame, returns: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Give both sides the slice columns on which each line and return meet exactly once."""
-        lines = self.lines.scatter(lines, "line_slice")
-        returns = self.returns.scatter(returns, "return_slice")
-        return (
-            self.returns.replicate(lines, "return_slice"),
-            self.lines.replicate(returns, "line_slice"),
-        )
+    moment = epoch_micros(F.coalesce("loaded_at", "received_at")).cast("decimal(20)")
+    period = F.floor(moment / (max(window, timedelta(days=1)) // timedelta(microseconds=1)))
+    events = events.withColumn("period", period.cast("int")).where(F.col("period").isNotNull())
+    store = batch_appender(spark, arrivals_table, events.schema, ["side", "period"])
 
-    def as_first_used(self, checkpoint: SharedPath) -> "MatchBalance":
-        """The balance that the state in `checkpoint` was laid out by; this one, if it is new."""
-        record = checkpoint / "hot_keys.json"
-        if not record.exists():
-            record.create_json(asdict(self))
-        return MatchBalance(**{side: HotKeys(**hot) for side, hot in record.read_json().items()})
+    def match(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        spark.catalog.refreshTable(arrivals_table)
+        append_matches(new_matches(scan_table(spark, arrivals_table), batch_id, window), batch_id)
 
+    return target.for_each_batch(events, "append", match)
 
-def start_returns_match(
-    feeds: Feeds,
-    returns: DataFrame,
-    target: StreamTarget,
-    balance: MatchBalance = MatchBalance(),
-    window: timedelta = MATCH_WINDOW,
-    disorder: str = "1 day",
-) -> StreamingQuery:
-    """Append each pair of an order line and a return of it that arrive within `window`.
 
-    Rows leave the state once no partner can still come. For that, each stream must be in order of
-    its arrival time, give or take `disorder`; one stream may lag behind another by any amount.
+def new_matches(arrivals: DataFrame, batch_id: int, window: timedelta = MATCH_WINDOW) -> DataFrame:
+    """The pairs that batch `batch_id` of the stored `arrivals` completes."""
+    batch = F.col(BATCH_COLUMN)
+    new = arrivals.where(batch == batch_id)
+    periods = new.select("side", "period").distinct().collect()
 
-    Args:
-        balance: Keys to spread, since adaptive execution does not reach into a stream's state.
-            Only the value at a checkpoint's first start counts.
-    """
-    balance = balance.as_first_used(SharedPath(returns.sparkSession, target.checkpoint))
-
-    # A watermark on the union would let the fastest feed declare the others late.
-    timed = {name: _timed(feed, "loaded_at", disorder) for name, feed in feeds.items()}
-    lines = combine_feeds(timed).select(*LINE_KEY, "region", "sales", "loaded_at", "instant")
-    returns = returns.select(*LINE_KEY, "return_reason", "received_at")
-    lines, returns = balance.spread(lines, _timed(returns, "received_at", disorder))
-
-    loaded, received = F.col("line.instant"), F.col("return.instant")
-    # Spark expires state by the first bound, whose days follow the session's clock changes; hence
-    # its slack. The second bound is exact.
-    reach = F.lit(window + timedelta(days=1))
-    conditions = [
-        *(F.col(f"line.{key}") == F.col(f"return.{key}") for key in _MATCH_KEY),
-        received.between(loaded - reach, loaded + reach),
-        F.abs(F.col("received_at") - F.col("loaded_at")) <= F.lit(window),
-    ]
-    matches = lines.alias("line").join(returns.alias("return"), conditions)
-    line_key = (f"line.{key}" for key in LINE_KEY)
-    return target.append(
-        matches.select(*line_key, "region", "sales", "loaded_at", "return_reason", "received_at")
-    )
+    def near_new(side: str) -> DataFrame:
+        wanted = {period + step for own, period in periods if own == side for step in (-1, 0, 1)}
+        return arrivals.where(F.col("period").isin(sorted(wanted)))
 
+    def pairs(*sources: DataFrame) -> DataFrame:
+        lines, returns = (
+            rows.where(F.col("side") == side).select(*LINE_KEY, *columns)
+            for rows, (side, columns) in zip(sources, _SIDES.items())
+        )
+        return lines.join(returns, LINE_KEY)
 
-def _timed(stream: DataFrame, arrival: str, disorder: str) -> DataFrame:
-    """Add the arrival time as a watermarked `instant`. Watermarks need a timestamp with a zone."""
-    instant = F.timestamp_micros(epoch_micros(F.col(arrival)))
-    return stream.withColumn("instant", instant).withWatermark("instant", disorder)
+    of_new_lines = pairs(new, near_new("line").where(batch <= batch_id))
+    of_earlier_lines = pairs(near_new("return").where(batch < batch_id), new)
+    in_time = F.abs(F.col("received_at") - F.col("loaded_at")) <= F.lit(window)
+    return of_new_lines.union(of_earlier_lines).where(in_time)

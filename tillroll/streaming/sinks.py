@@ -1,7 +1,7 @@
 """Writing streams to tables so that a batch replayed after a stop counts once."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -68,14 +68,14 @@ class StreamTarget:
 
 
 def batch_appender(
-    spark: SparkSession, table: str, schema: StructType
+    spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str] = ()
 ) -> Callable[[DataFrame, int], None]:
     """Create `table` if absent, and return a function that appends a batch to it.
 
-    Each batch has its own partition, which a replay overwrites.
+    Each batch has its own partition, which a replay overwrites and `partition_by` divides further.
     """
     stored = StructType([*schema, StructField(BATCH_COLUMN, LongType())])
-    ensure_table(spark, table, stored, partition_by=[BATCH_COLUMN])
+    ensure_table(spark, table, stored, partition_by=[BATCH_COLUMN, *partition_by])
     return lambda batch, batch_id: overwrite_partition(batch, table, BATCH_COLUMN, batch_id)
 
 

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader
 
-from tillroll.sources.dataset import DECLARED_SCHEMAS, Dataset
+from tillroll.plans.lines import order_lines
+from tillroll.sources.dataset import Dataset
 from tillroll.sources.landing import as_glob
 
 
@@ -21,11 +22,17 @@ class StreamingDataset(Dataset):
 
     def declared(self, table: str) -> DataFrame:
         """`table` as a stream."""
-        return self.reader().schema(DECLARED_SCHEMAS[table]).parquet(as_glob(self.location(table)))
+        reader = self.reader().schema(self.checked_schema(table))
+        return reader.parquet(as_glob(self.location(table)))
+
+    def lines(self) -> DataFrame:
+        """The stream of all order lines; see tillroll.plans.lines.order_lines."""
+        return order_lines(self.feeds())
 
     def reader(self) -> DataStreamReader:
         """A stream reader that keeps to this dataset's batch size."""
-        reader = self.spark.readStream
+        # By default, a file that is moved in with a date over a week old is passed over.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader
