@@ -1,16 +1,21 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.support.tables import add_rows, line, returned, write_tables
 from tillroll.incremental import current_orders, queries, return_status, running_totals
 from tillroll.incremental.arrivals import catch_up
+from tillroll.incremental.changes import publish_changes
+from tillroll.incremental.keyed_table import compact_tables
 from tillroll.incremental.ledger import Ledger
 from tillroll.incremental.year_rebuild import publish_by_year, rebuild_year
 from tillroll.plans.sales_data import SalesData
+from tillroll.streaming.sources import StreamingDataset
 
 JANUARY, FEBRUARY, MARCH = (datetime(2017, month, 1) for month in (1, 2, 3))
 
@@ -19,7 +24,7 @@ def merge_orders(increment, lines, returns):
     current_orders.merge_delivery(increment, lines)
 
 
-@pytest.mark.parametrize(
+each_merge = pytest.mark.parametrize(
     ("change", "current", "query"),
     [
         (merge_orders, current_orders.current_lines, queries.order_lines_upsert),
@@ -32,6 +37,59 @@ def merge_orders(increment, lines, returns):
     ],
     ids=["orders", "return status", "totals"],
 )
+
+
+@each_merge
+def test_late_rows_survive_a_stop_and_compaction(spark, database, tmp_path, change, current, query):
+    first = {"orders_west": [line(loaded_at=MARCH)], "order_returns": [returned(at=MARCH)]}
+    data = StreamingDataset(spark, write_tables(tmp_path, **first))
+    arrivals = {"loaded_at": data.lines(), "received_at": data.returns()}
+    catch_up(Ledger(spark, database), change, arrivals)
+
+    def stops_in_the_second_window(increment, *inputs):
+        change(increment, *inputs)
+        if increment.number == 3:
+            raise InterruptedError
+
+    add_rows(
+        tmp_path,
+        orders_east=[line("lagging feed", loaded_at=FEBRUARY)],
+        orders_west=[line("same moment", loaded_at=MARCH), line(sales=7, loaded_at=MARCH)],
+        order_returns=[returned(at=JANUARY), returned("lagging feed", at=JANUARY)],
+    )
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        catch_up(Ledger(spark, database), stops_in_the_second_window, arrivals, increments=2)
+    ledger = Ledger(spark, database)
+    catch_up(ledger, change, arrivals, increments=1, most_writes=2)
+
+    assert_matches_sql(current(ledger), query, data.folder)
+    assert {len(ledger.live_writes(table)) for table in ledger.table_keys} == {1}
+
+
+@each_merge
+def test_an_increment_skips_other_buckets(spark, database, tmp_path, change, current, query):
+    ids = [f"O{number}" for number in range(40)]
+    tables = {"orders_west": list(map(line, ids)), "order_returns": list(map(returned, ids))}
+    data, ledger = SalesData(spark, write_tables(tmp_path, **tables)), Ledger(spark, database)
+    ledger.apply("history", change, data.lines(), data.returns())
+
+    # The files without the changed order are deliberately corrupted while the increment runs.
+    files = Path(ledger.folder.location.removeprefix("file:")).glob("*/write_id=*/*_*.parquet")
+    others = [file for file in files if "O1" not in pq.read_table(file)["order_id"].to_pylist()]
+    contents = {file: file.read_bytes() for file in others}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    again = [rows.where("order_id = 'O1'") for rows in (data.lines(), data.returns())]
+    ledger.apply("one order again", change, *again)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    add_rows(tmp_path, orders_west=[line("O1")], order_returns=[returned("O1")])
+    assert len(others) >= 3
+    assert_matches_sql(current(ledger), query, data.folder)
+
+
+@each_merge
 def test_any_split_survives_stops_and_repeats(spark, database, tangled_dir, change, current, query):
     data = SalesData(spark, tangled_dir)
 
@@ -58,7 +116,7 @@ def test_any_split_survives_stops_and_repeats(spark, database, tangled_dir, chan
 
 
 def test_corrections_replace_lines_and_keyless_lines_are_quarantined(spark, database, tmp_path):
-    data, ledger = SalesData(spark, write_tables(tmp_path)), Ledger(spark, database)
+    data, ledger = StreamingDataset(spark, write_tables(tmp_path)), Ledger(spark, database)
 
     def deliver(*rows):
         add_rows(tmp_path, orders_west=list(rows))
@@ -74,13 +132,14 @@ def test_corrections_replace_lines_and_keyless_lines_are_quarantined(spark, data
     assert_same_rows(deliver(line("A", sales=5, loaded_at=FEBRUARY)), corrected)
     assert ledger.read(current_orders.QUARANTINE_TABLE).count() == 1
 
-    ledger.apply("compaction", current_orders.ORDER_LINES.compact)
-    ledger.apply("everything sent again", current_orders.merge_delivery, data.lines())
+    ledger.apply("compaction", compact_tables)
+    everything = SalesData(spark, data.folder).lines()
+    ledger.apply("everything sent again", current_orders.merge_delivery, everything)
     assert_same_rows(deliver(), corrected)
 
 
 def test_a_return_waits_for_its_order_line(spark, database, tmp_path):
-    data, ledger = SalesData(spark, write_tables(tmp_path)), Ledger(spark, database)
+    data, ledger = StreamingDataset(spark, write_tables(tmp_path)), Ledger(spark, database)
 
     def arrive(**tables):
         add_rows(tmp_path, **tables)
@@ -124,3 +183,13 @@ def test_rebuilding_a_year_leaves_the_files_of_other_years(spark, database, tmp_
         rebuild_year(data.feeds(), data.returns(), table, 2017)
         assert_same_rows(spark.table(table).select("order_id", "year_of_sale"), expected)
     assert len(before) == 2 and other_years_files() == before
+
+
+def test_changes_cover_all_columns_and_a_rerun_replaces_them(spark, database):
+    old, new, changes = (f"{database}.{name}" for name in ("old", "new", "changes"))
+    spark.sql("VALUES (1, 'a'), (1, 'a'), (2, NULL) AS t(n, note)").write.saveAsTable(old)
+    spark.sql("VALUES ('b', 1), (NULL, 2), (NULL, 2) AS t(note, n)").write.saveAsTable(new)
+    for _ in range(2):
+        publish_changes(spark, old, new, changes)
+    expected = [("a", 1, "delete", 2), ("b", 1, "insert", 1), (None, 2, "insert", 1)]
+    assert_same_rows(spark.table(changes), expected)

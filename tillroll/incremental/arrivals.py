@@ -1,4 +1,8 @@
-"""Feeding an incremental job with whatever has arrived since it last ran."""
+"""Feeding an incremental job with whatever has arrived since it last ran.
+
+Progress is kept by the files read from each table, in a stream checkpoint beside the job's tables.
+Arrival times only cut the new rows into increments, so no row is ever too late.
+"""
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
@@ -6,10 +10,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.incremental.keyed_table import compact_tables
 from tillroll.incremental.ledger import Ledger
-from tillroll.operators.reshape import union_by_position
+from tillroll.storage.workspace import materialize
 
-_NAME_PREFIX = "arrivals until "
+MOST_WRITES = 48
 
 
 def catch_up(
@@ -17,27 +22,36 @@ def catch_up(
     change: Callable[..., None],
     inputs: Mapping[str, DataFrame],
     increments: int = 3,
+    most_writes: int = MOST_WRITES,
 ) -> None:
-    """Apply `change` to all rows that arrived after the last catch-up, oldest first.
-
-    The time they span is cut into `increments` equal windows, so a stop loses the work of one at
-    most. Loaders must stamp new rows later than all rows that they have already delivered.
+    """Apply `change` to the rows of all files that no earlier catch-up has read, oldest first.
 
     Args:
-        inputs: The frames that `change` takes, in order, each under its arrival time's column name.
+        inputs: The streams whose rows `change` takes, in order, each under its arrival time's
+            column name; see tillroll.streaming.sources.StreamingDataset.
+        increments: The number of equal time windows that each batch of files is cut into. A stop
+            loses the work of one at most.
+        most_writes: Once a table is spread over more writes than this, all are compacted.
     """
-    after = _caught_up_until(ledger)
-    new_arrivals = [_arrived(frame, name, after).select(name) for name, frame in inputs.items()]
-    moments = union_by_position(new_arrivals).toDF("moment")
-    first, last = moments.agg(F.min("moment"), F.max("moment")).first()
-    if first is None:
-        # Nothing is new. On the very first run, an empty increment still creates the tables.
-        first = last = after or datetime.min
-    for step in range(1, increments + 1):
-        until = first + (last - first) * step // increments
-        window = [_arrived(frame, name, after, until) for name, frame in inputs.items()]
-        ledger.apply(_NAME_PREFIX + until.isoformat(), change, *window)
-        after = until
+    if not all(stream.isStreaming for stream in inputs.values()):
+        raise ValueError("catch_up takes streams, which know the files that they have read")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        stored = materialize(batch, ledger.spark)
+        _apply_in_windows(ledger, change, stored, f"batch {batch_id} until ", increments)
+        if any(len(ledger.live_writes(table)) > most_writes for table in ledger.table_keys):
+            ledger.apply(f"compaction after batch {batch_id}", compact_tables)
+
+    events = _side_by_side(inputs)
+    writer = events.writeStream.option("checkpointLocation", (ledger.folder / "_progress").location)
+    query = writer.trigger(availableNow=True).foreachBatch(apply).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    if not ledger.history:
+        nothing = (ledger.spark.createDataFrame([], stream.schema) for stream in inputs.values())
+        ledger.apply("empty tables", change, *nothing)
 
 
 def timestamp(moment: datetime) -> Column:
@@ -45,15 +59,32 @@ def timestamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def _caught_up_until(ledger: Ledger) -> datetime | None:
-    windows = [name for name in ledger.applied if name.startswith(_NAME_PREFIX)]
-    ends = (datetime.fromisoformat(name.removeprefix(_NAME_PREFIX)) for name in windows)
-    return max(ends, default=None)
+def _side_by_side(inputs: Mapping[str, DataFrame]) -> DataFrame:
+    """One stream of each row's `moment`, and a struct for each input of which one is filled."""
+    events, *others = (
+        stream.select(
+            F.coalesce(name, timestamp(datetime(1970, 1, 1))).alias("moment"),
+            F.struct("*").alias(name),
+        )
+        for name, stream in inputs.items()
+    )
+    for other in others:
+        events = events.unionByName(other, allowMissingColumns=True)
+    return events
 
 
-def _arrived(
-    frame: DataFrame, column: str, after: datetime | None, until: datetime | None = None
-) -> DataFrame:
-    if after:
-        frame = frame.where(F.col(column) > timestamp(after))
-    return frame.where(F.col(column) <= timestamp(until)) if until else frame
+def _apply_in_windows(
+    ledger: Ledger, change: Callable[..., None], events: DataFrame, prefix: str, increments: int
+) -> None:
+    """A repeated batch has the same rows, so it resumes after the last window that it applied."""
+    ends = (name.removeprefix(prefix) for name in ledger.applied if name.startswith(prefix))
+    after, moment = max(map(datetime.fromisoformat, ends), default=None), F.col("moment")
+    rest = events.where(moment > timestamp(after)) if after else events
+    first, last = rest.agg(F.min(moment), F.max(moment)).first()
+    if first is None:
+        return
+    cuts = {first + (last - first) * step // increments for step in range(1, increments + 1)}
+    for until in sorted(cuts):
+        window, rest = rest.where(moment <= timestamp(until)), rest.where(moment > timestamp(until))
+        rows = (window.dropna(subset=name).select(f"{name}.*") for name in events.columns[1:])
+        ledger.apply(prefix + until.isoformat(), change, *rows)

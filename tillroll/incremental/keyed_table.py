@@ -1,14 +1,16 @@
 """Merging rows into a stored table by key, without rewriting the rows of other keys."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.incremental.changed_keys import ChangedKeys
 from tillroll.incremental.ledger import Increment, Ledger
 
 _VERSION = "merged_in"
+_REPLACED = "_replaced"
 
 
 @dataclass(frozen=True)
@@ -37,29 +39,39 @@ class KeyedTable:
 
     def read(self, ledger: Ledger) -> DataFrame:
         """The table's current rows."""
-        return self._not_replaced(ledger.read(self.name), ledger).drop(_VERSION)
-
-    def compact(self, increment: Increment) -> None:
-        """Rewrite the current rows in one piece, so that readers open fewer files."""
-        current = self._not_replaced(increment.ledger.read(self.name), increment.ledger)
-        increment.replace(self.name, current, self.key)
-        increment.replace(self._replaced_name, current.limit(0), self.key)
-
-    @property
-    def _replaced_name(self) -> str:
-        return f"{self.name}_replaced"
+        return _current_rows(ledger, self.name).drop(_VERSION)
 
     def _retire(self, increment: Increment, keys: DataFrame) -> DataFrame:
         """Mark the current rows of `keys` as replaced, and return them."""
         ledger = increment.ledger
-        wanted = ledger.lookup(keys.distinct(), keys.count())
-        touched = ledger.read(self.name).join(wanted, self.key, "left_semi")
-        current = self._not_replaced(touched, ledger)
-        return increment.append(self._replaced_name, current, self.key).drop(_VERSION)
-
-    def _not_replaced(self, rows: DataFrame, ledger: Ledger) -> DataFrame:
-        replaced = ledger.read(self._replaced_name, like=rows)
-        last = replaced.groupBy(*self.key).agg(F.max(_VERSION).alias("last_replaced"))
-        is_current = F.col(_VERSION) > F.coalesce("last_replaced", F.lit(0))
-        joined = rows.join(ledger.lookup(last, replaced.count()), self.key, "left")
-        return joined.where(is_current).select(rows.columns)
+        changed = ChangedKeys.of(ledger, keys)
+        touched = changed.rows_in(self.name, like=ledger.read(self.name))
+        replaced = changed.rows_in(self.name + _REPLACED, like=touched)
+        current = _not_replaced(touched, _last_replaced(replaced, self.key))
+        return increment.append(self.name + _REPLACED, current, self.key).drop(_VERSION)
+
+
+def compact_tables(increment: Increment) -> None:
+    """Rewrite the current rows of every table in one piece, so that readers open fewer files."""
+    ledger = increment.ledger
+    for table, key in ledger.table_keys.items():
+        rows = _current_rows(ledger, table)
+        increment.replace(table, rows.limit(0) if table.endswith(_REPLACED) else rows, key)
+
+
+def _current_rows(ledger: Ledger, table: str) -> DataFrame:
+    if not ledger.holds(table + _REPLACED):
+        return ledger.read(table)
+    replaced = ledger.read(table + _REPLACED)
+    last = _last_replaced(replaced, ledger.table_keys[table])
+    return _not_replaced(ledger.read(table), ledger.lookup(last, replaced.count()))
+
+
+def _last_replaced(replaced: DataFrame, key: Sequence[str]) -> DataFrame:
+    return replaced.groupBy(*key).agg(F.max(_VERSION).alias("last_replaced"))
+
+
+def _not_replaced(rows: DataFrame, last: DataFrame) -> DataFrame:
+    joined = rows.join(last, last.columns[:-1], "left")
+    is_current = F.col(_VERSION) > F.coalesce("last_replaced", F.lit(0))
+    return joined.where(is_current).select(rows.columns)

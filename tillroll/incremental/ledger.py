@@ -10,6 +10,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.operators.partitioning import lasting_partition_count
 from tillroll.storage.catalog import append_rows, ensure_table, scan_table
+from tillroll.storage.filesystem import SharedPath
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +29,7 @@ _LEDGER_COLUMNS = """
 """
 
 _LOOKUP_ROWS_PER_BUCKET = 1_000_000
+_BUCKET_IN_FILE_NAME = r"_(\d+)\."
 
 
 @dataclass(frozen=True)
@@ -57,10 +60,6 @@ class Increment:
         """Like `append`, but the rows take the place of all earlier ones."""
         return self._write(table, frame, key, replaces=True)
 
-    def read(self, table: str) -> DataFrame:
-        """The rows that `table` will have if this increment is recorded now."""
-        return self.ledger.read_writes(table, _live_write_ids([*self.ledger.history, self], table))
-
     def _write(self, table: str, frame: DataFrame, key: Sequence[str], replaces: bool) -> DataFrame:
         rows = frame.withColumn("write_id", F.lit(self.write_id))
         write = TableWrite(table, rows.schema.toNullable().toDDL(), key, replaces)
@@ -115,21 +114,49 @@ class Ledger:
         change(increment, *inputs)
         self._record(increment)
 
+    @property
+    def folder(self) -> SharedPath:
+        """The folder of the job's database."""
+        location = self.spark.catalog.getDatabase(self.database).locationUri
+        return SharedPath(self.spark, unquote(location))
+
+    @property
+    def table_keys(self) -> dict[str, Sequence[str]]:
+        """The tables that applied increments have written, each with its key."""
+        return {write.table: write.key for step in self.history for write in step.writes}
+
     def holds(self, table: str) -> bool:
         """Whether an applied increment has written `table`."""
-        return bool(_live_write_ids(self.history, table))
+        return table in self.table_keys
+
+    def live_writes(self, table: str) -> list[str]:
+        """The ids of the applied writes to `table` that no later one has replaced."""
+        live = []
+        for increment in self.history:
+            for write in increment.writes:
+                if write.table == table:
+                    live = [increment.write_id] if write.replaces else [*live, increment.write_id]
+        return live
 
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """The applied rows of `table`. If no increment has written it, an empty frame `like` it."""
-        if write_ids := _live_write_ids(self.history, table):
+        if write_ids := self.live_writes(table):
             return self.read_writes(table, write_ids)
         if like is None:
             raise LookupError(f"no increment has written {self.database}.{table}")
         return like.limit(0)
 
-    def read_writes(self, table: str, write_ids: Sequence[str]) -> DataFrame:
-        """The rows that some increments wrote to `table`, applied or not."""
+    def read_writes(
+        self, table: str, write_ids: Sequence[str], buckets: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The rows that some increments wrote to `table`, applied or not.
+
+        With `buckets`, the files of all other buckets are never opened.
+        """
         stored = scan_table(self.spark, f"{self.database}.{table}")
+        if buckets is not None and len(buckets) < self.buckets:
+            bucket = F.regexp_extract("_metadata.file_name", _BUCKET_IN_FILE_NAME, 1)
+            stored = stored.where(bucket.cast("int").isin(list(buckets)))
         return stored.where(F.col("write_id").isin(*write_ids)).drop("write_id")
 
     def lookup(self, frame: DataFrame, most_rows: int) -> DataFrame:
@@ -159,13 +186,3 @@ class Ledger:
         rows = self.spark.range(1, numPartitions=1).select(row).select("entry.*")
         append_rows(rows, self._table)
         self.history.append(increment)
-
-
-def _live_write_ids(increments: Sequence[Increment], table: str) -> list[str]:
-    """The writes to `table` that no later one has replaced."""
-    live = []
-    for increment in increments:
-        for write in increment.writes:
-            if write.table == table:
-                live = [increment.write_id] if write.replaces else [*live, increment.write_id]
-    return live

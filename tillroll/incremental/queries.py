@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 from tillroll.incremental import current_orders, return_status, running_totals, year_rebuild
 from tillroll.incremental.arrivals import catch_up
+from tillroll.incremental.changes import net_changes, publish_changes
 from tillroll.incremental.ledger import Ledger
 from tillroll.operators.joins import REGION_YEAR
 from tillroll.plans.catalog_job import DETAIL_TABLE
 from tillroll.plans.sales_data import SalesData
+from tillroll.schemas import LINE_KEY
 from tillroll.storage.catalog import scan_table
 from tillroll.storage.workspace import new_database
+from tillroll.streaming.sources import StreamingDataset
 
 
 def order_lines_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current order lines, after merging every delivery in turn."""
-    data, ledger = SalesData(spark, data_dir), Ledger(spark, new_database(spark))
+    data, ledger = StreamingDataset(spark, data_dir), Ledger(spark, new_database(spark))
     catch_up(ledger, current_orders.merge_delivery, {"loaded_at": data.lines()})
     return current_orders.current_lines(ledger)
 
 
 def late_returns_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ordered product's return status, after merging lines and returns as they arrived."""
-    data, ledger = SalesData(spark, data_dir), Ledger(spark, new_database(spark))
+    data, ledger = StreamingDataset(spark, data_dir), Ledger(spark, new_database(spark))
     arrivals = {"loaded_at": data.lines(), "received_at": data.returns()}
     catch_up(ledger, return_status.merge_arrivals, arrivals)
     return return_status.current_status(ledger)
@@ -32,7 +35,7 @@ def late_returns_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_regional_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly regional totals, after adding lines and returns as they arrived."""
-    data, ledger = SalesData(spark, data_dir), Ledger(spark, new_database(spark))
+    data, ledger = StreamingDataset(spark, data_dir), Ledger(spark, new_database(spark))
     arrivals = {"loaded_at": data.lines(), "received_at": data.returns()}
     catch_up(ledger, running_totals.add_arrivals, arrivals)
     return running_totals.current_totals(ledger)
@@ -56,3 +59,16 @@ def sales_detail_year_rebuild(spark: SparkSession, data_dir: str, year: int = 20
             F.sum("sales").alias("total_sales"),
         )
     )
+
+
+def sales_detail_changes(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
+    """The rows that the sales detail has gained and lost since the end of `year`."""
+    data, database = SalesData(spark, data_dir), new_database(spark)
+    old, new, changes = (f"{database}.{DETAIL_TABLE}_{role}" for role in ("old", "new", "changes"))
+    feeds, returns = data.feeds(), data.returns()
+    year_rebuild.publish_by_year(feeds, returns, old, arrived_before=datetime(year + 1, 1, 1))
+    year_rebuild.publish_by_year(feeds, returns, new)
+    publish_changes(spark, old, new, changes)
+    of_line = ["region", "order_date", "ship_date", "sales", "quantity", "profit", "loaded_at"]
+    columns = [*LINE_KEY, *of_line, "return_reason", "received_at"]
+    return net_changes(scan_table(spark, changes), columns)

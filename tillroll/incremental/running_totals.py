@@ -8,6 +8,7 @@ its weight. Weights never fall, so the totals only ever take in more terms.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.incremental.changed_keys import ChangedKeys
 from tillroll.incremental.ledger import Increment, Ledger
 from tillroll.operators.aggregates import grouped_sum
 from tillroll.operators.cleaning import require_not_null, set_constant
@@ -16,7 +17,7 @@ from tillroll.plans.lines import publishable
 from tillroll.plans.totals import ADDITIVE_COLUMNS, additive_totals, finished_totals
 from tillroll.rules import DEFAULT_RULES, SalesRules
 from tillroll.schemas import LINE_KEY
-from tillroll.storage.workspace import materialize_with
+from tillroll.storage.workspace import materialize
 
 TOTALS_TABLE = "regional_totals"
 LINE_SUMS_TABLE = "line_sums"
@@ -28,23 +29,32 @@ _SUM_IN_PLACE = {name: name for name in ADDITIVE_COLUMNS}
 def add_arrivals(
     increment: Increment, lines: DataFrame, returns: DataFrame, rules: SalesRules = DEFAULT_RULES
 ) -> None:
-    """Add what new order lines and returns contribute to the stored totals."""
-    ledger, is_new = increment.ledger, F.col("added_in") == increment.number
+    """Add what new order lines and returns contribute to the stored totals.
+
+    Earlier returns are looked up for the new rows' keys, and earlier lines only for the few keys
+    whose weight rises.
+    """
+    ledger = increment.ledger
     single_lines = set_constant(publishable(lines, rules), "rows", 1)
     new_sums = grouped_sum(single_lines, [*LINE_KEY, *REGION_YEAR], _SUM_IN_PLACE)
+    new_sums = increment.append(LINE_SUMS_TABLE, new_sums, LINE_KEY)
     new_counts = require_not_null(returns, LINE_KEY).groupBy(*LINE_KEY).count()
-    sums = _extended(increment, LINE_SUMS_TABLE, new_sums)
-    counts = _extended(increment, RETURN_COUNTS_TABLE, new_counts)
+    new_counts = increment.append(RETURN_COUNTS_TABLE, new_counts, LINE_KEY)
 
-    returned = counts.groupBy(*LINE_KEY).agg(
-        F.sum("count").alias("now"), F.sum(F.when(~is_new, F.col("count"))).alias("before")
-    )
-    repeats, repeated_keys = materialize_with(returned.where(F.col("now") > 1), F.count("*"))
-    weight_before = F.when(is_new, 0).otherwise(F.greatest("before", F.lit(1)))
+    changed = ChangedKeys.of(ledger, new_sums.select(LINE_KEY).union(new_counts.select(LINE_KEY)))
+    earlier = changed.rows_in(RETURN_COUNTS_TABLE, like=new_counts)
+    counts = earlier.withColumn("before", F.col("count"))
+    counts = counts.unionByName(new_counts, allowMissingColumns=True).groupBy(*LINE_KEY)
+    rise = F.sum("count") - F.greatest(F.sum("before"), F.lit(1))
+    weights = counts.agg(F.sum("count").alias("weight"), rise.alias("rise"))
+    repeats = materialize(weights.where(F.col("weight") > 1))
+
+    raised = repeats.where(F.col("rise") > 0)
+    old_sums = ChangedKeys.of(ledger, raised.select(LINE_KEY)).rows_in(LINE_SUMS_TABLE, new_sums)
     terms = (
-        sums.join(ledger.lookup(repeats, repeated_keys), LINE_KEY, "left")
-        .withColumn("copies", F.greatest("now", F.lit(1)) - weight_before)
-        .where(F.col("copies") > 0)
+        new_sums.join(repeats, LINE_KEY, "left")
+        .withColumn("copies", F.coalesce("weight", F.lit(1)))
+        .unionByName(old_sums.join(raised, LINE_KEY).withColumn("copies", F.col("rise")))
     )
     added = additive_totals(terms, rows=F.col("rows"))
     totals = ledger.read(TOTALS_TABLE, like=added).unionByName(added)
@@ -54,9 +64,3 @@ def add_arrivals(
 def current_totals(ledger: Ledger) -> DataFrame:
     """The totals per region and year, as a full run over all arrivals so far would give them."""
     return ledger.read(TOTALS_TABLE).groupBy(*REGION_YEAR).agg(*finished_totals())
-
-
-def _extended(increment: Increment, table: str, new_rows: DataFrame) -> DataFrame:
-    """All of `table` once `new_rows` are added, each row with the increment it was `added_in`."""
-    increment.append(table, set_constant(new_rows, "added_in", increment.number), LINE_KEY)
-    return increment.read(table)
