@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillroll.audits import central, feeds, files, returns, totals
+from tillroll.audits import central, deliveries, feeds, files, relinking, returns, totals
+from tillroll.operators.reshape import union_by_name
+from tillroll.plans.file_job import CSV_SCHEMAS
 from tillroll.plans.sales_data import SalesData
 from tillroll.schemas import LINE_KEY, ORDER_LINE
 from tillroll.sources.csv_files import scan_csv
@@ -27,10 +29,16 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values in the West and South CSV files that load as null for not fitting their type."""
-    as_text = StructType([StructField(name, StringType()) for name in ORDER_LINE.names])
-    texts = scan_csv(spark, SalesData(spark, data_dir).csv_landing("west", "south"), as_text)
-    return files.rejected_values(texts, ORDER_LINE)
+    """Per CSV feed and column, the values that load as null for not fitting their type."""
+    data, reports = SalesData(spark, data_dir), []
+    for feed, schema in CSV_SCHEMAS.items():
+        as_text = StructType([StructField(name, StringType()) for name in schema.names])
+        # Central's sales are read as text, and cleaning gives them the type of the other feeds'.
+        as_loaded = StructType([ORDER_LINE["sales"] if f.name == "sales" else f for f in schema])
+        texts = scan_csv(spark, data.csv_landing(feed), as_text)
+        rejected = files.rejected_values(texts, as_loaded)
+        reports.append(rejected.select(F.lit(feed).alias("feed"), "*"))
+    return union_by_name(reports)
 
 
 def central_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +72,25 @@ def orphan_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.orphan_returns(data.lines(), data.returns())
 
 
+def relink_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase that each unmatched return means despite a mistyped id."""
+    data = SalesData(spark, data_dir)
+    return relinking.relink_returns(data.lines(), data.returns())
+
+
+def waiting_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returns that came before their order line, and how long each waited or still waits."""
+    data = SalesData(spark, data_dir)
+    today = deliveries.last_arrival_date(data.feeds(), data.returns())
+    return returns.waiting_returns(data.lines(), data.returns(), today)
+
+
+def feed_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a feed delivered nothing, or far less or more than usual."""
+    data = SalesData(spark, data_dir)
+    return deliveries.feed_delivery_alerts(data.feeds(), data.returns())
+
+
 def repeated_returns_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far repeated returns inflate the published regional totals."""
     return returns.repeated_returns_inflation(SalesData(spark, data_dir).published())

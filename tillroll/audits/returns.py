@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import days_between
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.functions.text import trim_spaces
 from tillroll.operators.cleaning import require_not_null, set_constant
@@ -36,6 +37,26 @@ def orphan_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
     return orphans.select(*LINE_KEY, "return_reason", "received_at", "cause")
 
 
+def waiting_returns(lines: DataFrame, returns: DataFrame, today: Column) -> DataFrame:
+    """The returns that arrived before any line of theirs, which a merge has to hold back.
+
+    One is 'released' when its first line arrives, and else still 'waiting' on the date `today`.
+    Returns with a null id can never match, and are left out.
+    """
+    firsts = per_key(lines, LINE_KEY, F.min("loaded_at").alias("released_at"))
+    received, released = F.col("received_at"), F.col("released_at")
+    joined = require_not_null(returns, LINE_KEY).join(firsts, LINE_KEY, "left")
+    until = F.coalesce(released.cast("date"), today)
+    return joined.where(released.isNull() | (released > received)).select(
+        *LINE_KEY,
+        "return_reason",
+        "received_at",
+        "released_at",
+        F.when(released.isNull(), "waiting").otherwise("released").alias("status"),
+        days_between(received.cast("date"), until).alias("days_waited"),
+    )
+
+
 def repeated_returns_inflation(published: DataFrame) -> DataFrame:
     """The rows and sales that repeated returns add to each region's published yearly totals."""
     extra_copies = F.col("copies") - 1

@@ -19,6 +19,7 @@ _COMMON_DEFINITIONS = (
     "quota_cells",
     "basket_items",
     "csv_records",
+    "feed_arrivals",
 )
 
 
