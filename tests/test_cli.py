@@ -1,3 +1,5 @@
+import pytest
+
 from tests.support.compare import assert_matches_sql
 from tillroll.cli import main
 from tillroll.registry import QUERIES
@@ -19,7 +21,18 @@ def test_query_writes_its_result(spark, tangled_dir, tmp_path):
 def test_catalog_job_publishes_to_the_named_tables(spark, tangled_dir, database):
     for table in (*DECLARED_SCHEMAS, QUOTAS_TABLE):
         Dataset(spark, tangled_dir).register(table, database)
-    main(["catalog-job", database, f"--detail-table={database}.d", f"--totals-table={database}.t"])
+    spark.sql(f"ALTER TABLE {database}.order_returns RENAME TO returns")
+    spark.sql(f"ALTER TABLE {database}.region_quotas RENAME TO quota")
+    command = ["catalog-job", database, "--returns=returns", f"--quotas={database}.quota"]
+    command += [f"--detail-table={database}.d", f"--totals-table={database}.t"]
+    with pytest.raises(SystemExit, match="catalogImplementation=hive"):
+        main(command)
+
+    main([*command, "--temporary-catalog", "--display-names"])
+    assert {"Order ID", "Returned?", "Days to Ship"} < set(spark.table(f"{database}.d").columns)
+    assert spark.table(f"{database}.t").columns[:3] == ["Region", "Year of Sale", "Total Profit"]
+
+    main([*command, "--temporary-catalog"])
     assert_matches_sql(spark.table(f"{database}.d"), QUERIES["sales_detail"], tangled_dir)
     assert_matches_sql(spark.table(f"{database}.t"), QUERIES["regional_performance"], tangled_dir)
 
@@ -29,6 +42,7 @@ def test_file_job_publishes_to_the_named_tables(spark, sample_dir, database):
     main(
         [
             "file-job",
+            "--temporary-catalog",
             *(f"--{feed}={sample_dir}/csv_files.parquet" for feed in ("central", "west", "south")),
             *(f"--{feed}={sample_dir}/workbook_files.parquet" for feed in ("east", "returns")),
             *(f"--{kind}-table={database}.{kind}" for kind in kinds),

@@ -4,7 +4,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
+
+from pyspark.sql import SparkSession
 
 from tillroll.plans import catalog_job, file_job
 from tillroll.registry import QUERIES
@@ -38,6 +40,8 @@ def _parser() -> argparse.ArgumentParser:
 
     catalog = command("catalog-job", _run_catalog_job)
     catalog.add_argument("source_database", help="the database that holds the input tables")
+    for source in fields(catalog_job.CatalogSources):
+        catalog.add_argument(f"--{source.name}", metavar="TABLE", help="if not the usual name")
 
     files = command("file-job", _run_file_job)
     for feed in fields(file_job.FileSources):
@@ -48,6 +52,14 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--detail-table", default=job.DETAIL_TABLE)
         subparser.add_argument("--totals-table", default=job.TOTALS_TABLE)
         subparser.add_argument("--format", default="parquet", help="the format of the tables")
+        subparser.add_argument(
+            "--display-names", action="store_true", help="name the columns like 'Year of Sale'"
+        )
+        subparser.add_argument(
+            "--temporary-catalog",
+            action="store_true",
+            help="run even though the catalog forgets its tables when the job ends",
+        )
     return parser
 
 
@@ -68,12 +80,19 @@ def _run_query(options: argparse.Namespace) -> None:
 
 def _run_catalog_job(options: argparse.Namespace) -> None:
     """Publish the sales detail and the regional totals against quota."""
+    usual = catalog_job.CatalogSources.in_database(options.source_database)
+    named = {
+        source.name: table if "." in table else f"{options.source_database}.{table}"
+        for source in fields(usual)
+        if (table := getattr(options, source.name))
+    }
     catalog_job.run_catalog_job(
-        job_session(),
-        catalog_job.CatalogSources.in_database(options.source_database),
+        _publishing_session(options),
+        replace(usual, **named),
         options.detail_table,
         options.totals_table,
         table_format=options.format,
+        display_names=options.display_names,
     )
 
 
@@ -81,10 +100,26 @@ def _run_file_job(options: argparse.Namespace) -> None:
     """Publish the returns detail and its totals from CSV files and workbooks."""
     locations = (getattr(options, feed.name) for feed in fields(file_job.FileSources))
     file_job.run_file_job(
-        job_session(),
+        _publishing_session(options),
         file_job.FileSources(*locations),
         options.detail_table,
         options.totals_table,
         options.unreadable_table,
         table_format=options.format,
+        display_names=options.display_names,
     )
+
+
+def _publishing_session(options: argparse.Namespace) -> SparkSession:
+    """The session of a job, which must publish to a catalog that outlives it."""
+    spark, parts = job_session(), options.detail_table.split(".")
+    catalog = parts[0] if len(parts) > 2 else spark.catalog.currentCatalog()
+    plugin = spark.conf.get(f"spark.sql.catalog.{catalog}", "builtin")
+    forgets = plugin == "builtin" and spark.conf.get("spark.sql.catalogImplementation") != "hive"
+    if forgets and not options.temporary_catalog:
+        raise SystemExit(
+            "Spark's in-memory catalog starts empty and forgets its tables when the job ends. "
+            "Set spark.sql.catalogImplementation=hive or spark.sql.defaultCatalog, "
+            "or pass --temporary-catalog."
+        )
+    return spark

@@ -16,11 +16,12 @@ from tillroll.operators.joins import join_quota, orders_with_returns
 from tillroll.plans import notes
 from tillroll.plans.failures import logged_failure
 from tillroll.plans.lines import combine_feeds, days_to_ship, publishable, year_of_sale
+from tillroll.plans.publishing import display_name, publish
 from tillroll.plans.quotas import yearly_quotas
 from tillroll.plans.totals import regional_totals
 from tillroll.rules import DEFAULT_RULES, SalesRules
 from tillroll.sources.dataset import ORDER_TABLES, QUOTAS_TABLE, RETURNS_TABLE, Feeds
-from tillroll.storage.catalog import overwrite_table, scan_table
+from tillroll.storage.catalog import scan_table
 from tillroll.storage.releases import Releases
 
 DETAIL_TABLE = "sales_detail"
@@ -90,18 +91,22 @@ def run_catalog_job(
     totals_table: str | None = TOTALS_TABLE,
     rules: SalesRules = DEFAULT_RULES,
     table_format: str = "parquet",
+    display_names: bool = False,
 ) -> None:
     """Replace the sales detail and, unless `totals_table` is None, the regional performance.
 
     All inputs are checked before anything is written. The totals are summed from the stored
     detail, so the orders are read and joined once, and the two tables agree.
+
+    Args:
+        display_names: Whether to publish columns as `Order ID` and `Returned?`.
     """
     quotas = sources.read_quotas(spark, rules) if totals_table else None
     detail = sales_detail(sources.read_feeds(spark), sources.read_returns(spark), rules)
-    overwrite_table(detail, detail_table, table_format)
+    heading = _heading if display_names else None
+    stored = publish(detail, detail_table, table_format, heading)
     if totals_table:
-        totals = regional_performance(scan_table(spark, detail_table), quotas)
-        overwrite_table(totals, totals_table, table_format)
+        publish(regional_performance(stored, quotas), totals_table, table_format, heading)
 
 
 @logged_failure("The catalog job's release")
@@ -120,5 +125,9 @@ def release_catalog_job(
     return release.number
 
 
+def _heading(column: str) -> str:
+    return "Returned?" if column == "returned" else display_name(column)
+
+
 def _read(spark: SparkSession, table: str) -> DataFrame:
     return standardize_names(scan_table(spark, table), _INPUT_COLUMNS)

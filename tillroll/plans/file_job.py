@@ -18,6 +18,7 @@ from tillroll.operators.reshape import union_by_name, union_by_position
 from tillroll.plans.central import clean_file_orders
 from tillroll.plans.failures import logged_failure
 from tillroll.plans.lines import days_to_ship, with_known_discount, year_of_sale
+from tillroll.plans.publishing import display_name, publish
 from tillroll.plans.totals import regional_totals
 from tillroll.rules import STATE_CODES
 from tillroll.sources.csv_files import parse_csv_files
@@ -25,7 +26,6 @@ from tillroll.sources.dataset import Feeds
 from tillroll.sources.landing import Landing, spread_files
 from tillroll.sources.parsed import UNREADABLE_TABLE, records_in, report_unreadable, unreadable_in
 from tillroll.sources.workbooks import parse_workbooks
-from tillroll.storage.catalog import overwrite_table, scan_table
 from tillroll.storage.workspace import materialize
 
 DETAIL_TABLE = "returns_detail"
@@ -105,14 +105,19 @@ def run_file_job(
     unreadable_table: str = UNREADABLE_TABLE,
     state_codes: Mapping[str, str] = STATE_CODES,
     table_format: str = "parquet",
+    display_names: bool = False,
 ) -> None:
-    """Replace the returns detail, its totals (unless None) and the list of unreadable files."""
+    """Replace the returns detail, its totals (unless None) and the list of unreadable files.
+
+    Args:
+        display_names: Whether to publish columns as `Order ID` and `Year of Sale`.
+    """
     loaded = load_files(spark, sources)
     orders = combine_file_feeds(loaded.feeds, state_codes)
-    overwrite_table(returns_detail(orders, loaded.returns), detail_table, table_format)
+    heading = display_name if display_names else None
+    stored = publish(returns_detail(orders, loaded.returns), detail_table, table_format, heading)
     if totals_table:
-        totals = regional_totals(scan_table(spark, detail_table))
-        overwrite_table(totals, totals_table, table_format)
+        publish(regional_totals(stored), totals_table, table_format, heading)
     report_unreadable(loaded.unreadable, unreadable_table, table_format)
 
 
