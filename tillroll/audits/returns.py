@@ -23,9 +23,12 @@ def orphan_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
     order_id, product_id = map(F.col, LINE_KEY)
     reported = require_not_null(returns, LINE_KEY).select(LINE_KEY).distinct()
     unmatched = materialize(reported.join(lines.select(LINE_KEY).distinct(), LINE_KEY, "left_anti"))
+    named = per_key(unmatched.withColumn("named", _tidy(order_id)), ["named"])
+    of_named = lines.select(LINE_KEY).join(named, _tidy(order_id) == F.col("named"), "left_semi")
+    near = materialize(of_named.distinct())
     findings = {
-        "id_spelling": _agreeing(unmatched, lines, _tidy(order_id), _tidy(product_id)),
-        "product_not_in_order": _agreeing(unmatched, lines, order_id),
+        "id_spelling": _agreeing(unmatched, near, _tidy(order_id), _tidy(product_id)),
+        "product_not_in_order": _agreeing(unmatched, near, order_id),
         "unknown_order": unmatched,
     }
     causes = union_by_name([set_constant(keys, "cause", name) for name, keys in findings.items()])
@@ -76,8 +79,5 @@ def _tidy(identifier: Column) -> Column:
 def _agreeing(keys: DataFrame, lines: DataFrame, *values: Column) -> DataFrame:
     """The `keys` for which some line has the same `values`."""
     probes = {f"probe_{number}": value for number, value in enumerate(values)}
-    names, wanted = list(probes), keys.withColumns(probes)
-    known = lines.withColumns(probes).select(names).distinct()
-    # If the keys are few enough to broadcast, Spark moves this join ahead of the lines' shuffle.
-    found = per_key(known.join(wanted.select(names).distinct(), names, "left_semi"), names)
-    return wanted.join(found, names, "left_semi").select(LINE_KEY)
+    known = per_key(lines.withColumns(probes), list(probes))
+    return keys.withColumns(probes).join(known, list(probes), "left_semi").select(LINE_KEY)

@@ -6,15 +6,16 @@ returned lines only. Returns that match no line form a group with null region an
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.concurrency import side_by_side
 from tillroll.operators.cleaning import lead_with, presence_flag, set_constant
 from tillroll.operators.joins import returns_with_orders
 from tillroll.operators.reshape import union_by_name, union_by_position
+from tillroll.operators.skew import per_key
 from tillroll.plans.central import clean_file_orders
 from tillroll.plans.failures import logged_failure
 from tillroll.plans.lines import days_to_ship, with_known_discount, year_of_sale
@@ -56,7 +57,7 @@ class FileSources:
 
 @dataclass(frozen=True)
 class LoadedFiles:
-    """The records of the landed files, and the files that gave none because they are damaged."""
+    """The returns and their order lines, and the files that gave none for being damaged."""
 
     feeds: Feeds
     returns: DataFrame
@@ -64,13 +65,27 @@ class LoadedFiles:
 
 
 def load_files(spark: SparkSession, sources: FileSources) -> LoadedFiles:
-    """Parse the five feeds with their declared schemas, side by side, and store the result."""
-    feeds = [*CSV_SCHEMAS, *WORKBOOK_SCHEMAS]
-    stored = side_by_side(spark, partial(_store_parsed, spark, sources), feeds)
+    """Parse the five feeds with their declared schemas, and store what the job needs of them.
+
+    The returns come first. Of the order feeds, which follow side by side, only the lines that a
+    return names are stored.
+    """
+    returns = materialize(_parsed(spark, sources, "returns"))
+    # The row for an unreadable file has null ids, and structs of nulls are equal.
+    no_ids = spark.range(1).select(*(F.lit(None).alias(name) for name in schemas.LINE_KEY))
+    ids = F.struct(*schemas.LINE_KEY)
+    named = per_key(returns.select(schemas.LINE_KEY).union(no_ids), schemas.LINE_KEY)
+    wanted = named.select(ids.alias("wanted"))
+
+    def store_wanted(feed: str) -> DataFrame:
+        parsed = _parsed(spark, sources, feed)
+        return materialize(parsed.join(wanted, ids == F.col("wanted"), "left_semi"))
+
+    stored = {**side_by_side(spark, store_wanted, schemas.FEEDS), "returns": returns}
     records = {feed: records_in(rows).drop("path", "sheet_row") for feed, rows in stored.items()}
     unreadable = [set_constant(unreadable_in(rows), "feed", feed) for feed, rows in stored.items()]
-    returns = records.pop("returns")
-    return LoadedFiles(records, returns, union_by_name(unreadable))
+    feeds = {feed: records[feed] for feed in schemas.FEEDS}
+    return LoadedFiles(feeds, records["returns"], union_by_name(unreadable))
 
 
 def combine_file_feeds(feeds: Feeds, state_codes: Mapping[str, str] = STATE_CODES) -> DataFrame:
@@ -121,8 +136,8 @@ def run_file_job(
     report_unreadable(loaded.unreadable, unreadable_table, table_format)
 
 
-def _store_parsed(spark: SparkSession, sources: FileSources, feed: str) -> DataFrame:
+def _parsed(spark: SparkSession, sources: FileSources, feed: str) -> DataFrame:
     landing = sources.landing(feed)
     if feed in CSV_SCHEMAS:
-        return materialize(parse_csv_files(spark, landing, CSV_SCHEMAS[feed]))
-    return materialize(parse_workbooks(spread_files(landing.files(spark)), WORKBOOK_SCHEMAS[feed]))
+        return parse_csv_files(spark, landing, CSV_SCHEMAS[feed])
+    return parse_workbooks(spread_files(landing.files(spark)), WORKBOOK_SCHEMAS[feed])
