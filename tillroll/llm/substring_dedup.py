@@ -114,7 +114,8 @@ def _repeats_in(
     )
     too_large = (F.col("size") > bucket_bytes) & F.lit(bool(longer_grams))
     unsorted = store(buckets.where("fewest = 1").select("key", too_large.alias("too_large")))
-    large, small = unsorted.where("too_large"), unsorted.where("NOT too_large")
+    # Stored by itself, the short list of large buckets is known to be short enough to broadcast.
+    large, small = store(unsorted.where("too_large")), unsorted.where("NOT too_large")
     if not large.isEmpty():
         deal = partial(_deal_again, length=length, gram=longer_grams[0])
         pieces = map_partitions(
