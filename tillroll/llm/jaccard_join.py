@@ -188,7 +188,7 @@ class _Join:
         wanted = store(tiles.join(self.texts.select("node", "digest"), "node"))
         seated = wanted.join(self.texts.select("digest", "text"), "digest").drop("digest")
         kernel = partial(_tile_links, width=self.width, percent=self.percent, every=every)
-        return map_groups(seated, "tile", kernel, _LINKS)
+        return map_groups(seated.repartition("tile"), "tile", kernel, _LINKS)
 
 
 def _with_group(nodes: DataFrame, roots: DataFrame) -> DataFrame:

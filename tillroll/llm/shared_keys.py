@@ -9,14 +9,13 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import list_array, run_offsets
 from tillroll.llm.workers import map_groups, map_slices
 
 ENTRIES_PER_SHARD = 500_000
 
-_SHARDS_PER_PARTITION = 4
-
 Entries = dict[str, np.ndarray]
 
 
@@ -36,14 +35,14 @@ def with_shared_key(
         expected_entries: A rough total, which sets the number of shards.
     """
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(_SHARDS_PER_PARTITION * partitions, expected_entries // ENTRIES_PER_SHARD)
+    shards = partitions * (expected_entries // (partitions * ENTRIES_PER_SHARD) + 1)
     types = {"key": "long", **columns}
     lists = ", ".join(f"{name} array<{kind}>" for name, kind in types.items())
     dealt = map_slices(
         frame,
         lambda batch: _deal(entries_of(batch), list(columns), shards),
         f"shard long, shared array<boolean>, {lists}",
-    )
+    ).repartitionById(partitions, (F.col("shard") % partitions).cast("int"))
     return map_groups(dealt, "shard", _keep_shared, ", ".join(map(" ".join, types.items())))
 
 

@@ -126,7 +126,7 @@ def _repeats_in(
         )
         ranges = ranges.union(_repeats_in(store(pieces), length, longer_grams[1:], bucket_bytes))
     sort = partial(_sort_buckets, length=length)
-    sortable = distinct.join(small, "key", "left_semi")
+    sortable = distinct.join(small, "key", "left_semi").repartition("key")
     ranges = map_groups(sortable, "key", sort, _RANGES, BUCKET_BYTES).union(ranges)
 
     places = segments.select("owner", "start", digest(F.col("bytes"))).toDF("owner", "at", "id")

@@ -87,16 +87,18 @@ def map_slices(frame: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
 
 
 def map_groups(
-    frame: DataFrame, key: str, kernel: Kernel, schema: str, slice_bytes: int = SLICE_BYTES
+    dealt: DataFrame, key: str, kernel: Kernel, schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Like `map_slices`, with slices that are sorted by the integer `key` and never split one.
 
-    Small groups share a call. The caller has to keep each group small enough for memory.
+    Small groups share a call. The caller has to partition the rows by `key`, and to keep each
+    group small enough for memory.
     """
-    grouped = frame.repartition(key).sortWithinPartitions(key)
-    return map_partitions(
-        grouped, lambda parts: map(kernel, _whole_groups(parts, key)), schema, slice_bytes
-    )
+
+    def apply(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(kernel, _whole_groups(parts, key))
+
+    return map_partitions(dealt.sortWithinPartitions(key), apply, schema, slice_bytes)
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
