@@ -22,7 +22,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tillroll.llm.arrays import Words, binary_array, bytes_of, list_array, offsets_of
 from tillroll.llm.documents import whole_text
-from tillroll.llm.vocabulary import WordMemo, broadcast_file, vocabulary_file
+from tillroll.llm.vocabulary import MEMO_SLICE_BYTES, WordMemo, broadcast_file, vocabulary_file
 from tillroll.llm.workers import map_slices, per_worker
 
 _DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -53,7 +53,7 @@ def encode_documents(
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     schema = "doc_id long, ids array<int>" + (", decoded string" if with_decoded else "")
-    return map_slices(texts, encode, schema)
+    return map_slices(texts, encode, schema, MEMO_SLICE_BYTES)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.arrays import Words, binary_array, offsets_of
 from tillroll.llm.documents import WHITESPACE, whole_text
-from tillroll.llm.vocabulary import WordMemo, broadcast_file, vocabulary_file
+from tillroll.llm.vocabulary import MEMO_SLICE_BYTES, WordMemo, broadcast_file, vocabulary_file
 from tillroll.llm.workers import map_slices, per_worker
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, bucket int, ids binary"
@@ -52,7 +52,7 @@ def pack_documents(
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     bucket_start = F.shiftleft(F.col("bucket").cast("long"), _BUCKET_BIT)
-    pieces = map_slices(texts, pack, _PIECES)
+    pieces = map_slices(texts, pack, _PIECES, MEMO_SLICE_BYTES)
     return pieces.withColumn("sequence_id", bucket_start + F.monotonically_increasing_id())
 
 

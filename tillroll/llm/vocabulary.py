@@ -15,6 +15,9 @@ from tillroll.llm.arrays import Words, list_array, offsets_of
 MEMO_BYTES = 96 << 20
 MAX_VOCABULARY_BYTES = 64 << 20
 
+# Each slice costs one pass over the memo, so its slices are larger than the usual ones.
+MEMO_SLICE_BYTES = 4 << 20
+
 _WORDS_PER_CALL = 10_000
 
 

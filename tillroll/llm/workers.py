@@ -15,11 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import tillroll
 from tillroll.storage.workspace import shared_folder
 
-SLICE_BYTES = 4 << 20
+# A kernel's arrays take up to fifty times the bytes of its texts.
+SLICE_BYTES = 2 << 20
 
 Kernel = Callable[[pa.RecordBatch], pa.RecordBatch]
 Resource = TypeVar("Resource")
@@ -73,7 +75,7 @@ def text_function(
 def map_partitions(
     frame: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: str,
+    schema: StructType | str,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows that `function` yields from the slices of each partition."""
@@ -81,9 +83,11 @@ def map_partitions(
     return frame.mapInArrow(lambda batches: function(slices(batches, slice_bytes)), schema)
 
 
-def map_slices(frame: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+def map_slices(
+    frame: DataFrame, kernel: Kernel, schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """The rows that `kernel` makes of each slice of `frame`."""
-    return map_partitions(frame, lambda parts: map(kernel, parts), schema)
+    return map_partitions(frame, lambda parts: map(kernel, parts), schema, slice_bytes)
 
 
 def map_groups(
