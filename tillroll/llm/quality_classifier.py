@@ -28,10 +28,12 @@ MAX_EXAMPLE_BYTES = 10 << 20
 _TABLE_BITS = 18
 _DIMENSIONS = 16
 _LONGEST_GRAM = 4
-_EPOCHS = 5
-_LEAST_STEPS = 5_000
 _LEARNING_RATE = 0.2
 
+# A small sample is gone through more often, within these bounds, to reach so many steps.
+_EPOCH_BOUNDS = (5, 100)
+_WANTED_STEPS = 5_000
+
 # All pairs of one word twice share this hash, so what is learned of one holds for the others.
 _DOUBLED_WORD = np.uint64(1)
 
@@ -175,7 +177,7 @@ def _descend(bags: list[tuple[np.ndarray, np.ndarray]], qualities: np.ndarray) -
 
     bias = np.zeros(2, np.float32)
     targets = np.stack([1 - qualities, qualities], axis=1).astype(np.float32)
-    epochs = max(_EPOCHS, math.ceil(_LEAST_STEPS / len(bags)))
+    epochs = np.clip(math.ceil(_WANTED_STEPS / len(bags)), *_EPOCH_BOUNDS)
     schedule = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for step, example in enumerate(schedule):
         rate = _LEARNING_RATE * (1 - step / len(schedule))
