@@ -23,7 +23,7 @@ from tillroll.storage.workspace import shared_folder
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of those that are equal but for white space."""
-    return exact_copies(_documents(spark, data_dir))
+    return exact_copies(Dataset(spark, data_dir).stored("documents"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
