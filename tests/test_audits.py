@@ -1,9 +1,9 @@
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from operator import itemgetter
 
 from tests.support.compare import assert_same_rows
 from tests.support.files import read_file, workbook
-from tests.support.tables import central_line, landed, read_rows, write_tables
+from tests.support.tables import central_line, landed, line, read_rows, returned, write_tables
 from tillroll.audits import queries
 from tillroll.audits.central import quarantine_central
 from tillroll.sources.dataset import Dataset
@@ -91,3 +91,34 @@ def test_quarantine_holds_whole_rows_and_a_rerun_replaces_it(spark, tmp_path, da
         quarantine_central(data.feed("central"), f"{database}.quarantine")
     expected = [(*twice_bad.values(), problem) for problem in ("null_order_id", "bad_sales")]
     assert_same_rows(spark.table(f"{database}.quarantine"), expected)
+
+
+def test_mistyped_returns_find_the_nearest_purchases(spark, tmp_path):
+    purchases = [("AB12", "P1"), ("AB12", "P1"), ("AB12", "P2"), ("AB13", "Q77"), ("XY99", "P1")]
+    cases = {
+        (" ab12", "p1"): ("proposed", 1, 0, "AB12", "P1"),
+        ("AB12", "P3"): ("ambiguous", 2, 1, None, None),
+        ("XY9", "P1"): ("proposed", 1, 1, "XY99", "P1"),
+        ("XÉY99", "P1"): ("proposed", 1, 1, "XY99", "P1"),
+        ("AB12", "Q77"): ("no_match", 0, None, None, None),
+        ("YX99", "P1"): ("no_match", 0, None, None, None),
+    }
+    returns = [returned(*ids) for ids in [*cases, ("AB12", "P1"), ("", "P1"), (None, "P1")]]
+    lines = [line(*ids) for ids in purchases]
+    data_dir = write_tables(tmp_path, orders_west=lines, order_returns=returns)
+    proposals = queries.relink_returns(spark, data_dir).drop("received_at")
+    assert_same_rows(proposals, [(*ids, *answer) for ids, answer in cases.items()])
+
+
+def test_a_feed_that_swells_shrinks_and_stops_raises_alerts(spark, tmp_path):
+    volumes = [6] * 28 + [18, 19, 2, 1]
+    days = [day for day, volume in enumerate(volumes) for _ in range(volume)]
+    lines = [line(loaded_at=EARLY + timedelta(day)) for day in days]
+    returns = [returned(at=EARLY + timedelta(len(volumes)))]
+    data_dir = write_tables(tmp_path, orders_west=lines, order_returns=returns)
+    expected = [
+        ("west", date(2015, 1, 30), 19, 6.0, "high"),
+        ("west", date(2015, 2, 1), 1, 6.0, "low"),
+        ("west", date(2015, 2, 2), 0, 6.0, "silent"),
+    ]
+    assert_same_rows(queries.feed_delivery_alerts(spark, data_dir), expected)

@@ -185,6 +185,16 @@ def test_rebuilding_a_year_leaves_the_files_of_other_years(spark, database, tmp_
     assert len(before) == 2 and other_years_files() == before
 
 
+def test_a_failed_rebuild_leaves_the_year_as_it_was(spark, database, tmp_path):
+    data, table = SalesData(spark, write_tables(tmp_path, orders_west=[line()])), f"{database}.d"
+    publish_by_year(data.feeds(), data.returns(), table)
+    broken = F.when(F.col("sales") > 0, F.raise_error("broken")).otherwise(F.col("state"))
+    feeds = data.feeds() | {"west": data.feed("west").withColumn("state", broken)}
+    with pytest.raises(Exception, match="broken"):
+        rebuild_year(feeds, data.returns(), table, 2016)
+    assert_same_rows(spark.table(table).select("order_id", "year_of_sale"), [("O1", 2016)])
+
+
 def test_changes_cover_all_columns_and_a_rerun_replaces_them(spark, database):
     old, new, changes = (f"{database}.{name}" for name in ("old", "new", "changes"))
     spark.sql("VALUES (1, 'a'), (1, 'a'), (2, NULL) AS t(n, note)").write.saveAsTable(old)

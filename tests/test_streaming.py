@@ -2,6 +2,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of
@@ -61,6 +62,16 @@ def test_rows_arriving_over_time_with_a_crash_in_between(spark, tmp_path, target
     assert_matches_sql(target.read(spark), getattr(queries, name), data.folder)
 
 
+def test_a_failed_batch_leaves_the_daily_sales(spark, tmp_path, target):
+    data = StreamingDataset(spark, write_tables(tmp_path / "tables", orders_west=[line()]))
+    orders.start_daily_sales(data.feeds(), target).awaitTermination()
+    # This file is corrupted on purpose.
+    Path(data.location("orders_west"), "part-999.parquet").write_bytes(bytes(100))
+    with pytest.raises(StreamingQueryException):
+        orders.start_daily_sales(data.feeds(), target).awaitTermination()
+    assert_same_rows(target.read(spark).select("region", "total_sales"), [("West", 100.0)])
+
+
 def test_a_lagging_feed_still_finds_its_returns(spark, tmp_path, target):
     def on(day):
         return datetime(2016, 1, 1) + timedelta(day)
