@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.llm.pii_sentences import SENTENCES
 from tests.llm.support import CLASHING, ODD_ROWS, cluttered, prose, stored_rows, table
 from tests.support.compare import assert_same_rows
 from tillroll.llm import queries
@@ -72,6 +73,7 @@ def test_very_long_words_and_lines(spark):
         ("The Northern Pacific Railway opened on 08/09/2013 with 300 Guests", {}),
         ("Release 2.14.1 fixed 1,200 bugs. New York Times Best Seller", {}),
         ("Ha Ha Ha Ha Ha Ha of of of", {}),
+        ("St St St St st st. Drive, drive! 5 5 5 101", {}),
     ],
 )
 def test_sentences_that_the_tagger_has_not_seen(text, expected):
@@ -79,10 +81,28 @@ def test_sentences_that_the_tagger_has_not_seen(text, expected):
     assert {kind: text[start:end] for kind, start, end in spans} == expected
 
 
-def test_viterbi_finds_the_best_of_all_paths():
-    chance = np.random.default_rng(0)
+def test_precision_and_recall_on_other_sentences():
+    found, wanted = set(), set()
+    tagged = default_tagger().tag(pa.array([text for text, _ in SENTENCES]))
+    for (text, expected), spans in zip(SENTENCES, tagged):
+        found |= {(text, kind, text[start:end]) for kind, start, end in spans}
+        wanted |= {(text, *span) for span in expected}
+    assert len(found & wanted) >= 0.95 * len(found)
+    assert len(found & wanted) >= 0.9 * len(wanted)
+
+
+def test_numbers_that_run_into_each_other_are_both_masked(spark):
+    rows = [(1, "so +1 (212) 555-0147 4111111111111111 it is")]
+    assert mask_personal_data(table(spark, rows)).first().text == "so [TELEPHONE] [ACCOUNT] it is"
+
+
+@pytest.mark.parametrize("lead", [0, 4, 12], ids=["no lead", "slight lead", "decisive lead"])
+@pytest.mark.parametrize("seed", range(4))
+def test_viterbi_finds_the_best_of_all_paths(seed, lead):
+    chance = np.random.default_rng(seed)
     attributes = {"edge": 0, "p": 1, "q": 2}
     field = Crf(attributes, chance.normal(size=(5, 3, 3)), 3 * chance.normal(size=(3, 3)))
+    field.weights[2, attributes["p"], 0] += lead
     offsets = np.cumsum([0, *chance.integers(0, 7, 40)])
     tokens = chance.integers(0, 4, offsets[-1])
     batch = Sequences([["p"], ["q"], ["p", "q"], ["new"]], tokens, offsets)

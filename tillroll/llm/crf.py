@@ -9,16 +9,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tillroll.llm.arrays import owners_of
+from tillroll.llm.arrays import owners_of, run_offsets
 
 _WINDOW = (-2, -1, 0, 1, 2)
 
 # The attribute of the places beyond a sequence's ends.
 _EDGE = "edge"
 
-_STEPS = 60
-_LEARNING_RATE = 0.7
-_WEIGHT_DECAY = 0.05
+_STEPS = 120
+_LEARNING_RATE = 0.3
+_WEIGHT_DECAY = 0.2
 
 
 @dataclass(frozen=True)
@@ -29,14 +29,6 @@ class Sequences:
     tokens: np.ndarray
     offsets: np.ndarray
 
-    def columns(self) -> list[np.ndarray]:
-        """For each step, the positions of the tokens at that step, longest sequence first."""
-        lengths = np.diff(self.offsets)
-        order = np.argsort(-lengths)
-        starts = self.offsets[order]
-        running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
-        return [starts[:count] + step for step, count in enumerate(running.tolist())]
-
     def neighbours(self) -> Iterator[np.ndarray]:
         """For each place in the window, every token's neighbour; `len(forms)` beyond the ends."""
         reach = max(map(abs, _WINDOW))
@@ -74,20 +66,22 @@ class Crf:
         return model
 
     def decode(self, sequences: Sequences) -> np.ndarray:
-        """The labels of each sequence's best path, by Viterbi, a step of all sequences at once."""
-        emissions, columns = self.emissions(sequences), sequences.columns()
-        transitions = self.transitions.astype(np.float32)
-        best = []
-        for column in columns:
-            scores = np.ascontiguousarray(emissions.take(column, axis=0).T)
-            if best:
-                scores += (best[-1][:, None, : len(column)] + transitions[:, :, None]).max(axis=0)
-            best.append(scores)
-
-        labels, following = np.zeros(len(sequences.tokens), np.intp), np.zeros(0, np.intp)
-        for column, scores in zip(reversed(columns), reversed(best)):
-            scores[:, : len(following)] += transitions[:, following]
-            labels[column] = following = scores.argmax(axis=0)
+        """The labels of each sequence's best path.
+
+        Where label 0 leads by more than any transitions could make up, the best path is certain to
+        take it. That holds for most tokens, so Viterbi only has to walk the stretches in between.
+        """
+        emissions, moves = self.emissions(sequences), self.transitions.astype(np.float32)
+        gains = (moves - moves[:, :1]).max(0, initial=0) + (moves - moves[:1]).max(1, initial=0)
+        undecided = np.flatnonzero((emissions + gains).argmax(axis=1))
+        owners = np.searchsorted(sequences.offsets, undecided, side="right") - 1
+        stretches = run_offsets(undecided - np.arange(len(undecided)) + owners)
+
+        scores, firsts, lasts = emissions[undecided], stretches[:-1], stretches[1:] - 1
+        scores[firsts[undecided[firsts] > sequences.offsets[owners[firsts]]]] += moves[0]
+        scores[lasts[undecided[lasts] + 1 < sequences.offsets[owners[lasts] + 1]]] += moves[:, 0]
+        labels = np.zeros(len(sequences.tokens), np.intp)
+        labels[undecided] = _viterbi(scores, stretches, moves)
         return labels
 
     def emissions(self, sequences: Sequences) -> np.ndarray:
@@ -110,7 +104,7 @@ class Crf:
         """Expected less observed counts, from the scaled forward-backward recursion."""
         emissions = self.emissions(sequences).astype(float)
         potentials = np.exp(emissions - emissions.max(axis=1, keepdims=True))
-        moves, columns = np.exp(self.transitions), sequences.columns()
+        moves, columns = np.exp(self.transitions), _columns(sequences.offsets)
         forward, backward = potentials.copy(), np.ones_like(potentials)
         for step, column in enumerate(columns):
             if step:
@@ -126,7 +120,7 @@ class Crf:
             by_move += moves * (forward[column - 1].T @ onward)
             np.subtract.at(by_move, (labels[column - 1], labels[column]), 1)
 
-        by_token = forward * backward
+        by_token = np.asfortranarray(forward * backward)
         by_token[np.arange(len(labels)), labels] -= 1
         forms, attributes = self._attributes_of(sequences)
         form_count = len(sequences.forms) + 1
@@ -135,5 +129,30 @@ class Crf:
         return np.stack(by_attribute), by_move
 
 
+def _viterbi(emissions: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The best path through each sequence, found a step of all sequences at a time."""
+    columns, best = _columns(offsets), []
+    for column in columns:
+        scores = np.ascontiguousarray(emissions.take(column, axis=0).T)
+        if best:
+            scores += (best[-1][:, None, : len(column)] + transitions[:, :, None]).max(axis=0)
+        best.append(scores)
+
+    labels, following = np.zeros(len(emissions), np.intp), np.zeros(0, np.intp)
+    for column, scores in zip(reversed(columns), reversed(best)):
+        scores[:, : len(following)] += transitions[:, following]
+        labels[column] = following = scores.argmax(axis=0)
+    return labels
+
+
+def _columns(offsets: np.ndarray) -> list[np.ndarray]:
+    """For each step, the positions of the tokens at that step, longest sequence first."""
+    lengths = np.diff(offsets)
+    order = np.argsort(-lengths)
+    starts = offsets[order]
+    running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
+    return [starts[:count] + step for step, count in enumerate(running.tolist())]
+
+
 def _sums(groups: np.ndarray, rows: np.ndarray, group_count: int) -> np.ndarray:
     return np.stack([np.bincount(groups, column, group_count) for column in rows.T], 1, dtype=float)

@@ -53,8 +53,8 @@ def find_personal_data(docs: DataFrame, tagger: PiiTagger | None = None) -> Data
 
     The kinds are `email`, `ip`, `card` (passing the Luhn check) and `phone` (with a country code),
     then those of the tagger. The default one has `name`, `address`, `birthdate`, `idnumber`,
-    `telephone` and `account`. Spans of different kinds may overlap, but a tagged span that the
-    patterns cover whole is not listed again.
+    `telephone`, `account` and `device` (an IPv6 or hardware address). Spans of different kinds may
+    overlap, but a tagged span that the patterns cover whole is not listed again.
     """
     tagger = tagger or default_tagger()
     find = text_function(docs.sparkSession, lambda texts: span_lists(_spans(texts, tagger)), SPANS)

@@ -2,7 +2,8 @@
 
 All names, addresses and numbers are made up. Each phrase is filled several times with random
 values, and set alone or among other words. The slots named in `KINDS` are personal data, and the
-others are look-alikes that are not.
+others are look-alikes that are not. A slot that ends in `_cued` has forms that only the words
+before them make personal.
 """
 
 import random
@@ -10,23 +11,54 @@ import re
 
 from tillroll.llm.spans import Span
 
-KINDS = ("name", "address", "birthdate", "idnumber", "telephone", "account")
+KINDS = ("name", "address", "birthdate", "idnumber", "telephone", "account", "device")
+
+# What a span of each kind has to look like, whatever the words around it suggest.
+PLAUSIBLE = {
+    "name": r"(?:\p{Lu}[\p{L}\p{M}'’-]+ (?:\p{Lu}\. )?){0,3}\p{Lu}[\p{L}\p{M}'’-]*\p{Ll}",
+    "address": r"\d+(?: \p{L}[\p{L}\p{M}'’-]*){2,5}|(?:\p{L}[\p{L}\p{M}'’-]* ){1,4}\d+",
+    "birthdate": r"\d+[./-]\d+[./-]\d+|\d+ \p{L}+,? \d{4}|\p{L}+ \d+,? \d{4}",
+    "idnumber": r"(?:[A-Z-]*\d){6,}[A-Z]*",
+    "telephone": r"(?:[ ().+-]{0,2}\d){7,15}",
+    "account": r"(?:[A-Z -]*\d){8,34}",
+    "device": r"(?i)[0-9a-f]+(?::[0-9a-f]*){3,7}",
+}
 
 _FILLINGS = 16
 _PLAIN_LINES = 400
+_HARMLESS_LINES = 400
+_CODE_LINES = 200
 
-# The forms of each slot's value. `#` is a digit, `^` a capital letter and `~` a capitalized word.
+# The forms of each slot's value, with `;` between. `#` is a digit, `^` a capital letter, `@` a hex
+# digit and `~` a capitalized word.
 _FORMS = {
-    "name": ["~ ~", "~ ~", "~ ~", "~", "~ ^. ~", "~ ~-~"],
-    "address": ["### ~ Street", "## ~ Road", "#### ~ ~ Avenue", "# ~ Lane", "## ~ ~ Boulevard"],
-    "birthdate": ["##/##/19##", "19##-##-##", "##.##.19##", "## March 19##", "July #, 19##"],
-    "idnumber": ["###-##-####"],
-    "telephone": ["(###) ###-####", "###-###-####", "###.###.####", "+# (###) ###-####"],
-    "account": ["#" * 16, "####-####-####-####", "#### #### #### ####", "^^" + "#" * 20],
-    "date": ["##/##/20##", "20##-##-##", "##.##.20##", "## March 20##", "July #, 20##"],
-    "heading": ["~", "~ ~", "~ ~ ~", "~ ~ ~ ~ ~ ~", "^^^ ^^^^^", "~. ~. ~", "~, ~ ^"],
-    "number": ["#", "##", "###", "####", "#####", "#######", "#.#", "#,###", "##.##", "##%"],
-    "code": ["#.#.#", "#.#.#.#", "^^-^^", "####-####", "##-##", "###-#-##-######-#", "##:##"],
+    "name": "~ ~; ~ ~; ~ ~; ~; ~ ^. ~; ~ ~-~; ~ Mc~; ~ O'~",
+    "address": (
+        "### ~ Street; ## ~ Road; #### ~ ~ Avenue; # ~ Lane; ## ~ ~ Boulevard; ~straße ##; ~weg #; "
+        "## rue ~; # rue ~ ~; Calle ~ ##; Avenida ~ ~ ###"
+    ),
+    "birthdate": "##/##/19##; 19##-##-##; ##.##.19##; ## March 19##; # May 19##; July ##, 19##",
+    "idnumber": "###-##-####",
+    "idnumber_cued": "^#######; ^^######; ########^; #########; ^##^##^##",
+    "telephone": "(###) ###-####; ###-###-####; ###.###.####; +# (###) ###-####",
+    "telephone_cued": "0## #### ####; 0## #######; 0#### ######; 0# ## ## ## ##; ###-####",
+    "account": (
+        "################; ####-####-####-####; #### #### #### ####; ^^####################; "
+        "^^## #### #### #### #### ##; ^^## ^^^^ #### #### ##"
+    ),
+    "account_cued": "########; ##########; ############",
+    "device": "@@:@@:@@:@@:@@:@@; 2001:db8:@@@@::@@@:@@@@; 2001:db8:@@:@:@@@@:@@@:@@@@:@",
+    "date": "##/##/20##; 20##-##-##; ##.##.20##; ## March 20##; # May 20##; July ##, 20##",
+    "heading": "~; ~ ~; ~ ~ ~; ~ ~ ~ ~ ~ ~; ^^^ ^^^^^; ~. ~. ~; ~, ~ ^; ~ de la ~; Mc~ ~; ~ ~ ~-~",
+    "number": "#; ##; ###; ####; #####; #######; ########; #.#; #,###; ##.##; ##%; ### ###",
+    "code": "#.#.#; #.#.#.#; ^^-^^; ####-####; ##-##; ###-#-##-######-#; ##:##; ##:##:##; ^#######",
+    "reference": "################; ########; ############; ^^######; ###-#######",
+}
+_MARKS = {
+    "#": "0123456789",
+    "^": "BCDEFGHK",
+    "@": "0123456789abcdef",
+    "~": ["Alder", "Brook", "Linden", "Marsh"],
 }
 
 _PHRASES = """\
@@ -34,18 +66,24 @@ Mr. {name} has signed
 a letter to Mrs. {name}.
 ask Dr. {name}, who knows
 Ms {name} and her team
+Frau {name} hat geschrieben
+Madame {name} est absente
+Sra. {name} no está
 Dear {name},
 my name is {name} and I write
 her name is {name}, a teacher
 his name was {name}.
 Name: {name}
-Frau {name} hat geschrieben
-Madame {name} est absente
-Sra. {name} no está
+Patient: {name}
+you may contact {name} about it
+a report written by {name} in haste
+Yours sincerely, {name}
 she lives at {address}.
 send it to {address}, please
 Address: {address}
 from {address} to the station
+er wohnt in der {address} mit ihr
+{address}
 he was born on {birthdate} in {heading}
 born {birthdate}.
 a girl, born {birthdate}, and her twin
@@ -54,31 +92,63 @@ DOB {birthdate}
 SSN: {idnumber}
 the number {idnumber} is on file
 {idnumber}
+Ausweis: {idnumber_cued}
+her passport {idnumber_cued} has expired
+with passport number {idnumber_cued}.
 call {telephone} after noon
 Phone: {telephone}
 {telephone}
 reach me at {telephone}.
+call {telephone_cued} after noon
+Phone: {telephone_cued}
+Tel. {telephone_cued}
+the fax number {telephone_cued}.
 paid from {account} last week
 IBAN {account}.
 {account}
+{telephone} {account}
+{account} {telephone}
+{code} {account} {code}
+Konto: {account_cued}
+from account number {account_cued} at the bank
+{device}
+seen at {device}, twice
+the host {device} is up
+{heading} | {account} | {telephone} | {idnumber} | {number}
 published on {date} in {heading}
 Date of issue: {date}
 since {date}.
 a report, dated {date}, and its annex
+it was signed on {date} at {heading}
+he was born in {heading}
 {heading}
 a visit to {heading} and {heading}.
 {heading} is {heading}, they say
+a town by {heading} and the sea
 the name of the river is {heading}
 it is dear to {heading}
+Dear Sir or Madam,
+Dear Team,
+Dear Customer {heading},
+we lost contact. {heading} went on
+in contact with {heading}
+go and see a doctor, {heading} said
+they call it {heading}
 the street was empty
 {heading} Street is closed
+a long drive to {heading}
 {number} {heading} were sold
 about {number} of {number} came.
 Copyright {number} {heading}. All rights reserved.
 Chapter {number}. {heading}
 licensed under {heading} {code} {number}.
 version {code}, order {number}
+your order {reference} is ready
+Invoice: {reference}
+under serial number {reference} in the list
 {number} {number} {number}
+# # ## ## #### {number}
+See {heading} for more
 in 19## 19## and 20##
 {heading} | {heading} | {number} | {code}
 """.splitlines()
@@ -89,13 +159,35 @@ _PLAIN_WORDS = (
     "Yes. No, Then Later, Fine. Paris I"
 ).split()
 
+_CODE_WORDS = "= == != -> >>> --- + f() x[i] (#,) a_b ~: (~) {number} {number}, {code}".split()
+
+# Cues that are everyday words too, and mean nothing by themselves.
+_HARMLESS_CUES = (
+    "by st street road drive rue doctor miss dear hello team regards "
+    "contact patient signed name born né may call tel card passport order number"
+).split()
+
 
 def labelled_examples() -> list[tuple[str, list[Span]]]:
     """Lines of text with their personal data. Every call gives the same ones."""
     chance = random.Random(0)
     plain = (" ".join(chance.choices(_PLAIN_WORDS, k=6)) for _ in range(_PLAIN_LINES))
-    phrases = [*_PHRASES * _FILLINGS, *plain]
-    return [_filled(_among_words(phrase, chance), chance) for phrase in phrases]
+    code = (" ".join(chance.choices(_CODE_WORDS, k=at % 6 + 1)) for at in range(_CODE_LINES))
+    phrases = [*_PHRASES * _FILLINGS, *plain, *code]
+    filled = [_filled(_among_words(phrase, chance), chance) for phrase in phrases]
+    return filled + [(_harmless_line(chance), []) for _ in range(_HARMLESS_LINES)]
+
+
+def _harmless_line(chance: random.Random) -> str:
+    """Short sentences in which cues occur without any personal data."""
+    words = [*chance.sample(_HARMLESS_CUES, 2), "the", "garden"]
+    parts = []
+    for _ in range(3):
+        gap = chance.choice([" ", " ", ", "])
+        sentence = gap.join(chance.choices(words, k=chance.randint(1, 4)))
+        parts.append(sentence.capitalize() + chance.choice("....!?"))
+    line = " ".join(parts)
+    return chance.choice([line, line, line, line, line.upper(), line.replace(" ", " | ")])
 
 
 def _among_words(phrase: str, chance: random.Random) -> str:
@@ -106,16 +198,14 @@ def _among_words(phrase: str, chance: random.Random) -> str:
 
 
 def _filled(phrase: str, chance: random.Random) -> tuple[str, list[Span]]:
-    choices = {"#": "0123456789", "^": "BCDEFGHK", "~": ["Alder", "Brook", "Linden", "Marsh"]}
-
     def spelled(form: str) -> str:
-        return re.sub("[#^~]", lambda mark: chance.choice(choices[mark[0]]), form)
+        return re.sub("[#^@~]", lambda mark: chance.choice(_MARKS[mark[0]]), form)
 
     text, spans = "", []
     for place, part in enumerate(re.split(r"\{(\w+)\}", phrase)):
-        is_slot = place % 2 == 1
-        value = spelled(chance.choice(_FORMS[part]) if is_slot else part)
-        if is_slot and part in KINDS:
-            spans.append(Span(part, len(text), len(text) + len(value)))
+        is_slot, kind = place % 2 == 1, part.removesuffix("_cued")
+        value = spelled(chance.choice(_FORMS[part].split("; ")) if is_slot else part)
+        if is_slot and kind in KINDS:
+            spans.append(Span(kind, len(text), len(text) + len(value)))
         text += value
     return text, spans

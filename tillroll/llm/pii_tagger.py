@@ -6,50 +6,74 @@ as a title. So it knows no names, and a small table is enough to train it. Each
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 
 from tillroll.llm.arrays import Words
 from tillroll.llm.crf import Crf, Sequences
 from tillroll.llm.documents import WORD, whole_text
-from tillroll.llm.pii_examples import KINDS, labelled_examples
+from tillroll.llm.pii_examples import KINDS, PLAUSIBLE, labelled_examples
 from tillroll.llm.spans import Span
 
 MAX_TRAINING_ROWS = 10_000
 
-# Words that announce or complete personal data, by their role.
+# Words that announce, complete or rule out personal data, by their role, in English, German,
+# French and Spanish.
 _CUES = {
-    "title": "mr mrs ms miss dr prof herr frau madame monsieur mme sr sra señor señora",
-    "greeting": "dear",
-    "name": "name",
-    "street": "street road avenue lane boulevard",
-    "birth": "born birth birthday dob",
+    "title": (
+        "mr mrs ms miss dr doctor prof professor herr herrn frau madame monsieur mme "
+        "sr sra señor señora"
+    ),
+    "greeting": "dear hello hallo bonjour hola",
+    "role": "sir madam customer customers team colleagues friends reader user everyone world",
+    "closing": "regards sincerely grüße grüßen cordialement atentamente",
+    "contact": "contact attn author patient",
+    "signing": "signed written",
+    "agent": "by",
+    "name": "name nom nombre",
+    "street": "street st road rd avenue ave lane boulevard blvd drive",
+    "way": "rue calle avenida",
+    "birth": "born birth birthday dob geboren geburtsdatum né née naissance nacido nacida",
     "month": (
         "january february march april may june july august september october november december"
     ),
-    "phone": "phone tel telephone mobile fax call",
-    "bank": "iban account card",
-    "identity": "ssn passport",
+    "phone": "phone tel telephone mobile fax call telefon tél téléphone teléfono",
+    "bank": "iban account card konto compte cuenta",
+    "identity": "ssn passport reisepass ausweis passeport pasaporte dni",
+    "goods": "order invoice tracking serial isbn version",
+    "number": "number nr nummer numéro número",
 }
 _CUE_OF = {word: cue for cue, words in _CUES.items() for word in words.split()}
 
-_PUNCTUATION = ".,;:!?\"'*"
+# Cues that go by a word's form: German street names, and IPv6 or hardware addresses.
+_CUE_PATTERNS = {
+    "compound": r"\pL(?:straße|strasse|gasse|allee|platz|weg)$",
+    "hexadecimal": r"^[0-9a-f]{1,4}(?::[0-9a-f]{0,4}){3,7}$",
+}
+
+_PUNCTUATION = ".,;:!?\"'*#$%&<>"
 _SHAPE_LENGTH = 32
 _WORD = re.compile(WORD)
 
 
 @dataclass(frozen=True)
 class PiiTagger:
-    """Label 0 is plain text. Label `2k + 1` starts a span of kind `k`, and `2k + 2` extends it."""
+    """Label 0 is plain text. Label `2k + 1` starts a span of kind `k`, and `2k + 2` extends it.
+
+    Attributes:
+        plausible: For some kinds, a pattern that a decoded span must match whole to count.
+    """
 
     kinds: Sequence[str]
     field: Crf
+    plausible: Mapping[str, str]
 
     @classmethod
     def fit(
@@ -67,7 +91,7 @@ class PiiTagger:
                 touched[:1] -= 1
             labels += own.tolist()
         lines, _ = _lines_of(pa.array([text for text, _ in examples], pa.string()))
-        return cls(kinds, Crf.fit(lines, np.array(labels, int), 2 * len(kinds) + 1))
+        return cls(kinds, Crf.fit(lines, np.array(labels, int), 2 * len(kinds) + 1), {})
 
     def tag(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each text, by kind and then by start, without outer punctuation."""
@@ -92,7 +116,7 @@ class PiiTagger:
         for kind, start, end in sorted(runs):
             start = end - len(text[start:end].lstrip(_PUNCTUATION))
             end = start + len(text[start:end].rstrip(_PUNCTUATION))
-            if start < end:
+            if regex.fullmatch(self.plausible.get(self.kinds[kind], ".+"), text[start:end]):
                 spans.append(Span(self.kinds[kind], start, end))
         return spans
 
@@ -100,7 +124,7 @@ class PiiTagger:
 @cache
 def default_tagger() -> PiiTagger:
     """The tagger that the package's own examples give."""
-    return PiiTagger.fit(labelled_examples(), KINDS)
+    return replace(PiiTagger.fit(labelled_examples(), KINDS), plausible=PLAUSIBLE)
 
 
 def train_tagger(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PiiTagger:
@@ -135,6 +159,8 @@ def _forms(words: pa.Array) -> pa.Array:
         shapes = pc.replace_substring_regex(shapes, pattern, mark)
     bare = pc.utf8_lower(pc.utf8_trim(words, _PUNCTUATION))
     cues = pa.array(_CUE_OF.values()).take(pc.index_in(bare, pa.array(_CUE_OF.keys())))
+    for cue, pattern in _CUE_PATTERNS.items():
+        cues = pc.if_else(pc.match_substring_regex(bare, pattern), cue, cues)
     shapes = pc.utf8_slice_codeunits(shapes, 0, _SHAPE_LENGTH)
     return pc.binary_join_element_wise(shapes, cues.fill_null("none"), " ")
 
@@ -142,4 +168,12 @@ def _forms(words: pa.Array) -> pa.Array:
 def _attributes(shape: str, cue: str) -> list[str]:
     core = shape.strip(_PUNCTUATION)
     ending = shape[len(shape.rstrip(_PUNCTUATION)) :][-1:]
-    return [f"shape={core}", f"outline={re.sub('9+', '9', core)}", f"ending={ending}", f"cue={cue}"]
+    return [
+        f"shape={core}",
+        f"outline={re.sub('9+', '9', core)}",
+        f"initial={core[:1]}",
+        f"digits={core.count('9').bit_length()}",
+        f"ending={ending}",
+        f"cue={cue}",
+        f"cue and ending={cue}{ending}",
+    ]
