@@ -1,3 +1,4 @@
+import hashlib
 import random
 from itertools import combinations
 
@@ -6,8 +7,13 @@ import pytest
 
 from tests.llm.support import CLASHING, ODD_ROWS, cluttered, id_rank, prose, table, words
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tillroll.llm import queries
-from tillroll.llm.jaccard_join import drop_near_copies, jaccard_groups, jaccard_pairs
+from tillroll.llm import jaccard_join, queries
+from tillroll.llm.jaccard_join import (
+    drop_near_copies,
+    jaccard_groups,
+    jaccard_link_counts,
+    jaccard_pairs,
+)
 from tillroll.llm.partenum import signatures
 
 
@@ -75,7 +81,13 @@ def test_groups_equal_those_of_all_pairs(spark, tile_shingles):
     rows = [*ODD_ROWS, *drifting_copies(0), (20, "ONE"), (21, "É"), (22, "é")]
     rows += [(30, long), (31, long[9_000:])]
     found = jaccard_groups(cluttered(table(spark, rows)), 4, 85, tile_shingles)
-    assert_same_rows(found, [(*facts, first[0]) for *facts, first in groups_of(rows, 4, 85)])
+    by_id = sorted(rows, key=lambda row: id_rank(row[0]))
+    smallest_id = {text or "": doc_id for doc_id, text in reversed(by_id)}
+    expected = [
+        (*facts, first[0], smallest_id[text or ""])
+        for (_, text), (*facts, first) in zip(rows, groups_of(rows, 4, 85))
+    ]
+    assert_same_rows(found, expected)
 
 
 def test_pairs_are_all_links_between_different_texts(spark):
@@ -90,6 +102,46 @@ def test_pairs_are_all_links_between_different_texts(spark):
     assert_same_rows(jaccard_pairs(table(spark, rows), 3, 70, tile_shingles=2_000), expected)
 
 
+def test_link_counts_equal_those_of_all_pairs(spark):
+    rows = [*ODD_ROWS, *drifting_copies(3), *drifting_copies(3)[:40]]
+    sets = [shingles(text, 3) for _, text in rows]
+    expected = [
+        (doc_id, sum(bool(similarity(own, theirs, 70)) for theirs in sets) - bool(own))
+        for (doc_id, _), own in zip(rows, sets)
+    ]
+    assert_same_rows(jaccard_link_counts(cluttered(table(spark, rows)), 3, 70, 2_000), expected)
+    assert jaccard_link_counts(table(spark, [])).collect() == []
+
+
+def family_behind_an_outlier():
+    """Near copies, and a text that is not quite like them but comes first in digest order."""
+    base = prose(3, 100)
+    outliers = (f"{base} {prose(seed, 19)}" for seed in range(10_000, 20_000))
+    outlier = min(outliers, key=lambda text: hashlib.sha256(text.encode()).digest())
+    return [(0, outlier), *((at, f"{base} {at}") for at in range(1, 601))]
+
+
+def test_a_large_family_is_not_paired_up_for_an_outlier(spark, monkeypatch):
+    visitors, visit_links = set(), jaccard_join._Join.visit_links
+
+    def watched(join, strays, members):
+        visitors.update(strays.select("node").collect())
+        return visit_links(join, strays, members)
+
+    monkeypatch.setattr(jaccard_join._Join, "visit_links", watched)
+    groups = jaccard_groups(table(spark, family_behind_an_outlier()), 4, 85, tile_shingles=6_000)
+    assert_same_rows(groups.groupBy("component_id").count(), [(0, 1), (1, 600)])
+    assert len(visitors) == 1
+
+
+def test_no_text_is_the_pivot_of_all_cells(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_CELLS_PER_PIVOT", 3)
+    join = jaccard_join._Join.prepare(table(spark, family_behind_an_outlier()[1:]), 4, 85, 6_000)
+    cells = [count for _, count in join.pivots().groupBy("node").count().collect()]
+    assert sum(cells) >= 20 and max(cells) <= 3
+    assert_same_rows(join.roots().groupBy("root").count().drop("root"), [(599,)])
+
+
 def test_dropping_keeps_the_first_row_of_each_group(spark):
     rows = [*ODD_ROWS, *drifting_copies(2)]
     expected = {(*first, *CLASHING) for *_, first in groups_of(rows, 5, 80)}

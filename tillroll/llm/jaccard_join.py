@@ -4,13 +4,16 @@ Texts that share a PartEnum signature are candidates, and candidates are verifie
 shingle sets. They are never listed as pairs. They meet in tiles of bounded size instead:
 
 1. Each goes to the block of the first text that it shares a signature with. A large block is cut
-   into cells, each with a copy of that text. This settles nearly every group at linear cost.
-2. Where a signature still has texts in several cells and groups, those outside its largest group
-   visit its other cells. So no link is lost, whatever the first pass found.
+   into cells, each with one text from outside as its pivot. This settles nearly every group.
+2. If large blocks are left in several groups, a few delegates of each meet in the same way, round
+   after round. So a huge family costs linear time even where a pivot is not one of it.
+3. Where a signature still has texts in several cells and groups, those outside its largest group
+   visit its other cells. So no link is lost, whatever the first two steps found.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -25,6 +28,7 @@ from tillroll.llm.partenum import shingle_sets, signatures
 from tillroll.llm.shared_keys import Entries, with_shared_key
 from tillroll.llm.workers import map_groups, map_slices
 from tillroll.operators.components import component_roots
+from tillroll.operators.ranking import top_per_group
 from tillroll.operators.skew import per_key
 
 TILE_SHINGLES = 1 << 17
@@ -37,7 +41,12 @@ _COMMON_SHINGLES = 100_000
 _COMMON_IN_SLICE = 3
 _COMMON_BITS = 24
 
+# The most cells of a block that share a pivot, and the most texts that speak for a group.
+_CELLS_PER_PIVOT = 256
+_DELEGATES = 4
+
 _CELL = ["block", "part"]
+_SITTING = [*_CELL, "sitting"]
 _LINKS = "node long, other long, shared long, together long"
 
 
@@ -51,10 +60,14 @@ def jaccard_groups(
     words is one shingle, and a null, empty or blank one links with nothing, not even its like.
 
     Returns:
-        `doc_id`, `n_shingles`, and `component_id`, the group's smallest id.
+        `doc_id`; `n_shingles`; `component_id`, the group's smallest id; and `representative_id`,
+        the smallest id with the very same text, by which `jaccard_pairs` names it.
     """
     return _groups(docs, shingle_words, percent, tile_shingles).select(
-        "doc_id", "n_shingles", F.col("keeper.id").alias("component_id")
+        "doc_id",
+        "n_shingles",
+        F.col("keeper.id").alias("component_id"),
+        F.col("first_id").alias("representative_id"),
     )
 
 
@@ -85,6 +98,22 @@ def jaccard_pairs(
     return named.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), similarity)
 
 
+def jaccard_link_counts(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """For each row, `doc_id` and as `n_links` the number of other rows that it links with directly.
+
+    Copies and repeated rows count, and a text without words has no links. Tiles return counts and
+    never pairs, but the time grows with the square of a group's number of different texts.
+    """
+    join = _Join.prepare(docs, shingle_words, percent, tile_shingles)
+    texts = join.texts.select("node", "digest", "copies").join(join.sizes, "node")
+    others = F.when(F.col("n_shingles") > 0, F.coalesce("alike", "copies") - 1).otherwise(0)
+    counts = texts.join(join.rows_alike(), "node", "left").select("digest", others.alias("n_links"))
+    rows = docs.select("doc_id", digest(whole_text()).alias("digest"))
+    return rows.join(store(counts), "digest").drop("digest")
+
+
 def _groups(docs: DataFrame, shingle_words: int, percent: int, tile_shingles: int) -> DataFrame:
     """Each row's `rank`, and as `keeper` the first rank of its group."""
     join = _Join.prepare(docs, shingle_words, percent, tile_shingles)
@@ -128,17 +157,13 @@ class _Join:
         profile = store(map_slices(nodes, partial(_profile, width=width), schema))
         sizes = profile.select("node", "n_shingles")
         members = store(_shared_signatures(nodes, profile, width, percent))
-
-        firsts = per_key(members, ["key"], F.min("node").alias("block"))
-        homes = per_key(members.join(firsts, "key"), ["node"], F.min("block").alias("block"))
-        weight = (F.col("n_shingles") + _TEXT_WEIGHT).alias("weight")
-        weighed = store(homes.join(sizes, "node").select("node", "block", weight))
-        residents = store(_cut(weighed, ["block"], "part", tile_shingles))
+        residents = _residents(members, sizes, tile_shingles)
         return cls(texts, sizes, members, residents, width, percent, tile_shingles)
 
     def roots(self) -> DataFrame:
         """The smallest node of its group, as `root`, for each other linked `node`."""
         roots = component_roots(store(self.home_links()).select("node", "other"))
+        roots = self._merge_by_delegates(roots)
         members = self.members.join(_with_group(self.residents, roots), "node")
         cell = F.struct(*_CELL)
         by_group = members.groupBy("key", "group").agg(
@@ -158,15 +183,68 @@ class _Join:
         more = store(self.visit_links(strays, members)).select("node", "other")
         return component_roots(roots.union(more))
 
+    def pivots(self) -> DataFrame:
+        """A `node` for each cell: the block's first text, or else the first of an earlier cell.
+
+        The cells of a huge block thus form a tree, and no task has to copy one text to all of them.
+        """
+        firsts = self.residents.groupBy(_CELL).agg(F.min("node")).toDF("block", "parent", "node")
+        parent = (F.floor(F.col("parent") / _CELLS_PER_PIVOT) - 1).alias("parent")
+        cells = firsts.select("block", F.col("parent").alias("part"), parent)
+        led = cells.join(firsts, ["block", "parent"], "left")
+        return led.select(*_CELL, F.coalesce("node", "block").alias("node"))
+
     def home_links(self, every: bool = False) -> DataFrame:
-        """The links within each cell and to the first text of its block."""
-        firsts = self.residents.select(*_CELL, F.col("block").alias("node"))
-        return self._verify(self.residents.select(*_CELL, "node").union(firsts), _CELL, every)
+        """The links within each cell and to its pivot."""
+        seats = self.residents.select(*_CELL, "node").union(self.pivots())
+        return self._verify(seats, _CELL, every)
 
     def visit_links(
         self, visitors: DataFrame, members: DataFrame, every: bool = False
     ) -> DataFrame:
-        """The links between `visitors` and the `members` of their signatures in other cells.
+        """The links between `visitors` and the `members` of their signatures in other cells."""
+        guests, hosts = self._visits(visitors, members)
+        return self._verify(guests.union(hosts), _SITTING, every)
+
+    def rows_alike(self) -> DataFrame:
+        """For each resident `node`, how many rows are `alike`, its own copies included."""
+
+        def seated(seats: DataFrame, tile: list[str], asks: bool, counts: bool) -> DataFrame:
+            roles = {"asks": F.lit(asks), "counts": F.lit(counts)}
+            return _numbered(seats.withColumns(roles), tile)
+
+        members = self.members.join(self.residents, "node")
+        guests, hosts = self._visits(members, members)
+        seats = (
+            seated(self.residents.select(*_CELL, "node"), _CELL, asks=True, counts=True)
+            .union(seated(guests, _SITTING, asks=True, counts=False))
+            .union(seated(hosts, _SITTING, asks=False, counts=True))
+        )
+        kernel = partial(_tile_counts, width=self.width, percent=self.percent)
+        counts = map_groups(self._filled(seats, "copies"), "tile", kernel, "node long, alike long")
+        return counts.groupBy("node").agg(F.sum("alike").alias("alike"))
+
+    def _merge_by_delegates(self, roots: DataFrame) -> DataFrame:
+        """Rounds go on while each needs a quarter fewer delegates than the one before."""
+        cut_blocks = per_key(self.residents.where("part > 0"), ["block"])
+        crowded = self.residents.join(cut_blocks, "block").select("node")
+        is_mixed = (F.min("root") != F.max("root")).alias("mixed")
+        before = math.inf
+        while True:
+            linked = roots.join(crowded, "node")
+            delegates = top_per_group(linked, ["root"], [F.xxhash64("node")], _DELEGATES, "rank")
+            signed = self.members.join(store(delegates), "node")
+            mixed = per_key(signed, ["key"], is_mixed).where("mixed")
+            members = store(signed.join(mixed, "key").select("key", "node"))
+            count = members.select("node").distinct().count()
+            if not 0 < count <= 0.75 * before:
+                return roots
+            residents = _residents(members, self.sizes, self.tile_shingles)
+            links = store(replace(self, members=members, residents=residents).home_links())
+            roots, before = component_roots(roots.union(links.select("node", "other"))), count
+
+    def _visits(self, visitors: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The guests and the hosts of each sitting. A visitor meets a host once at most.
 
         Routes are found from cell to cell, since the texts of a cell share most of their many
         signatures. All visitors of a cell then take all of its routes.
@@ -177,18 +255,31 @@ class _Join:
         routes = calls.where(F.col("home") != cell).drop("key").distinct()
         away = visitors.select(cell.alias("home"), "node", "weight").distinct().join(routes, "home")
         guests = store(_cut(store(away.drop("home")), _CELL, "sitting", self.tile_shingles))
-        tile = [*_CELL, "sitting"]
-        sittings = guests.select(tile).distinct()
+        sittings = guests.select(_SITTING).distinct()
         hosts = members.select(*_CELL, "node").distinct().join(sittings, _CELL)
-        seats = guests.select(*tile, "node").union(hosts.select(*tile, "node"))
-        return self._verify(seats, tile, every)
+        return guests.select(*_SITTING, "node"), hosts.select(*_SITTING, "node")
 
     def _verify(self, seats: DataFrame, tile: list[str], every: bool) -> DataFrame:
-        tiles = seats.select(F.xxhash64(*tile).alias("tile"), "node").distinct()
-        wanted = store(tiles.join(self.texts.select("node", "digest"), "node"))
-        seated = wanted.join(self.texts.select("digest", "text"), "digest").drop("digest")
         kernel = partial(_tile_links, width=self.width, percent=self.percent, every=every)
-        return map_groups(seated.repartition("tile"), "tile", kernel, _LINKS)
+        return map_groups(self._filled(_numbered(seats, tile)), "tile", kernel, _LINKS)
+
+    def _filled(self, seats: DataFrame, *facts: str) -> DataFrame:
+        """Seats with their `text` and its `facts`, partitioned by `tile`."""
+        wanted = store(seats.distinct().join(self.texts.select("node", "digest", *facts), "node"))
+        seated = wanted.join(self.texts.select("digest", "text"), "digest").drop("digest")
+        return seated.repartition("tile")
+
+
+def _residents(members: DataFrame, sizes: DataFrame, tile_shingles: int) -> DataFrame:
+    firsts = per_key(members, ["key"], F.min("node").alias("block"))
+    homes = per_key(members.join(firsts, "key"), ["node"], F.min("block").alias("block"))
+    weight = (F.col("n_shingles") + _TEXT_WEIGHT).alias("weight")
+    weighed = store(homes.join(sizes, "node").select("node", "block", weight))
+    return store(_cut(weighed, ["block"], "part", tile_shingles))
+
+
+def _numbered(seats: DataFrame, tile: list[str]) -> DataFrame:
+    return seats.withColumn("tile", F.xxhash64(*tile)).drop(*tile)
 
 
 def _with_group(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -240,29 +331,52 @@ def _shared_signatures(nodes: DataFrame, profile: DataFrame, width: int, percent
     return with_shared_key(nodes, sign, {"node": "long"}, 3 * total * (100 - percent) // percent)
 
 
-def _tile_links(tiles: pa.RecordBatch, width: int, percent: int, every: bool) -> pa.RecordBatch:
-    sets, nodes = shingle_sets(tiles["text"], width), tiles["node"].to_numpy()
-    links = [np.empty((4, 0), np.int64)]
-    for start, end in pairwise(run_offsets(tiles["tile"].to_numpy()).tolist()):
-        links += _search(sets[start:end], nodes[start:end], percent, every)
+class _Tile:
+    """The shingle sets of one tile, for comparing one at a time with all."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array(list(map(len, sets)))
+        self._offsets = offsets_of(self.sizes)
+        self._distinct, self._ids = np.unique(np.concatenate(sets), return_inverse=True)
+
+    def overlaps(self, one: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes of the intersection and of the union of set `one` with each set."""
+        marked = np.zeros(len(self._distinct), np.int32)
+        marked[self._ids[self._offsets[one] : self._offsets[one + 1]]] = 1
+        shared = np.add.reduceat(marked[self._ids], self._offsets[:-1], dtype=np.int64)
+        return shared, self.sizes + self.sizes[one] - shared
+
+
+def _tiles(seats: pa.RecordBatch, width: int) -> Iterator[tuple[slice, _Tile]]:
+    sets = shingle_sets(seats["text"], width)
+    for start, end in pairwise(run_offsets(seats["tile"].to_numpy()).tolist()):
+        yield slice(start, end), _Tile(sets[start:end])
+
+
+def _tile_links(seats: pa.RecordBatch, width: int, percent: int, every: bool) -> pa.RecordBatch:
+    nodes, links = seats["node"].to_numpy(), [np.empty((4, 0), np.int64)]
+    for rows, tile in _tiles(seats, width):
+        links += _search(tile, nodes[rows], percent, every)
     return pa.record_batch(list(np.hstack(links)), ["node", "other", "shared", "together"])
 
 
-def _search(
-    sets: list[np.ndarray], nodes: np.ndarray, percent: int, every: bool
-) -> Iterator[np.ndarray]:
+def _tile_counts(seats: pa.RecordBatch, width: int, percent: int) -> pa.RecordBatch:
+    asks, counts = (seats[role].to_numpy(zero_copy_only=False) for role in ("asks", "counts"))
+    copies, alike = seats["copies"].to_numpy() * counts, np.zeros(seats.num_rows, np.int64)
+    for rows, tile in _tiles(seats, width):
+        for one in np.flatnonzero(asks[rows]).tolist():
+            shared, together = tile.overlaps(one)
+            alike[rows.start + one] = copies[rows] @ (100 * shared >= percent * together)
+    return pa.record_batch({"node": seats["node"], "alike": alike}).filter(alike > 0)
+
+
+def _search(tile: _Tile, nodes: np.ndarray, percent: int, every: bool) -> Iterator[np.ndarray]:
     """Walk the links of one tile. Unless `every` is wanted, a text is reached by one link only."""
-    sizes = np.array(list(map(len, sets)))
-    offsets = offsets_of(sizes)
-    distinct, ids = np.unique(np.concatenate(sets), return_inverse=True)
-    waiting, reached = np.ones(len(sets), bool), []
+    waiting, reached = np.ones(len(nodes), bool), []
     while waiting.any():
         one = reached.pop() if reached else int(waiting.argmax())
         waiting[one] = False
-        marked = np.zeros(len(distinct), np.int32)
-        marked[ids[offsets[one] : offsets[one + 1]]] = 1
-        shared = np.add.reduceat(marked[ids], offsets[:-1], dtype=np.int64)
-        together = sizes + sizes[one] - shared
+        shared, together = tile.overlaps(one)
         linked = np.flatnonzero(waiting & (100 * shared >= percent * together))
         if not every:
             waiting[linked] = False

@@ -94,7 +94,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that link by sharing 85% of their four-word shingles."""
-    return jaccard_groups(_documents(spark, data_dir), shingle_words=4, percent=85)
+    groups = jaccard_groups(_documents(spark, data_dir), shingle_words=4, percent=85)
+    return groups.drop("representative_id")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
