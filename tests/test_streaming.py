@@ -20,6 +20,7 @@ from tillroll.schemas import RETURN
 from tillroll.sources.dataset import DECLARED_SCHEMAS
 from tillroll.sources.landing import Landing
 from tillroll.streaming import orders, queries
+from tillroll.streaming.distinct import thin_repeats
 from tillroll.streaming.returns import new_matches, start_returns_match
 from tillroll.streaming.sinks import StreamTarget
 from tillroll.streaming.sources import StreamingDataset
@@ -62,6 +63,21 @@ def test_rows_arriving_over_time_with_a_crash_in_between(spark, tmp_path, target
     assert_matches_sql(target.read(spark), getattr(queries, name), data.folder)
 
 
+def test_lines_are_compared_by_value_and_not_by_spelling(spark, tmp_path):
+    profits = [0.0, -0.0, None, None, 0.1 + 0.2, 0.3]
+    lines = [line(profit=profit) for profit in profits] + [line(name) for name in ("", None)]
+    distinct = queries.stream_dedup_orders(spark, write_tables(tmp_path, orders_west=lines))
+    assert distinct.count() == 6
+
+
+def test_a_task_passes_on_one_copy_of_a_hot_row(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    value = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).cast("string").cast("binary")
+    rows = spark.range(300, numPartitions=2).select(value.alias("digest"))
+    copies = thin_repeats(rows, "digest").groupBy("digest").count()
+    assert_same_rows(copies.groupBy("count").count(), [(1, 200), (2, 1)])
+
+
 def test_a_failed_batch_leaves_the_daily_sales(spark, tmp_path, target):
     data = StreamingDataset(spark, write_tables(tmp_path / "tables", orders_west=[line()]))
     orders.start_daily_sales(data.feeds(), target).awaitTermination()
@@ -152,7 +168,9 @@ def test_workbooks_landing_in_a_folder_are_loaded_once(spark, tmp_path, target,
         for name, content in files.items():
             (folder / f"{name} upload.xlsx").write_bytes(content)
         stream = Landing(str(folder)).file_stream(spark.readStream)
-        start_workbook_load(stream, RETURN, target, unreadable).awaitTermination()
+        query = start_workbook_load(stream, RETURN, target, unreadable)
+        query.awaitTermination()
+        assert len(query.lastProgress.stateOperators) == 1
 
     first, second = workbook(["Order ID"], ["A"], ["A"]), workbook(["Order ID"], ["A"], ["B"])
     # One upload is cut off on purpose.

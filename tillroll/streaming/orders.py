@@ -9,6 +9,7 @@ from tillroll.plans.central import clean_catalog_orders
 from tillroll.plans.lines import combine_feeds, order_lines
 from tillroll.schemas import ORDER_LINE
 from tillroll.sources.dataset import Feeds
+from tillroll.streaming.distinct import first_sightings
 from tillroll.streaming.sinks import StreamTarget, batch_appender
 
 LATE_AFTER_DAYS = 30
@@ -24,18 +25,13 @@ def start_dedup_orders(feeds: Feeds, target: StreamTarget) -> StreamingQuery:
 
     Lines are compared after cleaning, on everything but their arrival time.
     """
-    columns = ["feed", *ORDER_LINE.names]
-    # dropDuplicates would send every copy of a line to one task; an aggregate merges them first.
-    # It emits the lines of the current batch, and those seen in no other batch are new.
-    sightings = (
-        order_lines(feeds)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*columns)
-        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
+    lines = order_lines(feeds).select("feed", *ORDER_LINE.names)
+    # Adding zero turns -0.0 into 0.0, which it equals but is not spelled like.
+    values = (
+        (F.col(name) + 0.0 if kind == "double" else F.col(name)).alias(str(place))
+        for place, (name, kind) in enumerate(lines.dtypes)
     )
-    new_lines = sightings.where(F.col("first_seen") == F.col("last_seen")).select(columns)
-    append = batch_appender(new_lines.sparkSession, target.table, new_lines.schema)
-    return target.for_each_batch(new_lines, "update", append)
+    return target.append(first_sightings(lines, F.to_json(F.struct(*values))))
 
 
 def daily_sales(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:

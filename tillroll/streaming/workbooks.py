@@ -10,12 +10,11 @@ from pyspark.sql.types import StructType
 from tillroll.sources.parsed import records_in, unreadable_in
 from tillroll.sources.workbooks import parse_workbooks
 from tillroll.storage.workspace import cache_shared
+from tillroll.streaming.distinct import first_sightings
 from tillroll.streaming.sinks import StreamTarget, batch_appender
 
 log = logging.getLogger(__name__)
 
-_COPY_SLICES = 256
-
 
 def start_workbook_load(
     files: DataFrame, schema: StructType, target: StreamTarget, unreadable_table: str
@@ -25,7 +24,7 @@ def start_workbook_load(
     Unreadable workbooks are appended to `unreadable_table` and do not stop the stream.
     """
     spark = files.sparkSession
-    parsed = parse_workbooks(first_uploads(files), schema)
+    parsed = parse_workbooks(first_sightings(files, F.col("content")), schema)
     append_records = batch_appender(spark, target.table, schema)
     append_unreadable = batch_appender(spark, unreadable_table, unreadable_in(parsed).schema)
 
@@ -38,15 +37,3 @@ def start_workbook_load(
                 log.warning("%d unreadable workbook(s) are listed in %s", skipped, unreadable_table)
 
     return target.for_each_batch(parsed, "append", write)
-
-
-def first_uploads(files: DataFrame) -> DataFrame:
-    """One file of each content. Only SHA-256 digests are remembered, never the bytes.
-
-    Copies are first thinned out within slices of their paths, so that one file sent a million
-    times does not pile up in a single task.
-    """
-    path_slice = F.pmod(F.xxhash64("path"), F.lit(_COPY_SLICES))
-    keyed = files.withColumns({"digest": F.unhex(F.sha2("content", 256)), "slice": path_slice})
-    thinned = keyed.dropDuplicates(["digest", "slice"])
-    return thinned.dropDuplicates(["digest"]).drop("digest", "slice")
