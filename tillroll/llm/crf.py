@@ -6,10 +6,13 @@ a token sums weights for the attributes of the forms in a window around it.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from tillroll.llm.arrays import owners_of, run_offsets
+from tillroll.llm.arrays import offsets_of, owners_of, run_offsets
+
+WEIGHT_DECAY = 0.2
 
 _WINDOW = (-2, -1, 0, 1, 2)
 
@@ -18,7 +21,6 @@ _EDGE = "edge"
 
 _STEPS = 120
 _LEARNING_RATE = 0.3
-_WEIGHT_DECAY = 0.2
 
 
 @dataclass(frozen=True)
@@ -57,10 +59,10 @@ class Crf:
         )
         parameters = (model.weights, model.transitions)
         squares = [np.full_like(parameter, 1e-2) for parameter in parameters]
+        likelihood = _Likelihood(model, sequences, labels)
         for _ in range(_STEPS):
-            gradients = model._gradients(sequences, labels)
-            for parameter, gradient, square in zip(parameters, gradients, squares):
-                gradient += _WEIGHT_DECAY * parameter
+            for parameter, gradient, square in zip(parameters, likelihood.gradients(), squares):
+                gradient += WEIGHT_DECAY * parameter
                 square += gradient**2
                 parameter -= _LEARNING_RATE * gradient / np.sqrt(square)
         return model
@@ -86,47 +88,74 @@ class Crf:
 
     def emissions(self, sequences: Sequences) -> np.ndarray:
         """The score of each label at each token."""
-        forms, attributes = self._attributes_of(sequences)
+        forms, attributes = self.attributes_of(sequences)
         scores = np.zeros((len(sequences.tokens), len(self.transitions)), np.float32)
         for weights, neighbours in zip(self.weights, sequences.neighbours()):
             by_form = _sums(forms, weights[attributes], len(sequences.forms) + 1)
             scores += by_form.astype(np.float32).take(neighbours, axis=0)
         return scores
 
-    def _attributes_of(self, sequences: Sequences) -> np.ndarray:
+    def attributes_of(self, sequences: Sequences) -> np.ndarray:
         """Two rows: forms, and attributes of them that the model knows."""
         forms = enumerate([*sequences.forms, [_EDGE]])
         known = self.attributes
         pairs = [(at, known[name]) for at, form in forms for name in form if name in known]
         return np.array(pairs).T
 
-    def _gradients(self, sequences: Sequences, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Expected less observed counts, from the scaled forward-backward recursion."""
-        emissions = self.emissions(sequences).astype(float)
-        potentials = np.exp(emissions - emissions.max(axis=1, keepdims=True))
-        moves, columns = np.exp(self.transitions), _columns(sequences.offsets)
+
+class _Likelihood:
+    """A model's fit to labelled sequences, laid out with the tokens of each step side by side."""
+
+    def __init__(self, model: Crf, sequences: Sequences, labels: np.ndarray):
+        columns = _columns(sequences.offsets)
+        order = np.concatenate([np.empty(0, int), *columns])
+        bounds = offsets_of(list(map(len, columns))).tolist()
+        self._steps = [slice(start, stop) for start, stop in pairwise(bounds)]
+        self._neighbours = [near[order] for near in sequences.neighbours()]
+        self._forms, self._attributes = model.attributes_of(sequences)
+        self._form_count = len(sequences.forms) + 1
+        self._model, self._labels = model, labels[order]
+        self._observed_moves = np.zeros_like(model.transitions)
+        for column in columns[1:]:
+            np.add.at(self._observed_moves, (labels[column - 1], labels[column]), 1)
+
+    def gradients(self) -> tuple[np.ndarray, np.ndarray]:
+        """Expected less observed counts, for the model's present weights and transitions."""
+        by_token, by_move = self._expectations()
+        by_token[self._labels, np.arange(len(self._labels))] -= 1
+        by_form = (_sums(near, by_token.T, self._form_count) for near in self._neighbours)
+        known = len(self._model.attributes)
+        by_attribute = [_sums(self._attributes, sums[self._forms], known) for sums in by_form]
+        return np.stack(by_attribute), by_move - self._observed_moves
+
+    def _expectations(self) -> tuple[np.ndarray, np.ndarray]:
+        """Of each label at each token, and of each move, by scaled forward-backward recursion."""
+        potentials, moves = self._potentials(), np.exp(self._model.transitions)
         forward, backward = potentials.copy(), np.ones_like(potentials)
-        for step, column in enumerate(columns):
-            if step:
-                forward[column] *= forward[column - 1] @ moves
-            scale = forward[column].sum(axis=1, keepdims=True)
-            forward[column] /= scale
-            potentials[column] /= scale
+        for before, step in pairwise([None, *self._steps]):
+            if before:
+                forward[:, step] *= moves.T @ forward[:, before][:, : step.stop - step.start]
+            scale = forward[:, step].sum(axis=0)
+            forward[:, step] /= scale
+            potentials[:, step] /= scale
 
         by_move = np.zeros_like(moves)
-        for column in reversed(columns[1:]):
-            onward = potentials[column] * backward[column]
-            backward[column - 1] = onward @ moves.T
-            by_move += moves * (forward[column - 1].T @ onward)
-            np.subtract.at(by_move, (labels[column - 1], labels[column]), 1)
-
-        by_token = np.asfortranarray(forward * backward)
-        by_token[np.arange(len(labels)), labels] -= 1
-        forms, attributes = self._attributes_of(sequences)
-        form_count = len(sequences.forms) + 1
-        by_form = (_sums(near, by_token, form_count) for near in sequences.neighbours())
-        by_attribute = [_sums(attributes, sums[forms], len(self.attributes)) for sums in by_form]
-        return np.stack(by_attribute), by_move
+        for step, before in pairwise(reversed(self._steps)):
+            going_on = slice(before.start, before.start + step.stop - step.start)
+            onward = potentials[:, step] * backward[:, step]
+            backward[:, going_on] = moves @ onward
+            by_move += moves * (forward[:, going_on] @ onward.T)
+        forward *= backward
+        return forward, by_move
+
+    def _potentials(self) -> np.ndarray:
+        scores = np.zeros((len(self._model.transitions), len(self._labels)))
+        for weights, near in zip(self._model.weights, self._neighbours):
+            by_form = _sums(self._forms, weights[self._attributes], self._form_count)
+            for of_label, of_forms in zip(scores, by_form.T):
+                of_label += of_forms.take(near)
+        scores -= scores.max(axis=0)
+        return np.exp(scores, out=scores)
 
 
 def _viterbi(emissions: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> np.ndarray:
