@@ -96,6 +96,20 @@ def test_numbers_that_run_into_each_other_are_both_masked(spark):
     assert mask_personal_data(table(spark, rows)).first().text == "so [TELEPHONE] [ACCOUNT] it is"
 
 
+def test_no_fixed_form_is_left_beside_a_masked_one(spark):
+    values = ["192.0.2.44", "198.51.100.7", "4111111111111111", "378282246310005", "+49 30 5550172"]
+    pairs = product([*values, "a@b.c1"], values)
+    rows = [(at, f"Order {one} {other} ist da.") for at, (one, other) in enumerate(pairs)]
+    cleaned = [row.text for row in mask_personal_data(table(spark, rows)).collect()]
+    assert [text for text in cleaned if fixed_forms(text)] == []
+
+
+def test_a_number_that_its_neighbour_hid_does_not_count_as_a_fixed_form(spark):
+    text = "Pf 192.0.2.44 378282246310005 gech."
+    (spans,) = find_personal_data(table(spark, [(1, text)])).select("spans").first()
+    assert list(map(tuple, spans)) == [("ip", 3, 13), ("account", 14, 29)]
+
+
 @pytest.mark.parametrize("lead", [0, 4, 12], ids=["no lead", "slight lead", "decisive lead"])
 @pytest.mark.parametrize("seed", range(4))
 def test_viterbi_finds_the_best_of_all_paths(seed, lead):

@@ -1,6 +1,6 @@
 """Finding and masking personal data: fixed forms by pattern, the rest by a trained tagger."""
 
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.documents import whole_text
 from tillroll.llm.pii_tagger import PiiTagger, default_tagger
-from tillroll.llm.spans import SPANS, Span, masked, not_covered, span_lists
+from tillroll.llm.spans import SPANS, Span, blanked, masked, not_covered, span_lists
 from tillroll.llm.workers import text_function
 
 
@@ -47,6 +47,9 @@ _PATTERNS = {
 }
 PATTERN_KINDS = tuple(_PATTERNS)
 
+# The kinds of the fixed forms that only pass their test once a span beside them is set aside.
+_ADJOINING_KINDS = {"phone": "telephone", "card": "account", "ip": "device"}
+
 
 def find_personal_data(docs: DataFrame, tagger: PiiTagger | None = None) -> DataFrame:
     """For each row, `doc_id` and its `spans` by kind, then start; none for a null or empty text.
@@ -55,6 +58,9 @@ def find_personal_data(docs: DataFrame, tagger: PiiTagger | None = None) -> Data
     then those of the tagger. The default one has `name`, `address`, `birthdate`, `idnumber`,
     `telephone`, `account` and `device` (an IPv6 or hardware address). Spans of different kinds may
     overlap, but a tagged span that the patterns cover whole is not listed again.
+
+    A card, phone or IP number fails its test if the digits of a neighbour run into it. Where that
+    neighbour is a span, the number is found all the same, as `account`, `telephone` or `device`.
     """
     tagger = tagger or default_tagger()
     find = text_function(docs.sparkSession, lambda texts: span_lists(_spans(texts, tagger)), SPANS)
@@ -86,15 +92,26 @@ def mask_personal_data(
 
 def _spans(texts: pa.Array, tagger: PiiTagger) -> Iterator[list[Span]]:
     may_match = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
-    for text, is_suspect, tagged in zip(texts, may_match, tagger.tag(texts)):
-        matched = _pattern_spans(text.as_py()) if is_suspect else []
-        yield matched + not_covered(tagged, matched)
+    kinds = [*PATTERN_KINDS, *tagger.kinds, *_ADJOINING_KINDS.values()]
+    for value, is_suspect, spans in zip(texts, may_match, tagger.tag(texts)):
+        if is_suspect:
+            text = value.as_py()
+            matched = _pattern_spans(text, PATTERN_KINDS)
+            spans = matched + not_covered(spans, matched)
+            spans += _adjoining(text, spans)
+        yield sorted(spans, key=lambda span: (kinds.index(span.kind), span.start))
+
+
+def _adjoining(text: str, spans: list[Span]) -> list[Span]:
+    found = _pattern_spans(blanked(text, spans), _ADJOINING_KINDS) if spans else []
+    return [span._replace(kind=_ADJOINING_KINDS[span.kind]) for span in found]
 
 
-def _pattern_spans(text: str) -> list[Span]:
+def _pattern_spans(text: str, kinds: Container[str]) -> list[Span]:
     return [
         Span(kind, *match.span())
         for kind, (pattern, is_valid) in _PATTERNS.items()
+        if kind in kinds
         for match in pattern.finditer(text)
         if is_valid(match[0])
     ]

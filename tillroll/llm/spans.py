@@ -35,6 +35,15 @@ def not_covered(candidates: list[Span], spans: list[Span]) -> list[Span]:
     return [span for span in candidates if 0 in marked[span.start : span.end]]
 
 
+def blanked(text: str, spans: list[Span]) -> str:
+    """`text` with a line feed in place of each marked character, so that positions still hold."""
+    parts, done = [], 0
+    for _, start, end in sorted(spans, key=lambda span: span.start):
+        parts += [text[done:start], "\n" * (end - max(start, done))]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
 def masked(text: str, spans: list[Span]) -> str:
     """`text` with `[KIND]` in place of each span. Of overlapping spans, the first names all."""
     parts, done = [], 0
