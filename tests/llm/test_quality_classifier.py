@@ -1,3 +1,4 @@
+import hashlib
 import zlib
 
 import numpy as np
@@ -57,6 +58,17 @@ def test_the_sample_is_bounded_and_ignores_row_order(spark):
     assert 0 < one.embeddings.any(axis=1).sum() <= 4 * 1_000
 
 
+def test_a_huge_example_does_not_crowd_out_the_others(spark):
+    body = prose(1, 20_000)
+    variants = (f"{at} {body}".encode() for at in range(3_000))
+    first_in_sample = min(variants, key=lambda text: hashlib.sha256(text).digest())
+    docs = table(spark, [*TRAINING, (7, first_in_sample.decode())])
+    labels = labels_of(spark, [*LABELS, (7, 1)])
+    trained = train_quality_model(docs, labels, max_bytes=len(first_in_sample))
+    rows = [(at, text_of(at)) for at in range(1_000, 1_100)]
+    assert_same_rows(drop_low_quality(table(spark, rows), trained), rows[::2])
+
+
 def test_without_labels_every_text_passes(spark):
     docs = table(spark, ODD_ROWS)
     untrained = train_quality_model(docs, labels_of(spark, []))

@@ -34,6 +34,9 @@ _LEARNING_RATE = 0.2
 _EPOCH_BOUNDS = (5, 100)
 _WANTED_STEPS = 5_000
 
+# A text above this share of the sample's bytes only gets the room that the others leave.
+_BULKY_SHARE = 0.02
+
 # All pairs of one word twice share this hash, so what is learned of one holds for the others.
 _DOUBLED_WORD = np.uint64(1)
 
@@ -65,8 +68,8 @@ def train_quality_model(
 
     Other labels are ignored, and conflicting ones are averaged. The sample is chosen by a hash of
     the texts, so it does not depend on row order. It holds whole, different texts: `max_examples`
-    at most, with `max_bytes` in all. Without any example nothing is known to be bad, and the model
-    gives every text a score of 1.
+    at most, with `max_bytes` in all. Very long texts are taken last, so that they cannot crowd out
+    the rest. Without any example nothing is known to be bad, and every text gets a score of 1.
     """
     examples = _sample(docs, labels, max_examples, max_bytes)
     texts = examples["text"].combine_chunks()
@@ -156,8 +159,10 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: in
     labelled = texts.select("doc_id", "digest", F.octet_length("text").alias("size"))
     by_text = labelled.join(by_id, "doc_id").groupBy("digest", "size").agg(F.avg("quality"))
 
+    candidates = by_text.orderBy("digest").take(max_examples)
+    candidates.sort(key=lambda candidate: candidate.size > _BULKY_SHARE * max_bytes)
     chosen = {"digest": [], "quality": []}
-    for text_digest, size, quality in by_text.orderBy("digest").take(max_examples):
+    for text_digest, size, quality in candidates:
         if size <= max_bytes:
             max_bytes -= size
             chosen["digest"].append(text_digest)
