@@ -24,6 +24,12 @@ PAGES = [
     (None, "http://no-id.example", "<p>1</p>"),
     (None, "http://no-id.example/alone", "alone"),
     (5, "http://big.example", prose(0, 5_000) * 200),
+    (10, "http://hot.example/news/1", "a path"),
+    (11, "http://hot.example/news/12", "a longer path"),
+    (12, "http://blog.hot.example/news/1", "a subdomain"),
+    (13, "http://hot.example:8080/news/1", "another port"),
+    (14, "http://hotel.example/news/1", "another domain"),
+    (15, "http://hot-dog.example/", "and another"),
 ]
 
 
@@ -61,6 +67,7 @@ def test_a_hot_key_across_shards_and_small_payloads_in_full(spark, configure, tm
     write_archive(pages, str(tmp_path), min_revisit_bytes=9, lines_per_block=3)
     assert len(list(tmp_path.glob("index/blocks/*.cdx.gz"))) == 9
     assert_same_rows(read_archive(spark, str(tmp_path), pages), by_brute_force(PAGES, 9))
+    assert_same_rows(read_archive(spark, str(tmp_path), pages, "domain"), by_brute_force(PAGES, 9))
 
 
 def test_a_lookup_gives_just_the_captures_of_its_keys(spark, archive):
@@ -69,6 +76,26 @@ def test_a_lookup_gives_just_the_captures_of_its_keys(spark, archive):
     assert sorted(row.page_id for row in found.collect()) == [*range(200, 240), 305]
 
 
+@pytest.mark.parametrize(
+    "scope, urls, expected",
+    [
+        ("url", ["hot.example/news/1"], [10]),
+        ("prefix", ["hot.example/news/1", "hot.example/new", "hot.example/old"], [10, 11]),
+        ("prefix", [f"long.example/{'x' * 300}31"], [310, 311]),
+        ("host", ["hot.example/any", "hot.example", None], [1, 2, 10, 11, *range(200, 240)]),
+        ("domain", ["hot.example:81", "blog.hot.example"], [10, 11, 12, 13, *range(200, 240)]),
+    ],
+)
+def test_wider_lookups_give_each_capture_once(spark, archive, scope, urls, expected):
+    found = read_archive(spark, str(archive), spark.createDataFrame(zip(urls), "url string"), scope)
+    assert sorted(row.page_id for row in found.collect()) == expected
+
+
+def test_an_unknown_scope_is_refused(spark, archive):
+    with pytest.raises(ValueError, match="scope must be"):
+        read_archive(spark, str(archive), pages_of(spark, []), "site")
+
+
 def test_files_read_as_plain_warc_and_revisits_name_responses(archive):
     heads = []
     for path in archive.glob("records/*"):

@@ -2,7 +2,8 @@
 
 Captures are sorted by URL key, one per line, and stored in compressed blocks. A sparse directory
 has the first and last key of each block. A lookup searches the directory by bisection, reads the
-blocks that it names by byte range, and bisects their lines.
+blocks that it names by byte range, and bisects their lines. As hosts are reversed in keys, the
+lines of a URL, a path, a host or a whole domain all have a prefix in common and lie together.
 
 The sorted order is cut into one shard per shuffle partition. Each shard is one file that ends with
 its directory, so that tasks build and search shards on their own. A frequent key spans shards.
@@ -26,6 +27,7 @@ from tillroll.llm.member_files import MemberWriter, open_file, read_member
 from tillroll.llm.workers import map_partitions
 
 LINES_PER_BLOCK = 1_000
+SCOPES = ("url", "prefix", "host", "domain")
 
 CAPTURE = pa.schema(
     {"url_key": pa.string(), "file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
@@ -41,7 +43,7 @@ _HOST = re.compile(r"(?:www\d*\.)?(.*?)\.?(?::(?:80|443)|(:\d+))?")
 
 
 class _Range(NamedTuple):
-    """The bounds of the keys in a block or a shard, and where the block or the directory lies."""
+    """How a block's or shard's outer lines start, and where the block or the directory lies."""
 
     first: str
     last: str
@@ -51,7 +53,7 @@ class _Range(NamedTuple):
 
 
 _RANGE = pa.schema(zip(_Range._fields, ["string", "string", "int64", "int64", "string"]))
-_REQUEST = pa.schema({"shard": pa.int32(), "url_key": pa.string()})
+_REQUEST = pa.schema({"shard": pa.int32(), "prefix": pa.string()})
 
 
 def target_uri(url: str | None) -> str:
@@ -67,6 +69,15 @@ def url_key(url: str | None) -> str:
     return f"{','.join(reversed(host.split('.')))}{port}){path or '/'}{arguments}"
 
 
+def line_prefixes(url: str | None, scope: str) -> list[str]:
+    """How the index lines start that are within `scope` of `url`; see `find_captures`."""
+    key = url_key(url)
+    site = key.partition(")")[0]
+    if scope == "domain":
+        return [site.partition(":")[0] + following for following in "),:"]
+    return [{"url": f"{key} ", "prefix": key, "host": f"{site})"}[scope]]
+
+
 def write_index(captures: DataFrame, folder: str, lines_per_block: int = LINES_PER_BLOCK) -> None:
     """Index a stored table of captures in a new folder. It exists once its list of shards does."""
 
@@ -75,7 +86,7 @@ def write_index(captures: DataFrame, folder: str, lines_per_block: int = LINES_P
         while block := list(islice(rows, lines_per_block)):
             writer = writer or MemberWriter(f"{folder}/blocks")
             lines = "".join(" ".join(map(str, capture)) + "\n" for capture in block)
-            first, last = block[0][0][:_BOUND_LENGTH], block[-1][0][:_BOUND_LENGTH]
+            first, last = (f"{key} "[:_BOUND_LENGTH] for key, *_ in (block[0], block[-1]))
             directory.append((first, last, *writer.add(lines.encode())))
         if writer:
             place = writer.add(json.dumps(directory).encode())
@@ -88,24 +99,33 @@ def write_index(captures: DataFrame, folder: str, lines_per_block: int = LINES_P
     shards.write.parquet(f"{folder}/shards")
 
 
-def find_captures(spark: SparkSession, folder: str, urls: DataFrame) -> DataFrame:
-    """Once each, the captures that have the key of any `url` in `urls`."""
+def find_captures(
+    spark: SparkSession, folder: str, urls: DataFrame, scope: str = "url"
+) -> DataFrame:
+    """Once each, the captures within `scope` of any `url` in `urls`.
+
+    Args:
+        scope: `url` for the same key, `prefix` for keys that start with it, `host` for the same
+            host and port, or `domain` for the host and its subdomains on any port.
+    """
+    if scope not in SCOPES:
+        raise ValueError(f"scope must be one of {SCOPES}, not {scope!r}")
     listed = spark.read.schema(from_arrow_schema(_RANGE)).parquet(f"{folder}/shards").collect()
     shards = spark.sparkContext.broadcast(sorted(_Range(*shard) for shard in listed))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = (url_key(url) for (url,) in rows_of(batches))
-        requests = ((at, key) for key in keys for at in _holding(shards.value, key))
+        prefixes = (prefix for (url,) in rows_of(batches) for prefix in line_prefixes(url, scope))
+        requests = ((at, prefix) for prefix in prefixes for at in _holding(shards.value, prefix))
         return batches_of(requests, _REQUEST)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, requests in groupby(rows_of(batches), itemgetter(0)):
-            keys = (key for _, key in requests)
-            yield from batches_of(_search_shard(folder, shards.value[at], keys), CAPTURE)
+            prefixes = _outermost(prefix for _, prefix in requests)
+            yield from batches_of(_search_shard(folder, shards.value[at], prefixes), CAPTURE)
 
     requests = map_partitions(urls.select("url"), route, from_arrow_schema(_REQUEST)).distinct()
     by_shard = requests.repartitionById(max(len(listed), 1), "shard")
-    ordered = by_shard.sortWithinPartitions("url_key")
+    ordered = by_shard.sortWithinPartitions("shard", "prefix")
     return map_partitions(ordered, search, from_arrow_schema(CAPTURE))
 
 
@@ -122,24 +142,33 @@ def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.record_batch(list(map(list, zip(*some))), schema)
 
 
-def _holding(ranges: list[_Range], key: str) -> range:
-    """The positions of the ranges that may hold `key`."""
-    bound = key[:_BOUND_LENGTH]
+def _outermost(prefixes: Iterable[str]) -> Iterator[str]:
+    """Of some sorted prefixes, those that extend no other. No line starts with two of them."""
+    last = None
+    for prefix in prefixes:
+        if last is None or not prefix.startswith(last):
+            last = prefix
+            yield prefix
+
+
+def _holding(ranges: list[_Range], prefix: str) -> range:
+    """The positions of the ranges that may hold lines with `prefix`."""
+    bound = prefix[:_BOUND_LENGTH]
     start = bisect_left(ranges, bound, key=lambda one: one.last)
-    return range(start, bisect_right(ranges, bound, key=lambda one: one.first))
+    return range(start, bisect_right(ranges, bound, key=lambda one: one.first[: len(bound)]))
 
 
-def _search_shard(folder: str, shard: _Range, keys: Iterable[str]) -> Iterator[tuple]:
-    """The captures of `keys`. They come sorted, so neighbours find their block still open."""
+def _search_shard(folder: str, shard: _Range, prefixes: Iterable[str]) -> Iterator[tuple]:
+    """The captures of `prefixes`. They come sorted, so neighbours find their block still open."""
     with open_file(f"{folder}/blocks/{shard.file}") as file:
         entries = json.loads(read_member(file, shard.offset, shard.length))
         directory, opened, lines = [_Range(*entry) for entry in entries], None, []
-        for key in keys:
-            for at in _holding(directory, key):
+        for prefix in prefixes:
+            for at in _holding(directory, prefix):
                 if at != opened:
                     block = read_member(file, directory[at].offset, directory[at].length)
                     opened, lines = at, block.decode().splitlines()
-                # The space that ends a key sorts before "!", the smallest character in any key.
-                for line in lines[bisect_left(lines, f"{key} ") : bisect_left(lines, f"{key}!")]:
-                    _, name, offset, length = line.split(" ")
+                # Lines are printable ASCII, all of which sorts before the delete character.
+                for line in lines[bisect_left(lines, prefix) : bisect_left(lines, f"{prefix}\x7f")]:
+                    key, name, offset, length = line.split(" ")
                     yield key, name, int(offset), int(length)

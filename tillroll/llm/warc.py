@@ -92,9 +92,13 @@ def write_archive(
     write_index(captures, (folder / "index").location, lines_per_block)
 
 
-def read_archive(spark: SparkSession, location: str, urls: DataFrame) -> DataFrame:
+def read_archive(
+    spark: SparkSession, location: str, urls: DataFrame, scope: str = "url"
+) -> DataFrame:
     """Once each, the records whose URL has the same key as any `url` in `urls`.
 
+    A `scope` of `prefix`, `host` or `domain` widens that, as in `capture_index.find_captures`.
+
     `payload_bytes` and `payload_digest` (base32 SHA-1) describe the full payload. A revisit has a
     null `payload`, and names its response in `refers_to` and `refers_to_url`. A payload that does
     not match its digest fails the job.
@@ -115,7 +119,7 @@ def read_archive(spark: SparkSession, location: str, urls: DataFrame) -> DataFra
                         records, held = [], 0
         yield from batches_of(records, RECORD)
 
-    places = find_captures(spark, (folder / "index").location, urls).drop("url_key")
+    places = find_captures(spark, (folder / "index").location, urls, scope).drop("url_key")
     stretches = places.repartition("file", F.floor(F.col("offset") / _STRETCH_BYTES))
     ordered = stretches.sortWithinPartitions("file", "offset")
     return map_partitions(ordered, fetch, from_arrow_schema(RECORD))
