@@ -91,6 +91,11 @@ def test_wider_lookups_give_each_capture_once(spark, archive, scope, urls, expec
     assert sorted(row.page_id for row in found.collect()) == expected
 
 
+def test_records_are_fetched_by_many_tasks_though_their_places_are_small(spark, archive):
+    records = read_archive(spark, str(archive), pages_of(spark, PAGES))
+    assert records.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_an_unknown_scope_is_refused(spark, archive):
     with pytest.raises(ValueError, match="scope must be"):
         read_archive(spark, str(archive), pages_of(spark, []), "site")

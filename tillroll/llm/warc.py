@@ -120,7 +120,9 @@ def read_archive(
         yield from batches_of(records, RECORD)
 
     places = find_captures(spark, (folder / "index").location, urls, scope).drop("url_key")
-    stretches = places.repartition("file", F.floor(F.col("offset") / _STRETCH_BYTES))
+    # Without a number, adaptive execution would size tasks by the places and not by the records.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stretches = places.repartition(tasks, "file", F.floor(F.col("offset") / _STRETCH_BYTES))
     ordered = stretches.sortWithinPartitions("file", "offset")
     return map_partitions(ordered, fetch, from_arrow_schema(RECORD))
 
