@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType, MapType, StructField, StructType
 
-from tillroll.functions.text import quoted
+from tillroll.functions.text import column_named, quoted
 from tillroll.operators.reshape import union_by_name
 from tillroll.schemas import forbid_columns
 from tillroll.storage.catalog import overwrite_table, scan_table
+from tillroll.storage.workspace import materialize
+
+_SECTIONS = 2**18
 
 
 def publish_changes(spark: SparkSession, old_table: str, new_table: str, change_table: str) -> None:
@@ -23,13 +27,51 @@ def publish_changes(spark: SparkSession, old_table: str, new_table: str, change_
         forbid_columns(rows := scan_table(spark, table), marks, table)
         sides.append(rows.withColumns(marks))
     both = union_by_name(sides, [new_table, old_table])
-    overwrite_table(net_changes(both, both.columns[:-2]), change_table)
+    columns = both.columns[:-2]
+    overwrite_table(net_changes(in_changed_sections(both, columns), columns), change_table)
+
+
+def in_changed_sections(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop the sections of `changes` whose inserts and deletes cancel out, shuffling no row.
+
+    Rows of the same dates share a section, as changes tend to gather on some days. Without date
+    columns, rows are dealt out by all their values. Sections are compared by their number of rows
+    and a checksum of 128 bits.
+    """
+    fields = [changes.schema[name] for name in columns]
+    values = [value for field in fields for value in _hashable(field)]
+    dates = [column_named(field.name) for field in fields if field.dataType == DateType()]
+    section = F.pmod(F.xxhash64(*(dates or values)), F.lit(_SECTIONS))
+    hashes = [F.xxhash64(F.lit(seed), *values).alias(seed) for seed in ("first", "second")]
+    hashed = changes.select(section.alias("section"), _signed_copies().alias("net"), *hashes)
+
+    # Halves of the hashes can be summed without overflow.
+    terms = [F.lit(1)]
+    for name in ("first", "second"):
+        terms += [F.shiftright(name, 32), F.shiftright(F.shiftleft(name, 32), 32)]
+    sums = F.array(*(F.sum(F.col("net") * term) for term in terms)).alias("sums")
+    differing = hashed.groupBy("section").agg(sums).where(F.exists("sums", lambda net: net != 0))
+    changed = materialize(differing.select(F.col("section").alias("_changed_section")))
+    return changes.join(F.broadcast(changed), section == F.col("_changed_section"), "left_semi")
 
 
 def net_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """What `changes` amount to for a copy that has only `columns`."""
-    sign = F.when(F.col("change_type") == "insert", 1).otherwise(-1)
     names, net = list(map(quoted, columns)), F.col("copies")
-    summed = changes.groupBy(names).agg(F.sum(sign * net).alias("copies"))
+    # Nearly all rows of a task differ, so summing ahead of the shuffle would only spill them.
+    summed = changes.repartition(*names).groupBy(names).agg(F.sum(_signed_copies()).alias("copies"))
     change_type = F.when(net > 0, "insert").otherwise("delete").alias("change_type")
     return summed.where(net != 0).select(*names, change_type, F.abs(net).alias("copies"))
+
+
+def _signed_copies() -> Column:
+    return F.when(F.col("change_type") == "insert", 1).otherwise(-1) * F.col("copies")
+
+
+def _hashable(field: StructField) -> list[Column]:
+    """What to hash for a column. Spark's hashes refuse maps, and overlook nulls and nesting."""
+    value = column_named(field.name)
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        moment = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+        value = F.to_json(value, {"timestampFormat": f"{moment}XXX", "timestampNTZFormat": moment})
+    return [value.isNull(), value]

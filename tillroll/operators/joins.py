@@ -1,27 +1,46 @@
 """Matching order lines with returns, and totals with quotas.
 
 Keys compare exactly and nulls never match. No side is forced into a broadcast: Spark chooses one
-only where the size it finds is under its threshold.
+only where the size it finds is under its threshold. Only a key filter, whose size is bounded, is
+always broadcast.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from tillroll.operators.cleaning import fill_missing, require_not_null
+from tillroll.operators.key_filter import KeyFilter
 from tillroll.operators.skew import left_join, per_key
 from tillroll.schemas import LINE_KEY, forbid_columns, require_columns
 
 REGION_YEAR = ["region", "year_of_sale"]
 
+# Spark broadcasts this many returns under its default settings, and then shuffles no line.
+FEW_RETURNS = 100_000
+
 
 def orders_with_returns(orders: DataFrame, returns: DataFrame) -> DataFrame:
-    """Every order line, once per return of it, or once with null return columns."""
-    return _attach(orders, "the orders", returns, "the returns")
+    """Every order line, once per return of it, or once with null return columns.
+
+    Most lines never come back. Unless the returns are few, a filter of their keys leads those lines
+    past the join, so that they are not shuffled. That takes a second scan of the lines.
+    """
+    _check_columns(orders, "the orders", returns, "the returns")
+    if not _keys_hash_alike(orders, returns) or (count := returns.count()) <= FEW_RETURNS:
+        return left_join(orders, returns, LINE_KEY)
+    key_hash = F.xxhash64(*LINE_KEY)
+    returned = KeyFilter.of(require_not_null(returns, LINE_KEY), key_hash, count)
+    candidates, others = returned.split(orders, key_hash)
+    # The two sides are now of a size, so broadcasting one would only burden a single machine.
+    joined = left_join(candidates.hint("merge"), returns, LINE_KEY)
+    return joined.unionByName(others, allowMissingColumns=True)
 
 
 def returns_with_orders(returns: DataFrame, orders: DataFrame) -> DataFrame:
     """Every return, once per order line it matches, or once with null order columns."""
-    return _attach(returns, "the returns", orders, "the orders")
+    _check_columns(returns, "the returns", orders, "the orders")
+    return left_join(returns, orders, LINE_KEY)
 
 
 def join_quota(totals: DataFrame, quotas: DataFrame) -> DataFrame:
@@ -47,8 +66,16 @@ def with_returned(lines: DataFrame, returns: DataFrame) -> DataFrame:
     return fill_missing(lines.join(returned, LINE_KEY, "left"), "returned", False)
 
 
-def _attach(kept: DataFrame, kept_label: str, other: DataFrame, other_label: str) -> DataFrame:
+def _check_columns(kept: DataFrame, kept_label: str, other: DataFrame, other_label: str) -> None:
     require_columns(kept, LINE_KEY, kept_label)
     require_columns(other, LINE_KEY, other_label)
     forbid_columns(kept, other.drop(*LINE_KEY).columns, kept_label)
-    return left_join(kept, other, LINE_KEY)
+
+
+def _keys_hash_alike(orders: DataFrame, returns: DataFrame) -> bool:
+    """Whether equal keys have equal hashes, which a cast or a collation would undo."""
+    ours, theirs = (
+        [field.dataType for field in side.select(LINE_KEY).schema] for side in (orders, returns)
+    )
+    plain = (StringType(), IntegerType(), LongType())
+    return ours == theirs and all(kind in plain for kind in ours)

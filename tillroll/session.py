@@ -1,6 +1,7 @@
-"""Spark sessions for callers that do not bring their own."""
+"""Spark sessions for callers that do not bring their own, and settings for single steps."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +36,16 @@ def local_session(
     """A session on this machine alone."""
     master = {"spark.master": f"local[{cores}]"}
     return job_session({**master, **_SINGLE_MACHINE_SETTINGS, **(settings or {})})
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, until the block ends."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.text import quoted
 from tillroll.schemas import require_columns
+from tillroll.session import default_settings
 from tillroll.storage.filesystem import SharedPath
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,9 @@ _FILE_FORMATS = {"parquet", "orc", "avro", "json", "csv", "xml", "text"}
 
 _MOVES = "_moved_to"
 
+# With one file open for each partition, a task need not sort and spill its rows to write them.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table or view by its one-, two- or three-part name."""
@@ -48,9 +52,14 @@ def overwrite_table(
     writer = frame.write.format(table_format).mode("overwrite").option("overwriteSchema", True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+
+    def save(target: str, **options: str) -> None:
+        with default_settings(spark, _UNSORTED_WRITES):
+            writer.saveAsTable(target, **options)
+
     folder = _default_folder(spark, name) if table_format.lower() in _FILE_FORMATS else None
     if not folder or not (spark.catalog.tableExists(name) or folder.has_entries()):
-        writer.saveAsTable(name)
+        save(name)
         return
 
     *namespace, table = _NAME_PART.findall(name)
@@ -58,10 +67,10 @@ def overwrite_table(
     if _occupied_folder(spark, name):
         beside = f"{folder.location}-{uuid.uuid4().hex}"
         log.warning("No managed table owns %s; %s is written to %s", folder.location, name, beside)
-        writer.saveAsTable(draft, path=beside)
+        save(draft, path=beside)
         (folder / _MOVES / f"{_last_move(folder) + 1}.json").create_json(beside)
     else:
-        writer.saveAsTable(draft)
+        save(draft)
     drop_table(spark, name)
     renaming = {"draft": draft, "table": table}
     spark.sql("ALTER TABLE IDENTIFIER(:draft) RENAME TO IDENTIFIER(:table)", args=renaming)
