@@ -16,6 +16,7 @@ from tests.support.tables import (
     tangled_rows,
     write_tables,
 )
+from tillroll.operators import partitioning
 from tillroll.schemas import RETURN
 from tillroll.sources.dataset import DECLARED_SCHEMAS
 from tillroll.sources.landing import Landing
@@ -78,6 +79,16 @@ def test_a_task_passes_on_one_copy_of_a_hot_row(spark, configure):
     assert_same_rows(copies.groupBy("count").count(), [(1, 200), (2, 1)])
 
 
+@pytest.mark.parametrize("count", [400, 1_200])
+def test_a_longer_backlog_gives_no_task_more_lines(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(partitioning, "ROWS_PER_PARTITION", 100)
+    settings, lines = spark.conf.getAll, [line(f"O{number}") for number in range(count)]
+    distinct = queries.stream_dedup_orders(spark, write_tables(tmp_path, orders_west=lines))
+    by_task = [row["count"] for row in distinct.groupBy(F.input_file_name()).count().collect()]
+    assert sum(by_task) == count and max(by_task) < 140
+    assert spark.conf.getAll == settings
+
+
 def test_a_failed_batch_leaves_the_daily_sales(spark, tmp_path, target):
     data = StreamingDataset(spark, write_tables(tmp_path / "tables", orders_west=[line()]))
     orders.start_daily_sales(data.feeds(), target).awaitTermination()

@@ -7,10 +7,9 @@ always broadcast.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType
 
 from tillroll.operators.cleaning import fill_missing, require_not_null
-from tillroll.operators.key_filter import KeyFilter
+from tillroll.operators.key_filter import KeyFilter, keys_hash_alike
 from tillroll.operators.skew import left_join, per_key
 from tillroll.schemas import LINE_KEY, forbid_columns, require_columns
 
@@ -27,7 +26,7 @@ def orders_with_returns(orders: DataFrame, returns: DataFrame) -> DataFrame:
     past the join, so that they are not shuffled. That takes a second scan of the lines.
     """
     _check_columns(orders, "the orders", returns, "the returns")
-    if not _keys_hash_alike(orders, returns) or (count := returns.count()) <= FEW_RETURNS:
+    if not keys_hash_alike(orders, returns, LINE_KEY) or (count := returns.count()) <= FEW_RETURNS:
         return left_join(orders, returns, LINE_KEY)
     key_hash = F.xxhash64(*LINE_KEY)
     returned = KeyFilter.of(require_not_null(returns, LINE_KEY), key_hash, count)
@@ -70,12 +69,3 @@ def _check_columns(kept: DataFrame, kept_label: str, other: DataFrame, other_lab
     require_columns(kept, LINE_KEY, kept_label)
     require_columns(other, LINE_KEY, other_label)
     forbid_columns(kept, other.drop(*LINE_KEY).columns, kept_label)
-
-
-def _keys_hash_alike(orders: DataFrame, returns: DataFrame) -> bool:
-    """Whether equal keys have equal hashes, which a cast or a collation would undo."""
-    ours, theirs = (
-        [field.dataType for field in side.select(LINE_KEY).schema] for side in (orders, returns)
-    )
-    plain = (StringType(), IntegerType(), LongType())
-    return ours == theirs and all(kind in plain for kind in ours)

@@ -1,7 +1,11 @@
 """Choosing how many partitions to work with."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_PARTITION = 1_000_000
+
 
 def use_all_cores(frame: DataFrame, *by: str, unless_per_core: int = 1) -> DataFrame:
     """Spread a scan evenly over all cores, ahead of work that dwarfs the cost of moving it.
@@ -15,10 +19,12 @@ def use_all_cores(frame: DataFrame, *by: str, unless_per_core: int = 1) -> DataF
     return frame.repartition(max(cores, partitions), *by)
 
 
-def lasting_partition_count(spark: SparkSession) -> int:
+def lasting_partition_count(spark: SparkSession, rows: int = 0) -> int:
     """The number of partitions for state that is laid out once: table buckets and stream state.
 
-    It is the session's shuffle partitions if someone chose them, and else one per core.
+    It is the session's shuffle partitions if someone chose them, and else one per core. If that
+    is too few for the `rows` expected, it is the smallest multiple that has room for them.
     """
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen or spark.sparkContext.defaultParallelism)
+    least = int(chosen or spark.sparkContext.defaultParallelism)
+    return least * max(1, math.ceil(rows / ROWS_PER_PARTITION / least))

@@ -18,7 +18,8 @@ def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines of all feeds without exact copies and redeliveries."""
-    feeds, target = StreamingDataset(spark, data_dir).feeds(), _target(spark, "distinct_orders")
+    streams = StreamingDataset(spark, data_dir)
+    feeds, target = streams.feeds(), _target(spark, "distinct_orders", streams.landed_lines())
     return _drain(spark, orders.start_dedup_orders(feeds, target), target)
 
 
@@ -45,8 +46,9 @@ def stream_return_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(spark, query, target)
 
 
-def _target(spark: SparkSession, table: str) -> StreamTarget:
-    return StreamTarget(f"{new_database(spark)}.{table}", new_folder(spark, "stream"))
+def _target(spark: SparkSession, table: str, expected_rows: int = 0) -> StreamTarget:
+    name, checkpoint = f"{new_database(spark)}.{table}", new_folder(spark, "stream")
+    return StreamTarget(name, checkpoint, expected_rows=expected_rows)
 
 
 def _drain(spark: SparkSession, query: StreamingQuery, target: StreamTarget) -> DataFrame:

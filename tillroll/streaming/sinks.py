@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.operators.partitioning import lasting_partition_count
+from tillroll.session import default_settings
 from tillroll.storage.catalog import ensure_table, overwrite_partition, scan_table
 
 BATCH_COLUMN = "batch_id"
@@ -22,6 +23,8 @@ _STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each partition keeps its write buffer between batches, and an executor may hold many.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -38,23 +41,26 @@ class StreamTarget:
         checkpoint: A shared folder for the stream's progress and state. Keep it with the table.
         interval: Time between batches, such as '5 minutes'. With None, the stream works off what
             has arrived and stops.
+        expected_rows: About how many rows the stream will have to remember. Its state gets enough
+            partitions for them; the checkpoint fixes their number at the first start.
     """
 
     table: str
     checkpoint: str
     interval: str | None = None
+    expected_rows: int = 0
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Start appending `rows` through Spark's file sink, which logs the batches it has taken."""
         ensure_table(rows.sparkSession, self.table, rows.schema)
-        with _STARTING, _stream_defaults(rows.sparkSession):
+        with _STARTING, _stream_defaults(rows.sparkSession, self.expected_rows):
             return self._writer(rows).format("parquet").toTable(self.table)
 
     def for_each_batch(
         self, rows: DataFrame, mode: str, write: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Start passing each batch and its id to `write`, which must be safe to repeat."""
-        with _STARTING, _stream_defaults(rows.sparkSession):
+        with _STARTING, _stream_defaults(rows.sparkSession, self.expected_rows):
             return self._writer(rows).outputMode(mode).foreachBatch(write).start()
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -80,15 +86,13 @@ def batch_appender(
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, just until a stream has copied them."""
-    partitions = {"spark.sql.shuffle.partitions": str(lasting_partition_count(spark))}
-    defaults = _STREAM_DEFAULTS | partitions
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _stream_defaults(spark: SparkSession, expected_rows: int) -> Iterator[None]:
+    """Fill in open settings and make room for the state, just until a stream has copied them."""
+    key, partitions = "spark.sql.shuffle.partitions", lasting_partition_count(spark, expected_rows)
+    with default_settings(spark, _STREAM_DEFAULTS | {key: str(partitions)}):
+        chosen = spark.conf.get(key)
+        spark.conf.set(key, partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, chosen)

@@ -29,6 +29,10 @@ class StreamingDataset(Dataset):
         """The stream of all order lines; see tillroll.plans.lines.order_lines."""
         return order_lines(self.feeds())
 
+    def landed_lines(self) -> int:
+        """How many order lines the tables hold by now."""
+        return order_lines(Dataset(self.spark, self.folder).feeds()).count()
+
     def reader(self) -> DataStreamReader:
         """A stream reader that keeps to this dataset's batch size."""
         # By default, a file that is moved in with a date over a week old is passed over.
