@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.tables import line, quota, returned, write_tables
 from tillroll.incremental.changes import publish_changes
+from tillroll.operators import joins
 from tillroll.operators.key_filter import KeyFilter
 from tillroll.registry import QUERIES
 
@@ -101,3 +102,19 @@ def test_checksums_notice_moved_nulls_and_nested_changes(spark, database, before
     publish_changes(spark, old, new, changes)
     found = spark.table(changes).select("change_type", "copies")
     assert_same_rows(found, [("delete", 1), ("insert", 1)])
+
+
+def test_lines_without_a_return_bypass_the_join(times_shuffled):
+    assert times_shuffled("orders_with_returns") < 0.3
+
+
+def test_the_bypass_keeps_null_and_repeated_keys(spark, tangled_dir, monkeypatch):
+    monkeypatch.setattr(joins, "FEW_RETURNS", 0)
+    query = QUERIES["orders_with_returns"]
+    assert_matches_sql(query(spark, tangled_dir), query, tangled_dir)
+
+
+def test_keys_of_different_types_still_match_among_many_returns(spark):
+    orders = spark.range(500).selectExpr("int(id) order_id", "'P1' product_id")
+    returns = spark.range(101_000).selectExpr("id order_id", "'P1' product_id", "'Late' reason")
+    assert joins.orders_with_returns(orders, returns).where("reason = 'Late'").count() == 500

@@ -1,11 +1,13 @@
 """Setting aside, without a shuffle, the rows whose key is certainly not among some others."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from tillroll.storage.workspace import materialize
 
@@ -57,6 +59,13 @@ class KeyFilter:
         return frame.join(bits, admitted, "left_semi"), frame.join(bits, admitted, "left_anti")
 
 
+def keys_hash_alike(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether equal keys of two frames have equal hashes, which a cast or a collation undoes."""
+    ours, theirs = ([key.dataType for key in side.select(*keys).schema] for side in (one, other))
+    plain = (StringType(), IntegerType(), LongType())
+    return ours == theirs and all(kind in plain for kind in ours)
+
+
 def _place(key_hash: Column, blocks: int) -> tuple[Column, Column, Column]:
     """A key's block, its word there and four bits of that, each from its own part of the hash."""
 
