@@ -118,3 +118,9 @@ def test_keys_of_different_types_still_match_among_many_returns(spark):
     orders = spark.range(500).selectExpr("int(id) order_id", "'P1' product_id")
     returns = spark.range(101_000).selectExpr("id order_id", "'P1' product_id", "'Late' reason")
     assert joins.orders_with_returns(orders, returns).where("reason = 'Late'").count() == 500
+
+
+def test_a_release_shuffles_only_returned_lines(spark, times_shuffled):
+    settings = spark.conf.getAll
+    assert times_shuffled("publish_tables_together", same_rows_as="regional_performance") < 0.3
+    assert spark.conf.getAll == settings

@@ -100,7 +100,8 @@ def overwrite_partition(frame: DataFrame, name: str, column: str, value: int) ->
         return set(scan_table(frame.sparkSession, name).where(F.col(column) == value).inputFiles())
 
     rows, before = _in_table_order(frame.withColumn(column, F.lit(value)), name), files()
-    _insert(rows, name, "OVERWRITE", mode="dynamic")
+    with default_settings(frame.sparkSession, _UNSORTED_WRITES):
+        _insert(rows, name, "OVERWRITE", mode="dynamic")
     if before and before == files():
         # Nothing was staged, so the partition is to be empty.
         partition = f"PARTITION ({quoted(column)} = {value:d})"
