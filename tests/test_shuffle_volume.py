@@ -15,6 +15,7 @@ from tests.support.tables import line, quota, returned, write_tables
 from tillroll.incremental.changes import publish_changes
 from tillroll.operators import joins
 from tillroll.operators.key_filter import KeyFilter
+from tillroll.plans.catalog_job import CatalogSources
 from tillroll.registry import QUERIES
 
 LINES, NAME_BYTES = 10_000, 4_000
@@ -124,3 +125,20 @@ def test_a_release_shuffles_only_returned_lines(spark, times_shuffled):
     settings = spark.conf.getAll
     assert times_shuffled("publish_tables_together", same_rows_as="regional_performance") < 0.3
     assert spark.conf.getAll == settings
+
+
+def test_both_tables_come_from_one_reading_and_a_small_shuffle(spark, times_shuffled, monkeypatch):
+    lines_read, read_feeds = spark.sparkContext.accumulator(0), CatalogSources.read_feeds
+
+    @F.udf("boolean")
+    def tally(order_id):
+        lines_read.add(1)
+        return True
+
+    def tallied_feeds(sources, spark):
+        feeds = read_feeds(sources, spark)
+        return feeds | {"west": feeds["west"].where(tally.asNondeterministic()("order_id"))}
+
+    monkeypatch.setattr(CatalogSources, "read_feeds", tallied_feeds)
+    assert times_shuffled("regional_performance") < 0.3
+    assert lines_read.value == LINES + 7

@@ -12,6 +12,7 @@ from tillroll.operators.cleaning import fill_missing, require_not_null
 from tillroll.operators.key_filter import KeyFilter, keys_hash_alike
 from tillroll.operators.skew import left_join, per_key
 from tillroll.schemas import LINE_KEY, forbid_columns, require_columns
+from tillroll.storage.workspace import materialize
 
 REGION_YEAR = ["region", "year_of_sale"]
 
@@ -19,18 +20,23 @@ REGION_YEAR = ["region", "year_of_sale"]
 FEW_RETURNS = 100_000
 
 
-def orders_with_returns(orders: DataFrame, returns: DataFrame) -> DataFrame:
+def orders_with_returns(
+    orders: DataFrame, returns: DataFrame, read_once: bool = False
+) -> DataFrame:
     """Every order line, once per return of it, or once with null return columns.
 
     Most lines never come back. Unless the returns are few, a filter of their keys leads those lines
     past the join, so that they are not shuffled. That takes a second scan of the lines.
+
+    Args:
+        read_once: Whether to make both scans on a stored copy, so that `orders` is read only once.
     """
     _check_columns(orders, "the orders", returns, "the returns")
     if not keys_hash_alike(orders, returns, LINE_KEY) or (count := returns.count()) <= FEW_RETURNS:
         return left_join(orders, returns, LINE_KEY)
     key_hash = F.xxhash64(*LINE_KEY)
     returned = KeyFilter.of(require_not_null(returns, LINE_KEY), key_hash, count)
-    candidates, others = returned.split(orders, key_hash)
+    candidates, others = returned.split(materialize(orders) if read_once else orders, key_hash)
     # The two sides are now of a size, so broadcasting one would only burden a single machine.
     joined = left_join(candidates.hint("merge"), returns, LINE_KEY)
     return joined.unionByName(others, allowMissingColumns=True)

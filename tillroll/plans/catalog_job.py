@@ -60,21 +60,25 @@ class CatalogSources:
         return yearly_quotas(_read(spark, self.quotas), rules.quota_years)
 
 
-def sales_detail(feeds: Feeds, returns: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
+def sales_detail(
+    feeds: Feeds, returns: DataFrame, rules: SalesRules = DEFAULT_RULES, read_once: bool = False
+) -> DataFrame:
     """Every publishable order line with its returns, days to ship, year of sale and approver.
 
     Columns that no rule names pass through. Raises SchemaError if an input lacks a column or two
-    columns would get one name.
+    columns would get one name. For `read_once`, see tillroll.operators.joins.orders_with_returns.
     """
     schemas.require_columns(returns, schemas.RETURN.names, "the returns")
-    detail = orders_with_returns(publishable(combine_feeds(feeds, rules), rules), returns)
+    lines = publishable(combine_feeds(feeds, rules), rules)
     derived = {
         "days_to_ship": days_to_ship(),
         "year_of_sale": year_of_sale(),
         "return_notes": notes.free_text(F.col("notes")),
         "approver": notes.approver(F.col("notes")),
     }
-    schemas.forbid_columns(detail, ["returned", *derived], "the inputs")
+    for frame in (lines, returns):
+        schemas.forbid_columns(frame, ["returned", *derived], "the inputs")
+    detail = orders_with_returns(lines, returns, read_once)
     return presence_label(detail, "return_reason", "returned").withColumns(derived).drop("notes")
 
 
@@ -102,7 +106,8 @@ def run_catalog_job(
         display_names: Whether to publish columns as `Order ID` and `Returned?`.
     """
     quotas = sources.read_quotas(spark, rules) if totals_table else None
-    detail = sales_detail(sources.read_feeds(spark), sources.read_returns(spark), rules)
+    feeds, returns = sources.read_feeds(spark), sources.read_returns(spark)
+    detail = sales_detail(feeds, returns, rules, read_once=bool(totals_table))
     heading = _heading if display_names else None
     stored = publish(detail, detail_table, table_format, heading)
     if totals_table:
