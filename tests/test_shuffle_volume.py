@@ -142,3 +142,7 @@ def test_both_tables_come_from_one_reading_and_a_small_shuffle(spark, times_shuf
     monkeypatch.setattr(CatalogSources, "read_feeds", tallied_feeds)
     assert times_shuffled("regional_performance") < 0.3
     assert lines_read.value == LINES + 7
+
+
+def test_the_sales_detail_shuffles_only_returned_lines(times_shuffled):
+    assert times_shuffled("sales_detail") < 0.3
