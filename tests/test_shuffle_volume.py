@@ -146,3 +146,7 @@ def test_both_tables_come_from_one_reading_and_a_small_shuffle(spark, times_shuf
 
 def test_the_sales_detail_shuffles_only_returned_lines(times_shuffled):
     assert times_shuffled("sales_detail") < 0.3
+
+
+def test_rebuilding_a_year_shuffles_only_returned_lines(times_shuffled):
+    assert times_shuffled("sales_detail_year_rebuild") < 0.5
