@@ -105,6 +105,11 @@ def test_checksums_notice_moved_nulls_and_nested_changes(spark, database, before
     assert_same_rows(found, [("delete", 1), ("insert", 1)])
 
 
+def test_a_merge_shuffles_lone_lines_only_into_their_buckets(times_shuffled, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16"})
+    assert times_shuffled("order_lines_upsert") < 1.3
+
+
 def test_lines_without_a_return_bypass_the_join(times_shuffled):
     assert times_shuffled("orders_with_returns") < 0.3
 

@@ -1,11 +1,13 @@
 """Fetching the stored rows of just the keys that an increment changes."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.incremental.ledger import Ledger
+from tillroll.operators.key_filter import KeyFilter, keys_hash_alike
 
 
 @dataclass(frozen=True)
@@ -25,12 +27,18 @@ class ChangedKeys:
     def rows_in(self, table: str, like: DataFrame) -> DataFrame:
         """The applied rows of `table` with these keys, or an empty frame `like` them.
 
-        Buckets without any of the keys are skipped. The others stream past the keys, and are
-        neither shuffled nor grouped.
+        Buckets without any of the keys are skipped. The others stream past a filter of the keys,
+        so that only likely matches can be shuffled or sorted, however many the keys are.
         """
         writes = self.ledger.live_writes(table)
         if not (writes and self.by_bucket):
             return like.limit(0)
         stored = self.ledger.read_writes(table, writes, list(self.by_bucket))
+        if keys_hash_alike(stored, self.keys, self.keys.columns):
+            stored, _ = self._filter.split(stored, F.xxhash64(*self.keys.columns))
         wanted = self.ledger.lookup(self.keys.distinct(), sum(self.by_bucket.values()))
         return stored.join(wanted, self.keys.columns, "left_semi")
+
+    @cached_property
+    def _filter(self) -> KeyFilter:
+        return KeyFilter.of(self.keys, F.xxhash64(*self.keys.columns), sum(self.by_bucket.values()))

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillroll.incremental.keyed_table import KeyedTable
 from tillroll.incremental.ledger import Increment, Ledger
+from tillroll.operators.key_filter import KeyFilter
 from tillroll.plans.deliveries import DELIVERY_KEY, has_both_ids, with_superseded
 from tillroll.schemas import LOADED_ORDER_LINE
+from tillroll.storage.workspace import materialize_with
 
 QUARANTINE_TABLE = "order_lines_quarantine"
 
@@ -24,7 +26,13 @@ def current_lines(ledger: Ledger) -> DataFrame:
 
 
 def _last_delivered(lines: DataFrame) -> DataFrame:
-    return with_superseded(lines).where(~F.col("superseded")).drop("superseded").distinct()
+    """A line that is alone with its key stays as it is, so only the others are compared."""
+    key_hash = F.xxhash64(*DELIVERY_KEY)
+    counts = lines.groupBy(key_hash.alias("hash")).count()
+    shared, keys = materialize_with(counts.where(F.col("count") > 1).select("hash"), F.count("*"))
+    rivals, alone = KeyFilter.of(shared, F.col("hash"), keys).split(lines, key_hash)
+    latest = with_superseded(rivals).where(~F.col("superseded")).drop("superseded")
+    return latest.distinct().unionByName(alone)
 
 
 ORDER_LINES = KeyedTable("order_lines", DELIVERY_KEY, _last_delivered)
