@@ -155,3 +155,20 @@ def test_the_sales_detail_shuffles_only_returned_lines(times_shuffled):
 
 def test_rebuilding_a_year_shuffles_only_returned_lines(times_shuffled):
     assert times_shuffled("sales_detail_year_rebuild") < 0.5
+
+
+@pytest.mark.parametrize(
+    ("name", "same_rows_as", "partition"),
+    [
+        ("sales_detail_year_rebuild", "sales_detail_year_rebuild", "year_of_sale"),
+        ("sales_detail_changes", "sales_detail_changes", "year_of_sale"),
+        ("publish_tables_together", "regional_performance", "release_number"),
+    ],
+)
+def test_lines_are_not_sorted_into_their_partitions(
+    times_shuffled, tmp_path, name, same_rows_as, partition
+):
+    assert times_shuffled(name, same_rows_as) < 0.5
+    steps = re.findall(r'"simpleString":"([^"]*)', (tmp_path / "events").read_text())
+    assert "WriteFiles" in steps
+    assert not [step for step in steps if re.match(rf"Sort \[{partition}#", step)]

@@ -108,6 +108,33 @@ def test_finished_tasks_of_a_killed_write_never_surface(spark, database, databas
     assert_same_rows(spark.table(name), rows)
 
 
+def test_unsorted_writes_follow_the_callers_database_and_settings(spark, database, configure):
+    configure({"spark.sql.parquet.compression.codec": "gzip"})
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        # The second write has more partitions than a task keeps files open.
+        for parts in (3, 40):
+            rows = spark.range(80, numPartitions=1).selectExpr("id", f"nullif(id % {parts}, 0) p")
+            with catalog.unsorted_writes(rows, "result") as unsorted:
+                catalog.overwrite_table(unsorted, "result", partition_by=["p"])
+            assert_same_rows(spark.table(f"{database}.result"), rows)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+    files = spark.table(f"{database}.result").inputFiles()
+    assert files and all(file.endswith(".gz.parquet") for file in files)
+
+
+def test_unsorted_writes_leave_the_callers_session_as_it_was(spark, database):
+    settings, views = spark.conf.getAll, spark.catalog.listTables("global_temp")
+    with workspace.cache_shared(spark.range(23)) as rows:
+        with pytest.raises(KeyError), catalog.unsorted_writes(rows, f"{database}.absent") as same:
+            assert spark.conf.getAll == settings and "InMemoryRelation" in plan_of(same)
+            raise KeyError
+        assert "InMemoryRelation" in plan_of(rows.where("id > 1"))
+    assert spark.catalog.listTables("global_temp") == views
+
+
 def test_a_shared_cache_is_read_from_memory_and_released_on_error(spark):
     frame = spark.range(17)
     with pytest.raises(KeyError), workspace.cache_shared(frame):

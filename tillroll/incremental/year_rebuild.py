@@ -9,7 +9,7 @@ from tillroll.incremental.arrivals import timestamp
 from tillroll.plans.catalog_job import sales_detail
 from tillroll.rules import DEFAULT_RULES, SalesRules
 from tillroll.sources.dataset import Feeds
-from tillroll.storage.catalog import overwrite_partition, overwrite_table
+from tillroll.storage.catalog import overwrite_partition, overwrite_table, unsorted_writes
 
 
 def publish_by_year(
@@ -27,7 +27,8 @@ def publish_by_year(
         close = timestamp(arrived_before)
         feeds = {name: feed.where(F.col("loaded_at") < close) for name, feed in feeds.items()}
         returns = returns.where(F.col("received_at") < close)
-    overwrite_table(sales_detail(feeds, returns, rules), table, partition_by=["year_of_sale"])
+    with unsorted_writes(sales_detail(feeds, returns, rules), table) as rows:
+        overwrite_table(rows, table, partition_by=["year_of_sale"])
 
 
 def rebuild_year(
@@ -41,4 +42,5 @@ def rebuild_year(
         for name, feed in feeds.items()
     }
     detail = sales_detail(feeds, returns, rules).where(F.col("year_of_sale") == year)
-    overwrite_partition(detail, table, "year_of_sale", year)
+    with unsorted_writes(detail, table) as rows:
+        overwrite_partition(rows, table, "year_of_sale", year)

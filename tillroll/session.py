@@ -1,8 +1,9 @@
 """Spark sessions for callers that do not bring their own, and settings for single steps."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _JOB_SETTINGS = {
@@ -38,6 +39,19 @@ def local_session(
     return job_session({**master, **_SINGLE_MACHINE_SETTINGS, **(settings or {})})
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same tables, settings and current database, whose settings are its own."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        # Settings of the whole application are refused, and hold for every session anyway.
+        with suppress(AnalysisException):
+            sibling.conf.set(key, value)
+    sibling.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    if database := spark.catalog.currentDatabase():
+        sibling.catalog.setCurrentDatabase(database)
+    return sibling
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves open, until the block ends."""

@@ -4,7 +4,8 @@ import logging
 import re
 import secrets
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.text import quoted
 from tillroll.schemas import require_columns
+from tillroll.session import sibling_session
 from tillroll.storage.filesystem import SharedPath
 
 log = logging.getLogger(__name__)
@@ -24,6 +26,11 @@ _FILE_FORMATS = {"parquet", "orc", "avro", "json", "csv", "xml", "text"}
 
 _MOVES = "_moved_to"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Each open file buffers its rows. A task that meets more partitions sorts the rest of its rows.
+_MOST_OPEN_FILES = 16
+
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table or view by its one-, two- or three-part name."""
@@ -98,6 +105,31 @@ def overwrite_partition(frame: DataFrame, name: str, column: str, value: int) ->
         _insert(rows.drop(column).limit(0), name, "OVERWRITE", partition)
 
 
+@contextmanager
+def unsorted_writes(frame: DataFrame, name: str) -> Iterator[DataFrame]:
+    """The rows of `frame`, for the block to write into the partitions of a table without a sort.
+
+    A task otherwise sorts its rows by partition, even if there is only one, and spills them once
+    its input is large. Here it keeps a file open for each partition instead. That takes a setting
+    which would break other threads' writes if it changed under them, so the rows are handed to a
+    session of their own. A session that has chosen the setting keeps its choice.
+    """
+    spark = frame.sparkSession
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield frame
+        return
+    writing, view = sibling_session(spark), f"rows_{uuid.uuid4().hex}"
+    writing.conf.set(_OPEN_FILES_SETTING, _MOST_OPEN_FILES)
+    # Dropping a view of `frame` itself would also drop its cache; hence the spare column.
+    frame.withColumn(view, F.lit(0)).createGlobalTempView(view)
+    try:
+        yield writing.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").drop(view)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
+
+
 def append_rows(frame: DataFrame, name: str) -> None:
     """Add the rows of `frame` to a table, matching columns by name."""
     _insert(_in_table_order(frame, name), name, "INTO")

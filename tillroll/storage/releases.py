@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.storage.catalog import ensure_table, overwrite_partition, scan_table
+from tillroll.storage.catalog import ensure_table, overwrite_partition, scan_table, unsorted_writes
 
 _RELEASE = "release_number"
 
@@ -84,7 +84,8 @@ class Draft:
         releases, history = self.releases, self.releases.history_name(table)
         schema = frame.withColumn(_RELEASE, F.lit(self.number)).schema
         ensure_table(releases.spark, history, schema, partition_by=[_RELEASE])
-        overwrite_partition(frame, history, _RELEASE, self.number)
+        with unsorted_writes(frame, history) as rows:
+            overwrite_partition(rows, history, _RELEASE, self.number)
         releases.spark.sql(
             f"CREATE VIEW IF NOT EXISTS {releases.database}.{table} AS "
             f"SELECT * EXCEPT ({_RELEASE}) FROM {history} "
